@@ -1,0 +1,83 @@
+"""Reading Parquet files whose schemas differ.
+
+One Spark scan has one schema: it drops unknown fields and fails on changed types. So a job first reads every file's
+footer, and each group of files with the same schema then gets a scan of its own.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import re
+from collections import defaultdict
+from typing import NamedTuple
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class Scans(NamedTuple):
+    """One DataFrame for each schema found, and the paths of the files that are not Parquet."""
+
+    by_schema: list[DataFrame]
+    unreadable: list[str]
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Return the ``path`` of every visible file below a folder or glob, without opening any."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
+
+
+def scan_files(files: DataFrame) -> Scans:
+    """Plan the scans of all ``files``. Their paths are collected, so the caller must bound their number."""
+    paths_by_digest = defaultdict(list)
+    for path, digest in _with_schema_digest(files).collect():
+        paths_by_digest[digest].append(path)
+    return _scans(files.sparkSession, sorted(map(sorted, paths_by_digest.values())))
+
+
+def scan_one_file_per_schema(files: DataFrame) -> Scans:
+    """Look at the footers of any number of files, and plan a scan of one example of each schema."""
+    examples = _with_schema_digest(files).groupBy("digest").agg(F.min("path").alias("path"))
+    return _scans(files.sparkSession, sorted([example.path] for example in examples.collect()))
+
+
+def _with_schema_digest(files: DataFrame) -> DataFrame:
+    return files.select("path", F.arrow_udf(_schema_digests, "string")("path").alias("digest"))
+
+
+def _schema_digests(paths: pa.Array) -> pa.Array:
+    return pa.array([_schema_digest(path) for path in paths.to_pylist()], pa.string())
+
+
+def _schema_digest(path: str) -> str:
+    """Digest a file's schema. A file that Arrow cannot open forms a group of its own, which leaves it to Spark."""
+    try:
+        file_system, inner_path = pyarrow.fs.FileSystem.from_uri(quote(path, safe=":/@"))
+        schema = pyarrow.parquet.read_schema(inner_path, filesystem=file_system)
+    except (OSError, pa.ArrowException):
+        return path
+    return hashlib.sha256(schema.remove_metadata().serialize()).hexdigest()
+
+
+def _scans(spark: SparkSession, groups: list[list[str]]) -> Scans:
+    paths_by_schema, unreadable = defaultdict(list), []
+    for paths in groups:
+        try:
+            paths_by_schema[spark.read.parquet(_without_glob(paths[0])).schema].extend(paths)
+        except Py4JJavaError as error:
+            # A failure to reach the storage has another cause, and must fail the run so that it is tried again.
+            if "CANNOT_READ_FILE_FOOTER" not in str(error):
+                raise
+            unreadable.extend(paths)
+    scans = [spark.read.schema(schema).parquet(*map(_without_glob, paths)) for schema, paths in paths_by_schema.items()]
+    return Scans(scans, unreadable)
+
+
+def _without_glob(path: str) -> str:
+    """Escape the characters that Spark would take for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
