@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import enum
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ class Step(enum.Enum):
 
 EACH = Step.EACH
 Path = tuple[str | Step, ...]
+# The zero-based position of a value in each list that its path crosses, outermost first.
+Positions = tuple[Column, ...]
+LeafChange = Callable[[Column, Positions], Column]
 
 PLAIN_NAME = r"[^.\[\]`]+"
 _QUOTED_NAME = r"`(?:[^`]|``)*`"
@@ -115,16 +118,30 @@ def is_present(schema: StructType, path: Path) -> Column:
     return leaf.isNotNull() if nearest[0] is EACH else F.coalesce(leaf == leaf, present)
 
 
-def update_at(
-    value: Column, path: Path, change: Callable[[Column, tuple[Column, ...]], Column], positions: tuple[Column, ...] = ()
-) -> Column:
-    """Return ``value`` with everything at ``path`` below it replaced by ``change(old, list_positions)``.
+def rewrite(schema: StructType, changes: Mapping[Path, LeafChange]) -> dict[str, Column]:
+    """Return the top-level columns that change when the values at each path become ``change(old, list_positions)``.
 
-    Null structs, lists and elements on the way stay null.
+    Null structs, lists and elements on the way stay null. Each struct is rebuilt once, whereas a chain of
+    ``withField`` calls on nested fields grows exponentially in the planner.
     """
-    if not path:
-        return change(value, positions)
-    step, rest = path[0], path[1:]
-    if step is EACH:
-        return F.transform(value, lambda element, position: update_at(element, rest, change, (*positions, position)))
-    return value.withField(identifier(step), update_at(value[step], rest, change, positions))
+    touched = dict.fromkeys(path[0] for path in changes)
+    return {name: _rewritten(value_at((name,)), schema[name].dataType, _below(changes, name), ()) for name in touched}
+
+
+def _rewritten(value: Column, data_type: DataType, changes: Mapping[Path, LeafChange], positions: Positions) -> Column:
+    if not changes:
+        return value
+    if () in changes:
+        return changes[()](value, positions)
+    if isinstance(data_type, ArrayType):
+        element_type, inside = data_type.elementType, _below(changes, EACH)
+        return F.transform(value, lambda element, index: _rewritten(element, element_type, inside, (*positions, index)))
+    fields = (
+        _rewritten(value[field.name], field.dataType, _below(changes, field.name), positions).alias(field.name)
+        for field in data_type
+    )
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
+def _below(changes: Mapping[Path, LeafChange], step: str | Step) -> dict[Path, LeafChange]:
+    return {path[1:]: change for path, change in changes.items() if path[0] == step}

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
-from eventgate.functions.paths import leaves, update_at, value_at
+from eventgate.functions.paths import leaves, rewrite, value_at
 
 
 def ascii_lower(text: Column) -> Column:
@@ -34,10 +34,8 @@ def fingerprint(schema: StructType) -> Column:
     Null equals null, NaN equals NaN and -0.0 equals 0.0. List order counts, and a null struct or list differs from
     a struct of nulls or an empty list, which Spark's own hash functions cannot tell apart.
     """
-    columns = {name: value_at((name,)) for name in schema.names}
-    for path, data_type in leaves(schema).items():
-        if isinstance(data_type, (FloatType, DoubleType)):
-            # Adding zero turns -0.0 into 0.0 and changes nothing else.
-            columns[path[0]] = update_at(columns[path[0]], path[1:], lambda number, _: number + 0.0)
-    row = F.struct(*(column.alias(name) for name, column in columns.items()))
+    floats = [path for path, data_type in leaves(schema).items() if isinstance(data_type, (FloatType, DoubleType))]
+    # Adding zero turns -0.0 into 0.0 and changes nothing else.
+    normalized = rewrite(schema, dict.fromkeys(floats, lambda number, _: number + 0.0))
+    row = F.struct(*(normalized.get(name, value_at((name,))).alias(name) for name in schema.names))
     return F.unhex(F.sha2(F.to_json(row), 256))

@@ -10,7 +10,7 @@ Each table is fed by its own stream with its own checkpoint, so tables can be re
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import StructType
@@ -21,10 +21,17 @@ from eventgate.operators.validation import DEFAULT_RULES, Rules
 from eventgate.retail import CONTRACT, ENVELOPE_EXPECTATIONS, EVENT_TYPES
 from eventgate.sources.landing import LANDING_FORMATS, MAX_FILES_PER_BATCH
 from eventgate.sources.warehouse import Warehouse
-from eventgate.streaming import flows
 from eventgate.streaming.bronze import BRONZE_TABLE, Evolution, bronze_flow
 from eventgate.streaming.flows import Flow, OnStored, RunningFlows
-from eventgate.streaming.silver import BAD_TABLE, GOOD_TABLE, bad_flow, good_flow, route_discovery_flow, route_flow
+from eventgate.streaming.silver import (
+    BAD_TABLE,
+    GOOD_TABLE,
+    ROUTES_TABLE,
+    bad_flow,
+    good_flow,
+    route_discovery_flow,
+    route_flow,
+)
 
 
 @dataclass(frozen=True)
@@ -60,18 +67,24 @@ class Deployment:
         """The names of all tables of events, upstream first."""
         return [BRONZE_TABLE, GOOD_TABLE, BAD_TABLE, *self.event_tables]
 
+    def declare(self) -> None:
+        """Enter all tables in the catalog without processing anything, as a session without a metastore needs."""
+        list(self._layers(self._flow_names()))
+
     def refresh(self, tables: Collection[str] | None = None, on_stored: OnStored | None = None) -> None:
         """Bring the named tables, or all, up to date with their direct inputs, and return when that is done.
 
         After a failure, call it again: it resumes without losing or doubling a row.
         """
-        layers = self._layers()
-        known = {flow.table.name for layer in layers for flow in layer}
-        selected = known if tables is None else set(tables)
-        if unknown := selected - known:
-            raise ValueError(f"Unknown tables {sorted(unknown)}; choose from {sorted(known)}.")
-        for layer in layers:
-            flows.run(*(flow for flow in layer if flow.table.name in selected), on_stored=on_stored)
+        selected = self._flow_names() if tables is None else set(tables)
+        if unknown := selected - self._flow_names():
+            raise ValueError(f"Unknown tables {sorted(unknown)}; choose from {sorted(self._flow_names())}.")
+        layers = self._layers(selected)
+        layer = next(layers)
+        while layer is not None:
+            with RunningFlows([layer], on_stored=on_stored) as running:
+                layer = next(layers, None)
+                running.wait_for_all()
 
     def rebuild(self) -> None:
         """Empty all tables, forget their progress and ingest every landed file again under the current settings.
@@ -83,22 +96,28 @@ class Deployment:
 
     def start(self, interval: str = "30 seconds", on_stored: OnStored | None = None) -> RunningFlows:
         """Run all layers at once, each looking for new input at the given interval, until stopped."""
-        return RunningFlows([flow for layer in self._layers() for flow in layer], interval, on_stored)
+        return RunningFlows(list(self._layers(self._flow_names())), interval, on_stored)
+
+    def _flow_names(self) -> set[str]:
+        return {*self.tables, ROUTES_TABLE} if self.route_new_types else set(self.tables)
+
+    def _layers(self, selected: set[str]) -> Iterator[list[Flow]]:
+        """Yield the selected flows in layers that each read the one before, declaring their tables and inputs.
 
-    def _layers(self) -> list[list[Flow]]:
-        """Declare all tables and return their flows, in layers that each read the layer before."""
+        It is lazy so that a layer is planned while the one before it runs.
+        """
         warehouse = self.warehouse
         landing = LANDING_FORMATS[self.source_format](warehouse.spark, self.landing, self.max_files_per_batch)
-        ingestion = [bronze_flow(landing, warehouse, self.contract, Evolution(self.evolution), self.expectations)]
+        ingestion = bronze_flow(landing, warehouse, self.contract, Evolution(self.evolution), self.expectations)
+        yield [ingestion] if BRONZE_TABLE in selected else []
+        if selected <= {BRONZE_TABLE}:
+            return
 
-        bronze = warehouse.table(BRONZE_TABLE).stream()
+        bronze = ingestion.table.stream()
         routed_types = None if self.route_new_types else self.event_types
-        validation = [
-            good_flow(bronze, warehouse, self.rules, self.expectations, routed_types),
-            bad_flow(bronze, warehouse, self.rules),
-        ]
-
-        routes = [route_flow(warehouse, event_type, self.expectations) for event_type in self.event_types]
-        if self.route_new_types:
-            routes.append(route_discovery_flow(warehouse))
-        return [ingestion, validation, routes]
+        good = good_flow(bronze, warehouse, self.rules, self.expectations, routed_types)
+        yield [flow for flow in (good, bad_flow(bronze, warehouse, self.rules)) if flow.table.name in selected]
+
+        event_types = [event_type for event_type in self.event_types if event_table(event_type) in selected]
+        routes = [route_flow(warehouse, event_type, self.expectations) for event_type in event_types]
+        yield [*routes, route_discovery_flow(warehouse)] if ROUTES_TABLE in selected else routes

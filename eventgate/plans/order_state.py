@@ -1,0 +1,48 @@
+"""A table of the current state of every order, merged load by load."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventgate.operators.validation import good_rows
+from eventgate.retail import event_time, order_field
+from eventgate.sources.warehouse import Warehouse
+
+ORDER_STATE_TABLE = "order_state"
+
+# The columns of a state, in the order in which they decide which of two is the newer.
+_PRECEDENCE = ("event_time", "landed_at", "event_id", "event_type", "status", "grand_total")
+
+
+def merge_load(events: DataFrame, warehouse: Warehouse, load_id: str) -> None:
+    """Insert the new orders of a load of events and update the known ones. A ``load_id`` is applied only once.
+
+    An order shows its good event with the latest event time, so a late, older event changes only ``n_events``. The
+    merge is a maximum and a sum, which each task combines before the shuffle and which any split into loads leaves
+    the same.
+    """
+    updates = (
+        good_rows(events)
+        .select(
+            order_field("order_id"),
+            event_time().alias("event_time"),
+            "landed_at",
+            "event_id",
+            "event_type",
+            order_field("status"),
+            order_field("totals.grand_total"),
+            F.lit(1).cast("bigint").alias("n_events"),
+        )
+        .dropna(subset=["order_id", "event_time"])
+    )
+    table = warehouse.table(ORDER_STATE_TABLE).declare(updates.schema, "The latest event of every order.")
+    if table.holds(load_id):
+        return
+    merged = (
+        table.read()
+        .unionByName(updates)
+        .groupBy("order_id")
+        .agg(F.max(F.struct(*_PRECEDENCE)).alias("latest"), F.sum("n_events").alias("n_events"))
+    )
+    table.replace(merged.select("order_id", "latest.*", "n_events"), load_id)

@@ -153,3 +153,13 @@ def event_time() -> Column:
 def routed_events(events: DataFrame, *event_types: str) -> DataFrame:
     """Keep the good events of the given types, or of all known types if none is given."""
     return good_rows(events).where(F.col("event_type").isin(*(event_types or EVENT_TYPES)))
+
+
+def landing_day() -> Column:
+    """Give the date on which an event's file arrived."""
+    return F.col("landed_at").cast("date").alias("landing_day")
+
+
+def landing_span() -> tuple[Column, Column]:
+    """Aggregate the earliest and the latest arrival of a group of events."""
+    return F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed")

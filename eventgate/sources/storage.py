@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,44 +13,48 @@ class Location:
     """A path on a Hadoop file system, used like ``pathlib.Path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        unqualified = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        unqualified = self._path_class(path)
         self._file_system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._file_system.makeQualified(unqualified)
-        self._text = self._path.toString()
+        self._text = self._file_system.makeQualified(unqualified).toString()
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self}/{name}")
+        return self._at(f"{self._text}/{name}")
+
+    @property
+    def parent(self) -> Location:
+        """The folder that holds this path."""
+        return self._at(self._text.rpartition("/")[0])
 
     def exists(self) -> bool:
         """Tell whether there is a file or a folder here."""
-        return self._file_system.exists(self._path)
+        return self._file_system.exists(self._path())
 
     def names(self) -> list[str]:
         """Return the sorted names in this folder, leaving out hidden ones. A missing folder has none."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        names = (status.getPath().getName() for status in self._file_system.listStatus(self._path()))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
-        self._file_system.mkdirs(self._path)
+        self._file_system.mkdirs(self._path())
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder, never replacing anything."""
         if target.exists():
             raise FileExistsError(str(target))
-        self._file_system.mkdirs(target._path.getParent())
-        if not self._file_system.rename(self._path, target._path):
+        target.parent.make_folder()
+        if not self._file_system.rename(self._path(), target._path()):
             raise OSError(f"Could not rename {self} to {target}.")
 
     def read_text(self) -> str:
         """Read a small UTF-8 file."""
-        stream = self._file_system.open(self._path)
+        stream = self._file_system.open(self._path())
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -56,10 +62,18 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file, which appears whole or not at all."""
-        draft = Location(self._spark, self._path.getParent().toString()) / f".{uuid.uuid4().hex}"
-        stream = self._file_system.create(draft._path, False)
+        draft = self.parent / f".{uuid.uuid4().hex}"
+        stream = self._file_system.create(draft._path(), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         draft.move_to(self)
+
+    def _at(self, text: str) -> Location:
+        other = copy.copy(self)
+        other._text = text
+        return other
+
+    def _path(self) -> JavaObject:
+        return self._path_class(self._text)

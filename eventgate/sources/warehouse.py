@@ -109,6 +109,7 @@ class Table:
         self.name = name
         self.qualified_name = warehouse.namespace.qualify(name)
         self.folder = warehouse.folder / _folder_name(name)
+        self.checkpoint = self.folder / "checkpoint"
 
     @property
     def location(self) -> Location:
@@ -123,13 +124,17 @@ class Table:
         return self
 
     def read(self) -> DataFrame:
-        """Read the rows that the table holds now."""
+        """Read the table through the catalog."""
         return self.warehouse.read(self.name)
 
-    def read_appended(self, label: str) -> DataFrame:
-        """Read only the rows that were appended under ``label``."""
+    def snapshot(self, label: str | None = None) -> DataFrame:
+        """Read the present rows, or only those appended under ``label``. Later writes never change the result.
+
+        The folders are named one by one, because within a query Spark takes two scans of one folder to be equal.
+        """
+        location = self.location
         reader = self.warehouse.spark.read.schema(self.read().schema).option("recursiveFileLookup", True)
-        return reader.parquet(str(self.location / label))
+        return reader.parquet(*(f"{location}/{name}" for name in ([label] if label else location.names())))
 
     def stream(self) -> DataFrame:
         """Read the rows as a stream, including those appended later."""
@@ -180,6 +185,8 @@ class Table:
 
 def save(table: Table, rows: DataFrame, comment: str) -> DataFrame:
     """Declare a table, make ``rows`` its content and read it back."""
+    if table.checkpoint.exists():
+        raise ValueError(f"{table.qualified_name} is fed by a stream and cannot be saved over.")
     table.declare(rows.schema, comment).replace(rows, "saved")
     return table.read()
 

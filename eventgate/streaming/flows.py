@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from eventgate.operators.expectations import Expectations, Meter
 from eventgate.sources.warehouse import Table
@@ -65,88 +68,102 @@ def append_batch(
 
 def run(*flows: Flow, on_stored: OnStored | None = None) -> None:
     """Run flows side by side until each has processed what its source holds now. Raises the first failure."""
-    with RunningFlows(flows, on_stored=on_stored) as running:
+    with RunningFlows([flows], on_stored=on_stored) as running:
         running.wait_for_all()
 
 
 class RunningFlows:
-    """Started flows, which are stopped on leaving the ``with`` block.
+    """Started flows, in layers from upstream to downstream. Leaving the ``with`` block stops them.
 
     With an ``interval``, such as ``"30 seconds"``, they keep looking for new input; without one they end by
     themselves. An error raised by a flow's own code reaches the caller as it is, not wrapped by Spark.
     """
 
-    def __init__(self, flows: Sequence[Flow], interval: str | None = None, on_stored: OnStored | None = None) -> None:
-        self._on_stored = on_stored
-        self._errors: dict[str, Exception] = {}
-        self._queries: list[StreamingQuery] = []
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        try:
-            for flow in flows:
-                self._queries.append(self._start(flow, trigger))
-        except BaseException:
-            self.stop()
-            raise
-
-    def __enter__(self) -> RunningFlows:
+    def __init__(
+        self, layers: Sequence[Sequence[Flow]], interval: str | None = None, on_stored: OnStored | None = None
+    ) -> None:
+        with ExitStack() as started:
+            self._layers = [
+                [started.enter_context(closing(_Query(flow, interval, on_stored))) for flow in layer] for layer in layers
+            ]
+            self._started = started.pop_all()
+        self._queries = [query for layer in self._layers for query in layer]
+
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
         self.stop()
 
     def catch_up(self) -> None:
-        """Block until the input present now has passed through all flows, which must be in upstream order."""
-        for query in self._queries:
-            self._await(query, query.processAllAvailable)
+        """Block until the input that is present now has passed through all layers."""
+        for layer in self._layers:
+            _wait_for_each(layer, _Query.catch_up)
 
     def wait_for_all(self) -> None:
         """Block until every flow has ended. One that fails does not cut the others short."""
-        failures = []
-        for query in self._queries:
-            try:
-                self._await(query, query.awaitTermination)
-            except Exception as failure:
-                logger.error("The flow into %s failed: %s", query.name, failure)
-                failures.append(failure)
-        if failures:
-            raise failures[0]
+        _wait_for_each(self._queries, _Query.wait)
 
     def wait_for_any(self) -> None:
         """Block until some flow fails or is stopped."""
-        while self._queries:
-            for query in self._queries:
-                if self._await(query, lambda query=query: query.awaitTermination(1)):
-                    return
+        for query in itertools.cycle(self._queries):
+            if query.wait(seconds=1):
+                return
 
     def stop(self) -> None:
         """Stop all flows. A batch that is cut short is repeated by the next run."""
-        for query in self._queries:
-            query.stop()
-
-    def _start(self, flow: Flow, trigger: dict[str, str | bool]) -> StreamingQuery:
-        def write(batch: DataFrame, number: int) -> None:
-            try:
-                flow.write(batch, f"batch-{number:010d}")
-                logger.info("Stored batch %d of %s.", number, flow.table.qualified_name)
-                if self._on_stored:
-                    self._on_stored(flow.table.name, number)
-            except Exception as error:
-                self._errors[flow.table.qualified_name] = error
-                raise
-
-        return (
+        self._started.close()
+
+
+class _Query:
+    """The streaming query of one flow."""
+
+    def __init__(self, flow: Flow, interval: str | None, on_stored: OnStored | None) -> None:
+        self._flow = flow
+        self._on_stored = on_stored
+        self._error: Exception | None = None
+        writer = (
             flow.rows.writeStream.queryName(flow.table.qualified_name)
-            .option("checkpointLocation", str(flow.table.folder / "checkpoint"))
+            .option("checkpointLocation", str(flow.table.checkpoint))
             .outputMode(flow.output_mode)
-            .foreachBatch(write)
-            .trigger(**trigger)
-            .start()
+            .foreachBatch(self._write)
         )
+        self._query = (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
-    def _await(self, query: StreamingQuery, wait: Callable[[], bool | None]) -> bool | None:
+    def catch_up(self) -> None:
+        with self._own_errors():
+            self._query.processAllAvailable()
+
+    def wait(self, seconds: int | None = None) -> bool | None:
+        with self._own_errors():
+            return self._query.awaitTermination(seconds)
+
+    def close(self) -> None:
+        self._query.stop()
+
+    def _write(self, batch: DataFrame, number: int) -> None:
+        try:
+            self._flow.write(batch, f"batch-{number:010d}")
+            logger.info("Stored batch %d of %s.", number, self._flow.table.qualified_name)
+            if self._on_stored:
+                self._on_stored(self._flow.table.name, number)
+        except Exception as error:
+            self._error = error
+            raise
+
+    @contextmanager
+    def _own_errors(self) -> Iterator[None]:
         try:
-            return wait()
+            yield
         except StreamingQueryException:
-            if query.name in self._errors:
-                raise self._errors[query.name] from None
+            if self._error:
+                raise self._error from None
             raise
+
+
+def _wait_for_each(queries: Sequence[_Query], wait: Callable[[_Query], object]) -> None:
+    """Wait for all queries at once, then raise the first failure, if any."""
+    with ThreadPoolExecutor(max_workers=len(queries) or 1) as pool:
+        outcomes = [pool.submit(wait, query) for query in queries]
+    for outcome in outcomes:
+        outcome.result()

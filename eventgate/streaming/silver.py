@@ -38,7 +38,6 @@ def good_flow(
     def write(batch: DataFrame, label: str) -> None:
         batch = batch.withColumn(routing.FOLDER_COLUMN, routing.route_folder(routed_types))
         if routed_types is None:
-            batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
             batch = batch.hint("rebalance", routing.FOLDER_COLUMN)
         append_batch(batch, table, label, expectations, partition_by=[routing.FOLDER_COLUMN])
 
@@ -76,7 +75,7 @@ def route_discovery_flow(warehouse: Warehouse) -> Flow:
 
     def write(batch: DataFrame, label: str) -> None:
         routes.append(with_name(batch.distinct().join(routes.read(), routing.TYPE_COLUMN, "left_anti")), label)
-        declare_views(routes.read_appended(label))
+        declare_views(routes.snapshot(label))
 
     # A catalog without a metastore forgets its views between sessions.
     declare_views(routes.read())
