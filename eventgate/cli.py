@@ -16,7 +16,7 @@ from eventgate.plans.deployment import Deployment
 from eventgate.plans.reconciliation import reconcile
 from eventgate.plans.replay import replay
 from eventgate.reports import customers, delivery, drift, orders, profiles, quality, sketches
-from eventgate.retail import CONTRACT, CONTRACT_DDL, EVENT_TYPES, PAYLOAD_EXPECTATIONS, routed_events
+from eventgate.retail import CONTRACT, CONTRACT_DDL, EVENT_TYPES, GROWING_KEYS, PAYLOAD_EXPECTATIONS, routed_events
 from eventgate.session import build_session
 from eventgate.sources.catalog import Namespace, preview
 from eventgate.sources.landing import LANDING_FORMATS
@@ -24,6 +24,7 @@ from eventgate.sources.storage import Location
 from eventgate.sources.warehouse import Warehouse, save
 from eventgate.streaming import dedup, derived, expectation_log, flows
 from eventgate.streaming.bronze import BRONZE_TABLE, Evolution
+from eventgate.streaming.order_state import order_state_flow
 from eventgate.streaming.quality_windows import quality_windows_flow
 from eventgate.streaming.shipment_match import shipment_match_flow
 from eventgate.streaming.source_gaps import source_gaps_flow
@@ -48,6 +49,8 @@ REPORTS: dict[str, Callable[[DataFrame, Deployment], DataFrame]] = {
     "revenue": lambda events, _: orders.revenue_by_day(events),
     "returns": lambda events, _: orders.return_rates(events),
     "order-values": lambda events, _: sketches.order_value_quantiles(events),
+    "hot-keys": lambda events, _: sketches.hot_keys(events, GROWING_KEYS),
+    "cardinality": lambda events, _: sketches.key_cardinality(sketches.daily_key_sketches(events, GROWING_KEYS)),
     "tiers": lambda events, _: customers.tier_history(events),
     "identities": lambda events, _: customers.identity_clusters(events),
 }
@@ -58,6 +61,7 @@ DERIVED_TABLES: dict[str, Callable[[DataFrame, Warehouse], None]] = {
     "order-lines": lambda events, warehouse: flows.run(derived.order_lines_flow(events, warehouse)),
     "shipment-packages": lambda events, warehouse: flows.run(derived.shipment_packages_flow(events, warehouse)),
     "unique-events": lambda events, warehouse: flows.run(*dedup.dedup_flows(events, warehouse)),
+    "order-state": lambda events, warehouse: flows.run(order_state_flow(events, warehouse)),
     "quality-windows": lambda events, warehouse: flows.run(quality_windows_flow(events, warehouse)),
     "source-gaps": lambda events, warehouse: flows.run(source_gaps_flow(events, warehouse)),
     "purchase-shipments": lambda _, warehouse: flows.run(shipment_match_flow(warehouse)),
@@ -83,11 +87,13 @@ def _parser() -> argparse.ArgumentParser:
     trips = argparse.ArgumentParser(add_help=False)
     trips.add_argument("--trips-table", default=DEFAULT_TRIPS_TABLE, help="fully qualified (default: %(default)s)")
 
-    deployment = argparse.ArgumentParser(add_help=False, parents=[namespace])
-    deployment.add_argument("--landing", required=True, help="folder or glob in which files arrive")
+    landing = argparse.ArgumentParser(add_help=False)
+    landing.add_argument("--landing", required=True, help="folder or glob in which files arrive")
+    landing.add_argument("--contract", help="file with the contract as DDL (default: the retail event)")
+
+    deployment = argparse.ArgumentParser(add_help=False, parents=[namespace, landing])
     deployment.add_argument("--storage", required=True, help="folder for the tables and their progress")
     deployment.add_argument("--format", choices=LANDING_FORMATS, default="parquet")
-    deployment.add_argument("--contract", help="file with the contract as DDL (default: the retail event)")
     deployment.add_argument("--evolution", type=Evolution, choices=list(Evolution), default=Evolution.RESCUE)
     deployment.add_argument("--required-columns", nargs="*", default=DEFAULT_RULES.required_columns)
     deployment.add_argument("--required-paths", nargs="*", default=DEFAULT_RULES.required_paths)
@@ -103,7 +109,11 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    how = command("refresh", _refresh, deployment).add_mutually_exclusive_group()
+    command("inspect", _inspect, landing)
+
+    refresh = command("refresh", _refresh, deployment)
+    refresh.add_argument("--restart", action="store_true", help="go on at once after new columns have been added")
+    how = refresh.add_mutually_exclusive_group()
     how.add_argument("--tables", nargs="+", help="refresh only these")
     how.add_argument("--full", action="store_true", help="start over from all landed files")
     how.add_argument("--continuous", metavar="INTERVAL", help="keep running, looking for files this often")
@@ -124,12 +134,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _contract(spark: SparkSession, args: argparse.Namespace) -> StructType:
+    return StructType.fromDDL(Location(spark, args.contract).read_text()) if args.contract else CONTRACT
+
+
 def _deployment(spark: SparkSession, args: argparse.Namespace) -> Deployment:
     return Deployment(
         Warehouse(spark, args.storage, Namespace(args.catalog, args.schema)),
         args.landing,
         source_format=args.format,
-        contract=StructType.fromDDL(Location(spark, args.contract).read_text()) if args.contract else CONTRACT,
+        contract=_contract(spark, args),
         evolution=args.evolution,
         rules=Rules(args.required_columns, args.required_paths),
         event_types=args.event_types,
@@ -137,6 +151,12 @@ def _deployment(spark: SparkSession, args: argparse.Namespace) -> Deployment:
     )
 
 
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print how the schemas of landed Parquet files differ from the contract, without ingesting them."""
+    found = drift.schema_differences(spark, {"landing": args.landing}, _contract(spark, args)).drop("feed")
+    found.show(found.count(), truncate=False)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take newly landed files through ingestion, validation and routing."""
     deployment = _deployment(spark, args)
@@ -145,6 +165,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
             running.wait_for_any()
     elif args.full:
         deployment.rebuild()
+    elif args.restart:
+        deployment.refresh_with_restarts(args.tables)
     else:
         deployment.refresh(args.tables)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import enum
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ LeafChange = Callable[[Column, Positions], Column]
 
 PLAIN_NAME = r"[^.\[\]`]+"
 _QUOTED_NAME = r"`(?:[^`]|``)*`"
+_ENTRIES = "array<struct<path:string,value:string>>"
 
 
 def parse_path(text: str) -> Path:
@@ -99,6 +100,16 @@ def values_at(path: Path) -> Column:
     return value_at(path) if EACH in path else F.array(value_at(path))
 
 
+def paths_and_values(paths: Iterable[Path]) -> Column:
+    """List a row's values at all given paths as ``path`` and ``value`` in text form, nulls included."""
+
+    def entries(path: Path) -> Column:
+        values = F.transform(values_at(path), lambda value: F.struct(F.lit(path_text(path)), value.cast("string")))
+        return values.cast(_ENTRIES)
+
+    return F.flatten(F.array_compact(F.array(*map(entries, paths)).cast(f"array<{_ENTRIES}>")))
+
+
 def is_present(schema: StructType, path: Path) -> Column:
     """Test that a path outside all lists is not null, reading as little as possible.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import enum
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql.types import (
@@ -98,6 +98,17 @@ def _with_field(parent: DataType, path: Path, data_type: DataType) -> DataType:
     return StructType([child if field.name == step else field for field in parent])
 
 
+def narrowed(schema: StructType, paths: Collection[Path]) -> StructType:
+    """Return the least of ``schema`` that tells which of the paths are null. A struct keeps at least one field."""
+    wanted = [field for field in schema if any(path[:1] == (field.name,) for path in paths)]
+    fields = []
+    for field in wanted or schema.fields[:1]:
+        below = [path[1:] for path in paths if path[:1] == (field.name,)]
+        is_struct = isinstance(field.dataType, StructType)
+        fields.append(StructField(field.name, narrowed(field.dataType, below)) if is_struct else field)
+    return StructType(fields)
+
+
 def without_columns(schema: StructType, *names: str) -> StructType:
     """Return ``schema`` without the named top-level columns."""
     return StructType([field for field in schema if field.name not in names])

@@ -17,11 +17,11 @@ from eventgate.session import materialize
 
 
 def fit(events: DataFrame, labels: Sequence[str] = EVENT_TYPES, prior_weight: float = 2.0) -> DataFrame:
-    """Learn from the events whose type is one of ``labels``. ``prior_weight`` is what a level counts for in the next."""
+    """Learn from the events whose type is one of ``labels``. A level counts as ``prior_weight`` events in the next."""
     labels = sorted(labels)
     by_detail = materialize(
-        _with_contexts(events.where(F.col("event_type").isin(labels)))
-        .groupBy("_status", "_detail")
+        events.where(F.col("event_type").isin(labels))
+        .groupBy(*_contexts())
         .agg(F.array(*(F.count_if(F.col("event_type") == label) for label in labels)).alias("counts"))
     )
     summed = F.array(*(F.zeroifnull(F.sum(F.col("counts")[index])) for index in range(len(labels)))).alias("counts")
@@ -42,16 +42,16 @@ def fit(events: DataFrame, labels: Sequence[str] = EVENT_TYPES, prior_weight: fl
     return levels.select("context", predicted.alias("predicted_type"), best.alias("confidence"))
 
 
-def predict(events: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``predicted_type`` and its ``confidence`` to every event."""
+def predict(events: DataFrame, model: DataFrame, columns: Sequence[str | Column] = ("*",)) -> DataFrame:
+    """Return the given columns of every event, its ``predicted_type`` and the ``confidence`` of that."""
     answers = model.select("context", F.struct("predicted_type", "confidence").alias("answer"))
     overall = answers.where(F.col("context").isNull()).select("answer").scalar()
     return (
-        _with_contexts(events)
+        events.select(*columns, *_contexts())
         .join(answers.toDF("_detail", "_by_detail"), "_detail", "left")
         .join(answers.toDF("_status", "_by_status"), "_status", "left")
         .withColumn("_answer", F.coalesce("_by_detail", "_by_status", overall))
-        .select(*events.columns, "_answer.*")
+        .select(*events.select(*columns).columns, "_answer.*")
     )
 
 
@@ -65,8 +65,8 @@ def accuracy_by_type(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _with_contexts(events: DataFrame) -> DataFrame:
-    """Add the keys of the two lower levels, as JSON, so that null is a value like any other."""
+def _contexts() -> tuple[Column, Column]:
+    """Give the keys of the two lower levels, as JSON, so that null is a value like any other."""
     status = order_field("status")
     details = (
         F.try_element_at(order_field("payments.status"), F.lit(-1)).alias("last_payment"),
@@ -74,6 +74,7 @@ def _with_contexts(events: DataFrame) -> DataFrame:
         (F.array_size(order_field("products.quantity")) == 1).alias("has_one_line"),
     )
     with_nulls = {"ignoreNullFields": "false"}
-    return events.withColumns(
-        {"_status": F.to_json(F.struct(status), with_nulls), "_detail": F.to_json(F.struct(status, *details), with_nulls)}
+    return (
+        F.to_json(F.struct(status), with_nulls).alias("_status"),
+        F.to_json(F.struct(status, *details), with_nulls).alias("_detail"),
     )

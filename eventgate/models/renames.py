@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
-from eventgate.functions.paths import EACH, Path, path_text, values_at
+from eventgate.functions.paths import EACH, Path, path_text, paths_and_values
 from eventgate.functions.schemas import Change, Difference, widens
 from eventgate.operators.stacking import stack
 from eventgate.reports.drift import feed_differences
@@ -81,11 +81,7 @@ def _describe(new: Path, missing: Path | None) -> tuple[str, str | None, float,
 
 def _values(rows: DataFrame, paths: Collection[Path]) -> DataFrame:
     """Return ``path`` and ``value`` for every non-null value at the given paths, reading only those."""
-    fields = (
-        F.struct(F.lit(path_text(path)), values_at(path).cast("array<string>")) for path in sorted(paths, key=path_text)
-    )
-    by_path = F.array(*fields).cast("array<struct<path:string,found:array<string>>>")
-    return rows.select(F.inline(by_path)).select("path", F.explode("found").alias("value")).dropna()
+    return rows.select(F.inline(paths_and_values(sorted(paths, key=path_text)))).dropna()
 
 
 def _value_overlap(fresh_counts: DataFrame, known_counts: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def daily_volumes(events: DataFrame) -> DataFrame:
 
 
 def fit(volumes: DataFrame, deviations: float = 3.2) -> DataFrame:
-    """Learn from daily volumes the expected rows and their bounds for each source and weekday."""
+    """Learn the expected rows and their bounds for each weekday and each source that delivered anything."""
     lifts = F.lit(_weekday_lifts(volumes))
     moments = (
         volumes.withColumn("lift", lifts[F.weekday("landing_day")])
@@ -36,6 +36,7 @@ def fit(volumes: DataFrame, deviations: float = 3.2) -> DataFrame:
             F.var_pop("lift").alias("lift_variance"),
             F.covar_pop("n_rows", "lift").alias("covariance"),
         )
+        .where(F.col("mean") > 0)
     )
     mean, variance = F.col("mean"), F.col("variance")
     slope = F.least(F.greatest(F.try_divide("covariance", "lift_variance"), F.lit(0.0)), mean)

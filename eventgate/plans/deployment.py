@@ -10,6 +10,7 @@ Each table is fed by its own stream with its own checkpoint, so tables can be re
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -21,7 +22,7 @@ from eventgate.operators.validation import DEFAULT_RULES, Rules
 from eventgate.retail import CONTRACT, ENVELOPE_EXPECTATIONS, EVENT_TYPES
 from eventgate.sources.landing import LANDING_FORMATS, MAX_FILES_PER_BATCH
 from eventgate.sources.warehouse import Warehouse
-from eventgate.streaming.bronze import BRONZE_TABLE, Evolution, bronze_flow
+from eventgate.streaming.bronze import BRONZE_TABLE, Evolution, NewFieldsError, bronze_flow
 from eventgate.streaming.flows import Flow, OnStored, RunningFlows
 from eventgate.streaming.silver import (
     BAD_TABLE,
@@ -33,6 +34,8 @@ from eventgate.streaming.silver import (
     route_flow,
 )
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Deployment:
@@ -86,13 +89,23 @@ class Deployment:
                 layer = next(layers, None)
                 running.wait_for_all()
 
+    def refresh_with_restarts(self, tables: Collection[str] | None = None) -> None:
+        """Refresh, and start again whenever ingestion has stopped only to add new fields to the schema."""
+        while True:
+            try:
+                return self.refresh(tables)
+            except NewFieldsError as stop:
+                if self.evolution != Evolution.ADD_NEW_COLUMNS:
+                    raise
+                logger.warning("Restarting with the new fields %s.", ", ".join(stop.fields))
+
     def rebuild(self) -> None:
         """Empty all tables, forget their progress and ingest every landed file again under the current settings.
 
         If it fails midway, :meth:`refresh` finishes it.
         """
         self.warehouse.start_over()
-        self.refresh()
+        self.refresh_with_restarts()
 
     def start(self, interval: str = "30 seconds", on_stored: OnStored | None = None) -> RunningFlows:
         """Run all layers at once, each looking for new input at the given interval, until stopped."""
@@ -113,11 +126,12 @@ class Deployment:
         if selected <= {BRONZE_TABLE}:
             return
 
-        bronze = ingestion.table.stream()
+        bronze = ingestion.table.stream(self.max_files_per_batch)
         routed_types = None if self.route_new_types else self.event_types
-        good = good_flow(bronze, warehouse, self.rules, self.expectations, routed_types)
-        yield [flow for flow in (good, bad_flow(bronze, warehouse, self.rules)) if flow.table.name in selected]
+        validation = good_flow(bronze, warehouse, self.rules, self.expectations, routed_types)
+        yield [flow for flow in (validation, bad_flow(bronze, warehouse, self.rules)) if flow.table.name in selected]
 
+        good = validation.table.stream(self.max_files_per_batch)
         event_types = [event_type for event_type in self.event_types if event_table(event_type) in selected]
-        routes = [route_flow(warehouse, event_type, self.expectations) for event_type in event_types]
+        routes = [route_flow(good, warehouse, event_type, self.expectations) for event_type in event_types]
         yield [*routes, route_discovery_flow(warehouse)] if ROUTES_TABLE in selected else routes

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventgate.models import renames
+from eventgate.operators.validation import good_rows
 from eventgate.queries.datasets import ALL_FEEDS, DRIFTING_FEEDS, files_of, landed_before, read
-from eventgate.queries.sql_parts import ingested
+from eventgate.queries.sql_parts import GOOD_EVENTS, IS_HISTORY, ingested
 from eventgate.reports import drift, profiles
-from eventgate.retail import CONTRACT, routed_events
+from eventgate.retail import CATEGORICAL_PATHS, CONTRACT, routed_events
 from eventgate.sources.landing import LANDED_AT
 
 
@@ -44,12 +45,41 @@ SELECT path, count(*) AS n_rows, count(DISTINCT source) AS n_sources, min(landed
     max(landed_at) AS last_landed
 FROM (
     SELECT source, landed_at,
-        unnest(IF(len(keys) > 0, list_distinct([regexp_replace(k, '\[[0-9]+\]', '[]', 'g') FOR k IN keys]), [NULL])) AS path
+        unnest(IF(len(keys) > 0, list_distinct([regexp_replace(k, '\[[0-9]+\]', '[]', 'g') FOR k IN keys]), [NULL]))
+            AS path
     FROM (SELECT *, CASE WHEN json_valid(_rescued_data) THEN json_keys(_rescued_data) END AS keys FROM retail_events)
     WHERE _rescued_data IS NOT NULL)
 GROUP BY path"""
 
 
+def value_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which categorical fields of good events have changed their mix of values since the history."""
+    return drift.value_shifts(good_rows(read(spark, data_dir)), CATEGORICAL_PATHS, is_history=landed_before())
+
+
+VALUE_DRIFT_REPORT_SQL = f"""
+WITH counts AS (
+    SELECT path, value, count(*) FILTER (is_history) AS before, count(*) FILTER (NOT is_history) AS after
+    FROM (
+        SELECT is_history, path, unnest(found) AS value
+        FROM (
+            SELECT {IS_HISTORY} AS is_history, unnest({list(CATEGORICAL_PATHS)}) AS path,
+                unnest([[event_type], [version], [o.channel], [o.currency], [o.status], [o.customer.loyalty_tier],
+                    [p.method FOR p IN o.payments], [p.category FOR p IN o.products], [s.carrier FOR s IN o.shipments]
+                ]) AS found
+            FROM {GOOD_EVENTS}))
+    GROUP BY ALL),
+changes AS (
+    SELECT *, sum(before) OVER field AS n_history, sum(after) OVER field AS n_later,
+        after / n_later - before / n_history AS change
+    FROM counts WINDOW field AS (PARTITION BY path))
+SELECT path, n_history::BIGINT AS n_history, n_later::BIGINT AS n_later, sum(abs(change)) / 2 AS distance,
+    count(*) FILTER (before = 0) AS n_new_values,
+    first(value ORDER BY abs(change) DESC, value DESC NULLS LAST) AS top_value,
+    first(change ORDER BY abs(change) DESC, value DESC NULLS LAST) AS top_change
+FROM changes WHERE n_history > 0 AND n_later > 0 GROUP BY path, n_history, n_later"""
+
+
 def json_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every path and kind of value in the raw JSON feed, as evidence for extending its contract."""
     return profiles.json_paths(read(spark, data_dir, "feed_json_lines"), "json_text")
@@ -61,7 +91,7 @@ def field_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mine each type's history for order fields that could be required, and count the later events each would reject."""
+    """Mine each type's history for order fields that could be required, and count what each would reject later."""
     events = routed_events(read(spark, data_dir))
     return profiles.required_field_candidates(events, "payload.order", by="event_type", is_history=landed_before())
 

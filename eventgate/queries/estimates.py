@@ -11,21 +11,15 @@ from eventgate.models import event_type, prices, volume
 from eventgate.operators.validation import Rules, good_rows
 from eventgate.queries.datasets import END_OF_HISTORY, landed_before, new_warehouse, read
 from eventgate.reports import sketches
-from eventgate.retail import EVENT_TYPES, order_field
+from eventgate.retail import EVENT_TYPES, GROWING_KEYS, order_field
 from eventgate.sources.warehouse import save
 
 logger = logging.getLogger(__name__)
 
-_GROWING_KEYS = {
-    "event_id": "event_id",
-    "order_id": "payload.order.order_id",
-    "customer_id": "payload.order.customer.customer_id",
-}
-
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches of events, orders and customers, and estimate their numbers per day and to date."""
-    daily = sketches.daily_key_sketches(read(spark, data_dir), _GROWING_KEYS)
+    daily = sketches.daily_key_sketches(read(spark, data_dir), GROWING_KEYS)
     return sketches.key_cardinality(save(new_warehouse(spark).table("key_sketches"), daily, "Distinct keys per day."))
 
 
@@ -36,11 +30,11 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids that dominate the feed, such as guest accounts, busy stores and placeholders."""
-    return sketches.hot_keys(read(spark, data_dir), _GROWING_KEYS | {"store_id": "payload.order.store_id"})
+    return sketches.hot_keys(read(spark, data_dir), GROWING_KEYS | {"store_id": "payload.order.store_id"})
 
 
 def learn_volume_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each producer's daily volume from history, and flag the days on which too few or too many events landed."""
+    """Learn each producer's daily volume from history, and flag days on which too few or too many events landed."""
     is_training = F.col("landing_day") < F.lit(END_OF_HISTORY).cast("date")
     volumes = volume.daily_volumes(read(spark, data_dir)).withColumn("is_training", is_training)
     model = volume.fit(volumes.where("is_training"))
@@ -55,9 +49,8 @@ def learn_missing_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
     saved_model = save(warehouse.table("event_type_model"), model, "The likeliest event type for each kind of payload.")
 
     is_held_out = F.col("event_type").isin(*EVENT_TYPES) & ~landed_before()
-    predicted = event_type.predict(events.where(is_held_out | F.col("event_type").isNull()), saved_model).select(
-        "event_id", order_field("order_id"), "event_type", "predicted_type", "confidence"
-    )
+    columns = ("event_id", order_field("order_id"), "event_type")
+    predicted = event_type.predict(events.where(is_held_out | F.col("event_type").isNull()), saved_model, columns)
     proposals = save(warehouse.table("event_type_proposals"), predicted, "Event types proposed from payloads.")
     for label, n_rows, accuracy in event_type.accuracy_by_type(proposals).collect():
         logger.info("Accuracy on %d held-out %s events: %.3f.", n_rows, label, accuracy)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventgate.plans.order_state import ORDER_STATE_TABLE, merge_load
 from eventgate.queries.datasets import landed_before, new_warehouse, read
 from eventgate.queries.sql_parts import GOOD_EVENTS
 from eventgate.reports import customers, orders
 from eventgate.sources.warehouse import save
+from eventgate.streaming.order_state import ORDER_STATE_TABLE, merge_load
 
 
 def order_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventgate.operators.validation import DEFAULT_RULES, Rules
-from eventgate.queries.datasets import ALL_FEEDS, read, read_conformed
+from eventgate.queries.datasets import ALL_FEEDS, read
 from eventgate.queries.sql_parts import DRIFT, EVENT_TIME, IS_GOOD, KNOWN_TYPES, ingested, last_null, reason
 from eventgate.reports import delivery, quality
+from eventgate.retail import CONTRACT
 
 
 def event_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each feed where its events end up, and why the rejects are rejected."""
-    return quality.dispositions({name: read_conformed(spark, data_dir, name) for name in ALL_FEEDS})
+    return quality.dispositions({name: read(spark, data_dir, name) for name in ALL_FEEDS}, CONTRACT)
 
 
 EVENT_DISPOSITION_SQL = f"""

@@ -104,7 +104,9 @@ REPLAY_RENAMED_FIELDS_SQL = f"""
 SELECT event_id, order_id, [m[2] FOR m IN misfits IF m[1] = 'origin'][1] AS source,
     [m[2] FOR m IN misfits IF m[1] LIKE '%contact_mail'][1] AS email,
     missing IS NULL AND NOT still_drifts AS released, IF(still_drifts, {DRIFT}, missing) AS _validation_error
-FROM (SELECT *, len([m FOR m IN misfits IF m[1] LIKE '%Promo_Code']) > 0 AS still_drifts FROM {ingested("feed_renamed")})
+FROM (
+    SELECT *, len([m FOR m IN misfits IF m[1] LIKE '%Promo_Code']) > 0 AS still_drifts
+    FROM {ingested("feed_renamed")})
 WHERE NOT is_good"""
 
 
@@ -136,6 +138,24 @@ FROM (
     FROM {ingested("feed_retyped")} WHERE NOT is_good)"""
 
 
+def replay_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extend the contract, and release the quarantined events that drifted only in its new fields, with no rebuild."""
+    extended = replace(_validated(spark, data_dir, "feed_extended"), contract=CONTRACT_WITH_CAMPAIGNS)
+    return replay(extended, [repair.convert("campaign"), repair.convert("payload.order.gift")]).select(
+        "event_id", order_field("order_id"), "campaign", order_field("gift"), "released", ERROR_COLUMN
+    )
+
+
+REPLAY_NEW_FIELDS_SQL = f"""
+SELECT event_id, order_id, [m[2] FOR m IN misfits IF m[1] = 'campaign'][1] AS campaign,
+    [m[2] FOR m IN misfits IF m[1] = 'payload.order.gift'][1]::BOOLEAN AS gift,
+    missing IS NULL AND NOT still_drifts AS released, IF(still_drifts, {DRIFT}, missing) AS _validation_error
+FROM (
+    SELECT *, len([m FOR m IN misfits IF m[1] NOT IN ('campaign', 'payload.order.gift')]) > 0 AS still_drifts
+    FROM {ingested("feed_extended")})
+WHERE NOT is_good"""
+
+
 def _validated(spark: SparkSession, data_dir: str, feed: str) -> Deployment:
     deployment = Deployment(new_warehouse(spark), files_of(data_dir, feed))
     deployment.refresh([BRONZE_TABLE, GOOD_TABLE, BAD_TABLE])

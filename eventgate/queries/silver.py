@@ -139,9 +139,11 @@ def expect_all_enforce(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_warehouse(spark).table("expected_events")
     flows.run(silver.enforcing_flow(stream(spark, data_dir), table, ENVELOPE_EXPECTATIONS))
     for total in expectation_log.totals(table.warehouse, [table.name], list(ENVELOPE_EXPECTATIONS)).collect():
-        logger.log(logging.WARNING if total.n_failed else logging.INFO, "%d rows failed %s.", total.n_failed, total.expectation)
+        level = logging.WARNING if total.n_failed else logging.INFO
+        logger.log(level, "%d rows failed %s.", total.n_failed, total.expectation)
+    envelope = ("event_id", "event_timestamp", "event_type", "source")
     has_order = F.col("payload.order").isNotNull().alias("has_order")
-    return table.read().select("event_id", "event_timestamp", "event_type", "source", has_order, order_field("order_id"))
+    return table.read().select(*envelope, has_order, order_field("order_id"))
 
 
 EXPECT_ALL_ENFORCE_SQL = f"""
@@ -153,7 +155,8 @@ def fill_event_tables(spark: SparkSession, data_dir: str, *event_types: str) ->
     """Stream the events into a new good table, and from there into the tables of the given types."""
     warehouse = new_warehouse(spark)
     flows.run(silver.good_flow(stream(spark, data_dir), warehouse, routed_types=event_types))
-    flows.run(*(silver.route_flow(warehouse, event_type) for event_type in event_types))
+    good = warehouse.table(silver.GOOD_TABLE).stream()
+    flows.run(*(silver.route_flow(good, warehouse, event_type) for event_type in event_types))
     return warehouse
 
 

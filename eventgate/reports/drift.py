@@ -1,20 +1,21 @@
-"""How feeds differ from the contract, and what that costs."""
+"""How feeds depart from the contract and from their own past, and what that costs."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from eventgate.functions import variants
-from eventgate.functions.paths import path_text, values_at, without_positions
+from eventgate.functions.paths import parse_path, path_text, paths_and_values, values_at, without_positions
 from eventgate.functions.schemas import Change, Difference, differences, without_columns
 from eventgate.operators.conform import RESCUE_COLUMN
 from eventgate.operators.stacking import stack
 from eventgate.retail import landing_span
+from eventgate.session import materialize
 from eventgate.sources.landing import LANDED_AT
 from eventgate.sources.parquet_files import list_files, scan_one_file_per_schema
 
@@ -23,7 +24,22 @@ logger = logging.getLogger(__name__)
 
 def feed_differences(feed_schema: StructType, contract: StructType) -> list[Difference]:
     """Compare a feed's schema with the contract, leaving aside the time of arrival and the rescue column."""
-    return list(differences(*(without_columns(schema, LANDED_AT, RESCUE_COLUMN) for schema in (feed_schema, contract))))
+    actual, expected = (without_columns(schema, LANDED_AT, RESCUE_COLUMN) for schema in (feed_schema, contract))
+    return list(differences(actual, expected))
+
+
+def drifting_fields(feed_schema: StructType, contract: StructType) -> Column:
+    """List the ``path``, ``change`` and ``n_values`` of the fields in which a raw row holds misfits.
+
+    Only the fields that differ from the contract are read.
+    """
+    counts = [
+        F.struct(F.lit(path_text(path)), F.lit(change.value), F.array_size(F.array_compact(values_at(path))))
+        for path, change, _, _ in feed_differences(feed_schema, contract)
+        if change in (Change.NEW, Change.RETYPED)
+    ]
+    fields = F.array(*counts).cast("array<struct<path:string,change:string,n_values:int>>")
+    return F.filter(fields, lambda field: field["n_values"] > 0)
 
 
 def schema_differences(spark: SparkSession, feed_paths: Mapping[str, str], contract: StructType) -> DataFrame:
@@ -45,11 +61,14 @@ def schema_differences(spark: SparkSession, feed_paths: Mapping[str, str], contr
 def drifting_paths(feeds: Mapping[str, DataFrame], contract: StructType) -> DataFrame:
     """Count, for each raw feed and drifting field, the values and rows that ingestion would rescue.
 
-    ``n_sole_cause`` counts the rows that have no other drift, which fixing this one field would free. Only the
-    drifting fields are read.
+    ``n_sole_cause`` counts the rows that have no other drift, which fixing this one field would free.
     """
+    drift = {
+        name: rows.select(LANDED_AT, drifting_fields(rows.schema, contract).alias("drift"))
+        for name, rows in feeds.items()
+    }
     return (
-        stack({name: _drift_per_row(rows, contract) for name, rows in feeds.items()}, "feed")
+        stack(drift, "feed")
         .select("feed", LANDED_AT, (F.array_size("drift") == 1).alias("is_sole_cause"), F.inline_outer("drift"))
         .where(F.col("path").isNotNull())
         .groupBy("feed", "path", "change")
@@ -76,14 +95,34 @@ def rescued_keys(events: DataFrame) -> DataFrame:
     )
 
 
-def _drift_per_row(rows: DataFrame, contract: StructType) -> DataFrame:
-    counts = [
-        F.struct(F.lit(path_text(field.path)), F.lit(field.change.value), F.array_size(F.array_compact(values_at(field.path))))
-        for field in feed_differences(rows.schema, contract)
-        if field.change in (Change.NEW, Change.RETYPED)
-    ]
-    drift = F.array(*counts).cast("array<struct<path:string,change:string,n_values:int>>")
-    return rows.select(LANDED_AT, F.filter(drift, lambda field: field["n_values"] > 0).alias("drift"))
+def value_shifts(rows: DataFrame, paths: Sequence[str], is_history: Column) -> DataFrame:
+    """Measure how far the values of categorical fields have moved since the history, which no schema check can see.
+
+    ``distance`` is the total variation distance: the share of later values that would have to change to restore the
+    history's mix. ``n_new_values`` counts the values that the history lacks. ``top_value`` is the one whose share
+    moved most, by ``top_change``. Null is a value like any other. A field needs values in both periods to be listed.
+    """
+    counts = materialize(
+        rows.select(is_history.alias("is_history"), paths_and_values(map(parse_path, paths)).alias("found"))
+        .select("is_history", F.inline("found"))
+        .groupBy("path", "value")
+        .agg(F.count_if("is_history").alias("before"), F.count_if(~F.col("is_history")).alias("after"))
+    )
+    totals = counts.groupBy("path").agg(F.sum("before").alias("n_history"), F.sum("after").alias("n_later"))
+    change = F.try_divide("after", "n_later") - F.try_divide("before", "n_history")
+    # There is one total for each of the given paths.
+    return (
+        counts.join(F.broadcast(totals), "path")
+        .withColumn("top_change", change)
+        .where(F.col("top_change").isNotNull())
+        .groupBy("path", "n_history", "n_later")
+        .agg(
+            (F.sum(F.abs("top_change")) / 2).alias("distance"),
+            F.count_if(F.col("before") == 0).alias("n_new_values"),
+            F.max(F.struct(F.abs("top_change"), F.col("value").alias("top_value"), "top_change")).alias("top"),
+        )
+        .select("path", "n_history", "n_later", "distance", "n_new_values", "top.top_value", "top.top_change")
+    )
 
 
 def _kind(data_type: DataType | None) -> str | None:

@@ -50,6 +50,7 @@ def unsettled_purchases(events: DataFrame, tolerance: float = 0.005) -> DataFram
         return is_captured & (payment["currency"] == order_field("currency"))
 
     total = order_field("totals.grand_total")
+    amounts = F.filter(payments, counts)["amount"]
     surplus = F.col("paid") - F.col("grand_total")
     verdict = (
         F.when(F.col("grand_total").isNull(), "no_total")
@@ -58,14 +59,13 @@ def unsettled_purchases(events: DataFrame, tolerance: float = 0.005) -> DataFram
     )
     return (
         routed_events(events, "purchase")
-        .withColumn("amounts", F.filter(payments, counts)["amount"])
         .select(
             "event_id",
             order_field("order_id"),
             order_field("currency"),
             F.when(is_finite(total), total).alias("grand_total"),
-            F.zeroifnull(F.aggregate("amounts", F.lit(0.0), lambda paid, amount: paid + amount)).alias("paid"),
-            F.zeroifnull(F.array_size("amounts")).alias("n_payments"),
+            F.zeroifnull(F.aggregate(amounts, F.lit(0.0), lambda paid, amount: paid + amount)).alias("paid"),
+            F.zeroifnull(F.array_size(amounts)).alias("n_payments"),
         )
         .withColumn("verdict", verdict)
         .where(F.col("verdict").isNotNull())
@@ -111,7 +111,8 @@ def return_rates(events: DataFrame) -> DataFrame:
     bought, returned = F.col("bought"), F.col("returned")
     return (
         routed_events(events, "purchase", "return")
-        .select(order_field("order_id"), "event_type", F.explode(order_field("products.product_id")).alias("product_id"))
+        .select(order_field("order_id"), "event_type", order_field("products.product_id"))
+        .withColumn("product_id", F.explode("product_id"))
         .dropna()
         .groupBy("order_id", "product_id")
         .agg(F.bool_or(_is_type("purchase")).alias("bought"), F.bool_or(_is_type("return")).alias("returned"))

@@ -52,14 +52,14 @@ def required_field_candidates(
     """
     root = parse_path(below)
     paths = [path for path, _ in walk(type_at(rows.schema, root), root) if EACH not in path]
-    nulls = F.map_from_arrays(
-        F.lit([path_text(path) for path in paths]), F.array(*(F.count_if(~is_present(rows.schema, path)) for path in paths))
-    )
+    null_counts = F.array(*(F.count_if(~is_present(rows.schema, path)) for path in paths))
+    nulls = F.map_from_arrays(F.lit([path_text(path) for path in paths]), null_counts)
 
     def total(name: str, of_history: bool) -> Column:
         return F.sum(F.when(F.col("is_history") == of_history, F.col(name)).otherwise(0))
 
-    n_filled = F.col("n_history") - F.col("n_history_null")
+    n_history = F.col("n_history")
+    is_mostly_filled = (n_history - F.col("n_history_null")) * min_share.denominator >= n_history * min_share.numerator
     return (
         rows.groupBy(by, is_history.alias("is_history"))
         .agg(F.count("*").alias("n_rows"), nulls.alias("nulls"))
@@ -71,7 +71,7 @@ def required_field_candidates(
             total("n_rows", of_history=False).alias("n_later"),
             total("n_null", of_history=False).alias("n_later_null"),
         )
-        .where((F.col("n_history") > 0) & (n_filled * min_share.denominator >= F.col("n_history") * min_share.numerator))
+        .where((n_history > 0) & is_mostly_filled)
     )
 
 

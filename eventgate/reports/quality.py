@@ -9,26 +9,43 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from eventgate.functions.paths import parse_path
+from eventgate.functions.schemas import narrowed
 from eventgate.functions.values import ascii_lower
-from eventgate.operators.conform import RESCUE_COLUMN
-from eventgate.operators.routing import TABLE_PREFIX
+from eventgate.operators.conform import RESCUE_COLUMN, conform
+from eventgate.operators.routing import TABLE_PREFIX, TYPE_COLUMN
 from eventgate.operators.stacking import stack
 from eventgate.operators.validation import DEFAULT_RULES, Rules, good_rows
+from eventgate.reports.drift import drifting_fields
 from eventgate.retail import EVENT_TYPES, landing_day, landing_span, order_field
 
 
 def dispositions(
-    feeds: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES, event_types: Sequence[str] = EVENT_TYPES
+    feeds: Mapping[str, DataFrame],
+    contract: StructType,
+    rules: Rules = DEFAULT_RULES,
+    event_types: Sequence[str] = EVENT_TYPES,
 ) -> DataFrame:
-    """Count each conformed feed's events by outcome: a reason for rejection, an event table, or ``unrouted``."""
-    event_table = F.when(F.col("event_type").isin(*event_types), F.concat(F.lit(TABLE_PREFIX), "event_type"))
-    outcomes = {
-        name: events.select(F.coalesce(rules.reason(events.schema), event_table, F.lit("unrouted")).alias("outcome"))
-        for name, events in feeds.items()
-    }
+    """Count where each raw feed's events would end up: at a reason for rejection, an event table, or ``unrouted``.
+
+    Nothing is ingested. Only the fields that the rules name are conformed, and misfits are detected but not gathered.
+    """
+    envelope = narrowed(contract, [parse_path(name) for name in (*rules.required, TYPE_COLUMN, RESCUE_COLUMN)])
+    event_table = F.when(F.col(TYPE_COLUMN).isin(*event_types), F.concat(F.lit(TABLE_PREFIX), TYPE_COLUMN))
+    outcome = F.when(rules.is_valid(envelope), F.coalesce(event_table, F.lit("unrouted")))
+
+    def outcomes(rows: DataFrame) -> DataFrame:
+        flagged = rows.withColumn("_drifts", F.array_size(drifting_fields(rows.schema, contract)) > 0)
+        return (
+            conform(flagged, envelope, keep=["_drifts"], rescue=False)
+            .withColumn(RESCUE_COLUMN, F.when(F.col("_drifts"), "").otherwise(F.col(RESCUE_COLUMN)))
+            .select(outcome.otherwise(rules.reason(envelope)).alias("outcome"))
+        )
+
     return (
-        stack(outcomes, "feed")
+        stack({name: outcomes(rows) for name, rows in feeds.items()}, "feed")
         .groupBy("feed", "outcome")
         .agg(F.count("*").alias("n_rows"))
         .withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("feed")))

@@ -40,6 +40,26 @@ PAYLOAD_EXPECTATIONS = {
             + payload.order.totals.shipping_cost - payload.order.totals.grand_total) <= 0.005""",
 }
 
+# Fields with a small vocabulary, whose mix of values should change only slowly.
+CATEGORICAL_PATHS = (
+    "event_type",
+    "version",
+    "payload.order.channel",
+    "payload.order.currency",
+    "payload.order.status",
+    "payload.order.customer.loyalty_tier",
+    "payload.order.payments[].method",
+    "payload.order.products[].category",
+    "payload.order.shipments[].carrier",
+)
+
+# The identifiers whose number grows with the business, by name.
+GROWING_KEYS = {
+    "event_id": "event_id",
+    "order_id": "payload.order.order_id",
+    "customer_id": "payload.order.customer.customer_id",
+}
+
 
 def _record(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])

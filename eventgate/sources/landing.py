@@ -37,9 +37,10 @@ class Landing:
     metadata: StructType
 
 
-def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+def file_stream_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
     """Start a file stream that takes every new file. By default Spark skips those a week older than the newest."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
 def parquet_landing(spark: SparkSession, path: str, max_files: int = MAX_FILES_PER_BATCH) -> Landing:
@@ -65,7 +66,7 @@ LANDING_FORMATS = {"parquet": parquet_landing, "json": json_landing}
 
 
 def _folder_reader(spark: SparkSession, max_files: int) -> DataStreamReader:
-    return file_stream_reader(spark).options(recursiveFileLookup=True, maxFilesPerTrigger=max_files)
+    return file_stream_reader(spark, max_files).option("recursiveFileLookup", True)
 
 
 def _parquet_records(files: DataFrame) -> list[DataFrame]:

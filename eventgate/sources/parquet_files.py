@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -16,8 +17,14 @@ import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# Up to this many files, asking Spark for the schema of each is faster than starting Python workers to group them.
+FEW_FILES = 64
+_PARALLEL_LOOKUPS = 8
 
 
 class Scans(NamedTuple):
@@ -34,20 +41,22 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_files(files: DataFrame) -> Scans:
     """Plan the scans of all ``files``. Their paths are collected, so the caller must bound their number."""
-    paths_by_digest = defaultdict(list)
-    for path, digest in _with_schema_digest(files).collect():
-        paths_by_digest[digest].append(path)
-    return _scans(files.sparkSession, sorted(map(sorted, paths_by_digest.values())))
+    paths_by_group = defaultdict(list)
+    for path, group in _with_schema_group(files).collect():
+        paths_by_group[group].append(path)
+    return _scans(files.sparkSession, sorted(map(sorted, paths_by_group.values())))
 
 
 def scan_one_file_per_schema(files: DataFrame) -> Scans:
-    """Look at the footers of any number of files, and plan a scan of one example of each schema."""
-    examples = _with_schema_digest(files).groupBy("digest").agg(F.min("path").alias("path"))
+    """Look at the footers of any number of files, and plan a scan of an example of each schema."""
+    examples = _with_schema_group(files).groupBy("group").agg(F.min("path").alias("path"))
     return _scans(files.sparkSession, sorted([example.path] for example in examples.collect()))
 
 
-def _with_schema_digest(files: DataFrame) -> DataFrame:
-    return files.select("path", F.arrow_udf(_schema_digests, "string")("path").alias("digest"))
+def _with_schema_group(files: DataFrame) -> DataFrame:
+    """Label each path, such that files with the same label have the same schema."""
+    group = F.col("path") if files.count() <= FEW_FILES else F.arrow_udf(_schema_digests, "string")("path")
+    return files.select("path", group.alias("group"))
 
 
 def _schema_digests(paths: pa.Array) -> pa.Array:
@@ -56,8 +65,9 @@ def _schema_digests(paths: pa.Array) -> pa.Array:
 
 def _schema_digest(path: str) -> str:
     """Digest a file's schema. A file that Arrow cannot open forms a group of its own, which leaves it to Spark."""
+    uri = quote(re.sub("^s3[an]:", "s3:", path), safe=":/@")
     try:
-        file_system, inner_path = pyarrow.fs.FileSystem.from_uri(quote(path, safe=":/@"))
+        file_system, inner_path = pyarrow.fs.FileSystem.from_uri(uri)
         schema = pyarrow.parquet.read_schema(inner_path, filesystem=file_system)
     except (OSError, pa.ArrowException):
         return path
@@ -65,19 +75,27 @@ def _schema_digest(path: str) -> str:
 
 
 def _scans(spark: SparkSession, groups: list[list[str]]) -> Scans:
-    paths_by_schema, unreadable = defaultdict(list), []
-    for paths in groups:
-        try:
-            paths_by_schema[spark.read.parquet(_without_glob(paths[0])).schema].extend(paths)
-        except Py4JJavaError as error:
-            # A failure to reach the storage has another cause, and must fail the run so that it is tried again.
-            if "CANNOT_READ_FILE_FOOTER" not in str(error):
-                raise
-            unreadable.extend(paths)
+    look_up = inheritable_thread_target(spark)(lambda paths: _schema_of(spark, paths[0]))
+    paths_by_schema = defaultdict(list)
+    with ThreadPoolExecutor(_PARALLEL_LOOKUPS) as pool:
+        for paths, schema in zip(groups, pool.map(look_up, groups), strict=True):
+            paths_by_schema[schema].extend(paths)
+    unreadable = paths_by_schema.pop(None, [])
     scans = [spark.read.schema(schema).parquet(*map(_without_glob, paths)) for schema, paths in paths_by_schema.items()]
     return Scans(scans, unreadable)
 
 
+def _schema_of(spark: SparkSession, path: str) -> StructType | None:
+    """Return a file's schema, or None if it is not Parquet."""
+    try:
+        return spark.read.parquet(_without_glob(path)).schema
+    except Py4JJavaError as error:
+        # A failure to reach the storage has another cause, and must fail the run so that it is tried again.
+        if "CANNOT_READ_FILE_FOOTER" not in str(error):
+            raise
+        return None
+
+
 def _without_glob(path: str) -> str:
     """Escape the characters that Spark would take for wildcards."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

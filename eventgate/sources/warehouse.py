@@ -136,9 +136,12 @@ class Table:
         reader = self.warehouse.spark.read.schema(self.read().schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{location}/{name}" for name in ([label] if label else location.names())))
 
-    def stream(self) -> DataFrame:
-        """Read the rows as a stream, including those appended later."""
-        return file_stream_reader(self.warehouse.spark).table(self.qualified_name)
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """Read the rows as a stream, including those appended later.
+
+        ``max_files`` cuts a backlog into batches that are each saved. Without it, no append is split between batches.
+        """
+        return file_stream_reader(self.warehouse.spark, max_files).table(self.qualified_name)
 
     def holds(self, label: str) -> bool:
         """Tell whether rows were already appended, or a version was already written, under ``label``."""

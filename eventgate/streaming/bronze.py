@@ -55,8 +55,6 @@ def bronze_flow(
     table.declare(StructType([*contract, *landing.metadata]), "Every landed event, with misfits in the rescue column.")
 
     def write(arrivals: DataFrame, label: str) -> None:
-        # A file may hold names that differ only in case. The session is the stream's private copy.
-        arrivals.sparkSession.conf.set("spark.sql.caseSensitive", "true")
         parts = [] if table.holds(label) else landing.unpack(arrivals)
         if evolution is Evolution.ADD_NEW_COLUMNS:
             _learn_and_stop(_new_fields(parts, contract), contract, table)
@@ -66,7 +64,8 @@ def bronze_flow(
             events = (conform_records(part, contract, rescue=evolution is not Evolution.NONE) for part in parts)
             append_batch(reduce(DataFrame.union, events), table, label, expectations)
 
-    return Flow(table, landing.arrivals, write)
+    # A file may hold names that differ only in case.
+    return Flow(table, landing.arrivals, write, settings={"spark.sql.caseSensitive": "true"})
 
 
 def _new_fields(parts: list[DataFrame], contract: StructType) -> dict[str, DataType]:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import itertools
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, closing, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.errors import StreamingQueryException
@@ -28,13 +28,14 @@ class Flow:
     """A stream, the table whose checkpoint tracks it, and what to do with each micro-batch.
 
     ``write`` gets the batch and a label for it. After a failure it gets the same two again, and must then leave the
-    table as if it had been called once.
+    table as if it had been called once. ``settings`` apply only to the stream's private copy of the session.
     """
 
     table: Table
     rows: DataFrame
     write: Callable[[DataFrame, str], None]
     output_mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
 
 
 def append_flow(rows: DataFrame, table: Table, comment: str, expectations: Expectations | None = None) -> Flow:
@@ -84,7 +85,8 @@ class RunningFlows:
     ) -> None:
         with ExitStack() as started:
             self._layers = [
-                [started.enter_context(closing(_Query(flow, interval, on_stored))) for flow in layer] for layer in layers
+                [started.enter_context(closing(_Query(flow, interval, on_stored))) for flow in layer]
+                for layer in layers
             ]
             self._started = started.pop_all()
         self._queries = [query for layer in self._layers for query in layer]
@@ -122,13 +124,15 @@ class _Query:
         self._flow = flow
         self._on_stored = on_stored
         self._error: Exception | None = None
-        writer = (
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self._query = (
             flow.rows.writeStream.queryName(flow.table.qualified_name)
             .option("checkpointLocation", str(flow.table.checkpoint))
             .outputMode(flow.output_mode)
+            .trigger(**trigger)
             .foreachBatch(self._write)
+            .start()
         )
-        self._query = (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> None:
         with self._own_errors():
@@ -143,6 +147,8 @@ class _Query:
 
     def _write(self, batch: DataFrame, number: int) -> None:
         try:
+            for key, value in self._flow.settings.items():
+                batch.sparkSession.conf.set(key, value)
             self._flow.write(batch, f"batch-{number:010d}")
             logger.info("Stored batch %d of %s.", number, self._flow.table.qualified_name)
             if self._on_stored:

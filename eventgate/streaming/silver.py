@@ -19,6 +19,9 @@ GOOD_TABLE = "silver_good_records"
 BAD_TABLE = "silver_bad_records"
 ROUTES_TABLE = "event_routes"
 
+# With a file open for each folder, a task need not sort its rows, payloads and all. Spark sorts any further folders.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 def good_flow(
     events: DataFrame,
@@ -29,19 +32,16 @@ def good_flow(
 ) -> Flow:
     """Append the events that pass validation to the good table, in one folder per routed type.
 
-    ``routed_types=None`` gives every type a folder. Only then are rows shuffled, since otherwise each task would
-    write a tiny file for each rare type; adaptive execution splits the frequent ones.
+    ``routed_types=None`` gives every type a folder. No row is shuffled either way.
     """
     good = validation.good_rows(events, rules)
     table = warehouse.table(GOOD_TABLE).declare(good.schema, "Events that pass every validation check.")
 
     def write(batch: DataFrame, label: str) -> None:
-        batch = batch.withColumn(routing.FOLDER_COLUMN, routing.route_folder(routed_types))
-        if routed_types is None:
-            batch = batch.hint("rebalance", routing.FOLDER_COLUMN)
-        append_batch(batch, table, label, expectations, partition_by=[routing.FOLDER_COLUMN])
+        in_folders = batch.withColumn(routing.FOLDER_COLUMN, routing.route_folder(routed_types))
+        append_batch(in_folders, table, label, expectations, partition_by=[routing.FOLDER_COLUMN])
 
-    return Flow(table, good, write)
+    return Flow(table, good, write, settings=_WITHOUT_SORTING)
 
 
 def bad_flow(events: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> Flow:
@@ -50,10 +50,12 @@ def bad_flow(events: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RUL
     return append_flow(validation.quarantine(events, rules), warehouse.table(BAD_TABLE), comment)
 
 
-def route_flow(warehouse: Warehouse, event_type: str, expectations: Expectations = ENVELOPE_EXPECTATIONS) -> Flow:
-    """Append the good events of one type to that type's table. A new route starts with all past events."""
+def route_flow(
+    good: DataFrame, warehouse: Warehouse, event_type: str, expectations: Expectations = ENVELOPE_EXPECTATIONS
+) -> Flow:
+    """Append one type from the good table's stream to that type's table. A new route starts with all past events."""
     name = routing.event_table(event_type)
-    events = warehouse.table(GOOD_TABLE).stream().where(routing.route_condition(event_type, name))
+    events = good.where(routing.route_condition(event_type, name))
     return append_flow(events, warehouse.table(name), f"Good events of the type {event_type}.", expectations)
 
 
