@@ -5,68 +5,29 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from eventgate.operators import expectations, repair
+from eventgate.operators import repair
 from eventgate.operators.validation import DEFAULT_RULES, ERROR_COLUMN, Rules
 from eventgate.plans.daily import run_daily
 from eventgate.plans.deployment import Deployment
-from eventgate.plans.reconciliation import reconcile
+from eventgate.plans.jobs import DERIVED_TABLES, MODELS, REPORTS
 from eventgate.plans.replay import replay
-from eventgate.reports import customers, delivery, drift, orders, profiles, quality, sketches
-from eventgate.retail import CONTRACT, CONTRACT_DDL, EVENT_TYPES, GROWING_KEYS, PAYLOAD_EXPECTATIONS, routed_events
+from eventgate.reports import drift
+from eventgate.retail import CONTRACT, CONTRACT_DDL, EVENT_TYPES, landed_between
 from eventgate.session import build_session
 from eventgate.sources.catalog import Namespace, preview
-from eventgate.sources.landing import LANDING_FORMATS
+from eventgate.sources.landing import LANDING_FORMATS, MAX_FILES_PER_BATCH
+from eventgate.sources.record_files import load_records
 from eventgate.sources.storage import Location
-from eventgate.sources.warehouse import Warehouse, save
-from eventgate.streaming import dedup, derived, expectation_log, flows
+from eventgate.sources.warehouse import Warehouse, load, save
 from eventgate.streaming.bronze import BRONZE_TABLE, Evolution
-from eventgate.streaming.order_state import order_state_flow
-from eventgate.streaming.quality_windows import quality_windows_flow
-from eventgate.streaming.shipment_match import shipment_match_flow
-from eventgate.streaming.source_gaps import source_gaps_flow
 
 DEFAULT_TRIPS_TABLE = "spark_catalog.default.taxi_trips"
 
-# Each report is given the bronze table and its deployment.
-REPORTS: dict[str, Callable[[DataFrame, Deployment], DataFrame]] = {
-    "reasons": lambda events, deployment: quality.daily_reasons(events, deployment.rules),
-    "alerts": lambda events, deployment: quality.regression_alerts(events, deployment.rules),
-    "rejects": lambda events, deployment: quality.latest_rejects(events, deployment.rules),
-    "unrouted": lambda events, deployment: quality.unrouted_types(events, deployment.rules, deployment.event_types),
-    "expectations": lambda _, deployment: expectation_log.read(deployment.warehouse),
-    "reconciliation": lambda _, deployment: reconcile(deployment),
-    "payloads": lambda events, _: expectations.tally(routed_events(events), PAYLOAD_EXPECTATIONS, by=["event_type"]),
-    "duplicates": lambda events, _: delivery.duplicate_events(events),
-    "delays": lambda events, _: delivery.arrival_delays(events),
-    "rescued-keys": lambda events, _: drift.rescued_keys(events),
-    "completeness": lambda events, _: profiles.field_completeness(events),
-    "lifecycles": lambda events, _: orders.lifecycles(events),
-    "payments": lambda events, _: orders.unsettled_purchases(events),
-    "revenue": lambda events, _: orders.revenue_by_day(events),
-    "returns": lambda events, _: orders.return_rates(events),
-    "order-values": lambda events, _: sketches.order_value_quantiles(events),
-    "hot-keys": lambda events, _: sketches.hot_keys(events, GROWING_KEYS),
-    "cardinality": lambda events, _: sketches.key_cardinality(sketches.daily_key_sketches(events, GROWING_KEYS)),
-    "tiers": lambda events, _: customers.tier_history(events),
-    "identities": lambda events, _: customers.identity_clusters(events),
-}
-
-# Each job is given the bronze table as a stream and its warehouse.
-DERIVED_TABLES: dict[str, Callable[[DataFrame, Warehouse], None]] = {
-    "events-by-date": derived.store_by_event_date,
-    "order-lines": lambda events, warehouse: flows.run(derived.order_lines_flow(events, warehouse)),
-    "shipment-packages": lambda events, warehouse: flows.run(derived.shipment_packages_flow(events, warehouse)),
-    "unique-events": lambda events, warehouse: flows.run(*dedup.dedup_flows(events, warehouse)),
-    "order-state": lambda events, warehouse: flows.run(order_state_flow(events, warehouse)),
-    "quality-windows": lambda events, warehouse: flows.run(quality_windows_flow(events, warehouse)),
-    "source-gaps": lambda events, warehouse: flows.run(source_gaps_flow(events, warehouse)),
-    "purchase-shipments": lambda _, warehouse: flows.run(shipment_match_flow(warehouse)),
-}
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failed job ends the process with a non-zero status."""
@@ -91,16 +52,31 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--landing", required=True, help="folder or glob in which files arrive")
     landing.add_argument("--contract", help="file with the contract as DDL (default: the retail event)")
 
-    deployment = argparse.ArgumentParser(add_help=False, parents=[namespace, landing])
-    deployment.add_argument("--storage", required=True, help="folder for the tables and their progress")
+    storage = argparse.ArgumentParser(add_help=False, parents=[namespace])
+    storage.add_argument("--storage", required=True, help="folder for the tables and their progress")
+
+    days = argparse.ArgumentParser(add_help=False)
+    days.add_argument("--since", type=date.fromisoformat, help="use only events that landed on this day or later")
+    days.add_argument("--before", type=date.fromisoformat, help="use only events that landed before this day")
+
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--rows", type=int, default=20, help="how many rows to print (default: %(default)s)")
+    output.add_argument("--save-as", metavar="TABLE", help="also store all rows in this table")
+
+    deployment = argparse.ArgumentParser(add_help=False, parents=[storage, landing])
     deployment.add_argument("--format", choices=LANDING_FORMATS, default="parquet")
     deployment.add_argument("--evolution", type=Evolution, choices=list(Evolution), default=Evolution.RESCUE)
     deployment.add_argument("--required-columns", nargs="*", default=DEFAULT_RULES.required_columns)
     deployment.add_argument("--required-paths", nargs="*", default=DEFAULT_RULES.required_paths)
     deployment.add_argument("--event-types", nargs="*", default=EVENT_TYPES, help="types that get a table")
     deployment.add_argument("--route-new-types", action="store_true", help="give all other types a view")
+    deployment.add_argument("--max-files-per-batch", type=int, default=MAX_FILES_PER_BATCH)
 
-    parser = argparse.ArgumentParser(prog="eventgate", description="Ingest, validate, route and report on events.")
+    parser = argparse.ArgumentParser(
+        prog="eventgate",
+        description="Ingest, validate, route and report on events. @FILE reads arguments from a file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("contract", help="Print the default contract as DDL.")
 
@@ -123,12 +99,10 @@ def _parser() -> argparse.ArgumentParser:
     repairs.add_argument("--convert", nargs=2, action="append", default=[], metavar=("FIELD", "PATTERN"))
 
     command("derive", _derive, deployment).add_argument("names", nargs="+", choices=DERIVED_TABLES)
-
-    report = command("report", _report, deployment)
-    report.add_argument("name", choices=REPORTS)
-    report.add_argument("--rows", type=int, default=20, help="how many rows to print (default: %(default)s)")
-    report.add_argument("--save-as", metavar="TABLE", help="also store all rows in this table")
-
+    command("report", _report, deployment, days, output).add_argument("name", choices=REPORTS)
+    command("learn", _learn, deployment, days).add_argument("name", choices=MODELS)
+    command("score", _score, deployment, days, output).add_argument("name", choices=MODELS)
+    command("load", _load, storage, output).add_argument("path", help="file or glob that ends in .json or .csv")
     command("preview", _preview, namespace, trips)
     command("daily", _daily, deployment, trips)
     return parser
@@ -138,9 +112,13 @@ def _contract(spark: SparkSession, args: argparse.Namespace) -> StructType:
     return StructType.fromDDL(Location(spark, args.contract).read_text()) if args.contract else CONTRACT
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.storage, Namespace(args.catalog, args.schema))
+
+
 def _deployment(spark: SparkSession, args: argparse.Namespace) -> Deployment:
     return Deployment(
-        Warehouse(spark, args.storage, Namespace(args.catalog, args.schema)),
+        _warehouse(spark, args),
         args.landing,
         source_format=args.format,
         contract=_contract(spark, args),
@@ -148,9 +126,21 @@ def _deployment(spark: SparkSession, args: argparse.Namespace) -> Deployment:
         rules=Rules(args.required_columns, args.required_paths),
         event_types=args.event_types,
         route_new_types=args.route_new_types,
+        max_files_per_batch=args.max_files_per_batch,
     )
 
 
+def _ingested_events(deployment: Deployment, args: argparse.Namespace) -> DataFrame:
+    deployment.declare()
+    return deployment.warehouse.read(BRONZE_TABLE).where(landed_between(args.since, args.before))
+
+
+def _output(rows: DataFrame, warehouse: Warehouse, args: argparse.Namespace, comment: str) -> None:
+    if args.save_as:
+        rows = save(warehouse.table(args.save_as), rows, comment)
+    rows.show(args.rows, truncate=False)
+
+
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print how the schemas of landed Parquet files differ from the contract, without ingesting them."""
     found = drift.schema_differences(spark, {"landing": args.landing}, _contract(spark, args)).drop("feed")
@@ -188,11 +178,27 @@ def _derive(spark: SparkSession, args: argparse.Namespace) -> None:
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute a report on the ingested events."""
     deployment = _deployment(spark, args)
-    deployment.declare()
-    rows = REPORTS[args.name](deployment.warehouse.read(BRONZE_TABLE), deployment)
-    if args.save_as:
-        rows = save(deployment.warehouse.table(args.save_as), rows, f"The report '{args.name}'.")
-    rows.show(args.rows, truncate=False)
+    rows = REPORTS[args.name](_ingested_events(deployment, args), deployment)
+    _output(rows, deployment.warehouse, args, f"The report '{args.name}'.")
+
+
+def _learn(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn a model from the ingested events and save it."""
+    deployment, model = _deployment(spark, args), MODELS[args.name]
+    learned = model.learn(_ingested_events(deployment, args))
+    save(deployment.warehouse.table(model.table), learned, f"The model '{args.name}'.")
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List what a saved model finds in the ingested events."""
+    deployment, model = _deployment(spark, args), MODELS[args.name]
+    findings = model.findings(_ingested_events(deployment, args), load(deployment.warehouse.table(model.table)))
+    _output(findings, deployment.warehouse, args, f"Findings of the model '{args.name}'.")
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read export files that hold a JSON array of records, or CSV with a header."""
+    _output(load_records(spark, args.path), _warehouse(spark, args), args, "Records of export files.")
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:

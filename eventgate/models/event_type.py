@@ -12,9 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventgate.operators.joins import lookup
+from eventgate.operators.validation import Rules, good_rows
 from eventgate.retail import EVENT_TYPES, order_field
 from eventgate.session import materialize
 
+MODEL_TABLE = "event_type_model"
+
+
+def usable(events: DataFrame) -> DataFrame:
+    """Keep the events that are good, or that would be if they had a type."""
+    return good_rows(events, Rules(required_columns=("event_id", "event_timestamp")))
+
 
 def fit(events: DataFrame, labels: Sequence[str] = EVENT_TYPES, prior_weight: float = 2.0) -> DataFrame:
     """Learn from the events whose type is one of ``labels``. A level counts as ``prior_weight`` events in the next."""
@@ -48,8 +57,8 @@ def predict(events: DataFrame, model: DataFrame, columns: Sequence[str | Column]
     overall = answers.where(F.col("context").isNull()).select("answer").scalar()
     return (
         events.select(*columns, *_contexts())
-        .join(answers.toDF("_detail", "_by_detail"), "_detail", "left")
-        .join(answers.toDF("_status", "_by_status"), "_status", "left")
+        .transform(lookup, answers.toDF("_detail", "_by_detail"), "_detail")
+        .transform(lookup, answers.toDF("_status", "_by_status"), "_status")
         .withColumn("_answer", F.coalesce("_by_detail", "_by_status", overall))
         .select(*events.select(*columns).columns, "_answer.*")
     )

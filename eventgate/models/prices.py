@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from eventgate.functions.values import is_finite
 from eventgate.operators.groups import middle_rows
+from eventgate.operators.joins import lookup
 from eventgate.operators.validation import good_rows
 from eventgate.retail import order_field
 
+MODEL_TABLE = "price_model"
+
 # Prices within a thousandth of each other share a step, which bounds the size of any group's histogram.
 _STEPS_PER_LOG_UNIT = 1000
 # What a model that has seen no lines expects.
@@ -54,9 +57,11 @@ def score(lines: DataFrame, model: DataFrame, factor: float = 10.0) -> DataFrame
 
     overall = prices("overall").select("by_overall").scalar()
     price, expected = F.col("unit_price"), F.col("expected_price")
+    most_specific = F.coalesce("by_product_id", "by_category", overall, F.lit(_PRICE_WITHOUT_HISTORY))
+    is_outlier = (price > expected * factor) | (price < expected / factor)
     return (
-        lines.join(prices("product_id"), "product_id", "left")
-        .join(prices("category"), "category", "left")
-        .withColumn("expected_price", F.coalesce("by_product_id", "by_category", overall, F.lit(_PRICE_WITHOUT_HISTORY)))
-        .select(*lines.columns, expected, ((price > expected * factor) | (price < expected / factor)).alias("is_outlier"))
+        lines.transform(lookup, prices("product_id"), "product_id")
+        .transform(lookup, prices("category"), "category")
+        .withColumn("expected_price", most_specific)
+        .select(*lines.columns, expected, is_outlier.alias("is_outlier"))
     )

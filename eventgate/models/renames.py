@@ -110,4 +110,6 @@ def _shape_shares(counts: DataFrame, field: list[str], name: str) -> DataFrame:
     shape = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "a"), r"\p{N}+", "9").alias("shape")
     totals = counts.groupBy(*field).agg(F.sum("count").alias("n_values"))
     shapes = counts.groupBy(*field, shape).agg(F.sum("count").alias("count"))
-    return shapes.join(totals, field).select(*field, "shape", (F.col("count") / F.col("n_values")).alias(name))
+    share = (F.col("count") / F.col("n_values")).alias(name)
+    # There is one total for each field of a schema.
+    return shapes.join(F.broadcast(totals), field).select(*field, "shape", share)

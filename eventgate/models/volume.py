@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from eventgate.retail import landing_day
 from eventgate.session import materialize
 
+MODEL_TABLE = "volume_model"
+
 _WEEKDAYS = range(7)
 
 
 def daily_volumes(events: DataFrame) -> DataFrame:
     """Count the rows of each non-null source on every calendar day that the events span, zeros included."""
     counts = materialize(events.groupBy("source", landing_day()).agg(F.count("*").alias("n_rows")))
-    calendar = counts.agg(F.sequence(F.min("landing_day"), F.max("landing_day"))).scalar()
-    zeros = counts.select("source").distinct().select("source", F.explode(calendar), F.lit(0))
-    return counts.union(zeros).dropna().groupBy("source", "landing_day").agg(F.sum("n_rows").alias("n_rows"))
+    return materialize(_with_zeros(counts, counts))
 
 
 def fit(volumes: DataFrame, deviations: float = 3.2) -> DataFrame:
@@ -54,15 +54,25 @@ def fit(volumes: DataFrame, deviations: float = 3.2) -> DataFrame:
 
 
 def score(volumes: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the model's expectation to the daily volumes of the sources that it knows, and flag those out of bounds."""
+    """Give the model's expectation for each source that it knows and each day, and flag volumes out of bounds.
+
+    A source that is missing from ``volumes`` altogether has been silent throughout, and counts zero on every day.
+    """
     return (
-        volumes.withColumn("weekday", F.weekday("landing_day"))
+        _with_zeros(volumes, model)
+        .withColumn("weekday", F.weekday("landing_day"))
         .join(model, ["source", "weekday"])
         .drop("weekday")
         .withColumn("is_anomaly", ~F.col("n_rows").between(F.col("lower_rows"), F.col("upper_rows")))
     )
 
 
+def _with_zeros(counts: DataFrame, sources: DataFrame) -> DataFrame:
+    calendar = counts.agg(F.sequence(F.min("landing_day"), F.max("landing_day"))).scalar()
+    zeros = sources.select("source").distinct().select("source", F.explode(calendar), F.lit(0))
+    return counts.union(zeros).dropna().groupBy("source", "landing_day").agg(F.sum("n_rows").alias("n_rows"))
+
+
 def _weekday_lifts(volumes: DataFrame) -> list[float]:
     """Give the share by which each weekday lies above the mean of all days; zero for one that was not seen."""
     means = dict(volumes.rollup(F.weekday("landing_day")).avg("n_rows").collect())

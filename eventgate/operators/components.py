@@ -1,24 +1,34 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014. Each pass about halves the length of
-chains and never adds edges, and the graph ends as one star per component, centred on its smallest node.
+chains and never adds edges, and the graph ends as one star per component, centred on its smallest node. After each
+pass, every task also collapses the edges that it happens to hold, which spares the last passes.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventgate.operators.groups import with_group_aggregate
 from eventgate.session import materialize
 
+# A task collapses at most this many Arrow batches of edges at a time, which bounds its memory.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Given pairs of nodes in two columns, return each linked ``node`` with the smallest node of its ``component``."""
     ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = materialize(ends.where(F.col("high") != F.col("low")).distinct())
+    edges = materialize(_collapsed(ends.where(F.col("high") != F.col("low")).distinct()))
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_collapsed(_small_star(_large_star(edges))))
     centres = edges.select(F.col("low").alias("high"), "low").distinct()
     return edges.union(centres).toDF("node", "component")
 
@@ -48,3 +58,22 @@ def _forms_stars(edges: DataFrame) -> bool:
     has_smaller = F.bool_or(F.col("neighbour") < F.col("node"))
     nodes = _both_directions(edges).groupBy("node").agg((has_smaller & (F.count("*") > 1)).alias("unsettled"))
     return nodes.where("unsettled").isEmpty()
+
+
+def _collapsed(edges: DataFrame) -> DataFrame:
+    return edges.mapInArrow(_local_stars, edges.schema).distinct()
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace edges by one from each of their nodes to the smallest node that they connect it with."""
+    for some in itertools.batched(batches, _BATCHES_AT_ONCE):
+        edges = pa.Table.from_batches(some)
+        nodes = pc.unique(pa.chunked_array(edges["high"].chunks + edges["low"].chunks)).sort()
+        high, low = (pc.index_in(end, nodes).to_numpy() for end in edges.columns)
+        centre = np.arange(len(nodes))
+        while (centre[high] != centre[low]).any():
+            np.minimum.at(centre, np.maximum(centre[high], centre[low]), np.minimum(centre[high], centre[low]))
+            while (centre[centre] != centre).any():
+                centre = centre[centre]
+        linked = np.flatnonzero(centre != np.arange(len(nodes)))
+        yield pa.record_batch([nodes.take(linked), nodes.take(centre[linked])], schema=edges.schema)

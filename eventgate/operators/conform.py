@@ -17,11 +17,11 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from eventgate.functions import variants
 from eventgate.functions.paths import name_text, parse_path, path_text, type_at, without_positions
-from eventgate.functions.schemas import Change, differences, widens, with_fields
+from eventgate.functions.schemas import Change, differences, narrowed, widens, with_fields
 from eventgate.functions.sql import identifier, literal, type_ddl
 from eventgate.operators import conform_json
 
@@ -31,6 +31,8 @@ RECORD = "_record"
 CORRUPT_RECORD = "_corrupt_record"
 
 _CLEAN = "_clean"
+# Drops the dot that precedes the first name of a misfit's path. The record itself has an empty path.
+_FROM_ROOT = f"IF(path = '', '{CORRUPT_RECORD}', substr(path, 2))"
 
 
 def conform(
@@ -38,24 +40,36 @@ def conform(
     contract: StructType,
     *,
     keep: Collection[str] = (),
+    only: Collection[str] | None = None,
     rescue: bool = True,
     rescue_column: str = RESCUE_COLUMN,
 ) -> DataFrame:
     """Return ``rows`` with the contract's columns, followed by the columns in ``keep``, which are never drift.
 
     With ``rescue=False`` misfits are dropped. Works on batches and streams alike.
+
+    Spark scans all of a rebuilt struct if a query uses it more than once. A query that only tests a few paths for
+    null, or reads a few scalars, can name them in ``only``; misfits are still rescued from the whole row.
     """
-    return conform_records(as_records(rows, keep), contract, rescue=rescue, rescue_column=rescue_column)
+    return conform_records(as_records(rows, keep), contract, only=only, rescue=rescue, rescue_column=rescue_column)
 
 
 def as_records(rows: DataFrame, keep: Collection[str]) -> DataFrame:
     """Pack all columns but those in ``keep`` into the struct column ``RECORD``."""
-    fields = [F.col(identifier(name)) for name in rows.columns if name not in keep]
-    return rows.select(F.struct(*fields).alias(RECORD), *(identifier(name) for name in keep))
+    # Going by position keeps columns apart whose names differ only in case.
+    by_position = dict(zip(rows.columns, _numbered(rows.schema).names, strict=True))
+    fields = ", ".join(f"{literal(name)}, {column}" for name, column in by_position.items() if name not in keep)
+    kept = (f"{by_position[name]} AS {identifier(name)}" for name in keep)
+    return rows.toDF(*by_position.values()).selectExpr(f"named_struct({fields}) AS {RECORD}", *kept)
 
 
 def conform_records(
-    records: DataFrame, contract: StructType, *, rescue: bool = True, rescue_column: str = RESCUE_COLUMN
+    records: DataFrame,
+    contract: StructType,
+    *,
+    only: Collection[str] | None = None,
+    rescue: bool = True,
+    rescue_column: str = RESCUE_COLUMN,
 ) -> DataFrame:
     """Replace the column ``RECORD`` by the contract's columns. It holds a struct, a VARIANT or JSON text.
 
@@ -65,20 +79,16 @@ def conform_records(
     contract = with_fields(contract, {name_text(rescue_column): StringType()})
     actual = records.schema[RECORD].dataType
     kept = [identifier(name) for name in records.columns if name != RECORD]
-    if isinstance(actual, StringType):
-        inspected = conform_records(_parse(records, contract), contract, rescue=rescue, rescue_column=rescue_column)
-        fields = [f"coalesce({_CLEAN}.{name}, {name}) AS {name}" for name in map(identifier, contract.names)]
-        return inspected.selectExpr(*fields, *kept)
-
-    fields = [f"{value} AS {identifier(name)}" for name, value in _fitted_fields(RECORD, actual, contract).items()]
-    misfits = _misfits(RECORD, actual, contract, "''") if rescue else None
-    if misfits is None:
-        return records.selectExpr(*fields, *kept)
-    return (
-        records.selectExpr(*fields, *kept, f"{misfits} AS _misfits")
-        .withColumn(rescue_column, _rescued_text(F.col("_misfits"), rescue_column))
-        .drop("_misfits")
-    )
+    if is_text := isinstance(actual, StringType):
+        records, actual = _parse(records, contract), VariantType()
+
+    shape = contract if only is None else narrowed(contract, [(rescue_column,), *map(parse_path, only)])
+    values = _fitted_fields(RECORD, actual, shape)
+    if rescue and (misfits := _misfits(RECORD, actual, contract, "''")):
+        values[rescue_column] = _rescued_text(misfits, values[rescue_column], rescue_column)
+    if is_text:
+        values = {name: f"IF({RECORD} IS NULL, {_CLEAN}[{literal(name)}], {value})" for name, value in values.items()}
+    return records.selectExpr(*(f"{value} AS {identifier(name)}" for name, value in values.items()), *kept)
 
 
 def new_fields(records: DataFrame, contract: StructType) -> dict[str, DataType]:
@@ -93,7 +103,7 @@ def new_fields(records: DataFrame, contract: StructType) -> dict[str, DataType]:
     kinds = (
         parsed.select(F.inline(F.expr(conform_json.misfits(RECORD, contract, "''"))))
         .where(F.col("path") != "")
-        .groupBy(without_positions(_from_root(F.col("path"))))
+        .groupBy(without_positions(F.expr(_FROM_ROOT)))
         .agg(F.schema_of_variant_agg("value"))
     )
     return {
@@ -140,11 +150,20 @@ def _fitted_fields(value: str, actual: DataType, expected: StructType) -> dict[s
     """SQL for each field of the expected struct."""
     if isinstance(actual, VariantType):
         return conform_json.fitted_fields(value, expected)
-    found = {field.name: field.dataType for field in actual} if isinstance(actual, StructType) else {}
-    return {
-        field.name: _fitted(f"{value}[{literal(field.name)}]", found.get(field.name), field.dataType)
-        for field in expected
-    }
+    found = _fields(value, actual) if isinstance(actual, StructType) else {}
+    return {field.name: _fitted(*found.get(field.name, ("NULL", None)), field.dataType) for field in expected}
+
+
+def _fields(value: str, struct: StructType) -> dict[str, tuple[str, DataType]]:
+    """The SQL and type of each field of a struct. If names differ only in case, fields are reached by position."""
+    names = struct.names
+    if len({name.lower() for name in names}) < len(names):
+        value, names = f"CAST({value} AS {type_ddl(_numbered(struct))})", _numbered(struct).names
+    return {field.name: (f"{value}[{literal(names[index])}]", field.dataType) for index, field in enumerate(struct)}
+
+
+def _numbered(struct: StructType) -> StructType:
+    return StructType([StructField(f"_{index}", field.dataType) for index, field in enumerate(struct)])
 
 
 def _misfits(value: str, actual: DataType, expected: DataType | None, path: str, depth: int = 0) -> str | None:
@@ -159,10 +178,9 @@ def _misfits(value: str, actual: DataType, expected: DataType | None, path: str,
     if isinstance(actual, StructType) and isinstance(expected, StructType):
         wanted = {field.name: field.dataType for field in expected}
         found = []
-        for field in actual:
-            field_path = f"{path} || {literal('.' + name_text(field.name))}"
-            field_value = f"{value}[{literal(field.name)}]"
-            if inner := _misfits(field_value, field.dataType, wanted.get(field.name), field_path, depth):
+        for name, (field_value, field_type) in _fields(value, actual).items():
+            field_path = f"{path} || {literal('.' + name_text(name))}"
+            if inner := _misfits(field_value, field_type, wanted.get(name), field_path, depth):
                 found.append(inner)
         return f"concat({', '.join(found)})" if found else None
     if isinstance(actual, ArrayType) and isinstance(expected, ArrayType):
@@ -180,14 +198,9 @@ def _as_text(value: str, data_type: DataType) -> str:
     return f"CAST({value} AS string)"
 
 
-def _from_root(path: Column) -> Column:
-    """Drop the dot that precedes the first name of a misfit's path. The record itself has an empty path."""
-    return F.when(path == "", CORRUPT_RECORD).otherwise(F.substr(path, F.lit(2)))
-
-
-def _rescued_text(misfits: Column, rescue_column: str) -> Column:
-    incoming = F.col(identifier(rescue_column))
-    found = F.transform_keys(F.map_from_entries(misfits), lambda path, _: _from_root(path))
-    with_incoming = F.map_concat(found, F.create_map(F.lit(rescue_column), incoming))
-    rescued = F.when(incoming.isNull(), found).otherwise(with_incoming)
-    return F.when(F.array_size(misfits) > 0, F.to_json(rescued)).otherwise(incoming)
+def _rescued_text(misfits: str, incoming: str, rescue_column: str) -> str:
+    """SQL for the rescue column. The one-element array names the misfits, so that they are gathered once."""
+    found = f"transform_keys(map_from_entries(misfits), (path, text) -> {_FROM_ROOT})"
+    earlier = f"IF({incoming} IS NULL, map(), map({literal(rescue_column)}, {incoming}))"
+    text = f"IF(array_size(misfits) > 0, to_json(map_concat({found}, {earlier})), {incoming})"
+    return f"transform(array({misfits}), misfits -> {text})[0]"

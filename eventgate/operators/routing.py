@@ -40,7 +40,8 @@ def route_name() -> Column:
     event_type = F.col(TYPE_COLUMN)
     stem = F.left(F.lower(F.regexp_replace(event_type, "[^A-Za-z0-9]+", "_")), F.lit(24))
     irregular = F.concat(F.lit(_IRREGULAR_PREFIX), stem, F.lit("_"), F.left(F.sha2(event_type, 256), F.lit(32)))
-    return F.when(event_type.rlike(rf"\A{_PLAIN_TYPE}\z"), F.concat(F.lit(TABLE_PREFIX), event_type)).otherwise(irregular)
+    is_plain = event_type.rlike(rf"\A{_PLAIN_TYPE}\z")
+    return F.when(is_plain, F.concat(F.lit(TABLE_PREFIX), event_type)).otherwise(irregular)
 
 
 def route_folder(event_types: Sequence[str] | None) -> Column:
@@ -50,11 +51,16 @@ def route_folder(event_types: Sequence[str] | None) -> Column:
     return F.when(F.col(TYPE_COLUMN).isin(*event_types), route_name()).otherwise(_SHARED_FOLDER)
 
 
-def route_condition(event_type: str, table_name: str) -> str:
-    """SQL that selects one type from a file-based table and skips the folders of other routes.
+def route_folders(table_name: str) -> str:
+    """Give a glob for the folders that may hold a route's events.
 
-    The shared folder and files outside all route folders are always read, so the result does not depend on which
-    types were configured when the files were written.
+    The shared folder is among them, so the result does not depend on which types were configured at the time of
+    writing.
     """
+    return f"{FOLDER_COLUMN}={{{table_name},{_SHARED_FOLDER}}}"
+
+
+def route_condition(event_type: str, table_name: str) -> str:
+    """SQL that selects one type from the good table and opens only the files in its :func:`route_folders`."""
     folder = f"regexp_extract(_metadata.file_path, '/{FOLDER_COLUMN}=([^/]+)/[^/]+$', 1)"
-    return f"{TYPE_COLUMN} = {literal(event_type)} AND {folder} IN ({literal(table_name)}, '{_SHARED_FOLDER}', '')"
+    return f"{TYPE_COLUMN} = {literal(event_type)} AND {folder} IN ({literal(table_name)}, '{_SHARED_FOLDER}')"

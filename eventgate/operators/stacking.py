@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Put frames with the same columns on top of each other, with each one's name in a first column ``label``."""
-    return _union([rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items()])
+    return union([rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items()])
 
 
 def count_each(frames: Mapping[str, DataFrame], label: str, **counts: Column) -> DataFrame:
@@ -20,11 +20,11 @@ def count_each(frames: Mapping[str, DataFrame], label: str, **counts: Column) ->
     return names.join(counted, label, "left").fillna(0)
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    """Unite by halves, because Spark analyzes the whole plan again at each step."""
+def union(frames: list[DataFrame]) -> DataFrame:
+    """Unite frames by column name. It goes by halves, because Spark analyzes the whole plan again at each step."""
     if len(frames) == 1:
         return frames[0]
     if not frames:
         raise ValueError("There is nothing to stack.")
     middle = len(frames) // 2
-    return _union(frames[:middle]).unionByName(_union(frames[middle:]))
+    return union(frames[:middle]).unionByName(union(frames[middle:]))

@@ -65,6 +65,11 @@ class Deployment:
         """The names of the known types' tables."""
         return [event_table(event_type) for event_type in self.event_types]
 
+    @property
+    def routed_types(self) -> Sequence[str] | None:
+        """The types that get a folder of their own in the good table; None if all do."""
+        return None if self.route_new_types else self.event_types
+
     @property
     def tables(self) -> list[str]:
         """The names of all tables of events, upstream first."""
@@ -127,11 +132,12 @@ class Deployment:
             return
 
         bronze = ingestion.table.stream(self.max_files_per_batch)
-        routed_types = None if self.route_new_types else self.event_types
-        validation = good_flow(bronze, warehouse, self.rules, self.expectations, routed_types)
+        validation = good_flow(bronze, warehouse, self.rules, self.expectations, self.routed_types)
         yield [flow for flow in (validation, bad_flow(bronze, warehouse, self.rules)) if flow.table.name in selected]
 
-        good = validation.table.stream(self.max_files_per_batch)
-        event_types = [event_type for event_type in self.event_types if event_table(event_type) in selected]
-        routes = [route_flow(good, warehouse, event_type, self.expectations) for event_type in event_types]
+        routes = [
+            route_flow(warehouse, event_type, self.expectations, self.max_files_per_batch)
+            for event_type in self.event_types
+            if event_table(event_type) in selected
+        ]
         yield [*routes, route_discovery_flow(warehouse)] if ROUTES_TABLE in selected else routes

@@ -7,12 +7,12 @@ equals its bronze row, and shows up both as unvalidated and as an orphan.
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventgate.functions.values import fingerprint
+from eventgate.operators.stacking import stack
 from eventgate.plans.deployment import Deployment
 from eventgate.session import materialize
 from eventgate.sources.warehouse import save
@@ -26,9 +26,10 @@ ORPHANS_TABLE = "reconciliation_orphans"
 
 def reconcile(deployment: Deployment) -> DataFrame:
     """Return each source's rows per layer and its backlog, and store the rows that their upstream table lacks."""
+    deployment.declare()
     entries = materialize(_ledger(deployment))
-    orphans = save(deployment.warehouse.table(ORPHANS_TABLE), _orphans(entries), "Rows that their upstream table lacks.")
-    if not orphans.isEmpty():
+    table = deployment.warehouse.table(ORPHANS_TABLE)
+    if not save(table, _orphans(entries), "Rows that their upstream table lacks.").isEmpty():
         logger.warning("Some rows are missing from their upstream table; see %s.", ORPHANS_TABLE)
 
     is_routable = F.col("event_type").isin(*deployment.event_types).eqNullSafe(True)
@@ -47,17 +48,17 @@ def reconcile(deployment: Deployment) -> DataFrame:
 
 def _ledger(deployment: Deployment) -> DataFrame:
     """Count each distinct row in each layer, with one scan per table and one shuffle of digests."""
-    layers = {BRONZE_TABLE: "bronze", GOOD_TABLE: "good", BAD_TABLE: "bad"} | dict.fromkeys(deployment.event_tables, "routed")
-    read = deployment.warehouse.read
-    digest = fingerprint(read(BRONZE_TABLE).schema).alias("digest")
-    rows = (
-        read(name).select("source", "event_id", "event_type", digest, F.lit(layer).alias("layer"))
-        for name, layer in layers.items()
-    )
+    layers = {BRONZE_TABLE: "bronze", GOOD_TABLE: "good", BAD_TABLE: "bad"}
+    table_name = F.col("table_name")
+    digest = fingerprint(deployment.warehouse.read(BRONZE_TABLE).schema).alias("digest")
+    tables = deployment.warehouse.read_each(deployment.tables, "source", "event_id", "event_type", digest)
     return (
-        reduce(DataFrame.union, rows)
+        stack(tables, "table_name")
         .groupBy("source", "event_id", "event_type", "digest")
-        .agg(*(F.count_if(F.col("layer") == layer).alias(f"n_{layer}") for layer in ("bronze", "good", "bad", "routed")))
+        .agg(
+            *(F.count_if(table_name == name).alias(f"n_{layer}") for name, layer in layers.items()),
+            F.count_if(~table_name.isin(*layers)).alias("n_routed"),
+        )
     )
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,8 @@ from pyspark.sql import functions as F
 from eventgate.operators.conform import conform
 from eventgate.operators.stacking import count_each
 from eventgate.plans.deployment import Deployment
-from eventgate.retail import CONTRACT
-from eventgate.session import scratch_folder
+from eventgate.retail import CONTRACT, landed_between
+from eventgate.session import scratch_folder, side_by_side
 from eventgate.sources.catalog import Namespace
 from eventgate.sources.landing import LANDED_AT, file_stream_reader
 from eventgate.sources.warehouse import Warehouse
@@ -19,7 +21,7 @@ from eventgate.sources.warehouse import Warehouse
 DRIFTING_FEEDS = ("feed_legacy", "feed_extended", "feed_retyped", "feed_renamed")
 ALL_FEEDS = ("retail_events", *DRIFTING_FEEDS)
 # Events that landed before this day are history: what models learn from, and the first of two loads.
-END_OF_HISTORY = "2025-04-01"
+END_OF_HISTORY = date(2025, 4, 1)
 
 
 def files_of(data_dir: str, *names: str) -> str:
@@ -32,9 +34,14 @@ def read(spark: SparkSession, data_dir: str, name: str = "retail_events") -> Dat
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_conformed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a feed in the shape of the event contract."""
-    return conform(read(spark, data_dir, name), CONTRACT, keep=[LANDED_AT])
+def read_each(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Read several datasets as they stand, by name."""
+    return dict(side_by_side(spark, lambda name: (name, read(spark, data_dir, name)), names))
+
+
+def read_conformed(spark: SparkSession, data_dir: str, name: str, only: Collection[str] | None = None) -> DataFrame:
+    """Read a feed in the shape of the event contract, or of ``only`` some of its paths."""
+    return conform(read(spark, data_dir, name), CONTRACT, keep=[LANDED_AT], only=only)
 
 
 def stream(spark: SparkSession, data_dir: str, name: str = "retail_events") -> DataFrame:
@@ -42,9 +49,9 @@ def stream(spark: SparkSession, data_dir: str, name: str = "retail_events") -> D
     return file_stream_reader(spark).schema(read(spark, data_dir, name).schema).parquet(files_of(data_dir, name))
 
 
-def landed_before(day: str = END_OF_HISTORY) -> Column:
-    """Tell whether a row landed before the start of a day."""
-    return F.col(LANDED_AT) < F.lit(day).cast("timestamp_ntz")
+def in_history() -> Column:
+    """Tell whether a row landed before the end of the history."""
+    return landed_between(before=END_OF_HISTORY)
 
 
 def new_warehouse(spark: SparkSession, prefix: str = "eventgate") -> Warehouse:
@@ -55,5 +62,6 @@ def new_warehouse(spark: SparkSession, prefix: str = "eventgate") -> Warehouse:
 
 def table_sizes(deployment: Deployment) -> DataFrame:
     """Count the rows that each table holds at the time of the call, even if the result is evaluated later."""
-    tables = {name: deployment.warehouse.table(name).snapshot().select() for name in deployment.tables}
-    return count_each(tables, "table_name", n_rows=F.count("*"))
+    warehouse = deployment.warehouse
+    tables = side_by_side(warehouse.spark, lambda name: warehouse.table(name).snapshot().select(), deployment.tables)
+    return count_each(dict(zip(deployment.tables, tables, strict=True)), "table_name", n_rows=F.count("*"))

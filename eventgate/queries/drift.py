@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventgate.models import renames
 from eventgate.operators.validation import good_rows
-from eventgate.queries.datasets import ALL_FEEDS, DRIFTING_FEEDS, files_of, landed_before, read
+from eventgate.queries.datasets import ALL_FEEDS, DRIFTING_FEEDS, files_of, in_history, read, read_each
 from eventgate.queries.sql_parts import GOOD_EVENTS, IS_HISTORY, ingested
 from eventgate.reports import drift, profiles
 from eventgate.retail import CATEGORICAL_PATHS, CONTRACT, routed_events
@@ -20,7 +20,7 @@ def schema_diff_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_path_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which drifting fields send how many events to quarantine, and since when."""
-    return drift.drifting_paths({name: read(spark, data_dir, name) for name in DRIFTING_FEEDS}, CONTRACT)
+    return drift.drifting_paths(read_each(spark, data_dir, *DRIFTING_FEEDS), CONTRACT)
 
 
 DRIFT_PATH_REPORT_SQL = rf"""
@@ -54,7 +54,7 @@ GROUP BY path"""
 
 def value_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which categorical fields of good events have changed their mix of values since the history."""
-    return drift.value_shifts(good_rows(read(spark, data_dir)), CATEGORICAL_PATHS, is_history=landed_before())
+    return drift.value_shifts(good_rows(read(spark, data_dir)), CATEGORICAL_PATHS, is_history=in_history())
 
 
 VALUE_DRIFT_REPORT_SQL = f"""
@@ -93,10 +93,10 @@ def field_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine each type's history for order fields that could be required, and count what each would reject later."""
     events = routed_events(read(spark, data_dir))
-    return profiles.required_field_candidates(events, "payload.order", by="event_type", is_history=landed_before())
+    return profiles.required_field_candidates(events, "payload.order", by="event_type", is_history=in_history())
 
 
 def suggest_field_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose which unknown field of three feeds replaces which missing contract field."""
-    feeds = {name: read(spark, data_dir, name) for name in ("feed_renamed", "feed_extended", "feed_legacy")}
+    feeds = read_each(spark, data_dir, "feed_renamed", "feed_extended", "feed_legacy")
     return renames.suggest_renames(feeds, read(spark, data_dir), CONTRACT)

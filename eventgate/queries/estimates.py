@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgate.models import event_type, prices, volume
-from eventgate.operators.validation import Rules, good_rows
-from eventgate.queries.datasets import END_OF_HISTORY, landed_before, new_warehouse, read
+from eventgate.queries.datasets import END_OF_HISTORY, in_history, new_warehouse, read
 from eventgate.reports import sketches
 from eventgate.retail import EVENT_TYPES, GROWING_KEYS, order_field
 from eventgate.sources.warehouse import save
@@ -36,19 +35,20 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_volume_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each producer's daily volume from history, and flag days on which too few or too many events landed."""
     is_training = F.col("landing_day") < F.lit(END_OF_HISTORY).cast("date")
-    volumes = volume.daily_volumes(read(spark, data_dir)).withColumn("is_training", is_training)
-    model = volume.fit(volumes.where("is_training"))
-    return volume.score(volumes, save(new_warehouse(spark).table("volume_model"), model, "Normal daily volumes."))
+    volumes = volume.daily_volumes(read(spark, data_dir))
+    model = volume.fit(volumes.where(is_training))
+    scored = volume.score(volumes, save(new_warehouse(spark).table(volume.MODEL_TABLE), model, "Normal daily volumes."))
+    return scored.select(*volumes.columns, is_training.alias("is_training"), *scored.drop(*volumes.columns).columns)
 
 
 def learn_missing_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a type for the events that lack nothing else, and for later labelled events to measure the accuracy."""
     warehouse = new_warehouse(spark)
-    events = good_rows(read(spark, data_dir), Rules(required_columns=("event_id", "event_timestamp")))
-    model = event_type.fit(events.where(landed_before()))
-    saved_model = save(warehouse.table("event_type_model"), model, "The likeliest event type for each kind of payload.")
+    events = event_type.usable(read(spark, data_dir))
+    model = event_type.fit(events.where(in_history()))
+    saved_model = save(warehouse.table(event_type.MODEL_TABLE), model, "The likeliest type for each kind of payload.")
 
-    is_held_out = F.col("event_type").isin(*EVENT_TYPES) & ~landed_before()
+    is_held_out = F.col("event_type").isin(*EVENT_TYPES) & ~in_history()
     columns = ("event_id", order_field("order_id"), "event_type")
     predicted = event_type.predict(events.where(is_held_out | F.col("event_type").isNull()), saved_model, columns)
     proposals = save(warehouse.table("event_type_proposals"), predicted, "Event types proposed from payloads.")
@@ -60,6 +60,6 @@ def learn_missing_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn usual unit prices from history, and flag the later order lines that are off tenfold."""
     events = read(spark, data_dir)
-    model = prices.fit(prices.priced_lines(events.where(landed_before())))
-    saved_model = save(new_warehouse(spark).table("price_model"), model, "Usual unit prices.")
-    return prices.score(prices.priced_lines(events.where(~landed_before())), saved_model).drop("category")
+    model = prices.fit(prices.priced_lines(events.where(in_history())))
+    saved_model = save(new_warehouse(spark).table(prices.MODEL_TABLE), model, "Usual unit prices.")
+    return prices.score(prices.priced_lines(events.where(~in_history())), saved_model).drop("category")

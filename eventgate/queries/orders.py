@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventgate.queries.datasets import landed_before, new_warehouse, read
+from eventgate.queries.datasets import in_history, new_warehouse, read
 from eventgate.queries.sql_parts import GOOD_EVENTS
 from eventgate.reports import customers, orders
 from eventgate.sources.warehouse import save
@@ -14,11 +14,9 @@ from eventgate.streaming.order_state import ORDER_STATE_TABLE, merge_load
 def order_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the history, and then the later events, into the table of every order's current state."""
     events, warehouse = read(spark, data_dir), new_warehouse(spark)
-    merge_load(events.where(landed_before()), warehouse, "history")
-    merge_load(events.where(~landed_before()), warehouse, "later")
-    return warehouse.read(ORDER_STATE_TABLE).select(
-        "order_id", "event_id", "event_type", "event_time", "status", "grand_total", "n_events"
-    )
+    merge_load(events.where(in_history()), warehouse, "history")
+    merge_load(events.where(~in_history()), warehouse, "later")
+    return warehouse.read(ORDER_STATE_TABLE).drop("landed_at")
 
 
 ORDER_STATE_UPSERT_SQL = f"""

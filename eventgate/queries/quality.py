@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventgate.operators.validation import DEFAULT_RULES, Rules
-from eventgate.queries.datasets import ALL_FEEDS, read
+from eventgate.queries.datasets import ALL_FEEDS, read, read_each
 from eventgate.queries.sql_parts import DRIFT, EVENT_TIME, IS_GOOD, KNOWN_TYPES, ingested, last_null, reason
-from eventgate.reports import delivery, quality
-from eventgate.retail import CONTRACT
+from eventgate.reports import causes, delivery, quality
+from eventgate.retail import CONTRACT, DELIVERY_ATTRIBUTES
 
 
 def event_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each feed where its events end up, and why the rejects are rejected."""
-    return quality.dispositions({name: read(spark, data_dir, name) for name in ALL_FEEDS}, CONTRACT)
+    return quality.dispositions(read_each(spark, data_dir, *ALL_FEEDS), CONTRACT)
 
 
 EVENT_DISPOSITION_SQL = f"""
@@ -69,6 +69,28 @@ SELECT source, {reason()} AS reason,
     landed_at, event_id, payload.order.order_id, _rescued_data
 FROM retail_events WHERE NOT {IS_GOOD} QUALIFY example_no <= 3"""
 
+
+def quarantine_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the producers, releases and days, alone or in pairs, in which each reason for rejection concentrates."""
+    return causes.rejection_causes(read(spark, data_dir), DELIVERY_ATTRIBUTES)
+
+
+QUARANTINE_ROOT_CAUSES_SQL = f"""
+WITH judged AS (SELECT {reason()} AS reason, source, version, landed_at::DATE::VARCHAR AS day FROM retail_events),
+sliced AS (
+    SELECT reason, unnest([
+        json_object('source', source), json_object('version', version), json_object('landing_day', day),
+        json_object('source', source, 'version', version), json_object('source', source, 'landing_day', day),
+        json_object('version', version, 'landing_day', day)])::VARCHAR AS slice
+    FROM judged)
+SELECT reason, slice, n_rejected, n_rows, n_rejected / n_with_reason AS support,
+    n_rejected / n_rows / ((n_with_reason - n_rejected + 1) / ((SELECT count(*) FROM judged) - n_rows + 1))
+        AS risk_ratio
+FROM (SELECT reason, slice, count(*) AS n_rejected FROM sliced GROUP BY ALL)
+JOIN (SELECT slice, count(*) AS n_rows FROM sliced GROUP BY ALL) USING (slice)
+JOIN (SELECT reason, count(*) AS n_with_reason FROM judged GROUP BY ALL) USING (reason)
+WHERE support >= 0.02::DOUBLE AND risk_ratio >= 3"""
+
 _PROPOSED_RULES = Rules(
     required_columns=("event_id", "event_type", "source", "payload"),
     required_paths=("payload.order.order_id", "payload.order.totals"),
@@ -112,13 +134,19 @@ SELECT event_id, count(*) AS n_rows, count(DISTINCT landed_at) AS n_deliveries,
 FROM retail_events WHERE event_id <> '' GROUP BY event_id HAVING count(*) > 1"""
 
 
+def conflicting_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which fields the copies of resent events disagree, to tell corrections from reused ids."""
+    return delivery.conflicting_fields(read(spark, data_dir))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late each producer's events land, and how many carry unusable or future times."""
     return delivery.arrival_delays(read(spark, data_dir))
 
 
 LATE_ARRIVAL_REPORT_SQL = f"""
-SELECT source, count(*) AS n_rows, count(*) FILTER (delay IS NULL) AS n_no_time, count(*) FILTER (delay < 0) AS n_future,
+SELECT source, count(*) AS n_rows,
+    count(*) FILTER (delay IS NULL) AS n_no_time, count(*) FILTER (delay < 0) AS n_future,
     count(*) FILTER (delay BETWEEN 0 AND 7200) AS n_prompt, count(*) FILTER (delay BETWEEN 7201 AND 86400) AS n_late,
     count(*) FILTER (delay > 86400) AS n_very_late, quantile_disc(delay, 0.5) FILTER (delay >= 0) AS median_delay_s
 FROM (SELECT source, date_diff('second', {EVENT_TIME}, date_trunc('second', landed_at)) AS delay FROM retail_events)

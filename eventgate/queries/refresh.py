@@ -35,7 +35,7 @@ def refresh_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     deployment.refresh()
     columns = ("event_id", RESCUE_COLUMN, F.array_size(order_field("products.quantity")).alias("n_lines"))
     return count_each(
-        {name: deployment.warehouse.read(name).select(*columns) for name in deployment.tables},
+        deployment.warehouse.read_each(deployment.tables, *columns),
         "table_name",
         n_rows=F.count("*"),
         n_event_ids=F.count_distinct("event_id"),
@@ -50,6 +50,19 @@ SELECT table_name, count(feed) AS n_rows, count(DISTINCT event_id) AS n_event_id
 FROM {TABLE_NAMES} LEFT JOIN {stored(ingested(*ALL_FEEDS))} USING (table_name) GROUP BY ALL"""
 
 
+def pipeline_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the nine tables twice from the same files, and count their rows. The second run must add nothing."""
+    deployment = Deployment(new_warehouse(spark), files_of(data_dir, "retail_events"))
+    deployment.refresh()
+    deployment.refresh()
+    return table_sizes(deployment)
+
+
+PIPELINE_REFRESH_SQL = f"""
+SELECT table_name, count(landed_at) AS n_rows
+FROM {TABLE_NAMES} LEFT JOIN {stored("retail_events", IS_GOOD)} USING (table_name) GROUP BY ALL"""
+
+
 def refresh_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh, extend the contract and rebuild from the same files. Compares the tables' sizes before and after."""
     deployment = Deployment(new_warehouse(spark), files_of(data_dir, "retail_events", "feed_extended"))

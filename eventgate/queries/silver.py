@@ -14,6 +14,7 @@ from eventgate.operators.validation import ERROR_COLUMN
 from eventgate.queries.datasets import new_warehouse, read, stream
 from eventgate.queries.sql_parts import GOOD_EVENTS, HAS_ENVELOPE, IS_GOOD, KNOWN_TYPES, reason
 from eventgate.retail import ENVELOPE_EXPECTATIONS, EVENT_TYPES, order_field, routed_events
+from eventgate.session import side_by_side
 from eventgate.sources.warehouse import Warehouse
 from eventgate.streaming import expectation_log, flows, silver
 
@@ -118,7 +119,7 @@ def route_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
     flows.run(silver.good_flow(stream(spark, data_dir), warehouse, routed_types=None))
     flows.run(silver.route_discovery_flow(warehouse))
     routes = warehouse.read(silver.ROUTES_TABLE)
-    views = {name: warehouse.read(name).select("event_type", "event_id") for _, name in routes.toLocalIterator()}
+    views = warehouse.read_each([route.table_name for route in routes.toLocalIterator()], "event_type", "event_id")
     routed = stack(views, "table_name") if views else routes.withColumn("event_id", F.lit(None))
     return routed.groupBy("event_type", "table_name").agg(
         F.count("*").alias("n_rows"), F.count_distinct("event_id").alias("n_event_ids")
@@ -155,8 +156,7 @@ def fill_event_tables(spark: SparkSession, data_dir: str, *event_types: str) ->
     """Stream the events into a new good table, and from there into the tables of the given types."""
     warehouse = new_warehouse(spark)
     flows.run(silver.good_flow(stream(spark, data_dir), warehouse, routed_types=event_types))
-    good = warehouse.table(silver.GOOD_TABLE).stream()
-    flows.run(*(silver.route_flow(good, warehouse, event_type) for event_type in event_types))
+    flows.run(*side_by_side(spark, lambda event_type: silver.route_flow(warehouse, event_type), event_types))
     return warehouse
 
 
@@ -164,4 +164,4 @@ def _read_event_tables(spark: SparkSession, data_dir: str, *event_types: str) ->
     warehouse = fill_event_tables(spark, data_dir, *event_types)
     envelope = ("event_id", "event_timestamp", "event_type", "source")
     columns = (*envelope, *map(order_field, ("order_id", "status", "totals.grand_total")))
-    return stack({name: warehouse.read(name).select(*columns) for name in map(event_table, event_types)}, "table_name")
+    return stack(warehouse.read_each(list(map(event_table, event_types)), *columns), "table_name")

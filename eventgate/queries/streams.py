@@ -104,12 +104,13 @@ def stream_purchase_shipment_match(spark: SparkSession, data_dir: str) -> DataFr
     """Match the purchase table's stream with the shipment table's, to see which paid orders ship within three days."""
     warehouse = fill_event_tables(spark, data_dir, "purchase", "shipment")
     flows.run(shipment_match.shipment_match_flow(warehouse))
-    return warehouse.read(shipment_match.MATCHES_VIEW)
+    return warehouse.read(shipment_match.MATCHES_TABLE).drop("revision")
 
 
 STREAM_PURCHASE_SHIPMENT_MATCH_SQL = f"""
 WITH timed AS (
-    SELECT o.order_id, event_type, event_time FROM {GOOD_EVENTS} WHERE o.order_id IS NOT NULL AND event_time IS NOT NULL)
+    SELECT o.order_id, event_type, event_time
+    FROM {GOOD_EVENTS} WHERE o.order_id IS NOT NULL AND event_time IS NOT NULL)
 SELECT p.order_id, purchased_at, min(s.event_time) AS shipped_at,
     date_diff('second', purchased_at, shipped_at) AS lead_seconds
 FROM (SELECT order_id, min(event_time) AS purchased_at FROM timed WHERE event_type = 'purchase' GROUP BY ALL) AS p

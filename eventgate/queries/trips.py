@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventgate.operators.stacking import count_each
 from eventgate.plans.daily import run_daily
 from eventgate.plans.deployment import Deployment
-from eventgate.queries.datasets import ALL_FEEDS, files_of, new_warehouse, read
+from eventgate.queries.datasets import ALL_FEEDS, files_of, new_warehouse, read_each
 from eventgate.queries.sql_parts import IS_GOOD, TABLE_NAMES, stored
 from eventgate.sources.catalog import Namespace, check_row_count, current_namespace, preview
 from eventgate.sources.storage import Location
@@ -50,7 +50,7 @@ TRIPS_ROW_COUNT_SQL = "SELECT count(*) AS n_rows, count(*) > 5 AS passed FROM ta
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the trips and of each feed in one job, which opens no column."""
-    datasets = {name: read(spark, data_dir, name).select() for name in (_TRIPS, *ALL_FEEDS)}
+    datasets = {name: rows.select() for name, rows in read_each(spark, data_dir, _TRIPS, *ALL_FEEDS).items()}
     return count_each(datasets, "dataset", n_rows=F.count("*"))
 
 
@@ -76,5 +76,6 @@ UNION ALL SELECT 'preview_5', least(count(*), 5) FROM taxi_trips"""
 def _register_trips(spark: SparkSession, data_dir: str) -> Namespace:
     """Enter the dataset as an external table of a new schema, and return that schema."""
     namespace = new_warehouse(spark, "samples").namespace
-    spark.catalog.createTable(namespace.qualify(_TRIPS), str(Location(spark, f"{data_dir}/{_TRIPS}.parquet")), "parquet")
+    location = Location(spark, f"{data_dir}/{_TRIPS}.parquet")
+    spark.catalog.createTable(namespace.qualify(_TRIPS), str(location), "parquet")
     return namespace

@@ -122,8 +122,9 @@ FROM retail_events WHERE _validation_error IS NOT NULL"""
 
 def validate_contract_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the events that leave any top-level column of the contract null, source and version included."""
-    events = read_conformed(spark, data_dir, "retail_events").union(read_conformed(spark, data_dir, "feed_legacy"))
-    bad = quarantine(events, Rules.from_contract(CONTRACT))
+    rules = Rules.from_contract(CONTRACT)
+    usual, older = (read_conformed(spark, data_dir, name, rules.required) for name in ("retail_events", "feed_legacy"))
+    bad = quarantine(usual.union(older), rules)
     return bad.select("event_id", "event_timestamp", "event_type", "source", "version", ERROR_COLUMN)
 
 

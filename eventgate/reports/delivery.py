@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventgate.functions.paths import leaves, path_text, values_at
 from eventgate.functions.schemas import without_columns
 from eventgate.functions.times import HOUR, epoch_seconds
 from eventgate.functions.values import fingerprint
 from eventgate.operators.groups import lower_medians
+from eventgate.operators.joins import might_match
 from eventgate.retail import event_time, landing_span
 from eventgate.session import materialize
 
@@ -33,6 +35,28 @@ def duplicate_events(events: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_fields(events: DataFrame) -> DataFrame:
+    """Count, for each leaf, the event ids whose copies disagree in it, and those whose copies disagree in no other.
+
+    A leaf inside lists is compared as the sequence of its values. A first pass over the ids alone finds the repeated
+    ones, so that digests of leaves are computed and shuffled for few other events.
+    """
+    identified = events.where(F.col("event_id") != "")
+    repeated = identified.groupBy("event_id").count().where(F.col("count") > 1)
+    paths = list(leaves(without_columns(events.schema, "event_id", "landed_at")))
+    digests = F.array(*(F.xxhash64(F.to_json(F.coalesce(values_at(path), F.array()))) for path in paths))
+    return (
+        might_match(identified, repeated, "event_id")
+        .select("event_id", F.posexplode(digests).alias("leaf", "digest"))
+        .groupBy("event_id", "leaf")
+        .agg((F.min("digest") != F.max("digest")).alias("differs"))
+        .where("differs")
+        .withColumn("is_sole", F.count("*").over(Window.partitionBy("event_id")) == 1)
+        .groupBy(F.lit([path_text(path) for path in paths])[F.col("leaf")].alias("path"))
+        .agg(F.count("*").alias("n_event_ids"), F.count_if("is_sole").alias("n_sole_conflict"))
+    )
+
+
 def arrival_delays(events: DataFrame, prompt_hours: int = 2, late_hours: int = 24) -> DataFrame:
     """Sort each source's events by how long they took to land, and give the exact median delay in seconds.
 

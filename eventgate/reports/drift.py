@@ -15,7 +15,7 @@ from eventgate.functions.schemas import Change, Difference, differences, without
 from eventgate.operators.conform import RESCUE_COLUMN
 from eventgate.operators.stacking import stack
 from eventgate.retail import landing_span
-from eventgate.session import materialize
+from eventgate.session import materialize, side_by_side
 from eventgate.sources.landing import LANDED_AT
 from eventgate.sources.parquet_files import list_files, scan_one_file_per_schema
 
@@ -44,16 +44,18 @@ def drifting_fields(feed_schema: StructType, contract: StructType) -> Column:
 
 def schema_differences(spark: SparkSession, feed_paths: Mapping[str, str], contract: StructType) -> DataFrame:
     """List the outermost fields in which any Parquet file of a feed differs from the contract. Reads only footers."""
-    found = set()
-    for feed, path in feed_paths.items():
-        scans = scan_one_file_per_schema(list_files(spark, path))
+
+    def compare(feed: str) -> set[tuple]:
+        scans = scan_one_file_per_schema(list_files(spark, feed_paths[feed]))
         for unreadable in scans.unreadable:
-            logger.warning("%s is not a Parquet file and has no schema to compare.", unreadable)
-        found |= {
+            logger.warning("%s cannot be read as Parquet and has no schema to compare.", unreadable)
+        return {
             (feed, path_text(field.path), field.change.value, _kind(field.expected), _kind(field.actual))
             for rows in scans.by_schema
             for field in feed_differences(rows.schema, contract)
         }
+
+    found = set().union(*side_by_side(spark, compare, feed_paths))
     schema = "feed string, path string, change string, contract_type string, feed_type string"
     return spark.createDataFrame(sorted(found, key=str), schema)
 

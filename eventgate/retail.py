@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -53,6 +55,13 @@ CATEGORICAL_PATHS = (
     "payload.order.shipments[].carrier",
 )
 
+# What tells one slice of the traffic from another, as SQL by name.
+DELIVERY_ATTRIBUTES = {
+    "source": "source",
+    "version": "version",
+    "landing_day": "CAST(landed_at AS date)",
+}
+
 # The identifiers whose number grows with the business, by name.
 GROWING_KEYS = {
     "event_id": "event_id",
@@ -180,6 +189,12 @@ def landing_day() -> Column:
     return F.col("landed_at").cast("date").alias("landing_day")
 
 
+def landed_between(since: date | None = None, before: date | None = None) -> Column:
+    """Tell whether an event landed on or after one day and before another. An end that is left out is open."""
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in (since, before))
+    return (start.isNull() | (F.col("landed_at") >= start)) & (end.isNull() | (F.col("landed_at") < end))
+
+
 def landing_span() -> tuple[Column, Column]:
     """Aggregate the earliest and the latest arrival of a group of events."""
     return F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed")

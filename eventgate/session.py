@@ -1,11 +1,13 @@
-"""Spark sessions and the shared folder in which jobs keep intermediate results."""
+"""Spark sessions, the shared folder in which jobs keep intermediate results, and planning side by side."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
@@ -13,12 +15,26 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression costs more than planning the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader of its own, every stream would compile the same wide projections again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
+# For one machine. Without Hadoop's native library, each checksum file and each checked rename starts a process.
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+}
+_PLANNING_THREADS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("eventgate").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("eventgate").config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -45,3 +61,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def side_by_side[T, R](spark: SparkSession, function: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Apply a function that mostly waits for Spark to all items at once, and return the results in order."""
+    with ThreadPoolExecutor(_PLANNING_THREADS) as pool:
+        results = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
+    return [result.result() for result in results]

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType, Timesta
 from eventgate.functions.schemas import without_columns
 from eventgate.functions.times import utc_clock
 from eventgate.operators.conform import RECORD, as_records
+from eventgate.session import side_by_side
 from eventgate.sources.parquet_files import scan_files
 
 logger = logging.getLogger(__name__)
@@ -70,11 +71,15 @@ def _folder_reader(spark: SparkSession, max_files: int) -> DataStreamReader:
 
 
 def _parquet_records(files: DataFrame) -> list[DataFrame]:
-    """Read a batch of files. One that is not Parquet yields a single corrupt record that names it."""
+    """Read a batch of files. One that cannot be read as Parquet yields a single corrupt record that names it."""
+
+    def stamped(rows: DataFrame) -> DataFrame:
+        return as_records(rows.withColumn(LANDED_AT, _landed_at(rows)), [LANDED_AT])
+
     scans = scan_files(files)
-    records = [as_records(rows.withColumn(LANDED_AT, _landed_at(rows)), [LANDED_AT]) for rows in scans.by_schema]
+    records = side_by_side(files.sparkSession, stamped, scans.by_schema)
     if scans.unreadable:
-        logger.warning("%d landed files are not Parquet, among them %s.", len(scans.unreadable), scans.unreadable[0])
+        logger.warning("%d landed files are unreadable, among them %s.", len(scans.unreadable), scans.unreadable[0])
         unreadable = files.where(F.col("path").isin(scans.unreadable))
         landed_at = utc_clock(F.col("modificationTime")).alias(LANDED_AT)
         records.append(unreadable.select(F.col("path").cast("variant").alias(RECORD), landed_at))

@@ -9,7 +9,6 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -17,18 +16,21 @@ import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Up to this many files, asking Spark for the schema of each is faster than starting Python workers to group them.
+from eventgate.session import side_by_side
+
+# Up to this many footers are read directly, which is faster than starting a job and its Python workers.
 FEW_FILES = 64
-_PARALLEL_LOOKUPS = 8
+# The errors with which Spark rejects a file for its content. Any other must fail the run, so that it is tried again.
+_BAD_CONTENT = "CANNOT_READ_FILE_FOOTER|PARQUET_TYPE_(ILLEGAL|NOT_RECOGNIZED|NOT_SUPPORTED)|COLUMN_ALREADY_EXISTS"
 
 
 class Scans(NamedTuple):
-    """One DataFrame for each schema found, and the paths of the files that are not Parquet."""
+    """One DataFrame for each schema found, and the paths of the files that Spark cannot read as Parquet."""
 
     by_schema: list[DataFrame]
     unreadable: list[str]
@@ -41,22 +43,26 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_files(files: DataFrame) -> Scans:
     """Plan the scans of all ``files``. Their paths are collected, so the caller must bound their number."""
-    paths_by_group = defaultdict(list)
-    for path, group in _with_schema_group(files).collect():
-        paths_by_group[group].append(path)
-    return _scans(files.sparkSession, sorted(map(sorted, paths_by_group.values())))
+    paths = [path for (path,) in files.select("path").collect()]
+    digests = _digests_of_few(paths) if len(paths) <= FEW_FILES else dict(_with_digest(files).collect())
+    return _scans(files.sparkSession, digests)
 
 
 def scan_one_file_per_schema(files: DataFrame) -> Scans:
-    """Look at the footers of any number of files, and plan a scan of an example of each schema."""
-    examples = _with_schema_group(files).groupBy("group").agg(F.min("path").alias("path"))
-    return _scans(files.sparkSession, sorted([example.path] for example in examples.collect()))
+    """Look at the footers of any number of files, and plan a scan of at least one file of each schema."""
+    paths = [path for (path,) in files.select("path").take(FEW_FILES + 1)]
+    if len(paths) <= FEW_FILES:
+        return _scans(files.sparkSession, _digests_of_few(paths))
+    examples = _with_digest(files).groupBy("digest").agg(F.min("path").alias("path"))
+    return _scans(files.sparkSession, dict(examples.select("path", "digest").collect()))
+
+
+def _digests_of_few(paths: list[str]) -> dict[str, str]:
+    return {path: _schema_digest(path) for path in paths}
 
 
-def _with_schema_group(files: DataFrame) -> DataFrame:
-    """Label each path, such that files with the same label have the same schema."""
-    group = F.col("path") if files.count() <= FEW_FILES else F.arrow_udf(_schema_digests, "string")("path")
-    return files.select("path", group.alias("group"))
+def _with_digest(files: DataFrame) -> DataFrame:
+    return files.select("path", F.arrow_udf(_schema_digests, "string")("path").alias("digest"))
 
 
 def _schema_digests(paths: pa.Array) -> pa.Array:
@@ -74,24 +80,29 @@ def _schema_digest(path: str) -> str:
     return hashlib.sha256(schema.remove_metadata().serialize()).hexdigest()
 
 
-def _scans(spark: SparkSession, groups: list[list[str]]) -> Scans:
-    look_up = inheritable_thread_target(spark)(lambda paths: _schema_of(spark, paths[0]))
+def _scans(spark: SparkSession, digest_by_path: dict[str, str]) -> Scans:
+    examples = {digest: path for path, digest in digest_by_path.items()}
+    schemas = dict(side_by_side(spark, lambda digest: (digest, _schema_of(spark, examples[digest])), examples))
+    paths_by_digest = defaultdict(list)
+    for path, digest in sorted(digest_by_path.items()):
+        paths_by_digest[digest].append(path)
     paths_by_schema = defaultdict(list)
-    with ThreadPoolExecutor(_PARALLEL_LOOKUPS) as pool:
-        for paths, schema in zip(groups, pool.map(look_up, groups), strict=True):
-            paths_by_schema[schema].extend(paths)
+    for digest, paths in paths_by_digest.items():
+        paths_by_schema[schemas[digest]].extend(paths)
     unreadable = paths_by_schema.pop(None, [])
-    scans = [spark.read.schema(schema).parquet(*map(_without_glob, paths)) for schema, paths in paths_by_schema.items()]
-    return Scans(scans, unreadable)
+
+    def scan(schema: StructType) -> DataFrame:
+        return spark.read.schema(schema).parquet(*map(_without_glob, paths_by_schema[schema]))
+
+    return Scans(side_by_side(spark, scan, paths_by_schema), unreadable)
 
 
 def _schema_of(spark: SparkSession, path: str) -> StructType | None:
-    """Return a file's schema, or None if it is not Parquet."""
+    """Return a file's schema, or None if Spark cannot read it as Parquet."""
     try:
         return spark.read.parquet(_without_glob(path)).schema
-    except Py4JJavaError as error:
-        # A failure to reach the storage has another cause, and must fail the run so that it is tried again.
-        if "CANNOT_READ_FILE_FOOTER" not in str(error):
+    except (Py4JJavaError, AnalysisException) as error:
+        if not re.search(_BAD_CONTENT, str(error)):
             raise
         return None
 

@@ -33,6 +33,10 @@ class Location:
         """Tell whether there is a file or a folder here."""
         return self._file_system.exists(self._path())
 
+    def has_match(self, pattern: str) -> bool:
+        """Tell whether anything below this folder matches a glob."""
+        return bool(self._file_system.globStatus((self / pattern)._path()))
+
     def names(self) -> list[str]:
         """Return the sorted names in this folder, leaving out hidden ones. A missing folder has none."""
         if not self.exists():

@@ -3,9 +3,9 @@
 ::
 
     <root>/<catalog>/<schema>/generations/<number>/<table>/
-        versions/<number>_<label>/<label>/*.parquet    the catalog points at the last version
-        staging/                                       writes in progress
-        checkpoint/                                    progress of the stream that feeds the table
+        versions/<number>/<label>/*.parquet    the catalog points at the last version
+        staging/                               writes in progress
+        checkpoint/                            progress of the stream that feeds the table
 
 Rows are written to ``staging`` and published by one rename under a label, such as the number of a micro-batch.
 Readers thus never see half a write, and a writer that is run again can tell that its rows are already there. This
@@ -22,10 +22,11 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from eventgate.functions.sql import identifier, literal, type_ddl
+from eventgate.session import side_by_side
 from eventgate.sources.catalog import Namespace
 from eventgate.sources.landing import file_stream_reader
 from eventgate.sources.storage import Location
@@ -86,6 +87,10 @@ class Warehouse:
         """Read a table or view of this namespace."""
         return self.spark.read.table(self.namespace.qualify(name))
 
+    def read_each(self, names: Sequence[str], *columns: str | Column) -> dict[str, DataFrame]:
+        """Select the same columns from several tables or views, by name."""
+        return dict(side_by_side(self.spark, lambda name: (name, self.read(name).select(*columns)), names))
+
     def _open_generation(self, number: int) -> None:
         self._generation = number
         self.folder = self._home / f"generations/{number:04d}"
@@ -114,7 +119,7 @@ class Table:
     @property
     def location(self) -> Location:
         """The folder of the current version."""
-        return self.folder / f"versions/{self._versions()[-1]}"
+        return self._version(self._last_version())
 
     def declare(self, schema: StructType, comment: str) -> Table:
         """Enter the table in the catalog. Earlier rows read null in any fields that the schema has gained."""
@@ -136,51 +141,57 @@ class Table:
         reader = self.warehouse.spark.read.schema(self.read().schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{location}/{name}" for name in ([label] if label else location.names())))
 
-    def stream(self, max_files: int | None = None) -> DataFrame:
+    def stream(self, max_files: int | None = None, folders: str | None = None) -> DataFrame:
         """Read the rows as a stream, including those appended later.
 
         ``max_files`` cuts a backlog into batches that are each saved. Without it, no append is split between batches.
+        ``folders`` is a glob that picks some of the folders of every append; the others are not even listed.
         """
-        return file_stream_reader(self.warehouse.spark, max_files).table(self.qualified_name)
+        reader = file_stream_reader(self.warehouse.spark, max_files)
+        if folders is None:
+            return reader.table(self.qualified_name)
+        return reader.schema(self.read().schema).parquet(f"{self.location}/*/{folders}", recursiveFileLookup=True)
+
+    def labels(self) -> list[str]:
+        """Return the labels of the writes that make up the present rows."""
+        return self.location.names()
 
     def holds(self, label: str) -> bool:
-        """Tell whether rows were already appended, or a version was already written, under ``label``."""
-        return (self.location / label).exists() or any(name.partition("_")[2] == label for name in self._versions())
+        """Tell whether rows were ever written under ``label``, even if they have since been replaced."""
+        return self.folder.has_match(f"versions/*/{_folder_name(label)}")
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows, unless some were already added under ``label``."""
+        """Add rows, unless some were already written under ``label``."""
         if not self.holds(label):
             with self.appending(label) as folder:
                 rows.write.parquet(str(folder))
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the table's whole content. They may be computed from its current content."""
-        with self.replacing(label) as folder:
-            rows.write.parquet(str(folder / label))
+        with self.replacing() as folder:
+            rows.write.parquet(str(folder / _folder_name(label)))
 
     @contextmanager
     def appending(self, label: str) -> Iterator[Location]:
         """Yield a folder to write to, and add it to the table if the block succeeds."""
         folder = self._staging_folder()
         yield folder
-        self.adopt(folder, label)
+        folder.move_to(self.location / _folder_name(label))
+        self.warehouse.spark.catalog.refreshTable(self.qualified_name)
 
     @contextmanager
-    def replacing(self, label: str) -> Iterator[Location]:
+    def replacing(self) -> Iterator[Location]:
         """Yield a folder to write to, and make it the table's next version if the block succeeds."""
-        number = int(self._versions()[-1].partition("_")[0]) + 1
-        version, folder = self.folder / f"versions/{number:010d}_{_folder_name(label)}", self._staging_folder()
+        version, folder = self._version(self._last_version() + 1), self._staging_folder()
         yield folder
         folder.move_to(version)
         self.warehouse.spark.sql(f"ALTER TABLE {self.qualified_name} SET LOCATION {literal(str(version))}")
 
-    def adopt(self, folder: Location, label: str) -> None:
-        """Move a folder of finished Parquet files into the table."""
-        folder.move_to(self.location / _folder_name(label))
-        self.warehouse.spark.catalog.refreshTable(self.qualified_name)
+    def _last_version(self) -> int:
+        return max(map(int, (self.folder / "versions").names()), default=0)
 
-    def _versions(self) -> list[str]:
-        return (self.folder / "versions").names() or [f"{0:010d}"]
+    def _version(self, number: int) -> Location:
+        return self.folder / f"versions/{number:010d}"
 
     def _staging_folder(self) -> Location:
         return self.folder / f"staging/{uuid.uuid4().hex}"
@@ -194,6 +205,13 @@ def save(table: Table, rows: DataFrame, comment: str) -> DataFrame:
     return table.read()
 
 
+def load(table: Table) -> DataFrame:
+    """Read what :func:`save` stored, even in a session whose catalog does not know the table."""
+    if not table.labels():
+        raise ValueError(f"Nothing has been saved as {table.qualified_name}.")
+    return table.warehouse.spark.read.parquet(str(table.location), recursiveFileLookup=True)
+
+
 def _folder_name(name: str) -> str:
     """Accept a name that is safe as one visible step of a path."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):

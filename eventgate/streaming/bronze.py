@@ -5,7 +5,6 @@ from __future__ import annotations
 import enum
 import json
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StringType, StructType
@@ -14,12 +13,17 @@ from eventgate.functions.paths import parse_path, path_text
 from eventgate.functions.schemas import Change, clashes_by_case, differences, with_fields
 from eventgate.operators.conform import RESCUE_COLUMN, conform_records, new_fields
 from eventgate.operators.expectations import Expectations
+from eventgate.operators.stacking import union
+from eventgate.session import side_by_side
 from eventgate.sources.landing import Landing
 from eventgate.sources.warehouse import Table, Warehouse
 from eventgate.streaming.flows import Flow, append_batch
 
 BRONZE_TABLE = "bronze_raw_events"
 
+# A drifting file may hold names that differ only in case, or timestamps in nanoseconds.
+_READ_ANY_FILE = {"spark.sql.caseSensitive": "true", "spark.sql.legacy.parquet.nanosAsLong": "true"}
+
 
 class Evolution(enum.StrEnum):
     """What ingestion does about a field that the contract lacks."""
@@ -54,6 +58,9 @@ def bronze_flow(
     contract = _with_learned_fields(with_fields(contract, {RESCUE_COLUMN: StringType()}), table)
     table.declare(StructType([*contract, *landing.metadata]), "Every landed event, with misfits in the rescue column.")
 
+    def conformed(records: DataFrame) -> DataFrame:
+        return conform_records(records, contract, rescue=evolution is not Evolution.NONE)
+
     def write(arrivals: DataFrame, label: str) -> None:
         parts = [] if table.holds(label) else landing.unpack(arrivals)
         if evolution is Evolution.ADD_NEW_COLUMNS:
@@ -61,11 +68,9 @@ def bronze_flow(
         elif evolution is Evolution.FAIL_ON_NEW_COLUMNS and (fields := _new_fields(parts, contract)):
             raise NewFieldsError(fields, "Add them to the contract to resume.")
         if parts:
-            events = (conform_records(part, contract, rescue=evolution is not Evolution.NONE) for part in parts)
-            append_batch(reduce(DataFrame.union, events), table, label, expectations)
+            append_batch(union(side_by_side(arrivals.sparkSession, conformed, parts)), table, label, expectations)
 
-    # A file may hold names that differ only in case.
-    return Flow(table, landing.arrivals, write, settings={"spark.sql.caseSensitive": "true"})
+    return Flow(table, landing.arrivals, write, settings=_READ_ANY_FILE)
 
 
 def _new_fields(parts: list[DataFrame], contract: StructType) -> dict[str, DataType]:

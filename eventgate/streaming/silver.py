@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from eventgate.operators import routing, validation
 from eventgate.operators.expectations import Expectations, enforce
 from eventgate.operators.validation import DEFAULT_RULES, Rules
 from eventgate.retail import ENVELOPE_EXPECTATIONS, EVENT_TYPES
+from eventgate.session import side_by_side
 from eventgate.sources.warehouse import Table, Warehouse
 from eventgate.streaming.flows import Flow, append_batch, append_flow
 
@@ -36,12 +37,16 @@ def good_flow(
     """
     good = validation.good_rows(events, rules)
     table = warehouse.table(GOOD_TABLE).declare(good.schema, "Events that pass every validation check.")
+    write = partial(append_good, table, expectations=expectations, routed_types=routed_types)
+    return Flow(table, good, write, settings=_WITHOUT_SORTING)
 
-    def write(batch: DataFrame, label: str) -> None:
-        in_folders = batch.withColumn(routing.FOLDER_COLUMN, routing.route_folder(routed_types))
-        append_batch(in_folders, table, label, expectations, partition_by=[routing.FOLDER_COLUMN])
 
-    return Flow(table, good, write, settings=_WITHOUT_SORTING)
+def append_good(
+    table: Table, events: DataFrame, label: str, expectations: Expectations, routed_types: Sequence[str] | None
+) -> None:
+    """Append one batch of good events, each to the folder of its route."""
+    in_folders = events.withColumn(routing.FOLDER_COLUMN, routing.route_folder(routed_types))
+    append_batch(in_folders, table, label, expectations, partition_by=[routing.FOLDER_COLUMN])
 
 
 def bad_flow(events: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> Flow:
@@ -51,11 +56,15 @@ def bad_flow(events: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RUL
 
 
 def route_flow(
-    good: DataFrame, warehouse: Warehouse, event_type: str, expectations: Expectations = ENVELOPE_EXPECTATIONS
+    warehouse: Warehouse,
+    event_type: str,
+    expectations: Expectations = ENVELOPE_EXPECTATIONS,
+    max_files: int | None = None,
 ) -> Flow:
-    """Append one type from the good table's stream to that type's table. A new route starts with all past events."""
+    """Follow the good table as a stream, and append one type to its table. A new route starts with all past events."""
     name = routing.event_table(event_type)
-    events = good.where(routing.route_condition(event_type, name))
+    good = warehouse.table(GOOD_TABLE).stream(max_files, routing.route_folders(name))
+    events = good.where(F.col(routing.TYPE_COLUMN) == event_type)
     return append_flow(events, warehouse.table(name), f"Good events of the type {event_type}.", expectations)
 
 
@@ -70,17 +79,17 @@ def route_discovery_flow(warehouse: Warehouse) -> Flow:
     with_name = partial(DataFrame.withColumn, colName="table_name", col=routing.route_name())
     routes = warehouse.table(ROUTES_TABLE).declare(with_name(types).schema, "Where each event type can be read.")
 
-    def declare_views(found: DataFrame) -> None:
-        for event_type, name in found.toLocalIterator():
-            query = f"SELECT * FROM {good.qualified_name} WHERE {routing.route_condition(event_type, name)}"
-            warehouse.declare_view(name, query, "Good events of one type.")
+    def declare_view(route: Row) -> None:
+        condition = routing.route_condition(route.event_type, route.table_name)
+        query = f"SELECT * FROM {good.qualified_name} WHERE {condition}"
+        warehouse.declare_view(route.table_name, query, "Good events of one type.")
 
     def write(batch: DataFrame, label: str) -> None:
         routes.append(with_name(batch.distinct().join(routes.read(), routing.TYPE_COLUMN, "left_anti")), label)
-        declare_views(routes.snapshot(label))
+        side_by_side(warehouse.spark, declare_view, routes.snapshot(label).toLocalIterator())
 
     # A catalog without a metastore forgets its views between sessions.
-    declare_views(routes.read())
+    side_by_side(warehouse.spark, declare_view, routes.read().toLocalIterator())
     return Flow(routes, types, write)
 
 

@@ -29,9 +29,11 @@ _ODD_TIMES = [
     *("1969-12-31T23:59:59Z", "1500-02-28T01:00:00Z", "2024-02-29T00:00:00Z", "2025-11-02T01:30:00-04:00"),
 ]
 _KNOWN_TYPES = ["order", "purchase", "purchase", "refund", "product", "shipment", "shipment", "return"]
+ODD_TYPES = ["ORDER", " order", "\torder", "", "null", "exchange", "it's ${x}\\", "返品", "a" * 65]
+_ODD_RESCUES = ["", "{}", "[]", '{"a":', '{"a[1]":1,"a[22]":null,"A":{"b":1}}', '{"a":1}x']
 _TEXTS_BY_FIELD = {
     "event_id": ["", "E1", "e1 ", *(f"e{number}" for number in range(250))],
-    "event_type": _KNOWN_TYPES * 5 + ["ORDER", " order", "\torder", "", "null", "exchange", "it's ${x}\\", "返品", "a" * 65],
+    "event_type": _KNOWN_TYPES * 5 + ODD_TYPES,
     "event_timestamp": [f"{day}T{clock}Z" for day in _DAYS for clock in _CLOCKS] * 2 + _ODD_TIMES,
     "source": ["web", "web", "web", "WEB", "app", "pos", ""],
     "order_id": ["UNKNOWN"] * 10 + ["", *(f"o{number}" for number in range(30))],
@@ -82,7 +84,8 @@ def write_datasets(like: Path, folder: Path, n_events: int = 900) -> str:
         write(name, _rows(chance, schemas[name], n_events // 4))
 
     lines = [_json_text(chance, row) for row in events[: n_events // 3]] + (BROKEN_JSON + ODD_JSON if events else [])
-    write("feed_json_lines", [dict(line_id=n, json_text=text, landed_at=_LANDING_TIMES[0]) for n, text in enumerate(lines)])
+    landed_at = _LANDING_TIMES[0]
+    write("feed_json_lines", [dict(line_id=n, json_text=text, landed_at=landed_at) for n, text in enumerate(lines)])
     files = [_export_file(chance) for _ in range(n_events // 6)]
     write("export_files", [dict(file_id=n, file_name=name, file_text=text) for n, (name, text) in enumerate(files)])
     return str(folder)
@@ -94,7 +97,7 @@ def _rows(chance: random.Random, schema: pa.Schema, count: int) -> list[dict]:
     for row in rows:
         row.update(landed_at=chance.choice(_LANDING_TIMES), _rescued_data=None)
         if chance.random() < 0.08:
-            row["_rescued_data"] = chance.choice(["", "{}", "[]", '{"a":', '{"a[1]":1,"a[22]":null,"A":{"b":1}}', '{"a":1}x'])
+            row["_rescued_data"] = chance.choice(_ODD_RESCUES)
     return rows + chance.sample(rows, count // 20)
 
 
@@ -140,5 +143,6 @@ def _export_file(chance: random.Random) -> tuple[str, str]:
     output = io.StringIO()
     writer = csv.writer(output, lineterminator=chance.choice(["\n", "\r\n"]), quoting=chance.choice([0, csv.QUOTE_ALL]))
     writer.writerows([[]] * chance.randrange(2) + [chance.choices([*texts, "grand_total", "Status", "other"], k=5)])
-    writer.writerows(chance.choices([*TEXTS, "a\r\nb", '"', "NULL"], k=chance.randrange(8)) for _ in range(chance.randrange(6)))
+    values = [*TEXTS, "a\r\nb", '"', "NULL"]
+    writer.writerows(chance.choices(values, k=chance.randrange(8)) for _ in range(chance.randrange(6)))
     return f"orders{suffix}", chance.choice([output.getvalue(), output.getvalue().rstrip("\r\n")])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -11,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
+from eventgate.queries.datasets import END_OF_HISTORY
 from eventgate.retail import CONTRACT
+from eventgate.streaming.flows import OnStored
 
 EVENT_SCHEMA = StructType([*CONTRACT, StructField("landed_at", TimestampNTZType())])
 
@@ -51,12 +56,52 @@ def dig(value: object, path: str) -> object:
     return value
 
 
+def strict_json(text: str) -> object:
+    """Parse JSON without Spark; None if the text is not valid JSON."""
+    try:
+        return json.loads(text, parse_constant=int)
+    except ValueError:
+        return None
+
+
+def is_history(row: dict) -> bool:
+    """Tell whether a row landed before the end of the history."""
+    return row["landed_at"].date() < END_OF_HISTORY
+
+
 def is_good(row: dict) -> bool:
     """Apply the default validation rules without Spark."""
     required = ("event_id", "event_type", "event_timestamp", "payload.order")
     return row["_rescued_data"] is None and all(dig(row, path) is not None for path in required)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the duration of a ``with`` block."""
+    previous = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
+class Crash(Exception):
+    """Stands in for the death of a job."""
+
+
+def crash_after(table_name: str) -> OnStored:
+    """Return a hook that fails once a batch of the table is stored, before its progress is saved."""
+
+    def crash(name: str, batch: int) -> None:
+        if name == table_name:
+            raise Crash(f"Crashed after batch {batch} of {name}.")
+
+    return crash
+
+
 class Inbox:
     """A landing folder that tests drop files into."""
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import importlib
 import math
+import pkgutil
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pytest
@@ -21,6 +24,18 @@ _SPARK_TYPES = {
 }
 
 
+def queries_with_sql(package: ModuleType) -> list:
+    """Pair each ``_SQL`` constant of a package with the query that it is named after, as test parameters."""
+    found = pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    modules = [importlib.import_module(info.name) for info in found]
+    return [
+        pytest.param(getattr(module, name.removesuffix("_SQL").lower()), sql, id=name.removesuffix("_SQL").lower())
+        for module in modules
+        for name, sql in vars(module).items()
+        if name.endswith("_SQL")
+    ]
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open an in-process database with a view of each dataset."""
     connection = duckdb.connect()
@@ -33,14 +48,15 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Check that names, types and rows are the same, in any row order."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        kinds = [_SPARK_TYPES[str(kind)] for kind in expected.types]
+        assert result.dtypes == list(zip(expected.columns, kinds, strict=True))
         assert_same_rows(result.collect(), expected.fetchall())
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Compare multisets of flat rows. Doubles may differ by the order of summation."""
     assert len(actual) == len(expected)
-    for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
+    for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key), strict=True):
         if tuple(found) != tuple(wanted):
             assert tuple(found) == tuple(map(_tolerant, wanted))
 

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from eventgate.plans.deployment import Deployment
 from eventgate.queries.datasets import new_warehouse
 from eventgate.session import build_session
 from eventgate.sources.warehouse import Warehouse
@@ -20,9 +21,7 @@ from tests.building import Inbox
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # This zone changes its clocks within the dates of the data, which must not affect any result.
@@ -63,3 +62,9 @@ def warehouse(spark: SparkSession) -> Warehouse:
 @pytest.fixture
 def inbox(spark: SparkSession, tmp_path: Path) -> Inbox:
     return Inbox(spark, tmp_path / "landing")
+
+
+@pytest.fixture
+def deployment(warehouse: Warehouse, inbox: Inbox) -> Deployment:
+    """Watches the inbox, and has tables for two types."""
+    return Deployment(warehouse, inbox.path, event_types=("order", "refund"))

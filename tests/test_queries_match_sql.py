@@ -1,22 +1,9 @@
 """Every query that has SQL beside it returns what that SQL says."""
 
-import importlib
-import pkgutil
-
 import pytest
 
 import eventgate.queries
-from tests.comparing import assert_matches_sql
-
-
-def queries_with_sql(package):
-    modules = [importlib.import_module(info.name) for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")]
-    return [
-        pytest.param(getattr(module, name.removesuffix("_SQL").lower()), sql, id=name.removesuffix("_SQL").lower())
-        for module in modules
-        for name, sql in vars(module).items()
-        if name.endswith("_SQL")
-    ]
+from tests.comparing import assert_matches_sql, queries_with_sql
 
 
 @pytest.mark.parametrize(("query", "sql"), queries_with_sql(eventgate.queries))
