@@ -4,5 +4,28 @@ import sys
 
 from pyspark import cloudpickle
 
+from eventgate.operators.conform import conform
+from eventgate.operators.validation import Rules, quarantine, split
+from eventgate.plans.deployment import Deployment
+from eventgate.retail import CONTRACT
+from eventgate.session import build_session
+from eventgate.sources.catalog import Namespace
+from eventgate.sources.warehouse import Warehouse
+from eventgate.streaming.bronze import Evolution, NewFieldsError
+
+__all__ = [
+    "CONTRACT",
+    "Deployment",
+    "Evolution",
+    "Namespace",
+    "NewFieldsError",
+    "Rules",
+    "Warehouse",
+    "build_session",
+    "conform",
+    "quarantine",
+    "split",
+]
+
 # The few Python helpers that run inside tasks travel with the job, so executors need not install this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

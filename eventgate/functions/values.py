@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
 
-from eventgate.functions.paths import leaves, rewrite, value_at
+from eventgate.functions.sql import identifier
+
+# In JSON text: a whole string, which must stay as it is, or the number -0.0.
+_STRING_OR_MINUS_ZERO = r'("(?:[^"\\]++|\\.)*+")|-(0\.0)(?![0-9])'
+# By default JSON cuts times off after the milliseconds.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def ascii_lower(text: Column) -> Column:
@@ -28,14 +33,16 @@ def exact_sum(integers: Column) -> Column:
     return F.when(F.array_size(present) > 0, total.try_cast("bigint"))
 
 
-def fingerprint(schema: StructType) -> Column:
-    """Digest the columns of ``schema`` into 32 bytes, so that rows are compared without shuffling their payloads.
+def fingerprint(columns: Iterable[str]) -> Column:
+    """Digest the named columns into 32 bytes, so that rows are compared without shuffling their payloads.
 
     Null equals null, NaN equals NaN and -0.0 equals 0.0. List order counts, and a null struct or list differs from
     a struct of nulls or an empty list, which Spark's own hash functions cannot tell apart.
     """
-    floats = [path for path, data_type in leaves(schema).items() if isinstance(data_type, (FloatType, DoubleType))]
-    # Adding zero turns -0.0 into 0.0 and changes nothing else.
-    normalized = rewrite(schema, dict.fromkeys(floats, lambda number, _: number + 0.0))
-    row = F.struct(*(normalized.get(name, value_at((name,))).alias(name) for name in schema.names))
-    return F.unhex(F.sha2(F.to_json(row), 256))
+
+    def with_unsigned_zeros(text: Column) -> Column:
+        return F.when(text.contains("-0.0"), F.regexp_replace(text, _STRING_OR_MINUS_ZERO, "$1$2")).otherwise(text)
+
+    # The one-element array names the text, so that it is written once.
+    text = F.transform(F.array(F.to_json(F.struct(*map(identifier, columns)), _EXACT_TIMES)), with_unsigned_zeros)[0]
+    return F.unhex(F.sha2(text, 256))

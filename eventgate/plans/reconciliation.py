@@ -50,7 +50,7 @@ def _ledger(deployment: Deployment) -> DataFrame:
     """Count each distinct row in each layer, with one scan per table and one shuffle of digests."""
     layers = {BRONZE_TABLE: "bronze", GOOD_TABLE: "good", BAD_TABLE: "bad"}
     table_name = F.col("table_name")
-    digest = fingerprint(deployment.warehouse.read(BRONZE_TABLE).schema).alias("digest")
+    digest = fingerprint(deployment.warehouse.read(BRONZE_TABLE).columns).alias("digest")
     tables = deployment.warehouse.read_each(deployment.tables, "source", "event_id", "event_type", digest)
     return (
         stack(tables, "table_name")

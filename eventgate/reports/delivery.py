@@ -21,8 +21,8 @@ def duplicate_events(events: DataFrame) -> DataFrame:
     Contents are compared by digest. The distinct counts first group by id and value, which spreads a frequent id.
     """
     return (
-        events.where(F.col("event_id") != "")
-        .select("event_id", "landed_at", fingerprint(without_columns(events.schema, "landed_at")).alias("content"))
+        _possibly_repeated(events)
+        .select("event_id", "landed_at", fingerprint(events.drop("landed_at").columns).alias("content"))
         .groupBy("event_id")
         .agg(
             F.count("*").alias("n_rows"),
@@ -38,15 +38,12 @@ def duplicate_events(events: DataFrame) -> DataFrame:
 def conflicting_fields(events: DataFrame) -> DataFrame:
     """Count, for each leaf, the event ids whose copies disagree in it, and those whose copies disagree in no other.
 
-    A leaf inside lists is compared as the sequence of its values. A first pass over the ids alone finds the repeated
-    ones, so that digests of leaves are computed and shuffled for few other events.
+    Leaves are compared by digest, one inside lists as the sequence of its values.
     """
-    identified = events.where(F.col("event_id") != "")
-    repeated = identified.groupBy("event_id").count().where(F.col("count") > 1)
     paths = list(leaves(without_columns(events.schema, "event_id", "landed_at")))
     digests = F.array(*(F.xxhash64(F.to_json(F.coalesce(values_at(path), F.array()))) for path in paths))
     return (
-        might_match(identified, repeated, "event_id")
+        _possibly_repeated(events)
         .select("event_id", F.posexplode(digests).alias("leaf", "digest"))
         .groupBy("event_id", "leaf")
         .agg((F.min("digest") != F.max("digest")).alias("differs"))
@@ -78,3 +75,9 @@ def arrival_delays(events: DataFrame, prompt_hours: int = 2, late_hours: int = 2
     )
     medians = lower_medians(histogram.where(delay >= 0), ["source"], "delay").toDF("of_source", "median_delay_s")
     return counts.join(medians, F.col("source").eqNullSafe(F.col("of_source")), "left").drop("of_source")
+
+
+def _possibly_repeated(events: DataFrame) -> DataFrame:
+    """Drop events without an id and, after a pass over the ids alone, most of those whose id occurs only once."""
+    identified = events.where(F.col("event_id") != "")
+    return might_match(identified, identified.groupBy("event_id").count().where(F.col("count") > 1), "event_id")

@@ -17,6 +17,7 @@ Nothing is ever deleted: earlier versions and generations stay until the storage
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -31,6 +32,10 @@ from eventgate.sources.catalog import Namespace
 from eventgate.sources.landing import file_stream_reader
 from eventgate.sources.storage import Location
 
+logger = logging.getLogger(__name__)
+
+# Object stores that, unless set up with a hierarchical namespace, have no atomic rename.
+_COPYING_STORES = ("s3:", "s3a:", "s3n:", "gs:", "wasb:", "wasbs:")
 _OWNER_PROPERTY = "eventgate.home"
 _COLUMNS_PROPERTY = "eventgate.columns"
 
@@ -42,6 +47,8 @@ class Warehouse:
         self.spark = spark
         self.namespace = namespace
         self._home = Location(spark, root) / _folder_name(namespace.catalog) / _folder_name(namespace.schema)
+        if str(self._home).startswith(_COPYING_STORES):
+            logger.warning("%s renames folders by copying, so a crash can leave half a batch in a table.", root)
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(*namespace)} LOCATION {literal(f'{self._home}/managed')}")
         self._open_generation(max(map(int, (self._home / "generations").names()), default=0))
 

@@ -85,11 +85,13 @@ def test_exact_sum_survives_an_overflow_on_the_way(spark):
 def test_fingerprint_tells_null_from_empty_but_not_zero_from_minus_zero(spark):
     def digests(*orders):
         rows = frame(spark, *(event(order=order) for order in orders))
-        return {bytes(digest) for (digest,) in rows.select(fingerprint(CONTRACT)).collect()}
+        return {bytes(digest) for (digest,) in rows.select(fingerprint(CONTRACT.names)).collect()}
 
     lines = [None, [], [None], [{}], [{"sku": "a"}, {"sku": "b"}], [{"sku": "b"}, {"sku": "a"}], [{"name": "a"}]]
     assert len(digests({"totals": {}}, *({"products": products} for products in lines))) == len(lines) + 1
     assert len(digests(*({"totals": {"subtotal": number}} for number in (0.0, -0.0, math.nan, -math.nan)))) == 2
+    assert len(digests(*({"totals": {"subtotal": number}} for number in (0.05, -0.05)))) == 2
+    assert len(digests({"notes": '\\":-0.0,'}, {"notes": '\\":0.0,'})) == 2
 
 
 def test_a_struct_of_nulls_and_an_empty_list_are_present(spark):
