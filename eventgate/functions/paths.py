@@ -31,7 +31,6 @@ LeafChange = Callable[[Column, Positions], Column]
 
 PLAIN_NAME = r"[^.\[\]`]+"
 _QUOTED_NAME = r"`(?:[^`]|``)*`"
-_ENTRIES = "array<struct<path:string,value:string>>"
 
 
 def parse_path(text: str) -> Path:
@@ -82,8 +81,8 @@ def type_at(data_type: DataType, path: Path) -> DataType | None:
     return next((found for candidate, found in walk(data_type) if candidate == path), None)
 
 
-def value_at(path: Path) -> Column:
-    """Select a path. One that crosses lists gives a flat array, with an entry per element of the innermost list."""
+def path_sql(path: Path) -> str:
+    """SQL for a path. One that crosses lists gives a flat array, with an entry per element of the innermost list."""
     value, inside_list = identifier(path[0]), False
     for step in path[1:]:
         if step is not EACH:
@@ -92,7 +91,12 @@ def value_at(path: Path) -> Column:
             value = f"flatten(array_compact({value}))"
         else:
             inside_list = True
-    return F.expr(value)
+    return value
+
+
+def value_at(path: Path) -> Column:
+    """Select a path, as :func:`path_sql` does."""
+    return F.expr(path_sql(path))
 
 
 def values_at(path: Path) -> Column:
@@ -100,14 +104,19 @@ def values_at(path: Path) -> Column:
     return value_at(path) if EACH in path else F.array(value_at(path))
 
 
-def paths_and_values(paths: Iterable[Path]) -> Column:
-    """List a row's values at all given paths as ``path`` and ``value`` in text form, nulls included."""
+def paths_and_values(paths: Iterable[Path], value_type: str = "string") -> Column:
+    """List a row's values at all given paths as ``path`` and ``value``, cast to one type, nulls included."""
+
+    def entry(path: Path, value: str) -> str:
+        return f"named_struct('path', {literal(path_text(path))}, 'value', CAST({value} AS {value_type}))"
 
-    def entries(path: Path) -> Column:
-        values = F.transform(values_at(path), lambda value: F.struct(F.lit(path_text(path)), value.cast("string")))
-        return values.cast(_ENTRIES)
+    def entries(path: Path) -> str:
+        if EACH in path:
+            return f"coalesce(transform({path_sql(path)}, element -> {entry(path, 'element')}), array())"
+        return f"array({entry(path, path_sql(path))})"
 
-    return F.flatten(F.array_compact(F.array(*map(entries, paths)).cast(f"array<{_ENTRIES}>")))
+    none = f"CAST(array() AS array<struct<path: string, value: {value_type}>>)"
+    return F.expr(f"concat({', '.join([none, *map(entries, paths)])})")
 
 
 def is_present(schema: StructType, path: Path) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from eventgate.functions.paths import EACH, Path, parse_path, type_at, walk
+from eventgate.functions.paths import EACH, Path, parse_path, path_text, type_at, walk
 
 # Families of numbers, narrowest first. Within a family, a wider type holds every value of a narrower one exactly.
 _NUMBER_FAMILIES = (
@@ -76,16 +76,20 @@ def with_fields(schema: StructType, fields: Mapping[str, DataType]) -> StructTyp
             continue
         if len(path) > 1 and not isinstance(type_at(schema, path[:-1]), StructType):
             raise ValueError(f"Cannot add {text}: its parent is not a struct of the schema.")
-        if clashes_by_case(schema, path):
-            raise ValueError(f"Cannot add {text}: it differs only in case from a field of the schema.")
+        if not can_add(schema, path, data_type):
+            raise ValueError(f"Cannot add {text}: a table could not hold its name or one inside it.")
         schema = _with_field(schema, path, data_type)
     return schema
 
 
-def clashes_by_case(schema: StructType, path: Path) -> bool:
-    """Tell whether ``path`` has a sibling that differs only in case. A catalog table cannot hold both."""
-    siblings = [known[-1] for known, _ in walk(schema) if known[:-1] == path[:-1] and known != path]
-    return any(name.lower() == path[-1].lower() for name in siblings)
+def can_add(schema: StructType, path: Path, data_type: DataType) -> bool:
+    """Tell whether a table could gain a field.
+
+    Its names must not differ only in case from their siblings, nor hold ``${``, which Spark SQL would expand.
+    """
+    added = [path_text(found).lower() for found in (path, *dict(walk(data_type, path)))]
+    known = {path_text(found).lower() for found, _ in walk(schema)}
+    return len(set(added) - known) == len(added) and not any("${" in text for text in added)
 
 
 def _with_field(parent: DataType, path: Path, data_type: DataType) -> DataType:

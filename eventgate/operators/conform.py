@@ -57,10 +57,11 @@ def conform(
 def as_records(rows: DataFrame, keep: Collection[str]) -> DataFrame:
     """Pack all columns but those in ``keep`` into the struct column ``RECORD``."""
     # Going by position keeps columns apart whose names differ only in case.
-    by_position = dict(zip(rows.columns, _numbered(rows.schema).names, strict=True))
+    numbered = _numbered(rows.schema).names
+    by_position = dict(zip(rows.columns, numbered, strict=True))
     fields = ", ".join(f"{literal(name)}, {column}" for name, column in by_position.items() if name not in keep)
     kept = (f"{by_position[name]} AS {identifier(name)}" for name in keep)
-    return rows.toDF(*by_position.values()).selectExpr(f"named_struct({fields}) AS {RECORD}", *kept)
+    return rows.toDF(*numbered).selectExpr(f"named_struct({fields}) AS {RECORD}", *kept)
 
 
 def conform_records(

@@ -33,15 +33,15 @@ def enforce(rows: DataFrame, expectations: Expectations) -> DataFrame:
 
 def tally(rows: DataFrame, expectations: Expectations, by: Sequence[str] = ()) -> DataFrame:
     """Count passes and failures in one aggregation. Returns a row for each group and expectation."""
-    tallies = [
-        F.struct(
-            F.lit(name).alias("expectation"),
-            F.col(f"passed_{index}").alias("n_passed"),
-            (F.col("n_rows") - F.col(f"passed_{index}")).alias("n_failed"),
-        )
-        for index, name in enumerate(expectations)
-    ]
-    return rows.groupBy(*by).agg(*_counters(expectations)).select(*by, F.inline(F.array(*tallies)))
+    passes = (F.struct(F.lit(name), F.col(f"passed_{index}").alias("n")) for index, name in enumerate(expectations))
+    entries = F.array(*passes).cast("array<struct<expectation: string, n_passed: bigint>>")
+    return (
+        rows.groupBy(*by)
+        .agg(*_counters(expectations))
+        .select(*by, "n_rows", F.inline(entries))
+        .withColumn("n_failed", F.col("n_rows") - F.col("n_passed"))
+        .drop("n_rows")
+    )
 
 
 class Meter:

@@ -9,7 +9,7 @@ from eventgate.operators.validation import good_rows
 from eventgate.queries.datasets import ALL_FEEDS, DRIFTING_FEEDS, files_of, in_history, read, read_each
 from eventgate.queries.sql_parts import GOOD_EVENTS, IS_HISTORY, ingested
 from eventgate.reports import drift, profiles
-from eventgate.retail import CATEGORICAL_PATHS, CONTRACT, routed_events
+from eventgate.retail import CATEGORICAL_PATHS, CONTRACT, DEPENDENCIES, routed_events
 from eventgate.sources.landing import LANDED_AT
 
 
@@ -90,6 +90,30 @@ def field_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.field_completeness(read(spark, data_dir).drop(LANDED_AT))
 
 
+def field_dependency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often good events contradict each other about an order, a customer, a product or a shipment."""
+    return profiles.broken_dependencies(good_rows(read(spark, data_dir)), DEPENDENCIES)
+
+
+FIELD_DEPENDENCY_REPORT_SQL = f"""
+WITH pairs AS (
+    SELECT paths[1] AS key_path, paths[2] AS field_path, unnest(found) AS pair
+    FROM (
+        SELECT unnest({list(map(list, DEPENDENCIES))}) AS paths,
+            unnest([[[o.order_id, o.customer.customer_id]], [[o.order_id, o.currency]],
+                [[o.customer.customer_id, o.customer.email]], [[p.product_id, p.sku] FOR p IN o.products],
+                [[p.product_id, p.category] FOR p IN o.products], [[s.shipment_id, s.carrier] FOR s IN o.shipments]
+            ]) AS found
+        FROM {GOOD_EVENTS})),
+judged AS (
+    SELECT *, pair[2] <> mode(pair[2]) OVER (PARTITION BY key_path, field_path, pair[1]) AS dissents
+    FROM pairs WHERE pair[1] IS NOT NULL AND pair[2] IS NOT NULL)
+SELECT key_path, field_path, count(DISTINCT pair[1]) AS n_keys,
+    count(DISTINCT pair[1]) FILTER (dissents) AS n_conflicting_keys, count(*) AS n_values,
+    count(*) FILTER (dissents) AS n_dissenting
+FROM judged GROUP BY ALL"""
+
+
 def suggest_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine each type's history for order fields that could be required, and count what each would reject later."""
     events = routed_events(read(spark, data_dir))

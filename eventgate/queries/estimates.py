@@ -7,10 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventgate.models import event_type, prices, volume
+from eventgate.models import constraints, event_type, prices, volume
+from eventgate.operators.validation import good_rows
 from eventgate.queries.datasets import END_OF_HISTORY, in_history, new_warehouse, read
 from eventgate.reports import sketches
-from eventgate.retail import EVENT_TYPES, GROWING_KEYS, order_field
+from eventgate.retail import CATEGORICAL_PATHS, EVENT_TYPES, GROWING_KEYS, MEASURED_PATHS, order_field
 from eventgate.sources.warehouse import save
 
 logger = logging.getLogger(__name__)
@@ -63,3 +64,11 @@ def learn_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     model = prices.fit(prices.priced_lines(events.where(in_history())))
     saved_model = save(new_warehouse(spark).table(prices.MODEL_TABLE), model, "Usual unit prices.")
     return prices.score(prices.priced_lines(events.where(~in_history())), saved_model).drop("category")
+
+
+def suggest_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn ranges and vocabularies from history as SQL expectations, and count the later events that fail each."""
+    events = good_rows(read(spark, data_dir))
+    model = constraints.fit(events.where(in_history()), MEASURED_PATHS + CATEGORICAL_PATHS)
+    saved_model = save(new_warehouse(spark).table(constraints.MODEL_TABLE), model, "Suggested expectations.")
+    return constraints.score(events.where(~in_history()), saved_model)

@@ -11,7 +11,7 @@ from eventgate.operators.validation import DEFAULT_RULES
 from eventgate.queries.datasets import ALL_FEEDS, files_of, new_warehouse, read_conformed, stream
 from eventgate.queries.sql_parts import ingested
 from eventgate.retail import CONTRACT, landing_day, order_field
-from eventgate.sources.landing import Landing, json_messages, parquet_landing
+from eventgate.sources.landing import Landing, columnar_landing, json_messages
 from eventgate.sources.warehouse import Table
 from eventgate.streaming import flows
 from eventgate.streaming.bronze import Evolution, bronze_flow
@@ -19,7 +19,7 @@ from eventgate.streaming.bronze import Evolution, bronze_flow
 
 def bronze_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the files of all five feeds in the bronze table, and show which rows carry rescued data."""
-    bronze = _ingest(parquet_landing(spark, files_of(data_dir, *ALL_FEEDS)))
+    bronze = _ingest(columnar_landing(spark, files_of(data_dir, *ALL_FEEDS)))
     return bronze.read().select(
         "event_id",
         "event_timestamp",
@@ -40,7 +40,7 @@ FROM {ingested(*ALL_FEEDS)}"""
 
 def ingest_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the current and the older producers' files as one stream, and count what landed by day and release."""
-    bronze = _ingest(parquet_landing(spark, files_of(data_dir, "retail_events", "feed_legacy")))
+    bronze = _ingest(columnar_landing(spark, files_of(data_dir, "retail_events", "feed_legacy")))
     return bronze.read().groupBy(landing_day(), "version").agg(F.count("*").alias("n_rows"))
 
 
@@ -51,7 +51,7 @@ FROM {ingested("retail_events", "feed_legacy")} GROUP BY ALL"""
 
 def table_stream_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the bronze table as a stream into a narrow index that tells when and from where each event came."""
-    bronze = _ingest(parquet_landing(spark, files_of(data_dir, "retail_events")))
+    bronze = _ingest(columnar_landing(spark, files_of(data_dir, "retail_events")))
     index = bronze.warehouse.table("event_index")
     entries = bronze.stream().select("event_id", order_field("order_id"), "source", "landed_at")
     flows.run(flows.append_flow(entries, index, "The origin and time of arrival of every event."))
@@ -63,7 +63,7 @@ TABLE_STREAM_READ_SQL = "SELECT event_id, payload.order.order_id, source, landed
 
 def evolve_none(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest three drifting feeds while dropping whatever does not fit, so that drift makes no row invalid."""
-    landing = parquet_landing(spark, files_of(data_dir, "feed_extended", "feed_retyped", "feed_renamed"))
+    landing = columnar_landing(spark, files_of(data_dir, "feed_extended", "feed_retyped", "feed_renamed"))
     events = _ingest(landing, Evolution.NONE).read()
     return events.select(
         "event_id",

@@ -16,8 +16,8 @@ from eventgate.operators.conform import RESCUE_COLUMN
 from eventgate.operators.stacking import stack
 from eventgate.retail import landing_span
 from eventgate.session import materialize, side_by_side
+from eventgate.sources.columnar_files import list_files, scan_one_file_per_schema
 from eventgate.sources.landing import LANDED_AT
-from eventgate.sources.parquet_files import list_files, scan_one_file_per_schema
 
 logger = logging.getLogger(__name__)
 

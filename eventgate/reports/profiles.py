@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import pyarrow as pa
@@ -12,7 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from eventgate.functions.paths import EACH, Path, is_present, leaves, parse_path, path_text, type_at, value_at, walk
+from eventgate.functions.paths import (
+    EACH,
+    Path,
+    is_present,
+    leaves,
+    parse_path,
+    path_text,
+    type_at,
+    value_at,
+    values_at,
+    walk,
+)
 from eventgate.functions.sql import literal
 from eventgate.operators.stacking import stack
 
@@ -75,6 +86,37 @@ def required_field_candidates(
     )
 
 
+def broken_dependencies(rows: DataFrame, dependencies: Sequence[tuple[str, str]]) -> DataFrame:
+    """Measure how well each key determines its field. Both paths of a pair must lie in the same list, or in none.
+
+    ``n_dissenting`` counts the values that differ from their key's commonest, which is the least that would have to
+    change for the dependency to hold. Nulls on either side are left out.
+    """
+
+    def pairs(number: int, key: str, field: str) -> Column:
+        keys, values = (values_at(parse_path(path)).cast("array<string>") for path in (key, field))
+        return F.coalesce(F.zip_with(keys, values, lambda one, other: F.struct(F.lit(number), one, other)), F.array())
+
+    entry = "array<struct<number: int, key: string, value: string>>"
+    found = F.concat(*(pairs(number, *pair).cast(entry) for number, pair in enumerate(dependencies)))
+    key_path, field_path = (F.lit(list(side))[F.col("number")] for side in zip(*dependencies, strict=True))
+    return (
+        rows.select(F.inline(found))
+        .dropna()
+        .groupBy("number", "key", "value")
+        .count()
+        .groupBy("number", "key")
+        .agg(F.sum("count").alias("n_values"), (F.sum("count") - F.max("count")).alias("n_dissenting"))
+        .groupBy(key_path.alias("key_path"), field_path.alias("field_path"))
+        .agg(
+            F.count("*").alias("n_keys"),
+            F.count_if(F.col("n_dissenting") > 0).alias("n_conflicting_keys"),
+            F.sum("n_values").alias("n_values"),
+            F.sum("n_dissenting").alias("n_dissenting"),
+        )
+    )
+
+
 def json_paths(lines: DataFrame, text_column: str) -> DataFrame:
     """Count the values, and the lines that have any, for every path and kind in the valid JSON objects of a column.
 

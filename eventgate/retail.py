@@ -55,6 +55,25 @@ CATEGORICAL_PATHS = (
     "payload.order.shipments[].carrier",
 )
 
+# Numbers that should stay within their usual range.
+MEASURED_PATHS = (
+    "payload.order.totals.grand_total",
+    "payload.order.totals.shipping_cost",
+    "payload.order.products[].quantity",
+    "payload.order.products[].unit_price",
+    "payload.order.shipments[].packages[].weight_kg",
+)
+
+# Pairs of an identifier and a field that should be the same wherever that identifier occurs.
+DEPENDENCIES = (
+    ("payload.order.order_id", "payload.order.customer.customer_id"),
+    ("payload.order.order_id", "payload.order.currency"),
+    ("payload.order.customer.customer_id", "payload.order.customer.email"),
+    ("payload.order.products[].product_id", "payload.order.products[].sku"),
+    ("payload.order.products[].product_id", "payload.order.products[].category"),
+    ("payload.order.shipments[].shipment_id", "payload.order.shipments[].carrier"),
+)
+
 # What tells one slice of the traffic from another, as SQL by name.
 DELIVERY_ATTRIBUTES = {
     "source": "source",

@@ -1,4 +1,4 @@
-"""Reading Parquet files whose schemas differ.
+"""Reading Parquet or ORC files whose schemas differ.
 
 One Spark scan has one schema: it drops unknown fields and fails on changed types. So a job first reads every file's
 footer, and each group of files with the same schema then gets a scan of its own.
@@ -13,8 +13,7 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet
+import pyarrow.dataset as arrow_dataset
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +29,7 @@ _BAD_CONTENT = "CANNOT_READ_FILE_FOOTER|PARQUET_TYPE_(ILLEGAL|NOT_RECOGNIZED|NOT
 
 
 class Scans(NamedTuple):
-    """One DataFrame for each schema found, and the paths of the files that Spark cannot read as Parquet."""
+    """One DataFrame for each schema found, and the paths of the files that Spark cannot read in the format."""
 
     by_schema: list[DataFrame]
     unreadable: list[str]
@@ -41,66 +40,64 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
 
 
-def scan_files(files: DataFrame) -> Scans:
+def scan_files(files: DataFrame, file_format: str = "parquet") -> Scans:
     """Plan the scans of all ``files``. Their paths are collected, so the caller must bound their number."""
     paths = [path for (path,) in files.select("path").collect()]
-    digests = _digests_of_few(paths) if len(paths) <= FEW_FILES else dict(_with_digest(files).collect())
-    return _scans(files.sparkSession, digests)
+    if len(paths) <= FEW_FILES:
+        return _scans_of_few(files.sparkSession, paths, file_format)
+    return _scans(files.sparkSession, dict(_with_digest(files, file_format).collect()), file_format)
 
 
-def scan_one_file_per_schema(files: DataFrame) -> Scans:
+def scan_one_file_per_schema(files: DataFrame, file_format: str = "parquet") -> Scans:
     """Look at the footers of any number of files, and plan a scan of at least one file of each schema."""
     paths = [path for (path,) in files.select("path").take(FEW_FILES + 1)]
     if len(paths) <= FEW_FILES:
-        return _scans(files.sparkSession, _digests_of_few(paths))
-    examples = _with_digest(files).groupBy("digest").agg(F.min("path").alias("path"))
-    return _scans(files.sparkSession, dict(examples.select("path", "digest").collect()))
-
+        return _scans_of_few(files.sparkSession, paths, file_format)
+    examples = _with_digest(files, file_format).groupBy("digest").agg(F.min("path").alias("path"))
+    return _scans(files.sparkSession, dict(examples.select("path", "digest").collect()), file_format)
 
-def _digests_of_few(paths: list[str]) -> dict[str, str]:
-    return {path: _schema_digest(path) for path in paths}
 
+def _scans_of_few(spark: SparkSession, paths: list[str], file_format: str) -> Scans:
+    return _scans(spark, {path: _schema_digest(path, file_format) for path in paths}, file_format)
 
-def _with_digest(files: DataFrame) -> DataFrame:
-    return files.select("path", F.arrow_udf(_schema_digests, "string")("path").alias("digest"))
 
+def _with_digest(files: DataFrame, file_format: str) -> DataFrame:
+    def digests(paths: pa.Array) -> pa.Array:
+        return pa.array([_schema_digest(path, file_format) for path in paths.to_pylist()], pa.string())
 
-def _schema_digests(paths: pa.Array) -> pa.Array:
-    return pa.array([_schema_digest(path) for path in paths.to_pylist()], pa.string())
+    return files.select("path", F.arrow_udf(digests, "string")("path").alias("digest"))
 
 
-def _schema_digest(path: str) -> str:
+def _schema_digest(path: str, file_format: str) -> str:
     """Digest a file's schema. A file that Arrow cannot open forms a group of its own, which leaves it to Spark."""
     uri = quote(re.sub("^s3[an]:", "s3:", path), safe=":/@")
     try:
-        file_system, inner_path = pyarrow.fs.FileSystem.from_uri(uri)
-        schema = pyarrow.parquet.read_schema(inner_path, filesystem=file_system)
+        schema = arrow_dataset.dataset(uri, format=file_format).schema
     except (OSError, pa.ArrowException):
         return path
     return hashlib.sha256(schema.remove_metadata().serialize()).hexdigest()
 
 
-def _scans(spark: SparkSession, digest_by_path: dict[str, str]) -> Scans:
-    examples = {digest: path for path, digest in digest_by_path.items()}
-    schemas = dict(side_by_side(spark, lambda digest: (digest, _schema_of(spark, examples[digest])), examples))
-    paths_by_digest = defaultdict(list)
+def _scans(spark: SparkSession, digest_by_path: dict[str, str], file_format: str) -> Scans:
+    paths_by_digest, paths_by_schema = defaultdict(list), defaultdict(list)
     for path, digest in sorted(digest_by_path.items()):
         paths_by_digest[digest].append(path)
-    paths_by_schema = defaultdict(list)
-    for digest, paths in paths_by_digest.items():
-        paths_by_schema[schemas[digest]].extend(paths)
+    groups = list(paths_by_digest.values())
+    schemas = side_by_side(spark, lambda paths: _schema_of(spark, paths[0], file_format), groups)
+    for schema, paths in zip(schemas, groups, strict=True):
+        paths_by_schema[schema].extend(paths)
     unreadable = paths_by_schema.pop(None, [])
 
     def scan(schema: StructType) -> DataFrame:
-        return spark.read.schema(schema).parquet(*map(_without_glob, paths_by_schema[schema]))
+        return spark.read.load(list(map(_without_glob, paths_by_schema[schema])), file_format, schema)
 
     return Scans(side_by_side(spark, scan, paths_by_schema), unreadable)
 
 
-def _schema_of(spark: SparkSession, path: str) -> StructType | None:
-    """Return a file's schema, or None if Spark cannot read it as Parquet."""
+def _schema_of(spark: SparkSession, path: str, file_format: str) -> StructType | None:
+    """Return a file's schema, or None if Spark cannot read it in the format."""
     try:
-        return spark.read.parquet(_without_glob(path)).schema
+        return spark.read.load(_without_glob(path), file_format).schema
     except (Py4JJavaError, AnalysisException) as error:
         if not re.search(_BAD_CONTENT, str(error)):
             raise

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from eventgate.functions.schemas import without_columns
 from eventgate.functions.times import utc_clock
 from eventgate.operators.conform import RECORD, as_records
 from eventgate.session import side_by_side
-from eventgate.sources.parquet_files import scan_files
+from eventgate.sources.columnar_files import scan_files
 
 logger = logging.getLogger(__name__)
 
@@ -44,11 +45,13 @@ def file_stream_reader(spark: SparkSession, max_files: int | None = None) -> Dat
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
-def parquet_landing(spark: SparkSession, path: str, max_files: int = MAX_FILES_PER_BATCH) -> Landing:
-    """Watch a folder or glob for Parquet files of any schema. The stream itself carries only their paths."""
+def columnar_landing(
+    spark: SparkSession, path: str, max_files: int = MAX_FILES_PER_BATCH, file_format: str = "parquet"
+) -> Landing:
+    """Watch a folder or glob for Parquet or ORC files of any schema. The stream itself carries only their paths."""
     files = _folder_reader(spark, max_files).format("binaryFile").schema(_FILE_LISTING).load(path)
     metadata = StructType([StructField(LANDED_AT, TimestampNTZType())])
-    return Landing(files.select("path", "modificationTime"), _parquet_records, metadata)
+    return Landing(files.select("path", "modificationTime"), partial(_file_records, file_format=file_format), metadata)
 
 
 def json_landing(spark: SparkSession, path: str, max_files: int = MAX_FILES_PER_BATCH) -> Landing:
@@ -63,20 +66,24 @@ def json_messages(messages: DataFrame, text_column: str) -> Landing:
     return Landing(records, lambda batch: [batch], without_columns(records.schema, RECORD))
 
 
-LANDING_FORMATS = {"parquet": parquet_landing, "json": json_landing}
+LANDING_FORMATS = {
+    "parquet": columnar_landing,
+    "orc": partial(columnar_landing, file_format="orc"),
+    "json": json_landing,
+}
 
 
 def _folder_reader(spark: SparkSession, max_files: int) -> DataStreamReader:
     return file_stream_reader(spark, max_files).option("recursiveFileLookup", True)
 
 
-def _parquet_records(files: DataFrame) -> list[DataFrame]:
-    """Read a batch of files. One that cannot be read as Parquet yields a single corrupt record that names it."""
+def _file_records(files: DataFrame, file_format: str) -> list[DataFrame]:
+    """Read a batch of files. One that cannot be read yields a single corrupt record that names it."""
 
     def stamped(rows: DataFrame) -> DataFrame:
         return as_records(rows.withColumn(LANDED_AT, _landed_at(rows)), [LANDED_AT])
 
-    scans = scan_files(files)
+    scans = scan_files(files, file_format)
     records = side_by_side(files.sparkSession, stamped, scans.by_schema)
     if scans.unreadable:
         logger.warning("%d landed files are unreadable, among them %s.", len(scans.unreadable), scans.unreadable[0])

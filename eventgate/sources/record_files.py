@@ -17,7 +17,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 from eventgate.functions import variants
 from eventgate.functions.paths import Path, parse_path
 from eventgate.functions.sql import identifier
-from eventgate.operators.conform import RECORD, RESCUE_COLUMN, conform_records
+from eventgate.operators import conform_json
+from eventgate.operators.conform import RECORD
 
 UNSUPPORTED_SUFFIX = "unsupported suffix"
 NOT_A_JSON_ARRAY = "not a JSON array of objects"
@@ -54,7 +55,8 @@ def json_records(files: DataFrame, hints: Mapping[str, DataType] | None = None)
     schema = variants.column_type(records.agg(F.schema_of_variant_agg(RECORD)).first()[0])
     for path, data_type in (hints or {}).items():
         schema = _with_hint(schema, parse_path(path), data_type)
-    return conform_records(records, _as_struct(schema), rescue=False).drop(RESCUE_COLUMN)
+    typed = records.withColumn(RECORD, F.expr(conform_json.fitted(RECORD, _as_struct(schema))))
+    return typed.select(f"{RECORD}.*", "*").drop(typed[RECORD])
 
 
 def csv_records(files: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StringType, StructType
 
 from eventgate.functions.paths import parse_path, path_text
-from eventgate.functions.schemas import Change, clashes_by_case, differences, with_fields
+from eventgate.functions.schemas import Change, can_add, differences, with_fields
 from eventgate.operators.conform import RESCUE_COLUMN, conform_records, new_fields
 from eventgate.operators.expectations import Expectations
 from eventgate.operators.stacking import union
@@ -79,10 +79,10 @@ def _new_fields(parts: list[DataFrame], contract: StructType) -> dict[str, DataT
 
 
 def _learn_and_stop(fields: Mapping[str, DataType], contract: StructType, table: Table) -> None:
-    """Save a schema with the new fields and stop. A name that differs only in case from another stays rescued."""
+    """Save a schema with the new fields and stop. One that a table could not hold stays rescued."""
     added = {}
     for path, data_type in fields.items():
-        if not clashes_by_case(contract, parse_path(path)):
+        if can_add(contract, parse_path(path), data_type):
             contract = with_fields(contract, {path: data_type})
             added[path] = data_type
     if added:

@@ -66,7 +66,10 @@ def test_derived_tables_are_filled_once(spark, schema, settings):
     assert column(spark.table(f"{schema}.order_state"), "n_events") == [2]
 
 
-@pytest.mark.parametrize(("name", "finding"), [("prices", "mistaken"), ("event-type", "untyped"), ("volume", "n_rows")])
+@pytest.mark.parametrize(
+    ("name", "finding"),
+    [("prices", "mistaken"), ("event-type", "untyped"), ("volume", "n_rows"), ("expectations", "unit_price")],
+)
 def test_a_saved_model_scores_later_events(settings, capsys, name, finding):
     main(["learn", name, settings, "--before", "2025-04-01"])
     main(["score", name, settings, "--since", "2025-04-01"])

@@ -47,7 +47,7 @@ def test_a_field_can_be_added_inside_lists():
     assert type_at(CONTRACT, parse_path(path)) is None
 
 
-@pytest.mark.parametrize("path", ["Event_Id", "source.name", "payload.nothing.name"])
+@pytest.mark.parametrize("path", ["Event_Id", "source.name", "payload.nothing.name", "${env:HOME}"])
 def test_a_field_that_a_table_could_not_hold_is_refused(path):
     with pytest.raises(ValueError, match="Cannot add"):
         with_fields(CONTRACT, {path: StringType()})

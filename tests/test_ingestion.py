@@ -1,4 +1,4 @@
-"""Landing Parquet files of any schema in the bronze table, under each evolution mode."""
+"""Landing files of any schema in the bronze table, under each evolution mode."""
 
 import json
 import os
@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 from eventgate.functions.schemas import with_fields
 from eventgate.reports.drift import schema_differences
 from eventgate.retail import CONTRACT
-from eventgate.sources.parquet_files import FEW_FILES, list_files, scan_files
+from eventgate.sources.columnar_files import FEW_FILES, list_files, scan_files
 from eventgate.streaming.bronze import BRONZE_TABLE, Evolution, NewFieldsError
 from eventgate.streaming.silver import BAD_TABLE
 from tests.building import column, event
@@ -101,6 +101,18 @@ def test_new_columns_stop_the_run_once_and_reach_all_tables(deployment, inbox):
     assert rescued_by_id(evolving.warehouse.read(BAD_TABLE)) == {"odd": {"version": "2", "Source": "web"}}
 
 
+def test_names_that_a_table_could_not_hold_stay_rescued(deployment, inbox):
+    inbox.land_as_is(event(**{"${env:HOME}": "a", "box": {"N": 1, "n": 2}}))
+    events = ingest(replace(deployment, evolution=Evolution.ADD_NEW_COLUMNS))
+    assert rescued_by_id(events) == {"e1": {"${env:HOME}": "a", "box": '{"N":1,"n":2}'}}
+
+
+def test_orc_files_are_rescued_like_parquet_files(spark, deployment, inbox):
+    spark.sql("SELECT 'fits' AS event_id, '1' AS version").write.orc(f"{inbox.path}/one")
+    spark.sql("SELECT 'odd' AS event_id, 2 AS version").write.orc(f"{inbox.path}/other")
+    assert rescued_by_id(ingest(replace(deployment, source_format="orc"))) == {"fits": None, "odd": {"version": "2"}}
+
+
 def test_strict_mode_stops_until_the_contract_changes(deployment, inbox):
     strict = replace(deployment, evolution=Evolution.FAIL_ON_NEW_COLUMNS)
     inbox.land(event("old"))

@@ -7,10 +7,11 @@ from statistics import mean, median, pstdev
 
 import pytest
 
-from eventgate.models import event_type, volume
+from eventgate.models import constraints, event_type, volume
 from eventgate.queries import drift, estimates
 from eventgate.reports.causes import rejection_causes
-from eventgate.retail import DELIVERY_ATTRIBUTES, EVENT_TYPES
+from eventgate.retail import DELIVERY_ATTRIBUTES, EVENT_TYPES, MEASURED_PATHS
+from tests.awkward import TEXTS
 from tests.building import dataset, dig, event, frame, is_good, is_history
 
 
@@ -100,8 +101,40 @@ def test_expected_prices_are_as_good_as_exact_medians(spark, data_dir):
     assert mean(abs(math.log(row.unit_price / row.expected_price)) for row in found) <= baseline + 0.05
 
 
+def test_suggested_expectations_hold_for_nearly_all_later_events(spark, sample_dir):
+    found = estimates.suggest_expectations(spark, sample_dir).collect()
+    n_later = sum(is_good(row) and not is_history(row) for row in dataset(sample_dir))
+    assert {row.expectation for row in found} >= {f"{path} in usual range" for path in MEASURED_PATHS}
+    assert {row.n_passed + row.n_failed for row in found} == {n_later}
+    assert median(row.n_failed for row in found) < 0.01 * n_later
+
+
+def test_suggested_expectations_catch_new_values_and_let_nulls_pass(spark):
+    def order(channel, *prices):
+        return event(order={"channel": channel, "products": [{"unit_price": price} for price in prices]})
+
+    history = frame(spark, *(order(text, 1e-7, 5.0, math.nan) for text in TEXTS))
+    model = constraints.fit(history, ["payload.order.channel", "payload.order.products[].unit_price", "version"])
+    usual = [*(order(text, 5.0, None) for text in TEXTS), order(None), event(), event(payload=None)]
+    later = frame(spark, *usual, order("fax", None, 5.5), order("a", math.nan))
+    assert dict(constraints.score(later, model).select("expectation", "n_failed").collect()) == {
+        "payload.order.channel is known": 1,
+        "payload.order.products[].unit_price in usual range": 2,
+    }
+
+
+def test_no_vocabulary_is_suggested_for_ids(spark):
+    assert constraints.fit(spark.range(5000).selectExpr("CAST(id AS string) AS id"), ["id"]).isEmpty()
+
+
 @pytest.mark.parametrize(
-    "query", [estimates.learn_volume_baseline, estimates.learn_missing_event_type, estimates.learn_price_outliers]
+    "query",
+    [
+        estimates.learn_volume_baseline,
+        estimates.learn_missing_event_type,
+        estimates.learn_price_outliers,
+        estimates.suggest_expectations,
+    ],
 )
 def test_models_can_be_learned_from_nothing(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

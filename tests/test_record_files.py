@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 
 import pytest
 
@@ -59,6 +60,12 @@ def test_the_suffix_chooses_the_format(spark, tmp_path):
         record_files.load_records(spark, f"{tmp_path}/a.txt")
 
 
+def test_any_key_can_become_a_column(spark):
+    record = dict.fromkeys(["", "a.b", "a`b", "A`B", "OBJECT", "${env:HOME}", "_record", "_rescued_data"], 1)
+    files = spark.createDataFrame([("a.json", json.dumps([record]))], "file_name string, file_text string")
+    assert record_files.json_records(files).first().asDict() == record
+
+
 def test_files_that_cannot_be_loaded_are_reported(spark):
     texts = {"a.JSON": "[]", "b.json": "[{}", "c.json": "[{}, 1]", "d.json.tmp": "[]", "e.csv": ""}
     files = spark.createDataFrame(texts.items(), "file_name string, file_text string")

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from eventgate.session import materialize, scratch_folder
@@ -11,6 +12,8 @@ from eventgate.sources import keyed_table
 from eventgate.sources.catalog import Namespace, current_namespace
 from eventgate.sources.keyed_table import KeyedTable
 from eventgate.sources.warehouse import Warehouse, load, save
+from eventgate.streaming import expectation_log
+from eventgate.streaming.flows import append_batch
 from tests.building import column
 
 
@@ -38,6 +41,18 @@ def test_readers_never_see_a_write_that_fails_halfway(spark, table):
     assert table.read().count() == 4
 
 
+def test_rows_of_a_task_that_is_tried_again_are_stored_and_counted_once(spark, table):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("The executor is lost.")
+
+    rows = spark.range(60_000, numPartitions=2).mapInArrow(lose_first_attempt, "id bigint")
+    append_batch(rows, table, "first", {"even": "id % 2 = 0"})
+    assert table.read().count() == 60_000
+    assert expectation_log.read(table.warehouse).collect() == [("numbers", "first", "even", 30_000, 30_000)]
+
+
 def test_a_snapshot_ignores_later_writes(spark, table):
     table.append(spark.range(2), "first")
     before = table.snapshot()
