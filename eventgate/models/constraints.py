@@ -1,7 +1,7 @@
 """Expectations suggested by past events: a range for each number and a vocabulary for each text field.
 
 The idea follows the constraint suggestion of Schelter et al., "Automating Large-Scale Data Quality Verification",
-VLDB 2018. The model is a table of names and SQL predicates, which can be reviewed and then given to a deployment.
+VLDB 2018. The model is a table of names and SQL predicates, which can be edited and then given to a deployment.
 """
 
 from __future__ import annotations

@@ -55,7 +55,7 @@ def bronze_flow(
 ) -> Flow:
     """Append the landed records to the bronze table. No row is filtered out or shuffled."""
     table = warehouse.table(BRONZE_TABLE)
-    contract = _with_learned_fields(with_fields(contract, {RESCUE_COLUMN: StringType()}), table)
+    contract = _effective_contract(with_fields(contract, {RESCUE_COLUMN: StringType()}), table)
     table.declare(StructType([*contract, *landing.metadata]), "Every landed event, with misfits in the rescue column.")
 
     def conformed(records: DataFrame) -> DataFrame:
@@ -86,16 +86,28 @@ def _learn_and_stop(fields: Mapping[str, DataType], contract: StructType, table:
             contract = with_fields(contract, {path: data_type})
             added[path] = data_type
     if added:
-        schemas = table.folder / "schemas"
-        (schemas / f"{len(schemas.names()):06d}.json").write_text(contract.json())
+        _save_schema(contract, table)
         raise NewFieldsError(added, "They have joined the schema; run again to resume.")
 
 
-def _with_learned_fields(contract: StructType, table: Table) -> StructType:
-    """Add to the contract the fields that earlier runs learned."""
+def _effective_contract(contract: StructType, table: Table) -> StructType:
+    """Add the fields that earlier runs stored, and refuse a change of type, under which their files are unreadable."""
+    stored = _last_schema(table)
+    changes = list(differences(stored, contract))
+    if retyped := [path_text(field.path) for field in changes if field.change is Change.RETYPED]:
+        raise ValueError(f"The contract changes the type of {', '.join(retyped)}, which needs a full rebuild.")
+    contract = with_fields(contract, {path_text(d.path): d.actual for d in changes if d.change is Change.NEW})
+    if contract != stored:
+        _save_schema(contract, table)
+    return contract
+
+
+def _last_schema(table: Table) -> StructType:
+    schemas = table.folder / "schemas"
+    names = schemas.names()
+    return StructType.fromJson(json.loads((schemas / names[-1]).read_text())) if names else StructType()
+
+
+def _save_schema(schema: StructType, table: Table) -> None:
     schemas = table.folder / "schemas"
-    if not (names := schemas.names()):
-        return contract
-    learned = StructType.fromJson(json.loads((schemas / names[-1]).read_text()))
-    added = {path_text(d.path): d.actual for d in differences(learned, contract) if d.change is Change.NEW}
-    return with_fields(contract, added)
+    (schemas / f"{len(schemas.names()):06d}.json").write_text(schema.json())

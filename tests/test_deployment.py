@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType
 
 from eventgate.functions.schemas import with_fields
 from eventgate.operators.validation import Rules
@@ -124,6 +124,16 @@ def test_a_wider_contract_helps_earlier_events_only_after_a_rebuild(deployment,
     assert column(wider.warehouse.read(ORDERS), "campaign") == ["spring", "summer", None]
 
 
+def test_changing_the_type_of_a_stored_field_needs_a_rebuild(deployment, inbox):
+    inbox.land_as_is(event("a", points=7))
+    replace(deployment, contract=with_fields(CONTRACT, {"points": StringType()})).refresh([BRONZE_TABLE])
+    corrected = replace(deployment, contract=with_fields(CONTRACT, {"points": LongType()}))
+    with pytest.raises(ValueError, match="type of points"):
+        corrected.refresh()
+    corrected.rebuild()
+    assert column(corrected.warehouse.read(ORDERS), "points") == [7]
+
+
 def test_a_rule_on_an_absent_column_quarantines_the_whole_stream(deployment, inbox):
     inbox.land(event("a"))
     replace(deployment, rules=Rules(required_columns=["region"])).refresh()
