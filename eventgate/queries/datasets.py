@@ -15,7 +15,7 @@ from eventgate.plans.deployment import Deployment
 from eventgate.retail import CONTRACT, landed_between
 from eventgate.session import scratch_folder, side_by_side
 from eventgate.sources.catalog import Namespace
-from eventgate.sources.landing import LANDED_AT, file_stream_reader
+from eventgate.sources.landing import LANDED_AT, MAX_FILES_PER_BATCH, file_stream_reader
 from eventgate.sources.warehouse import Warehouse
 
 DRIFTING_FEEDS = ("feed_legacy", "feed_extended", "feed_retyped", "feed_renamed")
@@ -44,9 +44,12 @@ def read_conformed(spark: SparkSession, data_dir: str, name: str, only: Collecti
     return conform(read(spark, data_dir, name), CONTRACT, keep=[LANDED_AT], only=only)
 
 
-def stream(spark: SparkSession, data_dir: str, name: str = "retail_events") -> DataFrame:
-    """Read a dataset as a stream."""
-    return file_stream_reader(spark).schema(read(spark, data_dir, name).schema).parquet(files_of(data_dir, name))
+def stream(
+    spark: SparkSession, data_dir: str, name: str = "retail_events", max_files: int | None = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """Read a dataset as a stream, in batches of at most ``max_files`` files."""
+    schema = read(spark, data_dir, name).schema
+    return file_stream_reader(spark, max_files).schema(schema).parquet(files_of(data_dir, name))
 
 
 def in_history() -> Column:

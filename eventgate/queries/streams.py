@@ -73,7 +73,8 @@ FROM (SELECT *, s.packages[package_no] AS p FROM numbered)"""
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store only the first delivery of each good event."""
     warehouse = new_warehouse(spark)
-    flows.run(*dedup.dedup_flows(stream(spark, data_dir), warehouse))
+    # The dataset's files need not be in landing order, so all that are present form one batch.
+    flows.run(*dedup.dedup_flows(stream(spark, data_dir, max_files=None), warehouse))
     return warehouse.read(dedup.UNIQUE_TABLE).select(
         "event_id", "event_timestamp", "event_type", *map(order_field, ("order_id", "totals.grand_total")), "landed_at"
     )

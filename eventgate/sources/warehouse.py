@@ -17,6 +17,7 @@ Nothing is ever deleted: earlier versions and generations stay until the storage
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
 import re
 import uuid
@@ -38,6 +39,7 @@ logger = logging.getLogger(__name__)
 _COPYING_STORES = ("s3:", "s3a:", "s3n:", "gs:", "wasb:", "wasbs:")
 _OWNER_PROPERTY = "eventgate.home"
 _COLUMNS_PROPERTY = "eventgate.columns"
+_LAST_APPEND_PROPERTY = "eventgate.last_append"
 
 
 class Warehouse:
@@ -46,7 +48,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, namespace: Namespace) -> None:
         self.spark = spark
         self.namespace = namespace
+        self._schemas: dict[str, StructType] = {}
         self._home = Location(spark, root) / _folder_name(namespace.catalog) / _folder_name(namespace.schema)
+        # A digest, because Spark hides properties with words such as "token" in them when it describes a table.
+        self._owner = _digest(str(self._home))
         if str(self._home).startswith(_COPYING_STORES):
             logger.warning("%s renames folders by copying, so a crash can leave half a batch in a table.", root)
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(*namespace)} LOCATION {literal(f'{self._home}/managed')}")
@@ -66,34 +71,40 @@ class Warehouse:
         """Make the catalog show an external table with this schema at this location. No data is touched."""
         qualified, folder = self.namespace.qualify(name), literal(str(location))
         columns = ", ".join(f"{identifier(field.name)} {type_ddl(field.dataType)}" for field in schema)
-        digest = hashlib.sha256(columns.encode()).hexdigest()
-        properties = self._own_properties(qualified)
-        if properties.get(_COLUMNS_PROPERTY) == digest:
-            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {folder}")
+        digest = _digest(columns)
+        existing = self._own_entry(qualified)
+        self._schemas[name] = schema
+        if existing and existing["table_properties"].get(_COLUMNS_PROPERTY) == digest:
+            if existing["location"] != str(location):
+                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {folder}")
             return
-        if properties:
+        if existing:
             # Parquet tables cannot be altered to gain nested fields, so the entry is made anew.
-            self.spark.sql(f"DROP {'TABLE' if _COLUMNS_PROPERTY in properties else 'VIEW'} {qualified}")
+            self.spark.sql(f"DROP {'VIEW' if existing['type'] == 'VIEW' else 'TABLE'} {qualified}")
         partitions = ", ".join(map(identifier, partition_by))
         layout = f"PARTITIONED BY ({partitions})" if partitions else "OPTIONS (recursiveFileLookup true)"
         self.spark.sql(
             f"""CREATE TABLE {qualified} ({columns}) USING parquet {layout} LOCATION {folder} COMMENT {literal(comment)}
-            TBLPROPERTIES ('{_OWNER_PROPERTY}' = {literal(str(self._home))}, '{_COLUMNS_PROPERTY}' = '{digest}')"""
+            TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{self._owner}', '{_COLUMNS_PROPERTY}' = '{digest}')"""
         )
 
     def declare_view(self, name: str, query: str, comment: str) -> None:
         """Create a view that follows the schema of its tables, unless this warehouse already uses the name."""
         qualified = self.namespace.qualify(name)
-        if not self._own_properties(qualified):
+        if not self._own_entry(qualified):
             self.spark.sql(
                 f"""CREATE VIEW {qualified} COMMENT {literal(comment)} WITH SCHEMA EVOLUTION
-                TBLPROPERTIES ('{_OWNER_PROPERTY}' = {literal(str(self._home))}) AS {query}"""
+                TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{self._owner}') AS {query}"""
             )
 
     def read(self, name: str) -> DataFrame:
         """Read a table or view of this namespace."""
         return self.spark.read.table(self.namespace.qualify(name))
 
+    def schema_of(self, name: str) -> StructType:
+        """Return a table's schema. Unlike reading it, this does not list its files if it was declared here."""
+        return self._schemas.get(name) or self.read(name).schema
+
     def read_each(self, names: Sequence[str], *columns: str | Column) -> dict[str, DataFrame]:
         """Select the same columns from several tables or views, by name."""
         return dict(side_by_side(self.spark, lambda name: (name, self.read(name).select(*columns)), names))
@@ -103,14 +114,14 @@ class Warehouse:
         self.folder = self._home / f"generations/{number:04d}"
         self.folder.make_folder()
 
-    def _own_properties(self, qualified: str) -> dict[str, str]:
-        """Return the properties of an existing table or view, refusing one that someone else made."""
+    def _own_entry(self, qualified: str) -> dict | None:
+        """Return the catalog's description of a table or view, if there is one. Refuses one that someone else made."""
         if not self.spark.catalog.tableExists(qualified):
-            return {}
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect())
-        if properties.get(_OWNER_PROPERTY) != str(self._home):
+            return None
+        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {qualified} AS JSON").collect()[0][0])
+        if entry.get("table_properties", {}).get(_OWNER_PROPERTY) != self._owner:
             raise ValueError(f"{qualified} exists and does not belong to the warehouse at {self._home}.")
-        return properties
+        return entry
 
 
 class Table:
@@ -144,8 +155,8 @@ class Table:
 
         The folders are named one by one, because within a query Spark takes two scans of one folder to be equal.
         """
-        location = self.location
-        reader = self.warehouse.spark.read.schema(self.read().schema).option("recursiveFileLookup", True)
+        location, schema = self.location, self.warehouse.schema_of(self.name)
+        reader = self.warehouse.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{location}/{name}" for name in ([label] if label else location.names())))
 
     def stream(self, max_files: int | None = None, folders: str | None = None) -> DataFrame:
@@ -157,7 +168,12 @@ class Table:
         reader = file_stream_reader(self.warehouse.spark, max_files)
         if folders is None:
             return reader.table(self.qualified_name)
-        return reader.schema(self.read().schema).parquet(f"{self.location}/*/{folders}", recursiveFileLookup=True)
+        schema = self.warehouse.schema_of(self.name)
+        return reader.schema(schema).parquet(f"{self.location}/*/{folders}", recursiveFileLookup=True)
+
+    def was_written(self) -> bool:
+        """Tell whether anything has been published, if only an empty batch."""
+        return self.location.has_match("*")
 
     def labels(self) -> list[str]:
         """Return the labels of the writes that make up the present rows."""
@@ -184,7 +200,9 @@ class Table:
         folder = self._staging_folder()
         yield folder
         folder.move_to(self.location / _folder_name(label))
-        self.warehouse.spark.catalog.refreshTable(self.qualified_name)
+        # This also makes the session forget its list of the table's files. REFRESH TABLE would list them all again.
+        last_append = f"'{_LAST_APPEND_PROPERTY}' = {literal(label)}"
+        self.warehouse.spark.sql(f"ALTER TABLE {self.qualified_name} SET TBLPROPERTIES ({last_append})")
 
     @contextmanager
     def replacing(self) -> Iterator[Location]:
@@ -214,11 +232,15 @@ def save(table: Table, rows: DataFrame, comment: str) -> DataFrame:
 
 def load(table: Table) -> DataFrame:
     """Read what :func:`save` stored, even in a session whose catalog does not know the table."""
-    if not table.labels():
+    if not table.was_written():
         raise ValueError(f"Nothing has been saved as {table.qualified_name}.")
     return table.warehouse.spark.read.parquet(str(table.location), recursiveFileLookup=True)
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def _folder_name(name: str) -> str:
     """Accept a name that is safe as one visible step of a path."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):

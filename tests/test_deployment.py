@@ -101,6 +101,16 @@ def test_types_first_seen_at_run_time_get_distinct_and_lasting_names(deployment,
         assert column(read(name), "event_type") == [event_type] * (2 if event_type in first_names else 1)
 
 
+def test_a_running_job_gives_a_new_type_a_view_that_can_later_become_a_table(spark, deployment, inbox):
+    name = deployment.warehouse.namespace.qualify("silver_event_gift")
+    with replace(deployment, route_new_types=True).start(interval="100 milliseconds") as running:
+        inbox.land(event("a", "gift"))
+        running.catch_up()
+        assert column(spark.table(name)) == ["a"]
+    replace(deployment, event_types=["gift"], route_new_types=True).refresh()
+    assert (spark.catalog.getTable(name).tableType, column(spark.table(name))) == ("EXTERNAL", ["a"])
+
+
 def test_namespaces_share_neither_rows_nor_progress(spark, deployment, inbox):
     other = replace(deployment, warehouse=new_warehouse(spark))
     inbox.land(event("a"))
