@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from eventgate.operators.expectations import Expectations, Meter
+from eventgate.session import session_settings
 from eventgate.sources.warehouse import Table
 from eventgate.streaming import expectation_log
 
@@ -29,6 +30,7 @@ class Flow:
 
     ``write`` gets the batch and a label for it. After a failure it gets the same two again, and must then leave the
     table as if it had been called once. ``settings`` apply only to the stream's private copy of the session.
+    ``state_partitions`` is for a stream whose state is far smaller than the session's shuffle partitions assume.
     """
 
     table: Table
@@ -36,6 +38,7 @@ class Flow:
     write: Callable[[DataFrame, str], None]
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
+    state_partitions: int | None = None
 
 
 def append_flow(rows: DataFrame, table: Table, comment: str, expectations: Expectations | None = None) -> Flow:
@@ -125,14 +128,16 @@ class _Query:
         self._on_stored = on_stored
         self._error: Exception | None = None
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        self._query = (
+        writer = (
             flow.rows.writeStream.queryName(flow.table.qualified_name)
             .option("checkpointLocation", str(flow.table.checkpoint))
             .outputMode(flow.output_mode)
             .trigger(**trigger)
             .foreachBatch(self._write)
-            .start()
         )
+        sizing = {"spark.sql.shuffle.partitions": str(flow.state_partitions)} if flow.state_partitions else {}
+        with session_settings(flow.rows.sparkSession, sizing):
+            self._query = writer.start()
 
     def catch_up(self) -> None:
         with self._own_errors():

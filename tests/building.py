@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -75,19 +73,6 @@ def is_good(row: dict) -> bool:
     return row["_rescued_data"] is None and all(dig(row, path) is not None for path in required)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change settings of the session for the duration of a ``with`` block."""
-    previous = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            spark.conf.set(key, value)
-
-
 class Crash(Exception):
     """Stands in for the death of a job."""
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from eventgate.operators.components import connected_components
 from eventgate.operators.groups import MEDIAN_BAND, lower_medians, value_periods, with_group_aggregate
 from eventgate.operators.joins import lookup, might_match
-from tests.building import column, session_settings
+from eventgate.session import session_settings
+from tests.building import column
 
 # As on a large cluster: nothing is broadcast unasked, and partitions are not merged.
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
