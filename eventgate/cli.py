@@ -17,7 +17,7 @@ from eventgate.plans.deployment import Deployment
 from eventgate.plans.jobs import DERIVED_TABLES, MODELS, REPORTS
 from eventgate.plans.replay import replay
 from eventgate.reports import drift
-from eventgate.retail import CONTRACT, CONTRACT_DDL, EVENT_TYPES, landed_between
+from eventgate.retail import CONTRACT, CONTRACT_DDL, ENVELOPE_EXPECTATIONS, EVENT_TYPES, landed_between
 from eventgate.session import build_session
 from eventgate.sources.catalog import Namespace, preview
 from eventgate.sources.landing import LANDING_FORMATS, MAX_FILES_PER_BATCH
@@ -68,6 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     deployment.add_argument("--evolution", type=Evolution, choices=list(Evolution), default=Evolution.RESCUE)
     deployment.add_argument("--required-columns", nargs="*", default=DEFAULT_RULES.required_columns)
     deployment.add_argument("--required-paths", nargs="*", default=DEFAULT_RULES.required_paths)
+    deployment.add_argument(
+        "--expect", nargs=2, action="append", default=[], metavar=("NAME", "SQL"), help="also count this expectation"
+    )
     deployment.add_argument("--event-types", nargs="*", default=EVENT_TYPES, help="types that get a table")
     deployment.add_argument("--route-new-types", action="store_true", help="give all other types a view")
     deployment.add_argument("--max-files-per-batch", type=int, default=MAX_FILES_PER_BATCH)
@@ -124,6 +127,7 @@ def _deployment(spark: SparkSession, args: argparse.Namespace) -> Deployment:
         contract=_contract(spark, args),
         evolution=args.evolution,
         rules=Rules(args.required_columns, args.required_paths),
+        expectations=ENVELOPE_EXPECTATIONS | dict(args.expect),
         event_types=args.event_types,
         route_new_types=args.route_new_types,
         max_files_per_batch=args.max_files_per_batch,

@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     FloatType,
     IntegerType,
     LongType,
+    NullType,
     ShortType,
     StructField,
     StructType,
@@ -77,7 +78,7 @@ def with_fields(schema: StructType, fields: Mapping[str, DataType]) -> StructTyp
         if len(path) > 1 and not isinstance(type_at(schema, path[:-1]), StructType):
             raise ValueError(f"Cannot add {text}: its parent is not a struct of the schema.")
         if not can_add(schema, path, data_type):
-            raise ValueError(f"Cannot add {text}: a table could not hold its name or one inside it.")
+            raise ValueError(f"Cannot add {text}: a table could not hold one of its names or types.")
         schema = _with_field(schema, path, data_type)
     return schema
 
@@ -85,11 +86,12 @@ def with_fields(schema: StructType, fields: Mapping[str, DataType]) -> StructTyp
 def can_add(schema: StructType, path: Path, data_type: DataType) -> bool:
     """Tell whether a table could gain a field.
 
-    Its names must not differ only in case from their siblings, nor hold ``${``, which Spark SQL would expand.
+    Its names must not differ only in case from their siblings, nor hold ``${``, which Spark SQL would expand. Its
+    types must be known, unlike that of a column in which a writer has seen only nulls.
     """
-    added = [path_text(found).lower() for found in (path, *dict(walk(data_type, path)))]
-    known = {path_text(found).lower() for found, _ in walk(schema)}
-    return len(set(added) - known) == len(added) and not any("${" in text for text in added)
+    added = {path: data_type, **dict(walk(data_type, path))}
+    names = {path_text(found).lower() for found in added} - {path_text(found).lower() for found, _ in walk(schema)}
+    return len(names) == len(added) and not any("${" in name for name in names) and NullType() not in added.values()
 
 
 def _with_field(parent: DataType, path: Path, data_type: DataType) -> DataType:

@@ -21,8 +21,12 @@ from eventgate.streaming.flows import Flow, append_batch
 
 BRONZE_TABLE = "bronze_raw_events"
 
-# A drifting file may hold names that differ only in case, or timestamps in nanoseconds.
-_READ_ANY_FILE = {"spark.sql.caseSensitive": "true", "spark.sql.legacy.parquet.nanosAsLong": "true"}
+# A drifting file may hold names that differ only in case, timestamps in nanoseconds, or columns without a type.
+_READ_ANY_FILE = {
+    "spark.sql.caseSensitive": "true",
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
+    "spark.sql.parquet.reader.respectUnknownTypeAnnotation.enabled": "true",
+}
 
 
 class Evolution(enum.StrEnum):

@@ -30,7 +30,7 @@ def settings(spark, tmp_path_factory, schema):
     inbox.land_as_is(event("renamed", release="2"))
     options = {"catalog": "spark_catalog", "schema": schema, "landing": inbox.path, "storage": folder / "tables"}
     (folder / "settings").write_text("\n".join(f"--{name}={value}" for name, value in options.items()))
-    main(["refresh", f"@{folder}/settings"])
+    main(["refresh", f"@{folder}/settings", "--expect", "is_purchase", "event_type = 'purchase'"])
     return f"@{folder}/settings"
 
 
@@ -59,6 +59,12 @@ def test_every_report_can_be_saved(spark, schema, settings, name):
     assert spark.catalog.tableExists(f"{schema}.{table}")
 
 
+def test_an_expectation_of_the_caller_is_counted(spark, schema, settings):
+    main(["report", "expectations", settings, "--save-as", "counted"])
+    counted = spark.table(f"{schema}.counted").where("expectation = 'is_purchase' AND n_failed > 0")
+    assert counted.select("table_name", "n_passed", "n_failed").collect() == [("bronze_raw_events", 2, 2)]
+
+
 def test_derived_tables_are_filled_once(spark, schema, settings):
     for _ in range(2):
         main(["derive", *DERIVED_TABLES, settings])

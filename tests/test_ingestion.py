@@ -67,6 +67,15 @@ def test_odd_files_do_not_stop_the_run(deployment, inbox):
     assert [row["_corrupt_record"].rpartition("/")[2] for row in corrupt] == ["broken.parquet", "clock.parquet"]
 
 
+def test_files_without_rows_or_without_any_known_column_are_taken_in(deployment, inbox):
+    (inbox.folder / "nothing.parquet").touch()
+    assert ingest(deployment).count() == 0
+    inbox.land()
+    inbox.land_as_is({"landed_at": "not a time"})
+    inbox.land_as_is({"event_id": None, "payload": None})
+    assert ingest(deployment).where("landed_at IS NOT NULL").select("_rescued_data").collect() == [(None,), (None,)]
+
+
 def test_a_file_is_ingested_once_however_old_it_is(deployment, inbox):
     inbox.land(event("new"))
     ingest(deployment)
@@ -101,8 +110,8 @@ def test_new_columns_stop_the_run_once_and_reach_all_tables(deployment, inbox):
     assert rescued_by_id(evolving.warehouse.read(BAD_TABLE)) == {"odd": {"version": "2", "Source": "web"}}
 
 
-def test_names_that_a_table_could_not_hold_stay_rescued(deployment, inbox):
-    inbox.land_as_is(event(**{"${env:HOME}": "a", "box": {"N": 1, "n": 2}}))
+def test_fields_that_a_table_could_not_hold_do_not_join_the_schema(deployment, inbox):
+    inbox.land_as_is(event(**{"${env:HOME}": "a", "box": {"N": 1, "n": 2}, "never_filled": None}))
     events = ingest(replace(deployment, evolution=Evolution.ADD_NEW_COLUMNS))
     assert rescued_by_id(events) == {"e1": {"${env:HOME}": "a", "box": '{"N":1,"n":2}'}}
 

@@ -7,7 +7,7 @@ from statistics import mean, median, pstdev
 
 import pytest
 
-from eventgate.models import constraints, event_type, volume
+from eventgate.models import constraints, event_type, renames, volume
 from eventgate.queries import drift, estimates
 from eventgate.reports.causes import rejection_causes
 from eventgate.retail import DELIVERY_ATTRIBUTES, EVENT_TYPES, MEASURED_PATHS
@@ -150,6 +150,14 @@ def test_exactly_the_true_renames_are_suggested(spark, sample_dir):
     assert {row.missing_path for row in found if row.feed == "feed_extended"} == {None}
 
 
+def test_values_decide_a_rename_when_names_mislead(spark):
+    history = spark.createDataFrame([("web", "1.0"), ("pos", "2.0"), (None, "")] * 3, "source string, version string")
+    rows = [("2.0", "web", 7, None), (None, "pos", None, None), ("1.0", None, 7, None)]
+    feed = spark.createDataFrame(rows, "source_code string, revision string, sources int, unused string")
+    found = renames.suggest_renames({"odd": feed, "same": history}, history, history.schema).where("suggested")
+    assert dict(found.select("new_path", "missing_path").collect()) == {"source_code": "version", "revision": "source"}
+
+
 def test_a_fault_in_one_release_of_one_producer_is_traced_to_that_pair(spark):
     healthy = [event(source=source, version=version) for source, version in [("web", "1"), ("web", "2"), ("pos", "1")]]
     events = frame(spark, *healthy * 100, *[event(None, source="pos", version="2")] * 10, event(None, version="1"))
