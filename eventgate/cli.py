@@ -14,9 +14,9 @@ from eventgate.operators import repair
 from eventgate.operators.validation import DEFAULT_RULES, ERROR_COLUMN, Rules
 from eventgate.plans.daily import run_daily
 from eventgate.plans.deployment import Deployment
-from eventgate.plans.jobs import DERIVED_TABLES, MODELS, REPORTS
+from eventgate.plans.jobs import DERIVED_TABLES, MODELS, REPORTS, Events
 from eventgate.plans.replay import replay
-from eventgate.reports import drift
+from eventgate.reports import drift, profiles
 from eventgate.retail import CONTRACT, CONTRACT_DDL, ENVELOPE_EXPECTATIONS, EVENT_TYPES, landed_between
 from eventgate.session import build_session
 from eventgate.sources.catalog import Namespace, preview
@@ -24,7 +24,7 @@ from eventgate.sources.landing import LANDING_FORMATS, MAX_FILES_PER_BATCH
 from eventgate.sources.record_files import load_records
 from eventgate.sources.storage import Location
 from eventgate.sources.warehouse import Warehouse, load, save
-from eventgate.streaming.bronze import BRONZE_TABLE, Evolution
+from eventgate.streaming.bronze import Evolution
 
 DEFAULT_TRIPS_TABLE = "spark_catalog.default.taxi_trips"
 
@@ -50,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
 
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("--landing", required=True, help="folder or glob in which files arrive")
+    landing.add_argument("--format", choices=LANDING_FORMATS, default="parquet")
     landing.add_argument("--contract", help="file with the contract as DDL (default: the retail event)")
 
     storage = argparse.ArgumentParser(add_help=False, parents=[namespace])
@@ -64,7 +65,6 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--save-as", metavar="TABLE", help="also store all rows in this table")
 
     deployment = argparse.ArgumentParser(add_help=False, parents=[storage, landing])
-    deployment.add_argument("--format", choices=LANDING_FORMATS, default="parquet")
     deployment.add_argument("--evolution", type=Evolution, choices=list(Evolution), default=Evolution.RESCUE)
     deployment.add_argument("--required-columns", nargs="*", default=DEFAULT_RULES.required_columns)
     deployment.add_argument("--required-paths", nargs="*", default=DEFAULT_RULES.required_paths)
@@ -88,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("inspect", _inspect, landing)
+    command("inspect", _inspect, landing).add_argument("--rows", type=int, default=500, help="how many rows to print")
 
     refresh = command("refresh", _refresh, deployment)
     refresh.add_argument("--restart", action="store_true", help="go on at once after new columns have been added")
@@ -134,9 +134,8 @@ def _deployment(spark: SparkSession, args: argparse.Namespace) -> Deployment:
     )
 
 
-def _ingested_events(deployment: Deployment, args: argparse.Namespace) -> DataFrame:
-    deployment.declare()
-    return deployment.warehouse.read(BRONZE_TABLE).where(landed_between(args.since, args.before))
+def _events(spark: SparkSession, args: argparse.Namespace) -> Events:
+    return Events(_deployment(spark, args), landed_between(args.since, args.before))
 
 
 def _output(rows: DataFrame, warehouse: Warehouse, args: argparse.Namespace, comment: str) -> None:
@@ -146,9 +145,12 @@ def _output(rows: DataFrame, warehouse: Warehouse, args: argparse.Namespace, com
 
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print how the schemas of landed Parquet files differ from the contract, without ingesting them."""
-    found = drift.schema_differences(spark, {"landing": args.landing}, _contract(spark, args)).drop("feed")
-    found.show(found.count(), truncate=False)
+    """Print how the schemas of landed files differ from the contract, or which paths JSON lines hold."""
+    if args.format == "json":
+        found = profiles.json_paths(spark.read.text(args.landing, recursiveFileLookup=True), "value")
+    else:
+        found = drift.schema_differences(spark, {"landing": args.landing}, _contract(spark, args), args.format)
+    found.drop("feed").orderBy("path").show(args.rows, truncate=False)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -176,28 +178,26 @@ def _derive(spark: SparkSession, args: argparse.Namespace) -> None:
     deployment = _deployment(spark, args)
     deployment.declare()
     for name in args.names:
-        DERIVED_TABLES[name](deployment.warehouse.table(BRONZE_TABLE).stream(), deployment.warehouse)
+        DERIVED_TABLES[name](deployment.warehouse)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute a report on the ingested events."""
-    deployment = _deployment(spark, args)
-    rows = REPORTS[args.name](_ingested_events(deployment, args), deployment)
-    _output(rows, deployment.warehouse, args, f"The report '{args.name}'.")
+    events = _events(spark, args)
+    _output(REPORTS[args.name](events), events.warehouse, args, f"The report '{args.name}'.")
 
 
 def _learn(spark: SparkSession, args: argparse.Namespace) -> None:
     """Learn a model from the ingested events and save it."""
-    deployment, model = _deployment(spark, args), MODELS[args.name]
-    learned = model.learn(_ingested_events(deployment, args))
-    save(deployment.warehouse.table(model.table), learned, f"The model '{args.name}'.")
+    events, model = _events(spark, args), MODELS[args.name]
+    save(events.warehouse.table(model.table), model.learn(events), f"The model '{args.name}'.")
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """List what a saved model finds in the ingested events."""
-    deployment, model = _deployment(spark, args), MODELS[args.name]
-    findings = model.findings(_ingested_events(deployment, args), load(deployment.warehouse.table(model.table)))
-    _output(findings, deployment.warehouse, args, f"Findings of the model '{args.name}'.")
+    events, model = _events(spark, args), MODELS[args.name]
+    findings = model.findings(events, load(events.warehouse.table(model.table)))
+    _output(findings, events.warehouse, args, f"Findings of the model '{args.name}'.")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:

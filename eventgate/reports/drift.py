@@ -42,13 +42,15 @@ def drifting_fields(feed_schema: StructType, contract: StructType) -> Column:
     return F.filter(fields, lambda field: field["n_values"] > 0)
 
 
-def schema_differences(spark: SparkSession, feed_paths: Mapping[str, str], contract: StructType) -> DataFrame:
-    """List the outermost fields in which any Parquet file of a feed differs from the contract. Reads only footers."""
+def schema_differences(
+    spark: SparkSession, feed_paths: Mapping[str, str], contract: StructType, file_format: str = "parquet"
+) -> DataFrame:
+    """List the outermost fields in which any file of a feed differs from the contract. Reads only footers."""
 
     def compare(feed: str) -> set[tuple]:
-        scans = scan_one_file_per_schema(list_files(spark, feed_paths[feed]))
+        scans = scan_one_file_per_schema(list_files(spark, feed_paths[feed]), file_format)
         for unreadable in scans.unreadable:
-            logger.warning("%s cannot be read as Parquet and has no schema to compare.", unreadable)
+            logger.warning("%s cannot be read as %s and has no schema to compare.", unreadable, file_format)
         return {
             (feed, path_text(field.path), field.change.value, _kind(field.expected), _kind(field.actual))
             for rows in scans.by_schema

@@ -52,6 +52,12 @@ def test_landed_files_are_inspected_against_a_given_contract(inbox, tmp_path, ca
     assert "|campaign|new" in capsys.readouterr().out
 
 
+def test_landed_json_lines_are_inspected_for_their_paths(inbox, capsys):
+    (inbox.folder / "lines.json").write_text('{"box": {"n": 1}}')
+    main(["inspect", "--landing", inbox.path, "--format", "json"])
+    assert "|box.n|integer" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_can_be_saved(spark, schema, settings, name):
     table = f"report_{name.replace('-', '_')}"
@@ -82,13 +88,15 @@ def test_a_saved_model_scores_later_events(settings, capsys, name, finding):
     assert finding in capsys.readouterr().out
 
 
-def test_the_daily_run_routes_what_a_replay_released(spark, schema, settings, capsys):
+def test_later_runs_route_and_derive_what_a_replay_released(spark, schema, settings, capsys):
     main(["replay", settings, "--rename", "release", "version"])
     spark.range(100, 130).write.saveAsTable(f"{schema}.trips")
     capsys.readouterr()
     main(["daily", settings, "--trips-table", f"spark_catalog.{schema}.trips"])
     assert capsys.readouterr().out.count("|1") == 10 + 5
     assert column(spark.table(f"{schema}.silver_event_order")) == ["renamed"]
+    main(["derive", "unique-events", settings])
+    assert column(spark.table(f"{schema}.unique_events")) == ["mistaken", "renamed", "usual"]
 
 
 def test_export_files_are_loaded_into_a_table(spark, tmp_path):
