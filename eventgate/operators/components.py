@@ -1,8 +1,9 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014. Each pass about halves the length of
-chains and never adds edges, and the graph ends as one star per component, centred on its smallest node. After each
-pass, every task also collapses the edges that it happens to hold, which spares the last passes.
+chains and never adds edges, and the graph ends as one star per component, centred on its smallest node. Between
+passes, every task collapses the edges that it happens to hold, and finished stars are set aside. So only the few long
+chains go through many passes.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventgate.operators.groups import with_group_aggregate
+from eventgate.operators.joins import lookup
+from eventgate.operators.stacking import union
 from eventgate.session import materialize
 
 # A task collapses at most this many Arrow batches of edges at a time, which bounds its memory.
@@ -26,11 +29,16 @@ _BATCHES_AT_ONCE = 100
 def connected_components(links: DataFrame) -> DataFrame:
     """Given pairs of nodes in two columns, return each linked ``node`` with the smallest node of its ``component``."""
     ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = materialize(_collapsed(ends.where(F.col("high") != F.col("low")).distinct()))
-    while not _forms_stars(edges):
-        edges = materialize(_collapsed(_small_star(_large_star(edges))))
-    centres = edges.select(F.col("low").alias("high"), "low").distinct()
-    return edges.union(centres).toDF("node", "component")
+    edges, finished = ends.where(F.col("high") != F.col("low")).distinct(), []
+    while True:
+        edges = materialize(_collapsed(edges))
+        if _unsettled_nodes(edges).isEmpty():
+            break
+        marked = lookup(edges, materialize(_unsettled_centres(edges)), "low")
+        finished.append(marked.where(F.col("unsettled").isNull()).select("high", "low"))
+        edges = _small_star(_large_star(materialize(marked.where("unsettled").select("high", "low"))))
+    stars = union([*finished, edges])
+    return stars.union(stars.select(F.col("low").alias("high"), "low").distinct()).toDF("node", "component")
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -53,11 +61,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return around.select(linked.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
-def _forms_stars(edges: DataFrame) -> bool:
-    """Tell whether every node that has a smaller neighbour has no other neighbour."""
+def _unsettled_nodes(edges: DataFrame) -> DataFrame:
+    """List the nodes that have a smaller neighbour and some other one. A finished star has none."""
     has_smaller = F.bool_or(F.col("neighbour") < F.col("node"))
     nodes = _both_directions(edges).groupBy("node").agg((has_smaller & (F.count("*") > 1)).alias("unsettled"))
-    return nodes.where("unsettled").isEmpty()
+    return nodes.where("unsettled")
+
+
+def _unsettled_centres(edges: DataFrame) -> DataFrame:
+    """List the unsettled nodes and their smaller neighbours, which covers the lower end of every unfinished edge.
+
+    The join is not skewed, because collapsing leaves a node the higher end of only one edge per batch of edges.
+    """
+    nodes = _unsettled_nodes(edges)
+    smaller = edges.join(nodes.withColumnRenamed("node", "high"), "high").select("low", "unsettled")
+    return smaller.union(nodes).distinct()
 
 
 def _collapsed(edges: DataFrame) -> DataFrame:
