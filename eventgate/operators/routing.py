@@ -31,6 +31,11 @@ def event_table(event_type: str) -> str:
     return TABLE_PREFIX + event_type
 
 
+def configured_route(event_types: Sequence[str]) -> Column:
+    """Name the table of a row whose type is one of the configured ones; null for any other row."""
+    return F.when(F.col(TYPE_COLUMN).isin(list(event_types)), F.concat(F.lit(TABLE_PREFIX), TYPE_COLUMN))
+
+
 def route_name() -> Column:
     """Name the table of a row's type, whatever text that is.
 
@@ -48,7 +53,7 @@ def route_folder(event_types: Sequence[str] | None) -> Column:
     """Choose a row's folder: its own for the given types and a shared one for the rest. None means all types."""
     if event_types is None:
         return route_name()
-    return F.when(F.col(TYPE_COLUMN).isin(*event_types), route_name()).otherwise(_SHARED_FOLDER)
+    return F.coalesce(configured_route(event_types), F.lit(_SHARED_FOLDER))
 
 
 def route_folders(table_name: str) -> str:

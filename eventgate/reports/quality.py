@@ -15,7 +15,7 @@ from eventgate.functions.paths import parse_path
 from eventgate.functions.schemas import narrowed
 from eventgate.functions.values import ascii_lower
 from eventgate.operators.conform import RESCUE_COLUMN, conform
-from eventgate.operators.routing import TABLE_PREFIX, TYPE_COLUMN
+from eventgate.operators.routing import TYPE_COLUMN, configured_route
 from eventgate.operators.stacking import stack
 from eventgate.operators.validation import DEFAULT_RULES, Rules, good_rows
 from eventgate.reports.drift import drifting_fields
@@ -33,8 +33,7 @@ def dispositions(
     Nothing is ingested. Only the fields that the rules name are conformed, and misfits are detected but not gathered.
     """
     envelope = narrowed(contract, [parse_path(name) for name in (*rules.required, TYPE_COLUMN, RESCUE_COLUMN)])
-    event_table = F.when(F.col(TYPE_COLUMN).isin(*event_types), F.concat(F.lit(TABLE_PREFIX), TYPE_COLUMN))
-    outcome = F.when(rules.is_valid(envelope), F.coalesce(event_table, F.lit("unrouted")))
+    outcome = F.when(rules.is_valid(envelope), F.coalesce(configured_route(event_types), F.lit("unrouted")))
 
     def outcomes(rows: DataFrame) -> DataFrame:
         flagged = rows.withColumn("_drifts", F.array_size(drifting_fields(rows.schema, contract)) > 0)

@@ -20,9 +20,6 @@ GOOD_TABLE = "silver_good_records"
 BAD_TABLE = "silver_bad_records"
 ROUTES_TABLE = "event_routes"
 
-# With a file open for each folder, a task need not sort its rows, payloads and all. Spark sorts any further folders.
-_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
-
 
 def good_flow(
     events: DataFrame,
@@ -37,8 +34,7 @@ def good_flow(
     """
     good = validation.good_rows(events, rules)
     table = warehouse.table(GOOD_TABLE).declare(good.schema, "Events that pass every validation check.")
-    write = partial(append_good, table, expectations=expectations, routed_types=routed_types)
-    return Flow(table, good, write, settings=_WITHOUT_SORTING)
+    return Flow(table, good, partial(append_good, table, expectations=expectations, routed_types=routed_types))
 
 
 def append_good(
