@@ -22,16 +22,17 @@ from eventgate.operators.joins import lookup
 from eventgate.operators.stacking import union
 from eventgate.session import materialize
 
+EDGES_PER_TASK = 1_000_000
 # A task collapses at most this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 100
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Given pairs of nodes in two columns, return each linked ``node`` with the smallest node of its ``component``."""
     ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges, finished = ends.where(F.col("high") != F.col("low")).distinct(), []
     while True:
-        edges = materialize(_collapsed(edges))
+        edges = materialize(_collapsed(edges, edges_per_task))
         if _unsettled_nodes(edges).isEmpty():
             break
         marked = lookup(edges, materialize(_unsettled_centres(edges)), "low")
@@ -41,6 +42,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     return stars.union(stars.select(F.col("low").alias("high"), "low").distinct()).toDF("node", "component")
 
 
+def join_centres(centre: np.ndarray, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Add edges to a forest of stars within a task, in which ``centre`` holds the smallest node of each node's star."""
+    while (centre[some] != centre[others]).any():
+        np.minimum.at(centre, np.maximum(centre[some], centre[others]), np.minimum(centre[some], centre[others]))
+        while (centre[centre] != centre).any():
+            centre = centre[centre]
+    return centre
+
+
 def _both_directions(edges: DataFrame) -> DataFrame:
     downwards = F.struct(F.col("high").alias("node"), F.col("low").alias("neighbour"))
     upwards = F.struct(F.col("low").alias("node"), F.col("high").alias("neighbour"))
@@ -78,8 +88,11 @@ def _unsettled_centres(edges: DataFrame) -> DataFrame:
     return smaller.union(nodes).distinct()
 
 
-def _collapsed(edges: DataFrame) -> DataFrame:
-    return edges.mapInArrow(_local_stars, edges.schema).distinct()
+def _collapsed(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """Collapse edges in tasks that are as full as they may be, however many partitions the last shuffle had."""
+    edges = materialize(edges)
+    n_tasks = edges.count() // edges_per_task + 1
+    return edges.coalesce(n_tasks).mapInArrow(_local_stars, edges.schema).distinct()
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,10 +101,6 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = pa.Table.from_batches(some)
         nodes = pc.unique(pa.chunked_array(edges["high"].chunks + edges["low"].chunks)).sort()
         high, low = (pc.index_in(end, nodes).to_numpy() for end in edges.columns)
-        centre = np.arange(len(nodes))
-        while (centre[high] != centre[low]).any():
-            np.minimum.at(centre, np.maximum(centre[high], centre[low]), np.minimum(centre[high], centre[low]))
-            while (centre[centre] != centre).any():
-                centre = centre[centre]
+        centre = join_centres(np.arange(len(nodes)), high, low)
         linked = np.flatnonzero(centre != np.arange(len(nodes)))
         yield pa.record_batch([nodes.take(linked), nodes.take(centre[linked])], schema=edges.schema)

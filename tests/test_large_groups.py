@@ -90,4 +90,6 @@ def test_components_of_a_long_chain_a_star_and_loose_links(spark, settings):
         clusters.update(dict.fromkeys(merged, merged))
     with session_settings(spark, settings):
         pairs = spark.createDataFrame([*links, *links[:5], ("alone", "alone"), ("half", None)], "a string, b string")
-        assert sorted(connected_components(pairs).collect()) == sorted((n, min(c)) for n, c in clusters.items())
+        for edges_per_task in (100, 10_000):
+            found = connected_components(pairs, edges_per_task).collect()
+            assert sorted(found) == sorted((n, min(c)) for n, c in clusters.items())
