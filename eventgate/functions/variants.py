@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StringType
+
+from eventgate.functions import outsize_json
 
 # Column types for the kinds that ``schema_of_variant`` names differently or too narrowly.
 _COLUMN_TYPES = {"OBJECT<>": "VARIANT", "OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VOID": "STRING"}
@@ -31,6 +33,13 @@ def parse_json(spark: SparkSession, text: Column) -> Column:
     return F.transform(F.array(elements), sole_value)[0]
 
 
+def with_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the :func:`members` of JSON text. Valid text beyond the limits of Spark's parser is reduced first."""
+    refused = F.when(outsize_json.may_be_outsize(text) & parse_json(rows.sparkSession, text).isNull(), text)
+    reduced = rows.withColumn(name, outsize_json.on_valid_json(outsize_json.reduced, StringType(), refused))
+    return reduced.withColumn(name, members(parse_json(rows.sparkSession, F.coalesce(name, text))))
+
+
 def members(value: Column) -> Column:
     """Open a JSON object as a map from key to value; null for any other kind."""
     return value.try_cast("map<string,variant>")

@@ -14,12 +14,13 @@ is much cheaper than one for each field.
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructField, StructType, VariantType
 
-from eventgate.functions import variants
+from eventgate.functions import outsize_json, variants
 from eventgate.functions.paths import name_text, parse_path, path_text, type_at, without_positions
 from eventgate.functions.schemas import Change, differences, narrowed, widens, with_fields
 from eventgate.functions.sql import identifier, literal, type_ddl
@@ -31,6 +32,7 @@ RECORD = "_record"
 CORRUPT_RECORD = "_corrupt_record"
 
 _CLEAN = "_clean"
+_ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
 # Drops the dot that precedes the first name of a misfit's path. The record itself has an empty path.
 _FROM_ROOT = f"IF(path = '', '{CORRUPT_RECORD}', substr(path, 2))"
 
@@ -81,7 +83,7 @@ def conform_records(
     actual = records.schema[RECORD].dataType
     kept = [identifier(name) for name in records.columns if name != RECORD]
     if is_text := isinstance(actual, StringType):
-        records, actual = _parse(records, contract), VariantType()
+        records, actual = _parse(records, contract, rescue_column if rescue else None), VariantType()
 
     shape = contract if only is None else narrowed(contract, [(rescue_column,), *map(parse_path, only)])
     values = _fitted_fields(RECORD, actual, shape)
@@ -100,7 +102,7 @@ def new_fields(records: DataFrame, contract: StructType) -> dict[str, DataType]:
     actual = records.schema[RECORD].dataType
     if isinstance(actual, StructType):
         return {path_text(d.path): d.actual for d in differences(actual, contract) if d.change is Change.NEW}
-    parsed = _parse(records, contract) if isinstance(actual, StringType) else records
+    parsed = _parse(records, contract, None) if isinstance(actual, StringType) else records
     kinds = (
         parsed.select(F.inline(F.expr(conform_json.misfits(RECORD, contract, "''"))))
         .where(F.col("path") != "")
@@ -119,16 +121,20 @@ def rescued_values(rescue_column: str = RESCUE_COLUMN) -> Column:
     return F.from_json(F.col(identifier(rescue_column)), "map<string,string>")
 
 
-def _parse(records: DataFrame, contract: StructType) -> DataFrame:
+def _parse(records: DataFrame, contract: StructType, rescue_column: str | None) -> DataFrame:
     """Parse JSON text into ``_CLEAN`` where it plainly fits, and otherwise into a VARIANT ``RECORD``.
 
-    Text that is not one valid JSON object becomes a JSON string, which makes the whole record a misfit.
+    Text that is not one valid JSON object becomes a JSON string, which makes the whole record a misfit. Python sees
+    only the texts that Spark's parser may have refused for their size, and cleans the valid ones.
     """
     text, is_clean = F.col(RECORD), F.col("_is_clean")
     as_object = F.when(text.rlike(r"\A\s*\{"), variants.parse_json(records.sparkSession, text))
+    refused = F.when(outsize_json.may_be_outsize(text) & as_object.isNull(), text)
+    clean = partial(conform_json.cleaned, contract=contract, rescue_column=rescue_column)
     return (
-        records.withColumn("_is_clean", text.rlike(conform_json.clean_pattern(contract)))
-        .withColumn(_CLEAN, F.when(is_clean, F.from_json(text, contract)))
+        records.withColumn("_cleaned", outsize_json.on_valid_json(clean, StringType(), refused))
+        .withColumn("_is_clean", F.col("_cleaned").isNotNull() | text.rlike(conform_json.clean_pattern(contract)))
+        .withColumn(_CLEAN, F.when(is_clean, F.from_json(F.coalesce("_cleaned", text), contract, _ANY_STRING_LENGTH)))
         .withColumn(RECORD, F.when(~is_clean, F.coalesce(as_object, text.cast("variant"))))
     )
 

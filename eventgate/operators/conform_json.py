@@ -20,6 +20,8 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from eventgate.functions import outsize_json
+from eventgate.functions.outsize_json import Number
 from eventgate.functions.paths import PLAIN_NAME, name_text
 from eventgate.functions.sql import identifier, literal, type_ddl
 
@@ -104,6 +106,38 @@ def misfits(value: str, expected: DataType, path: str, depth: int = 0) -> str:
     return f"IF({_fits(value, expected)}, array(), {whole})"
 
 
+def cleaned(text: str, contract: StructType, rescue_column: str | None) -> str | None:
+    """Rewrite an object that Spark's parser refuses as one without misfits, which move to the rescue column."""
+    record, found = outsize_json.loads(text), {}
+    if not isinstance(record, dict):
+        return None
+    clean = _fitting_part(record, contract, "", found)
+    if found and rescue_column:
+        earlier = {} if clean.get(rescue_column) is None else {rescue_column: clean[rescue_column]}
+        clean[rescue_column] = outsize_json.dumps(found | earlier)
+    return outsize_json.dumps(clean)
+
+
+def _fitting_part(value: object, expected: DataType | None, path: str, found: dict[str, str]) -> object:
+    """Return a parsed value with null for each misfit, and add the misfits' texts to ``found`` by path."""
+    if isinstance(expected, StructType) and isinstance(value, dict):
+        types = {field.name: field.dataType for field in expected}
+        parts = {key: _fitting_part(value[key], types.get(key), f"{path}.{name_text(key)}", found) for key in value}
+        return {key: part for key, part in parts.items() if key in types}
+    if isinstance(expected, ArrayType) and isinstance(value, list):
+        return [_fitting_part(item, expected.elementType, f"{path}[{at}]", found) for at, item in enumerate(value)]
+    if isinstance(expected, VariantType):
+        return Number(outsize_json.reduced(outsize_json.dumps(value)))
+    if isinstance(expected, DoubleType) and isinstance(value, Number):
+        return outsize_json.rounded(value)
+    is_whole = isinstance(value, Number) and re.fullmatch("-?[0-9]{1,19}", value) and -(2**63) <= int(value) < 2**63
+    fitting_type = LongType if is_whole else {str: StringType, bool: BooleanType}.get(type(value))
+    if value is None or type(expected) is fitting_type:
+        return value
+    found[path[1:]] = str(value) if isinstance(value, str) else outsize_json.dumps(value)
+    return None
+
+
 def _with_members(value: str, body: str) -> str:
     """Evaluate ``body`` with the object opened once as the map ``members``, which is null for other kinds."""
     return f"transform(array(try_cast({value} AS map<string,variant>)), members -> {body})[0]"

@@ -57,7 +57,7 @@ def repair(rows: DataFrame, repairs: Sequence[Repair]) -> DataFrame:
     is_untouched = F.array_size(RESTORED_COLUMN) == 0
     still_rescued = F.when(is_untouched, F.col(RESCUE_COLUMN)).otherwise(F.nullif(F.to_json(remaining), F.lit("{}")))
     return (
-        rows.withColumn(_RESCUED, variants.members(variants.parse_json(rows.sparkSession, F.col(RESCUE_COLUMN))))
+        variants.with_members(rows, _RESCUED, F.col(RESCUE_COLUMN))
         .withColumns({**rewrite(rows.schema, {move.target: move.fill for move in moves}), RESTORED_COLUMN: restored})
         .withColumn(RESCUE_COLUMN, still_rescued)
         .drop(_RESCUED)

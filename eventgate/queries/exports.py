@@ -22,8 +22,10 @@ _NUMBER_HINTS = {"line_count": LongType(), "totals.grand_total": DoubleType()}
 
 def read_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ``.json`` exports with inferred columns, and pick the order fields that have their usual types."""
-    records = record_files.json_records(_export_files(spark, data_dir), _NUMBER_HINTS)
-    orders = conform(records, StructType.fromDDL(_ORDER_RECORD), keep=["_file_id"], rescue=False)
+    order = StructType.fromDDL(_ORDER_RECORD)
+    files = record_files.parse_json_files(read(spark, data_dir, "export_files"))
+    records = record_files.json_records(_after_listing_rejects(files), _NUMBER_HINTS, order.names)
+    orders = conform(records, order, keep=["_file_id"], rescue=False)
     return orders.selectExpr(
         "_file_id AS file_id", "order_id", "store_id", "status", "line_count", "gift", "totals.grand_total", "notes"
     )
@@ -32,13 +34,13 @@ def read_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ``.csv`` exports by their own headers, with every column as text."""
     columns = ("order_id", "store_id", "status", "grand_total", "notes")
-    return record_files.csv_records(_export_files(spark, data_dir), columns).selectExpr("_file_id AS file_id", *columns)
+    files = _after_listing_rejects(read(spark, data_dir, "export_files"))
+    return record_files.csv_records(files, columns).selectExpr("_file_id AS file_id", *columns)
 
 
-def _export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the exports, after listing those that cannot be loaded in a table and warning about them."""
-    files = read(spark, data_dir, "export_files")
-    table = new_warehouse(spark).table("rejected_exports")
+def _after_listing_rejects(files: DataFrame) -> DataFrame:
+    """Pass the exports on, after listing those that cannot be loaded in a table and warning about them."""
+    table = new_warehouse(files.sparkSession).table("rejected_exports")
     rejected = save(table, record_files.rejected_files(files), "Export files that were not loaded, and why.")
     for problem, n_files in rejected.groupBy("problem").count().collect():
         logger.warning("Skipped %d export files (%s); see %s.", n_files, problem, table.qualified_name)

@@ -90,10 +90,10 @@ def rescued_keys(events: DataFrame) -> DataFrame:
 
     Rescued data that is not a JSON object with at least one key counts under a null path.
     """
-    keys = F.map_keys(variants.members(variants.parse_json(events.sparkSession, F.col(RESCUE_COLUMN))))
+    rescued = F.col(RESCUE_COLUMN)
     return (
-        events.where(F.col(RESCUE_COLUMN).isNotNull())
-        .withColumn("path", F.explode_outer(F.array_distinct(F.transform(keys, without_positions))))
+        variants.with_members(events.where(rescued.isNotNull()), "path", rescued)
+        .withColumn("path", F.explode_outer(F.array_distinct(F.transform(F.map_keys("path"), without_positions))))
         .groupBy("path")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("source").alias("n_sources"), *landing_span())
     )

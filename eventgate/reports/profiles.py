@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+import itertools
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from eventgate.functions import outsize_json
 from eventgate.functions.paths import (
     EACH,
     Path,
@@ -27,16 +28,10 @@ from eventgate.functions.paths import (
 from eventgate.functions.sql import literal
 from eventgate.operators.stacking import stack
 
-# The JSON kind of each type that the parser returns. A number with a point or an exponent is a decimal.
-_JSON_KINDS = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    bool: "boolean",
-    type(None): "null",
-    int: "integer",
-    float: "decimal",
-}
+# The JSON kind of each type that the parser returns, apart from numbers.
+_JSON_KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+# The paths of a very deep line are long, so they leave a task a few at a time.
+_PATHS_PER_BATCH = 1000
 
 
 def field_completeness(rows: DataFrame) -> DataFrame:
@@ -145,35 +140,38 @@ def _slot_counts(rows: DataFrame, inside: Path, is_text: dict[Path, bool]) -> Da
 
 
 def _count_json_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Integers may be too long to convert, and only their kind matters. NaN and Infinity are not JSON.
-    decoder = json.JSONDecoder(parse_int=len, parse_constant=int)
     for batch in batches:
         n_values, n_lines = Counter(), Counter()
         for text in batch.column(0).to_pylist():
             try:
-                record = decoder.decode(text)
-            except (ValueError, RecursionError):
+                record = outsize_json.loads(text)
+            except ValueError:
                 continue
             if isinstance(record, dict):
                 found = _paths_and_kinds(record)
                 n_values.update(found)
                 n_lines.update(set(found))
-        if n_values:
+        for keys in itertools.batched(n_values, _PATHS_PER_BATCH):
             yield pa.RecordBatch.from_pydict(
                 {
-                    "path": [path.encode(errors="replace").decode() for path, _ in n_values],
-                    "kind": [kind for _, kind in n_values],
-                    "n_values": list(n_values.values()),
-                    "n_lines": [n_lines[key] for key in n_values],
+                    "path": [path.encode(errors="replace").decode() for path, _ in keys],
+                    "kind": [kind for _, kind in keys],
+                    "n_values": [n_values[key] for key in keys],
+                    "n_lines": [n_lines[key] for key in keys],
                 }
             )
 
 
+def _json_kind(value: object) -> str:
+    """Name a value's kind. A number with a point or an exponent is a decimal."""
+    return _JSON_KINDS.get(type(value)) or ("integer" if value.removeprefix("-").isdigit() else "decimal")
+
+
 def _paths_and_kinds(record: dict) -> list[tuple[str, str]]:
     found, pending = [], list(record.items())
     while pending:
         path, value = pending.pop()
-        found.append((path, _JSON_KINDS[type(value)]))
+        found.append((path, _json_kind(value)))
         if isinstance(value, dict):
             pending.extend((f"{path}.{key}", member) for key, member in value.items())
         elif isinstance(value, list):

@@ -1,7 +1,8 @@
 """Small export files that hold a JSON array of records, or CSV with a header.
 
 The input is a DataFrame with one row per file: ``file_name``, ``file_text`` and any other columns, which are repeated
-on each record. Neither format can be split, so files are the unit of parallelism; all parsing stays in the JVM.
+on each record. Neither format can be split, so files are the unit of parallelism. Parsing stays in the JVM, except
+that Python cuts a JSON array into its elements if Spark's parser refuses it for its size or depth.
 Spark's own readers are not used because they coerce JSON values, apply one file's CSV header to all, and cannot
 tell an empty CSV field from an absent one.
 """
@@ -12,17 +13,22 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from eventgate.functions import variants
+from eventgate.functions import outsize_json, variants
 from eventgate.functions.paths import Path, parse_path
 from eventgate.functions.sql import identifier
 from eventgate.operators import conform_json
 from eventgate.operators.conform import RECORD
+from eventgate.session import materialize
 
 UNSUPPORTED_SUFFIX = "unsupported suffix"
 NOT_A_JSON_ARRAY = "not a JSON array of objects"
+RECORD_TOO_LARGE = "a single record is too large for Spark"
 
+_ELEMENTS = "_elements"
+# A larger file is cut into elements straight away, as Spark would hold several copies of it before refusing it.
+_MAX_BYTES_PARSED_WHOLE = 32 << 20
 # A CSV field: an optional quoted part, then anything up to a comma or a line end. A lone CR is an ordinary character.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _CSV_RECORD = rf"(?!\r?\n|\z){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
@@ -43,16 +49,27 @@ def load_records(spark: SparkSession, path: str) -> DataFrame:
     return readers[suffix](read_files(spark, path))
 
 
-def json_records(files: DataFrame, hints: Mapping[str, DataType] | None = None) -> DataFrame:
+def parse_json_files(files: DataFrame) -> DataFrame:
+    """Parse the ``.json`` files once and store the result, for :func:`json_records` and :func:`rejected_files`."""
+    return materialize(_with_elements(files))
+
+
+def json_records(
+    files: DataFrame, hints: Mapping[str, DataType] | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Return a row for each element of the ``.json`` files, with columns and types inferred from all of them.
 
     A field whose values are of mixed kinds becomes a VARIANT. ``hints`` fix the types at dotted paths instead, and
-    there a value of another kind reads null. A file that is not wholly an array of objects gives no rows.
+    there a value of another kind reads null. ``columns`` names the keys to infer and return, so that other keys cost
+    nothing however many there are. A file that is not wholly an array of objects gives no rows.
     """
-    parsed = files.where(_has_suffix("json")).withColumn("_elements", _json_elements(files.sparkSession))
-    objects = F.when(_all_objects(F.col("_elements")), F.col("_elements"))
+    parsed = files if _ELEMENTS in files.columns else parse_json_files(files)
+    objects = F.when(_all_objects(F.col(_ELEMENTS)), F.col(_ELEMENTS))
     records = parsed.select(F.explode(objects).alias(RECORD), *_other_columns(files))
-    schema = variants.column_type(records.agg(F.schema_of_variant_agg(RECORD)).first()[0])
+    inferred = F.col(RECORD)
+    if columns is not None:
+        inferred = F.to_variant_object(F.map_filter(variants.members(inferred), lambda key, _: key.isin(*columns)))
+    schema = variants.column_type(records.agg(F.schema_of_variant_agg(inferred)).first()[0])
     for path, data_type in (hints or {}).items():
         schema = _with_hint(schema, parse_path(path), data_type)
     typed = records.withColumn(RECORD, F.expr(conform_json.fitted(RECORD, _as_struct(schema))))
@@ -90,11 +107,13 @@ def csv_records(files: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """List the files that neither reader loads, with the ``problem`` of each."""
-    is_broken = ~_all_objects(_json_elements(files.sparkSession))
-    problem = F.when(_has_suffix("json") & is_broken, NOT_A_JSON_ARRAY).when(
-        ~_has_suffix("json") & ~_has_suffix("csv"), UNSUPPORTED_SUFFIX
+    problem = (
+        F.when(F.exists(_ELEMENTS, lambda element: element.isNull()), RECORD_TOO_LARGE)
+        .when(_has_suffix("json") & ~_all_objects(F.col(_ELEMENTS)), NOT_A_JSON_ARRAY)
+        .when(~_has_suffix("json") & ~_has_suffix("csv"), UNSUPPORTED_SUFFIX)
     )
-    return files.withColumn("problem", problem).where(F.col("problem").isNotNull()).drop("file_text")
+    parsed = files if _ELEMENTS in files.columns else _with_elements(files)
+    return parsed.withColumn("problem", problem).where(F.col("problem").isNotNull()).drop(_ELEMENTS)
 
 
 def _has_suffix(suffix: str) -> Column:
@@ -102,11 +121,28 @@ def _has_suffix(suffix: str) -> Column:
 
 
 def _other_columns(files: DataFrame) -> list[str]:
-    return [identifier(name) for name in files.columns if name not in ("file_name", "file_text")]
+    return [identifier(name) for name in files.columns if name not in ("file_name", "file_text", _ELEMENTS)]
+
+
+def _with_elements(files: DataFrame) -> DataFrame:
+    """Replace each file's text by its elements, which are null unless it is a ``.json`` file with a valid array."""
+    spark, text = files.sparkSession, F.when(_has_suffix("json"), F.col("file_text"))
+    is_modest = F.octet_length(text) <= _MAX_BYTES_PARSED_WHOLE
+    whole = F.when(is_modest, variants.parse_json(spark, text).try_cast("array<variant>"))
+    refused = F.when(F.col(_ELEMENTS).isNull() & outsize_json.may_be_outsize(text), text)
+    cut = outsize_json.on_valid_json(_element_texts, ArrayType(StringType()), F.col("file_text"))
+    one_by_one = F.transform(F.col("file_text"), lambda element: F.try_parse_json(element))
+    return (
+        files.withColumn(_ELEMENTS, whole)
+        .withColumn("file_text", refused)
+        .withColumn("file_text", cut)
+        .withColumn(_ELEMENTS, F.coalesce(_ELEMENTS, one_by_one))
+        .drop("file_text")
+    )
 
 
-def _json_elements(spark: SparkSession) -> Column:
-    return variants.parse_json(spark, F.col("file_text")).try_cast("array<variant>")
+def _element_texts(text: str) -> list[str]:
+    return list(outsize_json.reduced_elements(text))
 
 
 def _all_objects(elements: Column) -> Column:

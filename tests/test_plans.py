@@ -31,15 +31,23 @@ def plan(capsys):
         validation.validate_contract_columns,
         orders.payment_reconciliation,
         lambda spark, data_dir: derived.shipment_packages(read(spark, data_dir)),
-        lambda spark, data_dir: conform_records(
-            read(spark, data_dir, "feed_json_lines").withColumnRenamed("json_text", RECORD), CONTRACT
-        ),
     ],
 )
 def test_row_by_row_work_needs_no_shuffle_and_no_python(spark, sample_dir, plan, query):
     assert not re.search("Exchange|Python|Arrow|Pandas", plan(query(spark, sample_dir)))
 
 
+def test_json_lines_need_no_shuffle_and_reach_python_only_if_spark_refuses_them(spark, sample_dir, plan, monkeypatch):
+    def must_not_run(text, **_):
+        raise AssertionError(text)
+
+    monkeypatch.setattr("eventgate.operators.conform_json.cleaned", must_not_run)
+    lines = read(spark, sample_dir, "feed_json_lines").withColumnRenamed("json_text", RECORD)
+    conformed = conform_records(lines, CONTRACT)
+    assert "Exchange" not in plan(conformed)
+    assert len(conformed.collect()) == lines.count()
+
+
 @pytest.mark.parametrize(
     "query",
     [
