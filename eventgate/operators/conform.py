@@ -13,7 +13,7 @@ is much cheaper than one for each field.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from eventgate.functions import outsize_json, variants
-from eventgate.functions.paths import name_text, parse_path, path_text, type_at, without_positions
+from eventgate.functions.paths import (
+    EACH,
+    Path,
+    is_present,
+    name_text,
+    parse_path,
+    path_text,
+    type_at,
+    without_positions,
+)
 from eventgate.functions.schemas import Change, differences, narrowed, widens, with_fields
 from eventgate.functions.sql import identifier, literal, type_ddl
 from eventgate.operators import conform_json
@@ -32,6 +41,7 @@ RECORD = "_record"
 CORRUPT_RECORD = "_corrupt_record"
 
 _CLEAN = "_clean"
+_PICKED = "_picked"
 _ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
 # Drops the dot that precedes the first name of a misfit's path. The record itself has an empty path.
 _FROM_ROOT = f"IF(path = '', '{CORRUPT_RECORD}', substr(path, 2))"
@@ -56,6 +66,24 @@ def conform(
     return conform_records(as_records(rows, keep), contract, only=only, rescue=rescue, rescue_column=rescue_column)
 
 
+def conform_paths(
+    rows: DataFrame, contract: StructType, values: Mapping[str, str], present: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Return a few paths of the conformed rows under given names, and the rescue column of the whole row.
+
+    ``values`` names what to read, as one array for each list that a path crosses, and ``present`` what to test for
+    null. Each path is resolved straight to its source, so Spark scans only those leaves and the ones that may drift.
+    """
+    schema = rows.schema
+    picked = {name: F.expr(_fitted_at(None, schema, contract, parse_path(path))) for name, path in values.items()}
+    for name, path in ((name, parse_path(text)) for name, text in (present or {}).items()):
+        is_alike = type(type_at(schema, path)) is type(type_at(contract, path))
+        fitted = F.expr(_fitted_at(None, schema, contract, path))
+        picked[name] = is_present(schema, path) if is_alike else fitted.isNotNull()
+    with_picked = rows.withColumn(_PICKED, F.struct(*(column.alias(name) for name, column in picked.items())))
+    return conform(with_picked, contract, keep=[_PICKED], only=[]).select(f"{_PICKED}.*", RESCUE_COLUMN)
+
+
 def as_records(rows: DataFrame, keep: Collection[str]) -> DataFrame:
     """Pack all columns but those in ``keep`` into the struct column ``RECORD``."""
     # Going by position keeps columns apart whose names differ only in case.
@@ -153,6 +181,25 @@ def _fitted(value: str, actual: DataType | None, expected: DataType) -> str:
     return f"CAST({value if widens(actual, expected) else 'NULL'} AS {type_ddl(expected)})"
 
 
+def _fitted_at(value: str | None, actual: DataType | None, expected: DataType, path: Path) -> str:
+    """SQL for a path of what ``value``, or else the row, would be as the expected type."""
+    if not path:
+        return _fitted(value, actual, expected)
+    if path[0] is not EACH:
+        if not isinstance(actual, StructType) or path[0] not in actual.names:
+            return _fitted_at("NULL", None, expected[path[0]].dataType, path[1:])
+        field = _fields(value, actual)[path[0]][0] if value else identifier(path[0])
+        return _fitted_at(field, actual[path[0]].dataType, expected[path[0]].dataType, path[1:])
+    if not isinstance(actual, ArrayType):
+        value, actual = _fitted("NULL", None, expected), expected
+    actual, expected, path = actual.elementType, expected.elementType, path[1:]
+    # Fields that are taken from the whole list can be pruned, unlike those that are taken inside a lambda.
+    while path and isinstance(actual, StructType) and path[0] in actual.names:
+        actual, expected = actual[path[0]].dataType, expected[path[0]].dataType
+        value, path = f"{value}[{literal(path[0])}]", path[1:]
+    return f"transform({value}, element -> {_fitted_at('element', actual, expected, path)})"
+
+
 def _fitted_fields(value: str, actual: DataType, expected: StructType) -> dict[str, str]:
     """SQL for each field of the expected struct."""
     if isinstance(actual, VariantType):

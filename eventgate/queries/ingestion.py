@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgate.functions.values import exact_sum
-from eventgate.operators.conform import RESCUE_COLUMN, rescued_values
+from eventgate.operators.conform import RESCUE_COLUMN, conform_paths, rescued_values
 from eventgate.operators.validation import DEFAULT_RULES
-from eventgate.queries.datasets import ALL_FEEDS, files_of, new_warehouse, read_conformed, stream
+from eventgate.queries.datasets import ALL_FEEDS, files_of, new_warehouse, read, read_conformed, stream
 from eventgate.queries.sql_parts import ingested
 from eventgate.retail import CONTRACT, landing_day, order_field
-from eventgate.sources.landing import Landing, columnar_landing, json_messages
+from eventgate.sources.landing import LANDED_AT, Landing, columnar_landing, json_messages
 from eventgate.sources.warehouse import Table
 from eventgate.streaming import flows
 from eventgate.streaming.bronze import Evolution, bronze_flow
@@ -99,23 +99,27 @@ def ingest_json_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform the older producer's events, which lack fields, order them differently and use narrower numbers."""
-    first_package = F.get(F.get(order_field("shipments"), 0)["packages"], 0)
-    return read_conformed(spark, data_dir, "feed_legacy").select(
-        "event_id",
-        "event_type",
-        "source",
-        "version",
-        F.col("payload").isNotNull().alias("has_payload"),
-        F.col("payload.order").isNotNull().alias("has_order"),
-        order_field("customer").isNotNull().alias("has_customer"),
-        order_field("order_id"),
-        F.array_size(order_field("products")).alias("n_products"),
-        F.array_size(order_field("promotions")).alias("n_promotions"),
-        F.get(order_field("products.quantity"), 0).alias("first_quantity"),
-        first_package["dimensions"]["length_cm"].alias("first_length_cm"),
-        first_package["weight_kg"].alias("first_weight_kg"),
-        order_field("totals.shipping_cost"),
-        order_field("totals.grand_total"),
+    envelope = {name: name for name in ("event_id", "event_type", "source", "version")}
+    present = {"has_payload": "payload", "has_order": "payload.order", "has_customer": "payload.order.customer"}
+    values = _order_paths(
+        quantities="products[].quantity",
+        promotions="promotions[].promo_id",
+        lengths="shipments[].packages[].dimensions.length_cm",
+        weights="shipments[].packages[].weight_kg",
+        shipping_cost="totals.shipping_cost",
+        grand_total="totals.grand_total",
+    )
+    return conform_paths(_events(spark, data_dir, "feed_legacy"), CONTRACT, envelope | values, present).select(
+        *envelope,
+        *present,
+        "order_id",
+        F.array_size("quantities").alias("n_products"),
+        F.array_size("promotions").alias("n_promotions"),
+        F.get("quantities", 0).alias("first_quantity"),
+        F.get(F.get("lengths", 0), 0).alias("first_length_cm"),
+        F.get(F.get("weights", 0), 0).alias("first_weight_kg"),
+        "shipping_cost",
+        "grand_total",
         RESCUE_COLUMN,
     )
 
@@ -142,11 +146,11 @@ FROM (SELECT *, unnest(IF(rescued, misfits, [NULL])) AS misfit FROM {ingested("f
 
 def rescue_type_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that are rescued, instead of coerced, from a feed with other types than the contract's."""
-    return read_conformed(spark, data_dir, "feed_retyped").select(
-        "event_id",
-        *map(order_field, ("order_id", "store_id", "totals.grand_total")),
-        F.get(order_field("products.attributes.warranty_months"), 0).alias("warranty_months"),
-        _each_rescued(),
+    values = _order_paths(
+        store_id="store_id", grand_total="totals.grand_total", months="products[].attributes.warranty_months"
+    )
+    return conform_paths(_events(spark, data_dir, "feed_retyped"), CONTRACT, values).select(
+        "event_id", "order_id", "store_id", "grand_total", F.get("months", 0).alias("warranty_months"), _each_rescued()
     )
 
 
@@ -157,13 +161,9 @@ FROM (SELECT *, unnest(IF(rescued, misfits, [NULL])) AS misfit FROM {ingested("f
 
 def rescue_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that are rescued from a feed with renamed fields, beside the contract fields left null."""
-    return read_conformed(spark, data_dir, "feed_renamed").select(
-        "event_id",
-        order_field("order_id"),
-        "source",
-        order_field("customer.email"),
-        F.get(order_field("promotions.promo_code"), 0).alias("promo_code"),
-        _each_rescued(),
+    values = {"source": "source", **_order_paths(email="customer.email", codes="promotions[].promo_code")}
+    return conform_paths(_events(spark, data_dir, "feed_renamed"), CONTRACT, values).select(
+        "event_id", "order_id", "source", "email", F.get("codes", 0).alias("promo_code"), _each_rescued()
     )
 
 
@@ -178,5 +178,15 @@ def _ingest(landing: Landing, evolution: Evolution = Evolution.RESCUE) -> Table:
     return flow.table
 
 
+def _events(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    return read(spark, data_dir, feed).drop(LANDED_AT)
+
+
+def _order_paths(**paths: str) -> dict[str, str]:
+    """Name the ids of an event and its order, and further paths below the order."""
+    below_order = {"order_id": "order_id", **paths}
+    return {"event_id": "event_id"} | {name: f"payload.order.{path}" for name, path in below_order.items()}
+
+
 def _each_rescued() -> Column:
     return F.explode_outer(rescued_values()).alias("path", "value")

@@ -11,8 +11,6 @@ from eventgate.retail import CONTRACT
 from eventgate.streaming import dedup, derived
 from tests.building import event
 
-USES_A_REBUILT_STRUCT_TWICE = pytest.mark.xfail(reason="Spark prunes a rebuilt struct only if it is used once.")
-
 
 @pytest.fixture
 def plan(capsys):
@@ -57,9 +55,9 @@ def test_json_lines_need_no_shuffle_and_reach_python_only_if_spark_refuses_them(
         validation.check_missing_column,
         validation.payload_expectations,
         ingestion.rescue_new_columns,
-        pytest.param(ingestion.contract_conform, marks=USES_A_REBUILT_STRUCT_TWICE),
-        pytest.param(ingestion.rescue_type_mismatch, marks=USES_A_REBUILT_STRUCT_TWICE),
-        pytest.param(ingestion.rescue_renamed_columns, marks=USES_A_REBUILT_STRUCT_TWICE),
+        ingestion.contract_conform,
+        ingestion.rescue_type_mismatch,
+        ingestion.rescue_renamed_columns,
         quality.event_disposition,
         quality.quarantine_reasons_daily,
         quality.quarantine_latest_examples,
