@@ -38,13 +38,15 @@ def duplicate_events(events: DataFrame) -> DataFrame:
 def conflicting_fields(events: DataFrame) -> DataFrame:
     """Count, for each leaf, the event ids whose copies disagree in it, and those whose copies disagree in no other.
 
-    Leaves are compared by digest, one inside lists as the sequence of its values.
+    Leaves are compared by digest, one inside lists as the sequence of its values. Each distinct version of an event
+    is one row of digests, and only those of ids with several versions are exploded.
     """
     paths = list(leaves(without_columns(events.schema, "event_id", "landed_at")))
     digests = F.array(*(F.xxhash64(F.to_json(F.coalesce(values_at(path), F.array()))) for path in paths))
+    versions = materialize(_possibly_repeated(events).select("event_id", digests.alias("digests")).distinct())
     return (
-        _possibly_repeated(events)
-        .select("event_id", F.posexplode(digests).alias("leaf", "digest"))
+        versions.join(versions.groupBy("event_id").count().where(F.col("count") > 1), "event_id", "left_semi")
+        .select("event_id", F.posexplode("digests").alias("leaf", "digest"))
         .groupBy("event_id", "leaf")
         .agg((F.min("digest") != F.max("digest")).alias("differs"))
         .where("differs")
