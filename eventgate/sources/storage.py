@@ -33,6 +33,16 @@ class Location:
         """Tell whether there is a file or a folder here."""
         return self._file_system.exists(self._path())
 
+    def matches(self, pattern: str) -> list[Location]:
+        """Return what matches a glob below this folder."""
+        found = self._file_system.globStatus((self / pattern)._path()) or []
+        return [self._at(status.getPath().toString()) for status in found]
+
+    def extent(self) -> str:
+        """Describe how many files and bytes lie below this folder."""
+        summary = self._file_system.getContentSummary(self._path())
+        return f"{summary.getFileCount()} files, {summary.getLength()} bytes"
+
     def has_match(self, pattern: str) -> bool:
         """Tell whether anything below this folder matches a glob."""
         return bool(self._file_system.globStatus((self / pattern)._path()))

@@ -5,11 +5,14 @@
     <root>/<catalog>/<schema>/generations/<number>/<table>/
         versions/<number>/<label>/*.parquet    the catalog points at the last version
         staging/                               writes in progress
+        pending/, published/                   the size of each labelled write, before and after its rename
+        days/                                  the first and last landing day of a write
         checkpoint/                            progress of the stream that feeds the table
 
 Rows are written to ``staging`` and published by one rename under a label, such as the number of a micro-batch.
 Readers thus never see half a write, and a writer that is run again can tell that its rows are already there. This
-needs a file system that renames folders atomically, and one writer per table at a time.
+needs a file system that renames folders atomically, and one writer per table at a time. A folder that is smaller than
+its recorded size is never taken for a finished write.
 
 Nothing is ever deleted: earlier versions and generations stay until the storage's own retention rules expire them.
 """
@@ -18,11 +21,11 @@ from __future__ import annotations
 
 import hashlib
 import json
-import logging
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,8 +36,6 @@ from eventgate.sources.catalog import Namespace
 from eventgate.sources.landing import file_stream_reader
 from eventgate.sources.storage import Location
 
-logger = logging.getLogger(__name__)
-
 # Object stores that, unless set up with a hierarchical namespace, have no atomic rename.
 _COPYING_STORES = ("s3:", "s3a:", "s3n:", "gs:", "wasb:", "wasbs:")
 _OWNER_PROPERTY = "eventgate.home"
@@ -42,18 +43,35 @@ _COLUMNS_PROPERTY = "eventgate.columns"
 _LAST_APPEND_PROPERTY = "eventgate.last_append"
 
 
-class Warehouse:
-    """The tables that one deployment owns. Namespaces may share a root without sharing anything else."""
+class IncompleteWriteError(OSError):
+    """A table holds only part of a write, which someone must remove before the write can be repeated."""
 
-    def __init__(self, spark: SparkSession, root: str, namespace: Namespace) -> None:
+
+class Warehouse:
+    """The tables that one deployment owns. Namespaces may share a root without sharing anything else.
+
+    ``names`` gives tables other names in the catalog; a key that ends in ``_`` renames all that start with it. An
+    object store is refused unless the caller vouches for ``atomic_renames``, as a hierarchical namespace gives them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        namespace: Namespace,
+        names: Mapping[str, str] | None = None,
+        atomic_renames: bool = False,
+    ) -> None:
+        default_store = spark._jsc.hadoopConfiguration().get("fs.defaultFS")
+        if not atomic_renames and (root if ":" in root else default_store).lower().startswith(_COPYING_STORES):
+            raise ValueError(f"{root} may rename folders by copying, so that a crash would leave half a batch.")
         self.spark = spark
         self.namespace = namespace
+        self._names = dict(names or {})
         self._schemas: dict[str, StructType] = {}
         self._home = Location(spark, root) / _folder_name(namespace.catalog) / _folder_name(namespace.schema)
         # A digest, because Spark hides properties with words such as "token" in them when it describes a table.
         self._owner = _digest(str(self._home))
-        if str(self._home).startswith(_COPYING_STORES):
-            logger.warning("%s renames folders by copying, so a crash can leave half a batch in a table.", root)
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(*namespace)} LOCATION {literal(f'{self._home}/managed')}")
         self._open_generation(max(map(int, (self._home / "generations").names()), default=0))
 
@@ -61,6 +79,13 @@ class Warehouse:
         """Return the table of that name in the current generation, whether or not it has been declared."""
         return Table(self, name)
 
+    def qualify(self, name: str) -> str:
+        """Return the full name under which the catalog shows a table or view."""
+        for old, new in sorted(self._names.items(), reverse=True):
+            if name == old or (old.endswith("_") and name.startswith(old)):
+                return self.namespace.qualify(new + name.removeprefix(old))
+        return self.namespace.qualify(name)
+
     def start_over(self) -> None:
         """Begin a new generation, in which every table is empty and every stream starts from the beginning."""
         self._open_generation(self._generation + 1)
@@ -69,7 +94,7 @@ class Warehouse:
         self, name: str, schema: StructType, location: Location, comment: str, partition_by: Sequence[str] = ()
     ) -> None:
         """Make the catalog show an external table with this schema at this location. No data is touched."""
-        qualified, folder = self.namespace.qualify(name), literal(str(location))
+        qualified, folder = self.qualify(name), literal(str(location))
         columns = ", ".join(f"{identifier(field.name)} {type_ddl(field.dataType)}" for field in schema)
         digest = _digest(columns)
         existing = self._own_entry(qualified)
@@ -90,7 +115,7 @@ class Warehouse:
 
     def declare_view(self, name: str, query: str, comment: str) -> None:
         """Create a view that follows the schema of its tables, unless this warehouse already uses the name."""
-        qualified = self.namespace.qualify(name)
+        qualified = self.qualify(name)
         if not self._own_entry(qualified):
             self.spark.sql(
                 f"""CREATE VIEW {qualified} COMMENT {literal(comment)} WITH SCHEMA EVOLUTION
@@ -99,7 +124,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """Read a table or view of this namespace."""
-        return self.spark.read.table(self.namespace.qualify(name))
+        return self.spark.read.table(self.qualify(name))
 
     def schema_of(self, name: str) -> StructType:
         """Return a table's schema. Unlike reading it, this does not list its files if it was declared here."""
@@ -130,7 +155,7 @@ class Table:
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         self.warehouse = warehouse
         self.name = name
-        self.qualified_name = warehouse.namespace.qualify(name)
+        self.qualified_name = warehouse.qualify(name)
         self.folder = warehouse.folder / _folder_name(name)
         self.checkpoint = self.folder / "checkpoint"
 
@@ -155,9 +180,18 @@ class Table:
 
         The folders are named one by one, because within a query Spark takes two scans of one folder to be equal.
         """
-        location, schema = self.location, self.warehouse.schema_of(self.name)
-        reader = self.warehouse.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{location}/{name}" for name in ([label] if label else location.names())))
+        return self._read_labels([label] if label else self.labels())
+
+    def note_days(self, label: str, first: date, last: date) -> None:
+        """Record the span of landing days in a write, so that readers of other days can pass it by."""
+        (self.folder / f"days/{first}_{last}_{_folder_name(label)}").make_folder()
+
+    def read_landed(self, since: date | None, before: date | None) -> DataFrame:
+        """Read the writes that may hold rows of these landing days. The files of the others are not even listed."""
+        spans = (name.split("_", 2) for name in (self.folder / "days").names())
+        start, end = str(since or date.min), str(before or date.max)
+        outside = {label for first, last, label in spans if last < start or first >= end}
+        return self._read_labels([label for label in self.labels() if label not in outside])
 
     def stream(self, max_files: int | None = None, folders: str | None = None) -> DataFrame:
         """Read the rows as a stream, including those appended later.
@@ -180,8 +214,20 @@ class Table:
         return self.location.names()
 
     def holds(self, label: str) -> bool:
-        """Tell whether rows were ever written under ``label``, even if they have since been replaced."""
-        return self.folder.has_match(f"versions/*/{_folder_name(label)}")
+        """Tell whether rows were ever written under ``label``, even if they have since been replaced and expired."""
+        published = self.folder / f"published/{_folder_name(label)}"
+        folders = self.folder.matches(f"versions/*/{label}")
+        if published.exists():
+            if not (self.location / label).exists() or published.read_text() == folders[-1].extent():
+                return True
+        elif not folders:
+            return False
+        else:
+            for record in self.folder.matches(f"pending/{label}@*"):
+                if record.read_text() == folders[-1].extent():
+                    record.move_to(published)
+                    return True
+        raise IncompleteWriteError(f"{folders[-1]} is not known to be whole. Remove it and {published}, and run again.")
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless some were already written under ``label``."""
@@ -194,12 +240,22 @@ class Table:
         with self.replacing() as folder:
             rows.write.parquet(str(folder / _folder_name(label)))
 
+    def replace_once(self, rows: DataFrame, label: str) -> None:
+        """Replace the content, unless something was already written under ``label``."""
+        if not self.holds(label):
+            with self.replacing() as folder:
+                rows.write.parquet(str(folder / label))
+                record = self._record(label, folder / label)
+            record.move_to(self.folder / f"published/{label}")
+
     @contextmanager
     def appending(self, label: str) -> Iterator[Location]:
         """Yield a folder to write to, and add it to the table if the block succeeds."""
         folder = self._staging_folder()
         yield folder
-        folder.move_to(self.location / _folder_name(label))
+        record = self._record(label, folder)
+        folder.move_to(self.location / label)
+        record.move_to(self.folder / f"published/{label}")
         # This also makes the session forget its list of the table's files. REFRESH TABLE would list them all again.
         last_append = f"'{_LAST_APPEND_PROPERTY}' = {literal(label)}"
         self.warehouse.spark.sql(f"ALTER TABLE {self.qualified_name} SET TBLPROPERTIES ({last_append})")
@@ -212,6 +268,16 @@ class Table:
         folder.move_to(version)
         self.warehouse.spark.sql(f"ALTER TABLE {self.qualified_name} SET LOCATION {literal(str(version))}")
 
+    def _record(self, label: str, written: Location) -> Location:
+        record = self.folder / f"pending/{_folder_name(label)}@{uuid.uuid4().hex}"
+        record.write_text(written.extent())
+        return record
+
+    def _read_labels(self, labels: Sequence[str]) -> DataFrame:
+        location, schema = self.location, self.warehouse.schema_of(self.name)
+        reader = self.warehouse.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{location}/{label}" for label in labels))
+
     def _last_version(self) -> int:
         return max(map(int, (self.folder / "versions").names()), default=0)
 

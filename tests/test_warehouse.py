@@ -11,10 +11,11 @@ from eventgate.session import materialize, scratch_folder
 from eventgate.sources import keyed_table
 from eventgate.sources.catalog import Namespace, current_namespace
 from eventgate.sources.keyed_table import KeyedTable
-from eventgate.sources.warehouse import Warehouse, load, save
+from eventgate.sources.storage import Location
+from eventgate.sources.warehouse import IncompleteWriteError, Warehouse, load, save
 from eventgate.streaming import expectation_log
 from eventgate.streaming.flows import append_batch
-from tests.building import column
+from tests.building import Crash, column
 
 
 @pytest.fixture
@@ -53,6 +54,34 @@ def test_rows_of_a_task_that_is_tried_again_are_stored_and_counted_once(spark, t
     assert expectation_log.read(table.warehouse).collect() == [("numbers", "first", "even", 30_000, 30_000)]
 
 
+@pytest.mark.parametrize("n_files_moved", [1, 4])
+def test_a_rename_that_dies_is_accepted_only_if_it_moved_everything(spark, table, monkeypatch, n_files_moved):
+    move = Location.move_to
+
+    def copy_and_die(source, target):
+        move(source, target)
+        if "/versions/" in str(target):
+            for file in sorted(Path(str(target).removeprefix("file:")).glob("*.parquet"))[n_files_moved:]:
+                file.unlink()
+            raise Crash
+
+    rows = spark.range(100, numPartitions=4)
+    with monkeypatch.context() as patched, pytest.raises(Crash):
+        patched.setattr(Location, "move_to", copy_and_die)
+        table.append(rows, "first")
+    if n_files_moved == 4:
+        table.append(rows, "first")
+        assert table.snapshot().count() == 100
+    else:
+        with pytest.raises(IncompleteWriteError):
+            table.append(rows, "first")
+
+
+def test_a_store_that_renames_by_copying_is_refused(spark):
+    with pytest.raises(ValueError, match="by copying"):
+        Warehouse(spark, "s3a://made-up-bucket/tables", Namespace("spark_catalog", "refused"))
+
+
 def test_a_snapshot_ignores_later_writes(spark, table):
     table.append(spark.range(2), "first")
     before = table.snapshot()
