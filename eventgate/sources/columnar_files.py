@@ -7,23 +7,29 @@ footer, and each group of files with the same schema then gets a scan of its own
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
 from collections import defaultdict
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.dataset as arrow_dataset
+import pyarrow.parquet as arrow_parquet
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventgate.session import side_by_side
 
+logger = logging.getLogger(__name__)
+
 # Up to this many footers are read directly, which is faster than starting a job and its Python workers.
 FEW_FILES = 64
+# Spark can hand Python a footer only by reading the whole file, which is worth it up to this size.
+_MAX_FETCHED_BYTES = 128 << 20
 # The errors with which Spark rejects a file for its content. Any other must fail the run, so that it is tried again.
 _BAD_CONTENT = "CANNOT_READ_FILE_FOOTER|PARQUET_TYPE_(ILLEGAL|NOT_RECOGNIZED|NOT_SUPPORTED)|COLUMN_ALREADY_EXISTS"
 
@@ -40,6 +46,11 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
 
 
+def describe_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Return the ``path``, ``modificationTime``, ``length`` and, only if it is used, ``content`` of the files."""
+    return spark.read.format("binaryFile").load(list(map(_without_glob, paths)))
+
+
 def scan_files(files: DataFrame, file_format: str = "parquet") -> Scans:
     """Plan the scans of all ``files``. Their paths are collected, so the caller must bound their number."""
     paths = [path for (path,) in files.select("path").collect()]
@@ -48,6 +59,19 @@ def scan_files(files: DataFrame, file_format: str = "parquet") -> Scans:
     return _scans(files.sparkSession, dict(_with_digest(files, file_format).collect()), file_format)
 
 
+def file_that_failed(error: Exception, files: DataFrame, file_format: str) -> str | None:
+    """Return the path of the one of ``files`` that an error blames, if reading it alone fails as well."""
+    if not (blamed := re.search(r"FAILED_READ_FILE\.(?!FILE_NOT_EXIST).*? file (\S+)\. ", str(error))):
+        return None
+    wanted = re.sub(":///", ":/", unquote(blamed[1]))
+    for (path,) in files.where(F.col("path") == wanted).select("path").collect():
+        try:
+            files.sparkSession.read.load(_without_glob(path), file_format).write.format("noop").save(mode="append")
+        except (Py4JJavaError, PySparkException) as again:
+            return path if "FAILED_READ_FILE" in str(again) else None
+    return None
+
+
 def scan_one_file_per_schema(files: DataFrame, file_format: str = "parquet") -> Scans:
     """Look at the footers of any number of files, and plan a scan of at least one file of each schema."""
     paths = [path for (path,) in files.select("path").take(FEW_FILES + 1)]
@@ -72,13 +96,47 @@ def _schema_digest(path: str, file_format: str) -> str:
     """Digest a file's schema. A file that Arrow cannot open forms a group of its own, which leaves it to Spark."""
     uri = quote(re.sub("^s3[an]:", "s3:", path), safe=":/@")
     try:
-        schema = arrow_dataset.dataset(uri, format=file_format).schema
+        (file,) = arrow_dataset.dataset(uri, pa.schema([]), file_format).get_fragments()
+        if file_format == "parquet":
+            return _parquet_digest(file.metadata)
+        return hashlib.sha256(file.physical_schema.remove_metadata().serialize()).hexdigest()
     except (OSError, pa.ArrowException):
         return path
-    return hashlib.sha256(schema.remove_metadata().serialize()).hexdigest()
+
+
+def _parquet_digest(footer: arrow_parquet.FileMetaData) -> str:
+    """Digest all that Spark infers a schema from. Arrow's own types would confuse INT96 with nanosecond times."""
+    physical_schema = repr(footer.schema).partition("\n")[2].encode()
+    spark_schema = (footer.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata", b"")
+    return hashlib.sha256(physical_schema + spark_schema).hexdigest()
+
+
+def _digests_through_spark(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """Digest the footers of Parquet files on a file system that only Spark can open, all in one job."""
+
+    def digest(footer: bytes) -> str | None:
+        try:
+            return _parquet_digest(arrow_parquet.read_metadata(pa.BufferReader(footer)))
+        except (OSError, pa.ArrowException):
+            return None
+
+    def digests(footers: pa.Array) -> pa.Array:
+        return pa.array(map(digest, footers.to_pylist()), pa.string())
+
+    # A file ends in its footer, the footer's length as four bytes from the lowest up, and four more.
+    length = F.conv(F.hex(F.concat(*(F.substring("content", -at, 1) for at in range(5, 9)))), 16, 10).try_cast("int")
+    size = F.least(length.cast("bigint") + 8, F.col("length")).cast("int")
+    files = describe_files(spark, paths)
+    footers = files.where(F.col("length") <= _MAX_FETCHED_BYTES).select("path", F.substring("content", -size, size))
+    found = footers.toDF("path", "footer").select("path", F.arrow_udf(digests, "string")("footer")).collect()
+    return {path: value for path, value in found if value}
 
 
 def _scans(spark: SparkSession, digest_by_path: dict[str, str], file_format: str) -> Scans:
+    if unopened := [path for path, digest in digest_by_path.items() if digest == path]:
+        logger.warning("Arrow cannot open %d files, such as %s, so Spark reads them.", len(unopened), unopened[0])
+    if len(unopened) > 1 and file_format == "parquet":
+        digest_by_path = digest_by_path | _digests_through_spark(spark, unopened)
     paths_by_digest, paths_by_schema = defaultdict(list), defaultdict(list)
     for path, digest in sorted(digest_by_path.items()):
         paths_by_digest[digest].append(path)
