@@ -47,12 +47,17 @@ def might_match(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     Put it before an exact join of a batch with a long history, so that only the rows concerned are shuffled. The
     keys are broadcast as a Bloom filter, whose size has a fixed bound: more keys only let more other rows through.
     """
+    return split_by_match(rows, wanted, key)[0]
+
+
+def split_by_match(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Return the rows that :func:`might_match`, and all the others."""
     word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
     single_bits = (_one_bit(F.hash(F.lit(seed), key)) for seed in range(_BITS_PER_KEY))
     bits = reduce(lambda some, other: some.bitwiseOR(other), single_bits)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_in_filter = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), is_in_filter, "left_semi")
+    return tuple(rows.join(F.broadcast(words), is_in_filter, how) for how in ("left_semi", "left_anti"))
 
 
 def _one_bit(position: Column) -> Column:
