@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from eventgate.operators import repair
+from eventgate.operators.routing import TABLE_PREFIX
 from eventgate.operators.validation import DEFAULT_RULES, ERROR_COLUMN, Rules
 from eventgate.plans.daily import run_daily
 from eventgate.plans.deployment import Deployment
 from eventgate.plans.jobs import DERIVED_TABLES, MODELS, REPORTS, Events
 from eventgate.plans.replay import replay
 from eventgate.reports import drift, profiles
-from eventgate.retail import CONTRACT, CONTRACT_DDL, ENVELOPE_EXPECTATIONS, EVENT_TYPES, landed_between
+from eventgate.retail import CONTRACT, CONTRACT_DDL, EVENT_TYPES, envelope_expectations
 from eventgate.session import build_session
 from eventgate.sources.catalog import Namespace, preview
 from eventgate.sources.landing import LANDING_FORMATS, MAX_FILES_PER_BATCH
@@ -55,6 +56,9 @@ def _parser() -> argparse.ArgumentParser:
 
     storage = argparse.ArgumentParser(add_help=False, parents=[namespace])
     storage.add_argument("--storage", required=True, help="folder for the tables and their progress")
+    storage.add_argument("--atomic-renames", action="store_true", help="vouch that this object store has them")
+    storage.add_argument("--table-name", nargs=2, action="append", default=[], metavar=("TABLE", "NAME_IN_CATALOG"))
+    storage.add_argument("--event-table-prefix", default=TABLE_PREFIX, help="in the catalog (default: %(default)s)")
 
     days = argparse.ArgumentParser(add_help=False)
     days.add_argument("--since", type=date.fromisoformat, help="use only events that landed on this day or later")
@@ -71,6 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     deployment.add_argument(
         "--expect", nargs=2, action="append", default=[], metavar=("NAME", "SQL"), help="also count this expectation"
     )
+    deployment.add_argument("--expect-on", nargs=3, action="append", default=[], metavar=("TABLE", "NAME", "SQL"))
+    deployment.add_argument("--enforce", nargs="+", default=[], metavar="TABLE", help="drop the rows that fail any")
+    deployment.add_argument("--rescue-column", default=DEFAULT_RULES.rescue_column, help="where misfits are kept")
     deployment.add_argument("--event-types", nargs="*", default=EVENT_TYPES, help="types that get a table")
     deployment.add_argument("--route-new-types", action="store_true", help="give all other types a view")
     deployment.add_argument("--max-files-per-batch", type=int, default=MAX_FILES_PER_BATCH)
@@ -101,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     repairs.add_argument("--rename", nargs=2, action="append", default=[], metavar=("RESCUED_PATH", "FIELD"))
     repairs.add_argument("--convert", nargs=2, action="append", default=[], metavar=("FIELD", "PATTERN"))
 
+    command("retry", _retry, deployment)
     command("derive", _derive, deployment).add_argument("names", nargs="+", choices=DERIVED_TABLES)
     command("report", _report, deployment, days, output).add_argument("name", choices=REPORTS)
     command("learn", _learn, deployment, days).add_argument("name", choices=MODELS)
@@ -116,18 +124,24 @@ def _contract(spark: SparkSession, args: argparse.Namespace) -> StructType:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.storage, Namespace(args.catalog, args.schema))
+    names = {TABLE_PREFIX: args.event_table_prefix, **dict(args.table_name)}
+    return Warehouse(spark, args.storage, Namespace(args.catalog, args.schema), names, args.atomic_renames)
 
 
 def _deployment(spark: SparkSession, args: argparse.Namespace) -> Deployment:
+    table_expectations = {}
+    for table, name, sql in args.expect_on:
+        table_expectations.setdefault(table, {})[name] = sql
     return Deployment(
         _warehouse(spark, args),
         args.landing,
         source_format=args.format,
         contract=_contract(spark, args),
         evolution=args.evolution,
-        rules=Rules(args.required_columns, args.required_paths),
-        expectations=ENVELOPE_EXPECTATIONS | dict(args.expect),
+        rules=Rules(args.required_columns, args.required_paths, args.rescue_column),
+        expectations=envelope_expectations(args.rescue_column) | dict(args.expect),
+        table_expectations=table_expectations,
+        enforced=args.enforce,
         event_types=args.event_types,
         route_new_types=args.route_new_types,
         max_files_per_batch=args.max_files_per_batch,
@@ -135,7 +149,7 @@ def _deployment(spark: SparkSession, args: argparse.Namespace) -> Deployment:
 
 
 def _events(spark: SparkSession, args: argparse.Namespace) -> Events:
-    return Events(_deployment(spark, args), landed_between(args.since, args.before))
+    return Events(_deployment(spark, args), args.since, args.before)
 
 
 def _output(rows: DataFrame, warehouse: Warehouse, args: argparse.Namespace, comment: str) -> None:
@@ -173,12 +187,18 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     replay(_deployment(spark, args), repairs).groupBy("released", ERROR_COLUMN).count().show(truncate=False)
 
 
+def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest the damaged files that can now be read, and print those that still cannot."""
+    for path in _deployment(spark, args).retry_damaged_files():
+        print(path)
+
+
 def _derive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring tables that are derived from the refreshed ones up to date."""
     deployment = _deployment(spark, args)
     deployment.declare()
     for name in args.names:
-        DERIVED_TABLES[name](deployment.warehouse)
+        DERIVED_TABLES[name](deployment)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -188,9 +208,12 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _learn(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Learn a model from the ingested events and save it."""
+    """Learn a model from the ingested events and save it. Events from --before on measure its accuracy."""
     events, model = _events(spark, args), MODELS[args.name]
-    save(events.warehouse.table(model.table), model.learn(events), f"The model '{args.name}'.")
+    learned = save(events.warehouse.table(model.table), model.learn(events), f"The model '{args.name}'.")
+    if model.test and args.before:
+        results = model.test(Events(events.deployment, since=args.before), learned)
+        save(events.warehouse.table(model.test_table), results, f"Accuracy of the model '{args.name}'.").show()
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -13,16 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventgate.operators.joins import lookup
-from eventgate.operators.validation import Rules, good_rows
+from eventgate.operators.validation import DEFAULT_RULES, Rules, good_rows
 from eventgate.retail import EVENT_TYPES, order_field
 from eventgate.session import materialize
 
 MODEL_TABLE = "event_type_model"
+ACCURACY_TABLE = "event_type_accuracy"
 
 
-def usable(events: DataFrame) -> DataFrame:
+def usable(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Keep the events that are good, or that would be if they had a type."""
-    return good_rows(events, Rules(required_columns=("event_id", "event_timestamp")))
+    required = [name for name in rules.required if name != "event_type"]
+    return good_rows(events, Rules(required, (), rules.rescue_column))
 
 
 def fit(events: DataFrame, labels: Sequence[str] = EVENT_TYPES, prior_weight: float = 2.0) -> DataFrame:

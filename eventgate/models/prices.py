@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventgate.functions.values import is_finite
 from eventgate.operators.groups import middle_rows
 from eventgate.operators.joins import lookup
-from eventgate.operators.validation import good_rows
+from eventgate.operators.validation import DEFAULT_RULES, Rules, good_rows
 from eventgate.retail import order_field
 
 MODEL_TABLE = "price_model"
@@ -23,11 +23,11 @@ _STEPS_PER_LOG_UNIT = 1000
 _PRICE_WITHOUT_HISTORY = 1.0
 
 
-def priced_lines(events: DataFrame) -> DataFrame:
+def priced_lines(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Return the products of good events that have a finite price above zero, numbered by list position."""
     fields = (order_field(f"products.{name}").alias(name) for name in ("product_id", "category", "unit_price"))
     return (
-        good_rows(events)
+        good_rows(events, rules)
         .select("event_id", F.posexplode(F.arrays_zip(*fields)).alias("position", "line"))
         .select("event_id", (F.col("position") + 1).alias("line_no"), "line.*")
         .where(is_finite(F.col("unit_price")) & (F.col("unit_price") > 0))

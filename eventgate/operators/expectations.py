@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 Expectations = Mapping[str, str]
 
 
+class Enforced(dict[str, str]):
+    """Expectations that a table not only counts, but drops the rows that fail."""
+
+
 class Tally(NamedTuple):
     """How many rows met one expectation and how many did not."""
 

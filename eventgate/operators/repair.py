@@ -43,7 +43,7 @@ def convert(path: str, pattern: str | None = None) -> Repair:
     return Repair(path, path, pattern)
 
 
-def repair(rows: DataFrame, repairs: Sequence[Repair]) -> DataFrame:
+def repair(rows: DataFrame, repairs: Sequence[Repair], rescue_column: str = RESCUE_COLUMN) -> DataFrame:
     """Apply repairs, and add the array ``_restored_paths`` of the values that were moved.
 
     A value moves only into a field that is null and whose parent exists. All others stay in the rescue column, which
@@ -55,11 +55,11 @@ def repair(rows: DataFrame, repairs: Sequence[Repair]) -> DataFrame:
     restored = F.concat(F.array().cast("array<string>"), *(move.moved_paths() for move in moves))
     remaining = F.map_filter(_RESCUED, lambda path, _: ~F.array_contains(RESTORED_COLUMN, path))
     is_untouched = F.array_size(RESTORED_COLUMN) == 0
-    still_rescued = F.when(is_untouched, F.col(RESCUE_COLUMN)).otherwise(F.nullif(F.to_json(remaining), F.lit("{}")))
+    still_rescued = F.when(is_untouched, F.col(rescue_column)).otherwise(F.nullif(F.to_json(remaining), F.lit("{}")))
     return (
-        variants.with_members(rows, _RESCUED, F.col(RESCUE_COLUMN))
+        variants.with_members(rows, _RESCUED, F.col(rescue_column))
         .withColumns({**rewrite(rows.schema, {move.target: move.fill for move in moves}), RESTORED_COLUMN: restored})
-        .withColumn(RESCUE_COLUMN, still_rescued)
+        .withColumn(rescue_column, still_rescued)
         .drop(_RESCUED)
     )
 

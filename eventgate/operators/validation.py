@@ -51,6 +51,11 @@ class Rules:
         """All required names, in the order in which they are checked."""
         return (*self.required_columns, *self.required_paths)
 
+    @property
+    def rescued_in(self) -> str:
+        """The column that holds misfits, whether or not it is checked."""
+        return self.rescue_column or RESCUE_COLUMN
+
     def absent(self, schema: StructType) -> list[str]:
         """Return the required names that a schema lacks. Each of them fails every row."""
         return [name for name in self.required if type_at(schema, parse_path(name)) is None]
@@ -60,6 +65,8 @@ class Rules:
         absent = self.absent(schema)
         for name in absent:
             logger.warning("The required column %s is not in the schema, so every row fails.", name)
+        if self.rescue_column and self.rescue_column not in schema.names:
+            logger.warning("The rescue column %s is not in the schema, so drift is not checked.", self.rescue_column)
         return reduce(operator.and_, (passes for _, passes, _ in self._checks(schema)), F.lit(not absent))
 
     def reason(self, schema: StructType) -> Column:

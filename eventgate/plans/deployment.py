@@ -11,18 +11,18 @@ Each table is fed by its own stream with its own checkpoint, so tables can be re
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import StructType
 
-from eventgate.operators.expectations import Expectations
+from eventgate.operators.expectations import Enforced, Expectations
 from eventgate.operators.routing import event_table
 from eventgate.operators.validation import DEFAULT_RULES, Rules
-from eventgate.retail import CONTRACT, ENVELOPE_EXPECTATIONS, EVENT_TYPES
+from eventgate.retail import CONTRACT, EVENT_TYPES, envelope_expectations
 from eventgate.sources.landing import LANDING_FORMATS, MAX_FILES_PER_BATCH
 from eventgate.sources.warehouse import Warehouse
-from eventgate.streaming.bronze import BRONZE_TABLE, Evolution, NewFieldsError, bronze_flow
+from eventgate.streaming.bronze import BRONZE_TABLE, Evolution, NewFieldsError, bronze_flow, retry_damaged_files
 from eventgate.streaming.flows import Flow, OnStored, RunningFlows
 from eventgate.streaming.silver import (
     BAD_TABLE,
@@ -43,6 +43,10 @@ class Deployment:
 
     All progress lives in the warehouse. To change a setting between runs, make a new deployment over the same
     warehouse, for instance with ``dataclasses.replace``.
+
+    Misfits go to the rescue column that ``rules`` names. ``expectations``, by default those on the envelope, are
+    counted for every table but the quarantine, and ``table_expectations`` adds more for single tables. The tables
+    named in ``enforced`` drop the rows that fail any; bronze cannot be among them, as it must keep everything.
     """
 
     warehouse: Warehouse
@@ -51,14 +55,19 @@ class Deployment:
     contract: StructType = field(default_factory=lambda: CONTRACT)
     evolution: Evolution = Evolution.RESCUE
     rules: Rules = DEFAULT_RULES
-    expectations: Expectations = field(default_factory=ENVELOPE_EXPECTATIONS.copy)
+    expectations: Expectations | None = None
     event_types: Sequence[str] = EVENT_TYPES
     route_new_types: bool = False
     max_files_per_batch: int = MAX_FILES_PER_BATCH
+    table_expectations: Mapping[str, Expectations] = field(default_factory=dict)
+    enforced: Collection[str] = ()
 
     def __post_init__(self) -> None:
         if self.source_format not in LANDING_FORMATS:
             raise ValueError(f"Unknown source format {self.source_format!r}; choose from {sorted(LANDING_FORMATS)}.")
+        named = {*self.enforced, *(self.table_expectations.keys() - {BRONZE_TABLE})}
+        if unfit := named - {GOOD_TABLE, *self.event_tables}:
+            raise ValueError(f"Expectations cannot be set or enforced for {sorted(unfit)}.")
 
     @property
     def event_tables(self) -> list[str]:
@@ -75,6 +84,12 @@ class Deployment:
         """The names of all tables of events, upstream first."""
         return [BRONZE_TABLE, GOOD_TABLE, BAD_TABLE, *self.event_tables]
 
+    def expectations_of(self, table_name: str) -> Expectations:
+        """Return all that one table counts or enforces."""
+        common = envelope_expectations(self.rules.rescued_in) if self.expectations is None else self.expectations
+        expectations = {**common, **self.table_expectations.get(table_name, {})}
+        return Enforced(expectations) if table_name in self.enforced else expectations
+
     def declare(self) -> None:
         """Enter all tables in the catalog without processing anything, as a session without a metastore needs."""
         list(self._layers(self._flow_names()))
@@ -104,6 +119,11 @@ class Deployment:
                     raise
                 logger.warning("Restarting with the new fields %s.", ", ".join(stop.fields))
 
+    def retry_damaged_files(self) -> list[str]:
+        """Take the files that could not be read into bronze, if they now can. Returns those that still cannot."""
+        (ingestion,) = next(self._layers({BRONZE_TABLE}))
+        return retry_damaged_files(ingestion)
+
     def rebuild(self) -> None:
         """Empty all tables, forget their progress and ingest every landed file again under the current settings.
 
@@ -126,17 +146,18 @@ class Deployment:
         """
         warehouse = self.warehouse
         landing = LANDING_FORMATS[self.source_format](warehouse.spark, self.landing, self.max_files_per_batch)
-        ingestion = bronze_flow(landing, warehouse, self.contract, Evolution(self.evolution), self.expectations)
+        evolution, expected = Evolution(self.evolution), self.expectations_of(BRONZE_TABLE)
+        ingestion = bronze_flow(landing, warehouse, self.contract, evolution, expected, self.rules.rescued_in)
         yield [ingestion] if BRONZE_TABLE in selected else []
         if selected <= {BRONZE_TABLE}:
             return
 
         bronze = ingestion.table.stream(self.max_files_per_batch)
-        validation = good_flow(bronze, warehouse, self.rules, self.expectations, self.routed_types)
+        validation = good_flow(bronze, warehouse, self.rules, self.expectations_of(GOOD_TABLE), self.routed_types)
         yield [flow for flow in (validation, bad_flow(bronze, warehouse, self.rules)) if flow.table.name in selected]
 
         routes = [
-            route_flow(warehouse, event_type, self.expectations, self.max_files_per_batch)
+            route_flow(warehouse, event_type, self.expectations_of(event_table(event_type)), self.max_files_per_batch)
             for event_type in self.event_types
             if event_table(event_type) in selected
         ]

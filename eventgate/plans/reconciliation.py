@@ -1,7 +1,7 @@
 """Account for every bronze row across a deployment's tables.
 
-Tables are compared as multisets of whole rows, so each repeat counts. An event that a replay has repaired no longer
-equals its bronze row, and shows up both as unvalidated and as an orphan.
+Tables are compared as multisets of whole rows, so each repeat counts. A bronze row that a replay has repaired is
+expected downstream in its repaired form.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from eventgate.functions.values import fingerprint
 from eventgate.operators.stacking import stack
 from eventgate.plans.deployment import Deployment
+from eventgate.plans.replay import REPAIRS_TABLE
 from eventgate.session import materialize
-from eventgate.sources.warehouse import save
+from eventgate.sources.warehouse import load, save
 from eventgate.streaming.bronze import BRONZE_TABLE
 from eventgate.streaming.silver import BAD_TABLE, GOOD_TABLE
 
@@ -38,7 +39,7 @@ def reconcile(deployment: Deployment) -> DataFrame:
         "n_good": F.col("n_good"),
         "n_bad": F.col("n_bad"),
         "n_routed": F.col("n_routed"),
-        "n_unvalidated": _excess(F.col("n_bronze"), F.col("n_good") + F.col("n_bad")),
+        "n_unvalidated": _excess(F.col("n_expected"), F.col("n_good") + F.col("n_bad")),
         "n_unroutable": F.when(is_routable, 0).otherwise(F.col("n_good")),
         "n_awaiting_route": F.when(is_routable, _excess(F.col("n_good"), F.col("n_routed"))).otherwise(0),
     }
@@ -48,10 +49,12 @@ def reconcile(deployment: Deployment) -> DataFrame:
 
 def _ledger(deployment: Deployment) -> DataFrame:
     """Count each distinct row in each layer, with one scan per table and one shuffle of digests."""
-    layers = {BRONZE_TABLE: "bronze", GOOD_TABLE: "good", BAD_TABLE: "bad"}
+    layers = {BRONZE_TABLE: "bronze", GOOD_TABLE: "good", BAD_TABLE: "bad", "before": "before", "after": "after"}
     table_name = F.col("table_name")
     digest = fingerprint(deployment.warehouse.read(BRONZE_TABLE).columns).alias("digest")
     tables = deployment.warehouse.read_each(deployment.tables, "source", "event_id", "event_type", digest)
+    if (repairs := deployment.warehouse.table(REPAIRS_TABLE)).was_written():
+        tables |= {form: load(repairs).select(f"{form}.*") for form in ("before", "after")}
     return (
         stack(tables, "table_name")
         .groupBy("source", "event_id", "event_type", "digest")
@@ -59,6 +62,7 @@ def _ledger(deployment: Deployment) -> DataFrame:
             *(F.count_if(table_name == name).alias(f"n_{layer}") for name, layer in layers.items()),
             F.count_if(~table_name.isin(*layers)).alias("n_routed"),
         )
+        .withColumn("n_expected", F.col("n_bronze") - F.col("n_before") + F.col("n_after"))
     )
 
 
@@ -67,7 +71,7 @@ def _orphans(entries: DataFrame) -> DataFrame:
         "source",
         "event_id",
         "event_type",
-        _excess(F.col("n_good") + F.col("n_bad"), F.col("n_bronze")).alias("n_not_in_bronze"),
+        _excess(F.col("n_good") + F.col("n_bad"), F.col("n_expected")).alias("n_not_in_bronze"),
         _excess(F.col("n_routed"), F.col("n_good")).alias("n_not_in_good"),
     ).where(F.col("n_not_in_bronze") + F.col("n_not_in_good") > 0)
 

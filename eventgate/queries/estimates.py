@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +12,6 @@ from eventgate.reports import sketches
 from eventgate.retail import CATEGORICAL_PATHS, EVENT_TYPES, GROWING_KEYS, MEASURED_PATHS, order_field
 from eventgate.sources.warehouse import save
 
-logger = logging.getLogger(__name__)
-
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches of events, orders and customers, and estimate their numbers per day and to date."""
@@ -53,8 +49,8 @@ def learn_missing_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ("event_id", order_field("order_id"), "event_type")
     predicted = event_type.predict(events.where(is_held_out | F.col("event_type").isNull()), saved_model, columns)
     proposals = save(warehouse.table("event_type_proposals"), predicted, "Event types proposed from payloads.")
-    for label, n_rows, accuracy in event_type.accuracy_by_type(proposals).collect():
-        logger.info("Accuracy on %d held-out %s events: %.3f.", n_rows, label, accuracy)
+    accuracy = event_type.accuracy_by_type(proposals)
+    save(warehouse.table(event_type.ACCURACY_TABLE), accuracy, "Accuracy on held-out events of each type.").show()
     return proposals
 
 

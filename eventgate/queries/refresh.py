@@ -86,7 +86,7 @@ def expect_all_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     deployment = Deployment(new_warehouse(spark), files_of(data_dir, "retail_events"))
     measured = [name for name in deployment.tables if name != BAD_TABLE]
     deployment.refresh(measured)
-    return expectation_log.totals(deployment.warehouse, measured, list(deployment.expectations))
+    return expectation_log.totals(deployment.warehouse, measured, list(deployment.expectations_of(measured[0])))
 
 
 EXPECT_ALL_METRICS_SQL = f"""

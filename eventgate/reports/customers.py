@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from eventgate.functions.values import ascii_lower
 from eventgate.operators.components import connected_components
 from eventgate.operators.groups import value_periods, with_group_aggregate
-from eventgate.operators.validation import good_rows
+from eventgate.operators.validation import DEFAULT_RULES, Rules, good_rows
 from eventgate.retail import event_time, order_field
 from eventgate.session import materialize
 
 
-def tier_history(events: DataFrame) -> DataFrame:
+def tier_history(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Return each customer's unbroken runs of one loyalty tier. Of tiers seen at the same time, the greatest counts."""
     snapshots = (
-        good_rows(events)
+        good_rows(events, rules)
         .select(order_field("customer.customer_id"), event_time().alias("time"), order_field("customer.loyalty_tier"))
         .dropna()
         .groupBy("customer_id", "time")
@@ -26,13 +26,13 @@ def tier_history(events: DataFrame) -> DataFrame:
     return periods.withColumn("is_current", F.col("valid_to").isNull())
 
 
-def identity_clusters(events: DataFrame) -> DataFrame:
+def identity_clusters(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Group the accounts that share an e-mail address or a phone, directly or through chains of any length.
 
     A cluster is named after its smallest customer id. Each holder of a contact is linked only to its smallest
     holder, so a contact that many accounts share adds one link per account and not one per pair.
     """
-    contacts = materialize(_contacts(events))
+    contacts = materialize(_contacts(events, rules))
     holders = with_group_aggregate(contacts, "contact", F.min("customer_id").alias("first_holder"), "customer_id")
     linked = connected_components(holders.select("customer_id", "first_holder")).toDF("customer_id", "cluster_id")
     sized = with_group_aggregate(linked, "cluster_id", F.count("*").alias("cluster_size"), "customer_id")
@@ -48,7 +48,7 @@ def identity_clusters(events: DataFrame) -> DataFrame:
     )
 
 
-def _contacts(events: DataFrame) -> DataFrame:
+def _contacts(events: DataFrame, rules: Rules) -> DataFrame:
     """List each customer's distinct contacts, with null in place of empty ones and of dummy addresses."""
     email, phone = ascii_lower(F.trim("email")), F.trim("phone")
     contacts = F.array(
@@ -56,7 +56,7 @@ def _contacts(events: DataFrame) -> DataFrame:
         F.when(phone != "", F.concat(F.lit("phone:"), phone)),
     )
     return (
-        good_rows(events)
+        good_rows(events, rules)
         .select(*(order_field(f"customer.{name}") for name in ("customer_id", "email", "phone")))
         .where(F.col("customer_id").isNotNull())
         .select("customer_id", F.explode(contacts).alias("contact"))

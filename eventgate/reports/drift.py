@@ -85,12 +85,12 @@ def drifting_paths(feeds: Mapping[str, DataFrame], contract: StructType) -> Data
     )
 
 
-def rescued_keys(events: DataFrame) -> DataFrame:
+def rescued_keys(events: DataFrame, rescue_column: str = RESCUE_COLUMN) -> DataFrame:
     """Count stored events by the fields that their rescue column names.
 
     Rescued data that is not a JSON object with at least one key counts under a null path.
     """
-    rescued = F.col(RESCUE_COLUMN)
+    rescued = F.col(rescue_column)
     return (
         variants.with_members(events.where(rescued.isNotNull()), "path", rescued)
         .withColumn("path", F.explode_outer(F.array_distinct(F.transform(F.map_keys("path"), without_positions))))

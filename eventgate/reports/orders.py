@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventgate.functions.values import is_finite
+from eventgate.operators.validation import DEFAULT_RULES, Rules
 from eventgate.retail import event_time, order_field, routed_events
 
 # The column that holds the time of each stage of an order.
@@ -26,13 +27,13 @@ _STAGES = {
 _PREDECESSORS = {"purchase": "order", "shipment": "purchase", "refund": "purchase", "return": "shipment"}
 
 
-def lifecycles(events: DataFrame) -> DataFrame:
+def lifecycles(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give each order the earliest time of each stage, and flag stages whose predecessor is missing or later."""
     steps = [(F.col(_STAGES[stage]), F.col(_STAGES[before])) for stage, before in _PREDECESSORS.items()]
     missing_step = reduce(operator.or_, (time.isNotNull() & before.isNull() for time, before in steps))
     out_of_order = reduce(operator.or_, (time < before for time, before in steps)).eqNullSafe(True)
     return (
-        routed_events(events, *_STAGES)
+        routed_events(events, *_STAGES, rules=rules)
         .select(order_field("order_id"), "event_type", event_time().alias("time"))
         .dropna()
         .groupBy("order_id")
@@ -41,7 +42,7 @@ def lifecycles(events: DataFrame) -> DataFrame:
     )
 
 
-def unsettled_purchases(events: DataFrame, tolerance: float = 0.005) -> DataFrame:
+def unsettled_purchases(events: DataFrame, tolerance: float = 0.005, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List the purchases that have no usable total, or whose captured payments in the order's currency miss it."""
     payments = F.arrays_zip(*(order_field(f"payments.{name}").alias(name) for name in ("status", "amount", "currency")))
 
@@ -58,7 +59,7 @@ def unsettled_purchases(events: DataFrame, tolerance: float = 0.005) -> DataFram
         .when(surplus > tolerance, "overpaid")
     )
     return (
-        routed_events(events, "purchase")
+        routed_events(events, "purchase", rules=rules)
         .select(
             "event_id",
             order_field("order_id"),
@@ -72,7 +73,7 @@ def unsettled_purchases(events: DataFrame, tolerance: float = 0.005) -> DataFram
     )
 
 
-def revenue_by_day(events: DataFrame) -> DataFrame:
+def revenue_by_day(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Sum purchases and refunds by event day, channel and currency. Of a resent event, the last copy counts."""
     copy = F.struct(
         "landed_at",
@@ -87,7 +88,7 @@ def revenue_by_day(events: DataFrame) -> DataFrame:
         return F.sum(F.when(_is_type(event_type), F.col("grand_total")).otherwise(0.0))
 
     return (
-        routed_events(events, "purchase", "refund")
+        routed_events(events, "purchase", "refund", rules=rules)
         .withColumn("time", event_time())
         .where(F.col("time").isNotNull() & is_finite(order_field("totals.grand_total")))
         .groupBy("event_id")
@@ -103,14 +104,14 @@ def revenue_by_day(events: DataFrame) -> DataFrame:
     )
 
 
-def return_rates(events: DataFrame) -> DataFrame:
+def return_rates(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count for each product the orders that bought it, that also returned it, and that only returned it.
 
     Purchases meet returns in a grouping by order and product, not in a join, so repeats never multiply.
     """
     bought, returned = F.col("bought"), F.col("returned")
     return (
-        routed_events(events, "purchase", "return")
+        routed_events(events, "purchase", "return", rules=rules)
         .select(order_field("order_id"), "event_type", order_field("products.product_id"))
         .withColumn("product_id", F.explode("product_id"))
         .dropna()

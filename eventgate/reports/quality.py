@@ -53,11 +53,12 @@ def dispositions(
 
 def daily_reasons(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count rejects by landing day, source and reason, beside all that the source delivered that day."""
+    verdict = rules.is_valid(events.schema).alias("is_valid"), rules.reason(events.schema).alias("reason")
     return (
-        events.groupBy(landing_day(), "source", rules.reason(events.schema).alias("reason"))
+        events.groupBy(landing_day(), "source", *verdict)
         .agg(F.count("*").alias("n_rejected"), F.count_distinct("version").alias("n_versions"))
         .withColumn("n_received", F.sum("n_rejected").over(Window.partitionBy("landing_day", "source")))
-        .where(F.col("reason").isNotNull())
+        .where(~F.col("is_valid"))
         .withColumn("share", F.col("n_rejected") / F.col("n_received"))
         .select("landing_day", "source", "reason", "n_rejected", "n_received", "share", "n_versions")
     )
@@ -91,14 +92,14 @@ def regression_alerts(
 
 def latest_rejects(events: DataFrame, rules: Rules = DEFAULT_RULES, per_group: int = 3) -> DataFrame:
     """Pick the rejects of each source and reason that landed last. Each task sends on only its own top rows."""
-    ties = (F.col(name).asc_nulls_last() for name in ("event_id", "order_id", RESCUE_COLUMN))
+    ties = (F.col(name).asc_nulls_last() for name in ("event_id", "order_id", rules.rescued_in))
     newest_first = Window.partitionBy("source", "reason").orderBy(F.desc("landed_at"), *ties)
     return (
         events.withColumns({"reason": rules.reason(events.schema), "order_id": order_field("order_id")})
-        .where(F.col("reason").isNotNull())
+        .where(~rules.is_valid(events.schema))
         .withColumn("example_no", F.row_number().over(newest_first))
         .where(F.col("example_no") <= per_group)
-        .select("source", "reason", "example_no", "landed_at", "event_id", "order_id", RESCUE_COLUMN)
+        .select("source", "reason", "example_no", "landed_at", "event_id", "order_id", rules.rescued_in)
     )
 
 

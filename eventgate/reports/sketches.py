@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventgate.functions.values import is_finite
-from eventgate.retail import landing_day, order_field, routed_events
+from eventgate.operators.validation import DEFAULT_RULES, Rules
+from eventgate.retail import EVENT_TYPES, landing_day, order_field, routed_events
 
 # 2 ** 14 registers give a standard error of 0.8%, in sketches of at most 16 KB.
 _REGISTER_BITS = 14
@@ -50,11 +51,13 @@ def distinct_between(sketches: DataFrame, first_day: date, last_day: date) -> Da
     )
 
 
-def order_value_quantiles(events: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+def order_value_quantiles(
+    events: DataFrame, rank_error: float = 0.0005, rules: Rules = DEFAULT_RULES, types: Sequence[str] = EVENT_TYPES
+) -> DataFrame:
     """Give the exact range and the estimated 1st, 50th and 99th percentile of finite totals per type and currency."""
     total = order_field("totals.grand_total")
     return (
-        routed_events(events)
+        routed_events(events, *types, rules=rules)
         .where(is_finite(total))
         .groupBy("event_type", order_field("currency"))
         .agg(

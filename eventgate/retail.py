@@ -17,8 +17,9 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from eventgate.functions.sql import identifier
 from eventgate.functions.times import strict_time
-from eventgate.operators.validation import good_rows
+from eventgate.operators.validation import DEFAULT_RULES, Rules, good_rows
 
 # The event types that have a table of their own.
 EVENT_TYPES = ("order", "purchase", "refund", "product", "shipment", "return")
@@ -188,6 +189,11 @@ CONTRACT = _record(
 CONTRACT_DDL = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in CONTRACT)
 
 
+def envelope_expectations(rescue_column: str) -> dict[str, str]:
+    """Return the expectations on the envelope of events whose misfits are in the given column."""
+    return ENVELOPE_EXPECTATIONS | {"no_schema_drift": f"{identifier(rescue_column)} IS NULL"}
+
+
 def order_field(path: str) -> Column:
     """Select a field of an event's order, such as ``totals.grand_total``."""
     return F.col(f"payload.order.{path}")
@@ -198,9 +204,9 @@ def event_time() -> Column:
     return strict_time(F.col("event_timestamp"))
 
 
-def routed_events(events: DataFrame, *event_types: str) -> DataFrame:
+def routed_events(events: DataFrame, *event_types: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Keep the good events of the given types, or of all known types if none is given."""
-    return good_rows(events).where(F.col("event_type").isin(*(event_types or EVENT_TYPES)))
+    return good_rows(events, rules).where(F.col("event_type").isin(*(event_types or EVENT_TYPES)))
 
 
 def landing_day() -> Column:

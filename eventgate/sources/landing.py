@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from eventgate.functions.schemas import without_columns
 from eventgate.functions.times import utc_clock
 from eventgate.operators.conform import RECORD, as_records
 from eventgate.session import side_by_side
-from eventgate.sources.columnar_files import scan_files
+from eventgate.sources.columnar_files import file_that_failed, scan_files
 
 logger = logging.getLogger(__name__)
 
@@ -26,17 +27,26 @@ MAX_FILES_PER_BATCH = 10_000
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+class Delivery(NamedTuple):
+    """A batch as one DataFrame per schema, and as one corrupt record, its path, for each file that cannot be read."""
+
+    records: list[DataFrame]
+    damaged: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class Landing:
     """A source of records.
 
-    ``unpack`` turns a micro-batch of ``arrivals`` into one DataFrame per schema. Each has the column ``RECORD`` and
-    the ``metadata`` columns, which describe the delivery and are never drift.
+    ``unpack`` opens a micro-batch of ``arrivals``, given the paths that are known to be damaged. Records have the
+    column ``RECORD`` and the ``metadata`` columns, which describe the delivery and are never drift. ``blame`` names
+    the damaged file of a batch that an error is due to, if any.
     """
 
     arrivals: DataFrame
-    unpack: Callable[[DataFrame], list[DataFrame]]
+    unpack: Callable[[DataFrame, Collection[str]], Delivery]
     metadata: StructType
+    blame: Callable[[Exception, DataFrame], str | None] | None = None
 
 
 def file_stream_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
@@ -51,7 +61,8 @@ def columnar_landing(
     """Watch a folder or glob for Parquet or ORC files of any schema. The stream itself carries only their paths."""
     files = _folder_reader(spark, max_files).format("binaryFile").schema(_FILE_LISTING).load(path)
     metadata = StructType([StructField(LANDED_AT, TimestampNTZType())])
-    return Landing(files.select("path", "modificationTime"), partial(_file_records, file_format=file_format), metadata)
+    unpack, blame = (partial(step, file_format=file_format) for step in (_file_records, file_that_failed))
+    return Landing(files.select("path", "modificationTime"), unpack, metadata, blame)
 
 
 def json_landing(spark: SparkSession, path: str, max_files: int = MAX_FILES_PER_BATCH) -> Landing:
@@ -63,7 +74,7 @@ def json_landing(spark: SparkSession, path: str, max_files: int = MAX_FILES_PER_
 def json_messages(messages: DataFrame, text_column: str) -> Landing:
     """Take JSON records from a column of any stream, skipping blank ones. The other columns are metadata."""
     records = messages.withColumnRenamed(text_column, RECORD).where(F.col(RECORD).rlike(r"(?U)\S"))
-    return Landing(records, lambda batch: [batch], without_columns(records.schema, RECORD))
+    return Landing(records, lambda batch, _: Delivery([batch]), without_columns(records.schema, RECORD))
 
 
 LANDING_FORMATS = {
@@ -77,20 +88,18 @@ def _folder_reader(spark: SparkSession, max_files: int) -> DataStreamReader:
     return file_stream_reader(spark, max_files).option("recursiveFileLookup", True)
 
 
-def _file_records(files: DataFrame, file_format: str) -> list[DataFrame]:
-    """Read a batch of files. One that cannot be read yields a single corrupt record that names it."""
-
+def _file_records(files: DataFrame, damaged: Collection[str], file_format: str) -> Delivery:
     def stamped(rows: DataFrame) -> DataFrame:
         return as_records(rows.withColumn(LANDED_AT, _landed_at(rows)), [LANDED_AT])
 
-    scans = scan_files(files, file_format)
+    scans = scan_files(files.where(~F.col("path").isin(*damaged)) if damaged else files, file_format)
     records = side_by_side(files.sparkSession, stamped, scans.by_schema)
-    if scans.unreadable:
-        logger.warning("%d landed files are unreadable, among them %s.", len(scans.unreadable), scans.unreadable[0])
-        unreadable = files.where(F.col("path").isin(scans.unreadable))
-        landed_at = utc_clock(F.col("modificationTime")).alias(LANDED_AT)
-        records.append(unreadable.select(F.col("path").cast("variant").alias(RECORD), landed_at))
-    return records
+    if not (paths := [*damaged, *scans.unreadable]):
+        return Delivery(records)
+    logger.warning("%d landed files are unreadable, among them %s.", len(paths), paths[0])
+    landed_at = utc_clock(F.col("modificationTime")).alias(LANDED_AT)
+    unreadable = files.where(F.col("path").isin(paths))
+    return Delivery(records, unreadable.select(F.col("path").cast("variant").alias(RECORD), landed_at))
 
 
 def _landed_at(rows: DataFrame) -> Column:

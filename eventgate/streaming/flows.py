@@ -11,10 +11,12 @@ from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from eventgate.operators.expectations import Expectations, Meter
+from eventgate.operators.expectations import Enforced, Expectations, Meter, enforce
 from eventgate.session import session_settings
+from eventgate.sources.landing import LANDED_AT
 from eventgate.sources.warehouse import Table
 from eventgate.streaming import expectation_log
 
@@ -53,21 +55,26 @@ def append_batch(
     label: str,
     expectations: Expectations | None,
     *,
-    narrow: Callable[[DataFrame], DataFrame] | None = None,
     partition_by: Sequence[str] = (),
+    dated: bool = False,
 ) -> None:
     """Append a batch unless the table holds it already, and log how its rows fare against the expectations.
 
-    ``narrow`` filters the rows after they have been counted.
+    Enforced expectations drop rows after they have been counted. A ``dated`` batch has its landing days noted.
     """
     if table.holds(label):
         return
-    meter = Meter(expectations or {})
-    measured = meter.attach(rows) if expectations else rows
+    meter, days = Meter(expectations or {}), Observation()
+    rows = meter.attach(rows) if expectations else rows
+    rows = enforce(rows, expectations) if isinstance(expectations, Enforced) else rows
+    if dated := dated and LANDED_AT in rows.columns:
+        rows = rows.observe(days, *(F.expr(f"date({end}({LANDED_AT})) AS {end}") for end in ("min", "max")))
     with table.appending(label) as folder:
-        (narrow(measured) if narrow else measured).write.partitionBy(*partition_by).parquet(str(folder))
+        rows.write.partitionBy(*partition_by).parquet(str(folder))
         if expectations:
             expectation_log.record(table, label, meter.tallies())
+    if dated and (span := days.get).get("min"):
+        table.note_days(label, span["min"], span["max"])
 
 
 def run(*flows: Flow, on_stored: OnStored | None = None) -> None:

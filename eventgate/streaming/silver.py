@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from eventgate.functions.sql import identifier
 from eventgate.operators import routing, validation
-from eventgate.operators.expectations import Expectations, enforce
+from eventgate.operators.expectations import Enforced, Expectations
 from eventgate.operators.validation import DEFAULT_RULES, Rules
 from eventgate.retail import ENVELOPE_EXPECTATIONS, EVENT_TYPES
 from eventgate.session import side_by_side
@@ -42,7 +43,7 @@ def append_good(
 ) -> None:
     """Append one batch of good events, each to the folder of its route."""
     in_folders = events.withColumn(routing.FOLDER_COLUMN, routing.route_folder(routed_types))
-    append_batch(in_folders, table, label, expectations, partition_by=[routing.FOLDER_COLUMN])
+    append_batch(in_folders, table, label, expectations, partition_by=[routing.FOLDER_COLUMN], dated=True)
 
 
 def bad_flow(events: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> Flow:
@@ -85,12 +86,13 @@ def route_discovery_flow(warehouse: Warehouse) -> Flow:
         side_by_side(warehouse.spark, declare_view, routes.snapshot(label).toLocalIterator())
 
     # A catalog without a metastore forgets its views between sessions.
-    side_by_side(warehouse.spark, declare_view, routes.read().toLocalIterator())
+    if routes.was_written():
+        known = warehouse.spark.sql(f"SHOW TABLES IN {identifier(*warehouse.namespace)}")
+        forgotten = routes.read().join(known, F.col("table_name") == F.col("tableName"), "left_anti")
+        side_by_side(warehouse.spark, declare_view, forgotten.toLocalIterator())
     return Flow(routes, types, write)
 
 
 def enforcing_flow(rows: DataFrame, table: Table, expectations: Expectations) -> Flow:
     """Append only the rows that meet every expectation. The log counts all rows, so it shows what was dropped."""
-    table.declare(rows.schema, "Rows that meet every expectation.")
-    narrow = partial(enforce, expectations=expectations)
-    return Flow(table, rows, lambda batch, label: append_batch(batch, table, label, expectations, narrow=narrow))
+    return append_flow(rows, table, "Rows that meet every expectation.", Enforced(expectations))

@@ -88,6 +88,11 @@ def test_a_saved_model_scores_later_events(settings, capsys, name, finding):
     assert finding in capsys.readouterr().out
 
 
+def test_learning_event_types_stores_the_accuracy_on_later_events(spark, schema, settings):
+    main(["learn", "event-type", settings, "--before", "2025-04-01"])
+    assert spark.table(f"{schema}.event_type_accuracy").collect() == [("purchase", 1, 1.0)]
+
+
 def test_later_runs_route_and_derive_what_a_replay_released(spark, schema, settings, capsys):
     main(["replay", settings, "--rename", "release", "version"])
     spark.range(100, 130).write.saveAsTable(f"{schema}.trips")

@@ -14,7 +14,7 @@ from eventgate.functions.schemas import with_fields
 from eventgate.reports.drift import schema_differences
 from eventgate.retail import CONTRACT
 from eventgate.sources.columnar_files import FEW_FILES, list_files, scan_files
-from eventgate.streaming.bronze import BRONZE_TABLE, Evolution, NewFieldsError
+from eventgate.streaming.bronze import BRONZE_TABLE, DAMAGED_FILES_TABLE, Evolution, NewFieldsError
 from eventgate.streaming.silver import BAD_TABLE
 from tests.building import column, event
 
@@ -67,6 +67,47 @@ def test_odd_files_do_not_stop_the_run(deployment, inbox):
     assert [row["_corrupt_record"].rpartition("/")[2] for row in corrupt] == ["broken.parquet", "clock.parquet"]
 
 
+def test_both_encodings_of_nanosecond_times_land_in_one_batch(deployment, inbox):
+    for name in ("int96", "int64"):
+        table = pa.table({"event_id": [name], "at": pa.array([5000], pa.timestamp("ns"))})
+        pq.write_table(table, inbox.folder / f"{name}.parquet", use_deprecated_int96_timestamps=name == "int96")
+    assert {name: [*rescued] for name, rescued in rescued_by_id(ingest(deployment)).items()} == {
+        "int96": ["at"],
+        "int64": ["at"],
+    }
+
+
+def test_damaged_files_are_listed_while_others_land_and_can_be_retried(deployment, inbox):
+    dropping = replace(deployment, evolution=Evolution.NONE)
+    inbox.land(event("healthy"))
+    files = [inbox.land(event(name), name=f"{name} %20.parquet") for name in ("cut", "garbled")]
+    originals = [file.read_bytes() for file in files]
+    # Made-up damage: one file lacks its end, and the other has a good footer but bad pages.
+    files[0].write_bytes(originals[0][:100])
+    files[1].write_bytes(originals[1][:4] + b"\xff" * 60 + originals[1][64:])
+    markers = column(ingest(dropping).where("event_id IS NULL"), "_rescued_data")
+    paths = [f"file:{file}" for file in files]
+    assert [json.loads(text)["_corrupt_record"] for text in markers] == paths
+    assert column(dropping.warehouse.read(DAMAGED_FILES_TABLE), "path") == paths
+    for n_mended, (file, content) in enumerate(zip(files, originals, strict=True), 1):
+        file.write_bytes(content)
+        assert dropping.retry_damaged_files() == paths[n_mended:]
+    assert column(ingest(dropping)) == ["cut", "garbled", "healthy", None, None]
+
+
+def test_footers_that_only_spark_can_open_take_few_jobs(spark, inbox, caplog):
+    for number in range(30):
+        inbox.land_as_is({"event_id": "e", "version": number or "text"})
+    context = spark.sparkContext
+    context._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landed.link./in", inbox.folder.as_uri())
+    context.setJobGroup("footers", "Reading footers")
+    scans = scan_files(list_files(spark, "viewfs://landed/in"))
+    n_jobs = len(context.statusTracker().getJobIdsForGroup("footers"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(rows.count() for rows in scans.by_schema) == [1, 29]
+    assert n_jobs < 8 and "Arrow cannot open 30 files" in caplog.text
+
+
 def test_files_without_rows_or_without_any_known_column_are_taken_in(deployment, inbox):
     (inbox.folder / "nothing.parquet").touch()
     assert ingest(deployment).count() == 0

@@ -5,6 +5,8 @@ import json
 import pytest
 
 from eventgate.operators.repair import RESTORED_COLUMN, WHOLE_NUMBER, convert, rename, repair
+from eventgate.plans.jobs import REPORTS, Events
+from eventgate.plans.reconciliation import ORPHANS_TABLE, reconcile
 from eventgate.plans.replay import replay
 from eventgate.streaming import expectation_log
 from eventgate.streaming.silver import BAD_TABLE, GOOD_TABLE
@@ -65,3 +67,14 @@ def test_the_next_replay_finishes_one_that_crashed_after_its_commit(quarantined,
     replay(quarantined, RENAMES)
     assert column(quarantined.warehouse.read(GOOD_TABLE)) == ["good", "renamed"]
     assert column(quarantined.warehouse.read(BAD_TABLE)) == ["hopeless"]
+
+
+def test_the_accounts_balance_after_a_replay_and_an_idle_one_writes_nothing(quarantined):
+    replay(quarantined, RENAMES)
+    quarantined.refresh()
+    assert reconcile(quarantined).collect() == [("web", 3, 2, 1, 2, 0, 0, 0)]
+    assert quarantined.warehouse.read(ORPHANS_TABLE).isEmpty()
+    assert column(REPORTS["rejects"](Events(quarantined))) == ["hopeless"]
+    version = str(quarantined.warehouse.table(BAD_TABLE).location)
+    replay(quarantined, RENAMES)
+    assert str(quarantined.warehouse.table(BAD_TABLE).location) == version
