@@ -7,6 +7,7 @@ footer, and each group of files with the same schema then gets a scan of its own
 from __future__ import annotations
 
 import hashlib
+import itertools
 import logging
 import re
 from collections import defaultdict
@@ -30,6 +31,7 @@ logger = logging.getLogger(__name__)
 FEW_FILES = 64
 # Spark can hand Python a footer only by reading the whole file, which is worth it up to this size.
 _MAX_FETCHED_BYTES = 128 << 20
+_FILES_PER_JOB = 10_000
 # The errors with which Spark rejects a file for its content. Any other must fail the run, so that it is tried again.
 _BAD_CONTENT = "CANNOT_READ_FILE_FOOTER|PARQUET_TYPE_(ILLEGAL|NOT_RECOGNIZED|NOT_SUPPORTED)|COLUMN_ALREADY_EXISTS"
 
@@ -56,7 +58,8 @@ def scan_files(files: DataFrame, file_format: str = "parquet") -> Scans:
     paths = [path for (path,) in files.select("path").collect()]
     if len(paths) <= FEW_FILES:
         return _scans_of_few(files.sparkSession, paths, file_format)
-    return _scans(files.sparkSession, dict(_with_digest(files, file_format).collect()), file_format)
+    digests = _completed(files.sparkSession, dict(_with_digest(files, file_format).collect()), file_format)
+    return _scans(files.sparkSession, digests, file_format)
 
 
 def file_that_failed(error: Exception, files: DataFrame, file_format: str) -> str | None:
@@ -78,11 +81,15 @@ def scan_one_file_per_schema(files: DataFrame, file_format: str = "parquet") ->
     if len(paths) <= FEW_FILES:
         return _scans_of_few(files.sparkSession, paths, file_format)
     examples = _with_digest(files, file_format).groupBy("digest").agg(F.min("path").alias("path"))
-    return _scans(files.sparkSession, dict(examples.select("path", "digest").collect()), file_format)
+    spark, path_by_digest = files.sparkSession, {}
+    for some in itertools.batched(examples.select("path", "digest").toLocalIterator(), _FILES_PER_JOB):
+        path_by_digest |= {digest: path for path, digest in _completed(spark, dict(some), file_format).items()}
+    return _scans(spark, {path: digest for digest, path in path_by_digest.items()}, file_format)
 
 
 def _scans_of_few(spark: SparkSession, paths: list[str], file_format: str) -> Scans:
-    return _scans(spark, {path: _schema_digest(path, file_format) for path in paths}, file_format)
+    digests = {path: _schema_digest(path, file_format) for path in paths}
+    return _scans(spark, _completed(spark, digests, file_format), file_format)
 
 
 def _with_digest(files: DataFrame, file_format: str) -> DataFrame:
@@ -132,11 +139,16 @@ def _digests_through_spark(spark: SparkSession, paths: list[str]) -> dict[str, s
     return {path: value for path, value in found if value}
 
 
-def _scans(spark: SparkSession, digest_by_path: dict[str, str], file_format: str) -> Scans:
+def _completed(spark: SparkSession, digest_by_path: dict[str, str], file_format: str) -> dict[str, str]:
+    """Let Spark digest what Arrow could not open. Each file that is left over costs a job of its own."""
     if unopened := [path for path, digest in digest_by_path.items() if digest == path]:
         logger.warning("Arrow cannot open %d files, such as %s, so Spark reads them.", len(unopened), unopened[0])
     if len(unopened) > 1 and file_format == "parquet":
-        digest_by_path = digest_by_path | _digests_through_spark(spark, unopened)
+        return digest_by_path | _digests_through_spark(spark, unopened)
+    return digest_by_path
+
+
+def _scans(spark: SparkSession, digest_by_path: dict[str, str], file_format: str) -> Scans:
     paths_by_digest, paths_by_schema = defaultdict(list), defaultdict(list)
     for path, digest in sorted(digest_by_path.items()):
         paths_by_digest[digest].append(path)

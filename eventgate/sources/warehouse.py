@@ -188,6 +188,8 @@ class Table:
 
     def read_landed(self, since: date | None, before: date | None) -> DataFrame:
         """Read the writes that may hold rows of these landing days. The files of the others are not even listed."""
+        if not (since or before):
+            return self.read()
         spans = (name.split("_", 2) for name in (self.folder / "days").names())
         start, end = str(since or date.min), str(before or date.max)
         outside = {label for first, last, label in spans if last < start or first >= end}
