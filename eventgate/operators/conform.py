@@ -153,14 +153,17 @@ def _parse(records: DataFrame, contract: StructType, rescue_column: str | None)
     """Parse JSON text into ``_CLEAN`` where it plainly fits, and otherwise into a VARIANT ``RECORD``.
 
     Text that is not one valid JSON object becomes a JSON string, which makes the whole record a misfit. Python sees
-    only the texts that Spark's parser may have refused for their size, and cleans the valid ones.
+    only the texts that Spark's parser may have refused for their size, and cleans the valid ones. A batch is first
+    searched for such texts, so that the usual one needs no Python workers at all.
     """
     text, is_clean = F.col(RECORD), F.col("_is_clean")
     as_object = F.when(text.rlike(r"\A\s*\{"), variants.parse_json(records.sparkSession, text))
-    refused = F.when(outsize_json.may_be_outsize(text) & as_object.isNull(), text)
-    clean = partial(conform_json.cleaned, contract=contract, rescue_column=rescue_column)
+    is_suspect, cleaned = outsize_json.may_be_outsize(text), F.lit(None).cast("string")
+    if records.isStreaming or records.where(is_suspect).count():
+        clean = partial(conform_json.cleaned, contract=contract, rescue_column=rescue_column)
+        cleaned = outsize_json.on_valid_json(clean, StringType(), F.when(is_suspect & as_object.isNull(), text))
     return (
-        records.withColumn("_cleaned", outsize_json.on_valid_json(clean, StringType(), refused))
+        records.withColumn("_cleaned", cleaned)
         .withColumn("_is_clean", F.col("_cleaned").isNotNull() | text.rlike(conform_json.clean_pattern(contract)))
         .withColumn(_CLEAN, F.when(is_clean, F.from_json(F.coalesce("_cleaned", text), contract, _ANY_STRING_LENGTH)))
         .withColumn(RECORD, F.when(~is_clean, F.coalesce(as_object, text.cast("variant"))))

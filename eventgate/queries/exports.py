@@ -24,7 +24,8 @@ def read_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ``.json`` exports with inferred columns, and pick the order fields that have their usual types."""
     order = StructType.fromDDL(_ORDER_RECORD)
     files = record_files.parse_json_files(read(spark, data_dir, "export_files"))
-    records = record_files.json_records(_after_listing_rejects(files), _NUMBER_HINTS, order.names)
+    _report(record_files.rejected_files(files))
+    records = record_files.json_records(files.withColumnRenamed("file_id", "_file_id"), _NUMBER_HINTS, order.names)
     orders = conform(records, order, keep=["_file_id"], rescue=False)
     return orders.selectExpr(
         "_file_id AS file_id", "order_id", "store_id", "status", "line_count", "gift", "totals.grand_total", "notes"
@@ -34,14 +35,14 @@ def read_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ``.csv`` exports by their own headers, with every column as text."""
     columns = ("order_id", "store_id", "status", "grand_total", "notes")
-    files = _after_listing_rejects(read(spark, data_dir, "export_files"))
-    return record_files.csv_records(files, columns).selectExpr("_file_id AS file_id", *columns)
+    files = read(spark, data_dir, "export_files")
+    _report(record_files.unsupported_files(files))
+    return record_files.csv_records(files, columns).select("file_id", *columns)
 
 
-def _after_listing_rejects(files: DataFrame) -> DataFrame:
-    """Pass the exports on, after listing those that cannot be loaded in a table and warning about them."""
-    table = new_warehouse(files.sparkSession).table("rejected_exports")
-    rejected = save(table, record_files.rejected_files(files), "Export files that were not loaded, and why.")
-    for problem, n_files in rejected.groupBy("problem").count().collect():
+def _report(rejected: DataFrame) -> None:
+    """List the exports that cannot be loaded in a table, and warn about them."""
+    table = new_warehouse(rejected.sparkSession).table("rejected_exports")
+    stored = save(table, rejected, "Export files that were not loaded, and why.")
+    for problem, n_files in stored.groupBy("problem").count().collect():
         logger.warning("Skipped %d export files (%s); see %s.", n_files, problem, table.qualified_name)
-    return files.withColumnRenamed("file_id", "_file_id")

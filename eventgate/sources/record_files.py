@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
@@ -50,8 +50,23 @@ def load_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_json_files(files: DataFrame) -> DataFrame:
-    """Parse the ``.json`` files once and store the result, for :func:`json_records` and :func:`rejected_files`."""
-    return materialize(_with_elements(files))
+    """Parse the ``.json`` files once and store the result, for :func:`json_records` and :func:`rejected_files`.
+
+    Each file's text is replaced by its elements, which are null unless it is a ``.json`` file with a valid array.
+    """
+    text, seen = F.when(_has_suffix("json"), F.col("file_text")), Observation()
+    whole = variants.parse_json(files.sparkSession, text).try_cast("array<variant>")
+    parsed = materialize(
+        files.withColumn(_ELEMENTS, F.when(F.octet_length(text) <= _MAX_BYTES_PARSED_WHOLE, whole))
+        .withColumn("file_text", F.when(F.col(_ELEMENTS).isNull() & outsize_json.may_be_outsize(text), text))
+        .observe(seen, F.count("file_text").alias("n_refused"))
+    )
+    if not seen.get.get("n_refused"):
+        return parsed.drop("file_text")
+    cut = outsize_json.on_valid_json(_element_texts, ArrayType(StringType()), F.col("file_text"))
+    refused = parsed.where(F.col("file_text").isNotNull()).withColumn(_ELEMENTS, cut).drop("file_text")
+    one_by_one = refused.withColumn(_ELEMENTS, F.transform(_ELEMENTS, lambda element: F.try_parse_json(element)))
+    return parsed.where(F.col("file_text").isNull()).drop("file_text").union(materialize(one_by_one))
 
 
 def json_records(
@@ -112,10 +127,16 @@ def rejected_files(files: DataFrame) -> DataFrame:
         .when(_has_suffix("json") & ~_all_objects(F.col(_ELEMENTS)), NOT_A_JSON_ARRAY)
         .when(~_has_suffix("json") & ~_has_suffix("csv"), UNSUPPORTED_SUFFIX)
     )
-    parsed = files if _ELEMENTS in files.columns else _with_elements(files)
+    parsed = files if _ELEMENTS in files.columns else parse_json_files(files)
     return parsed.withColumn("problem", problem).where(F.col("problem").isNotNull()).drop(_ELEMENTS)
 
 
+def unsupported_files(files: DataFrame) -> DataFrame:
+    """List only those of the :func:`rejected_files` that their suffix rules out, without reading any text."""
+    others = files.where(~_has_suffix("json") & ~_has_suffix("csv"))
+    return others.drop("file_text").withColumn("problem", F.lit(UNSUPPORTED_SUFFIX))
+
+
 def _has_suffix(suffix: str) -> Column:
     return F.col("file_name").rlike(rf"(?i)\.{suffix}\z")
 
@@ -124,23 +145,6 @@ def _other_columns(files: DataFrame) -> list[str]:
     return [identifier(name) for name in files.columns if name not in ("file_name", "file_text", _ELEMENTS)]
 
 
-def _with_elements(files: DataFrame) -> DataFrame:
-    """Replace each file's text by its elements, which are null unless it is a ``.json`` file with a valid array."""
-    spark, text = files.sparkSession, F.when(_has_suffix("json"), F.col("file_text"))
-    is_modest = F.octet_length(text) <= _MAX_BYTES_PARSED_WHOLE
-    whole = F.when(is_modest, variants.parse_json(spark, text).try_cast("array<variant>"))
-    refused = F.when(F.col(_ELEMENTS).isNull() & outsize_json.may_be_outsize(text), text)
-    cut = outsize_json.on_valid_json(_element_texts, ArrayType(StringType()), F.col("file_text"))
-    one_by_one = F.transform(F.col("file_text"), lambda element: F.try_parse_json(element))
-    return (
-        files.withColumn(_ELEMENTS, whole)
-        .withColumn("file_text", refused)
-        .withColumn("file_text", cut)
-        .withColumn(_ELEMENTS, F.coalesce(_ELEMENTS, one_by_one))
-        .drop("file_text")
-    )
-
-
 def _element_texts(text: str) -> list[str]:
     return list(outsize_json.reduced_elements(text))
 
