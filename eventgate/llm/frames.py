@@ -47,10 +47,11 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, key: Column, max_rows: int) -> DataFrame:
-    """Store at most ``max_rows`` rows, chosen by the hash of a key. Tasks pass on only about their share of them."""
-    draw = F.pmod(F.xxhash64(key), F.lit(_DRAWS))
-    thinned = rows.where(draw < _DRAWS * min(1.25 * max_rows / max(rows.count(), 1), 1))
-    return stored(thinned.orderBy(draw).limit(max_rows))
+    """Store at most ``max_rows`` rows with distinct keys, chosen by hash. Tasks pass on only about their share."""
+    draw = private_name()
+    drawn = rows.withColumn(draw, F.pmod(F.xxhash64(key), F.lit(_DRAWS)))
+    thinned = drawn.where(F.col(draw) < _DRAWS * min(1.25 * max_rows / max(rows.count(), 1), 1))
+    return stored(thinned.dropDuplicates([draw]).orderBy(draw).limit(max_rows).drop(draw))
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
