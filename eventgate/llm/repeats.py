@@ -49,7 +49,7 @@ def remove_repeats(
 ) -> DataFrame:
     """Remove each byte under a string of ``min_length`` bytes that also starts earlier in the corpus.
 
-    Earlier means in a document with a smaller id, or further left in the same one. Strings never cross documents,
+    Earlier means under a smaller integer id, or further left in the same document. Strings never cross documents,
     may overlap, and are judged on the input. The result gains ``removed_spans``, the maximal removed runs as offsets
     into the UTF-8 bytes; ``kept_bytes``; and ``kept_text``, in which the rest of a cut character reads U+FFFD.
 
@@ -186,10 +186,13 @@ def _cut_fragments(length: int, batch: pa.RecordBatch) -> dict:
 
     chosen = chosen[np.lexsort([keys[owners[chosen]], ranks[owners[chosen]]])]
     sizes = ends - begins + length - 1
-    parts = np.array_split(chosen, len(chosen) // _FRAGMENTS_AT_ONCE + 1)
-    strings = pa.concat_arrays([unpacked(data[ranges(begins[part], sizes[part])], sizes[part]) for part in parts])
-    earliest = np.unique(strings.dictionary_encode().indices, return_index=True)[1]
-    chosen, n_suspects = chosen[earliest], len(suspects[0])
+    parts = [
+        _first_of_each(part, unpacked(data[ranges(begins[part], sizes[part])], sizes[part]))
+        for part in np.array_split(chosen, len(chosen) // _FRAGMENTS_AT_ONCE + 1)
+    ]
+    numbers, strings = zip(*parts, strict=True)
+    chosen, strings = _first_of_each(np.concatenate(numbers), pa.concat_arrays(strings))
+    n_suspects = len(suspects[0])
 
     rows, firsts, lasts = np.concatenate([(owners[chosen], begins[chosen], ends[chosen]), suspects], axis=1)
     return {
@@ -199,10 +202,15 @@ def _cut_fragments(length: int, batch: pa.RecordBatch) -> dict:
         "end": lasts - offsets[rows],
         "anchor": _padded(hashes[chosen], n_suspects),
         "lead": _padded(positions[chosen] - begins[chosen], n_suspects),
-        "bytes": _padded(strings.take(earliest), n_suspects),
+        "bytes": _padded(strings, n_suspects),
     }
 
 
+def _first_of_each(numbers: np.ndarray, strings: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    encoded = strings.dictionary_encode()
+    return numbers[np.unique(encoded.indices, return_index=True)[1]], encoded.dictionary
+
+
 def _padded(values: np.ndarray | pa.Array, n_nulls: int) -> pa.Array:
     values = pa.array(values)
     return pa.concat_arrays([values, pa.nulls(n_nulls, values.type)])

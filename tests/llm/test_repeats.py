@@ -64,5 +64,10 @@ def test_one_of_two_texts_under_an_id_keeps_their_passage(spark):
     assert sorted(row.kept_text for row in result) in ([f"é{passage}", "�"], [f"©{passage}", "�"])
 
 
+def test_millions_of_one_letter_leave_only_the_first(spark):
+    row = remove_repeats(documents(spark, [(1, "a" * 3_000_000)])).select("removed_spans", "kept_text").first()
+    assert row == ([(1, 3_000_000)], "a")
+
+
 def test_no_documents(spark):
     assert_exact(spark, [], 100)
