@@ -82,11 +82,12 @@ def drop_near_duplicates(
     text: str = "text",
 ) -> DataFrame:
     """Keep exactly one row of each group, unchanged: one with the smallest id, where null ids come last."""
-    name = private_name()
     groups = near_duplicate_groups(documents, shingle_words, max_distance, id_column, text)
-    leaders = stored(groups.select(F.col("leader").alias(name)).distinct())
-    distinct = documents.withColumn(name, identity(id_column, text)).dropDuplicates([name])
-    return distinct.join(leaders, name, "left_semi").drop(name)
+    # With flat keys, unlike a struct, the join reuses the shuffle that drops repeated rows.
+    document, fields = identity(id_column, text), {private_name(): field for field in ("key", "rank")}
+    leaders = stored(groups.select(*(F.col("leader")[field].alias(name) for name, field in fields.items())).distinct())
+    keyed = documents.withColumns({name: document[field] for name, field in fields.items()})
+    return keyed.dropDuplicates([*fields]).join(leaders, [*fields], "left_semi").drop(*fields)
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int = 3, max_shard: int = MAX_SHARD) -> DataFrame:
