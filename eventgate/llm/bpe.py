@@ -48,6 +48,12 @@ def decode(documents: DataFrame, rank_file: str, token_ids: str = "token_ids") -
     return with_computed(documents, codec.decode, "decoded binary", ids)
 
 
+def round_trip(documents: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
+    """Add what :func:`encode` and then :func:`decode` would, with one Python worker for each task instead of two."""
+    codec = _Codec(_broadcast_ranks(documents.sparkSession, rank_file))
+    return with_computed(documents, codec.round_trip, "token_ids array<int>, decoded binary", utf8(text))
+
+
 def safe_pieces(text: str, piece_chars: int) -> Iterator[str]:
     """Cut a text at the first safe boundary after every ``piece_chars`` characters."""
     begin = 0
@@ -78,6 +84,10 @@ class _Codec:
     def decode(self, token_ids: pa.Array) -> dict:
         return {"decoded": pa.array([self._decode_ids(ids.values) for ids in token_ids], pa.binary())}
 
+    def round_trip(self, texts: pa.Array) -> dict:
+        encoded = self.encode(texts)
+        return encoded | self.decode(encoded["token_ids"])
+
     @cached_property
     def _splitting(self) -> tiktoken.Encoding:
         return self._encoding(SPLIT_PATTERN)

@@ -62,7 +62,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode its tokens again."""
-    return bpe.decode(bpe.encode(read(spark, data_dir, "documents"), rank_file()), rank_file()).select(
+    return bpe.round_trip(read(spark, data_dir, "documents"), rank_file()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
