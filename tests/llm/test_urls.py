@@ -1,6 +1,5 @@
 """URL rules and lists give exact verdicts, however full the Bloom filter is."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from eventgate.llm.queries import URL_RULES
