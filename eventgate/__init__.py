@@ -5,6 +5,7 @@ import sys
 from pyspark import cloudpickle
 
 from eventgate.operators.conform import conform
+from eventgate.operators.expectations import Enforced
 from eventgate.operators.validation import Rules, quarantine, split
 from eventgate.plans.deployment import Deployment
 from eventgate.retail import CONTRACT
@@ -16,6 +17,7 @@ from eventgate.streaming.bronze import Evolution, NewFieldsError
 __all__ = [
     "CONTRACT",
     "Deployment",
+    "Enforced",
     "Evolution",
     "Namespace",
     "NewFieldsError",

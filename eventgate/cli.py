@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from eventgate.operators import repair
+from eventgate.operators.expectations import Enforced
 from eventgate.operators.routing import TABLE_PREFIX
 from eventgate.operators.validation import DEFAULT_RULES, ERROR_COLUMN, Rules
 from eventgate.plans.daily import run_daily
@@ -76,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
         "--expect", nargs=2, action="append", default=[], metavar=("NAME", "SQL"), help="also count this expectation"
     )
     deployment.add_argument("--expect-on", nargs=3, action="append", default=[], metavar=("TABLE", "NAME", "SQL"))
+    deployment.add_argument("--enforce-on", nargs=3, action="append", default=[], metavar=("TABLE", "NAME", "SQL"))
     deployment.add_argument("--enforce", nargs="+", default=[], metavar="TABLE", help="drop the rows that fail any")
     deployment.add_argument("--rescue-column", default=DEFAULT_RULES.rescue_column, help="where misfits are kept")
     deployment.add_argument("--event-types", nargs="*", default=EVENT_TYPES, help="types that get a table")
@@ -132,6 +134,8 @@ def _deployment(spark: SparkSession, args: argparse.Namespace) -> Deployment:
     table_expectations = {}
     for table, name, sql in args.expect_on:
         table_expectations.setdefault(table, {})[name] = sql
+    for table, name, sql in args.enforce_on:
+        table_expectations.setdefault(table, {})[name] = Enforced(sql)
     return Deployment(
         _warehouse(spark, args),
         args.landing,

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 Expectations = Mapping[str, str]
 
 
-class Enforced(dict[str, str]):
-    """Expectations that a table not only counts, but drops the rows that fail."""
+class Enforced(str):
+    """The SQL of an expectation whose failing rows a table drops. Plain SQL is only counted."""
 
 
 class Tally(NamedTuple):
@@ -25,6 +25,16 @@ class Tally(NamedTuple):
     n_failed: int
 
 
+def all_enforced(expectations: Expectations) -> Expectations:
+    """Mark every expectation as enforced."""
+    return {name: Enforced(sql) for name, sql in expectations.items()}
+
+
+def only_enforced(expectations: Expectations) -> Expectations:
+    """Leave out the expectations that are only counted."""
+    return {name: sql for name, sql in expectations.items() if isinstance(sql, Enforced)}
+
+
 def meets_all(expectations: Expectations) -> Column:
     """Tell whether a row meets every expectation; never null."""
     return reduce(operator.and_, (F.expr(sql).eqNullSafe(True) for sql in expectations.values()), F.lit(True))

@@ -14,14 +14,16 @@ import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from eventgate.operators.expectations import Enforced, Expectations
+from eventgate.operators.expectations import Expectations, all_enforced, only_enforced
 from eventgate.operators.routing import event_table
 from eventgate.operators.validation import DEFAULT_RULES, Rules
 from eventgate.retail import CONTRACT, EVENT_TYPES, envelope_expectations
 from eventgate.sources.landing import LANDING_FORMATS, MAX_FILES_PER_BATCH
 from eventgate.sources.warehouse import Warehouse
+from eventgate.streaming import expectation_log
 from eventgate.streaming.bronze import BRONZE_TABLE, Evolution, NewFieldsError, bronze_flow, retry_damaged_files
 from eventgate.streaming.flows import Flow, OnStored, RunningFlows
 from eventgate.streaming.silver import (
@@ -45,8 +47,9 @@ class Deployment:
     warehouse, for instance with ``dataclasses.replace``.
 
     Misfits go to the rescue column that ``rules`` names. ``expectations``, by default those on the envelope, are
-    counted for every table but the quarantine, and ``table_expectations`` adds more for single tables. The tables
-    named in ``enforced`` drop the rows that fail any; bronze cannot be among them, as it must keep everything.
+    counted for every table but the quarantine, and ``table_expectations`` adds more for single tables. A table drops
+    the rows that fail an expectation whose SQL is marked as ``Enforced``, and a table named in ``enforced`` those that
+    fail any. Dropped rows stay in the table upstream. Bronze enforces nothing, as it must keep everything.
     """
 
     warehouse: Warehouse
@@ -68,6 +71,8 @@ class Deployment:
         named = {*self.enforced, *(self.table_expectations.keys() - {BRONZE_TABLE})}
         if unfit := named - {GOOD_TABLE, *self.event_tables}:
             raise ValueError(f"Expectations cannot be set or enforced for {sorted(unfit)}.")
+        if dropping := only_enforced(self.expectations_of(BRONZE_TABLE)):
+            raise ValueError(f"{BRONZE_TABLE} keeps every row, so it cannot enforce {sorted(dropping)}.")
 
     @property
     def event_tables(self) -> list[str]:
@@ -88,7 +93,12 @@ class Deployment:
         """Return all that one table counts or enforces."""
         common = envelope_expectations(self.rules.rescued_in) if self.expectations is None else self.expectations
         expectations = {**common, **self.table_expectations.get(table_name, {})}
-        return Enforced(expectations) if table_name in self.enforced else expectations
+        return all_enforced(expectations) if table_name in self.enforced else expectations
+
+    def expectation_counts(self, tables: Sequence[str] | None = None) -> DataFrame:
+        """Tell how many of all rows ever offered to the named tables, or to all, met each expectation."""
+        names = [name for name in self.tables if name != BAD_TABLE] if tables is None else tables
+        return expectation_log.summary(self.warehouse, {name: self.expectations_of(name) for name in names})
 
     def declare(self) -> None:
         """Enter all tables in the catalog without processing anything, as a session without a metastore needs."""

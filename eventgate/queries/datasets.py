@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,10 +57,10 @@ def in_history() -> Column:
     return landed_between(before=END_OF_HISTORY)
 
 
-def new_warehouse(spark: SparkSession, prefix: str = "eventgate") -> Warehouse:
-    """Create an empty warehouse in a schema and a folder of its own."""
+def new_warehouse(spark: SparkSession, prefix: str = "eventgate", names: Mapping[str, str] | None = None) -> Warehouse:
+    """Create an empty warehouse in a schema and a folder of its own. ``names`` renames tables in the catalog."""
     namespace = Namespace(spark.catalog.currentCatalog(), f"{prefix}_{uuid.uuid4().hex[:12]}")
-    return Warehouse(spark, scratch_folder(spark), namespace)
+    return Warehouse(spark, scratch_folder(spark), namespace, names)
 
 
 def table_sizes(deployment: Deployment) -> DataFrame:

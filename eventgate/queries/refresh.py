@@ -12,13 +12,15 @@ from eventgate.functions.schemas import with_fields
 from eventgate.functions.values import exact_sum
 from eventgate.operators import repair
 from eventgate.operators.conform import RESCUE_COLUMN, rescued_values
-from eventgate.operators.stacking import count_each
-from eventgate.operators.validation import ERROR_COLUMN
+from eventgate.operators.expectations import Enforced, all_enforced
+from eventgate.operators.routing import TABLE_PREFIX, event_table
+from eventgate.operators.stacking import count_each, stack
+from eventgate.operators.validation import ERROR_COLUMN, Rules
 from eventgate.plans.deployment import Deployment
 from eventgate.plans.replay import replay
-from eventgate.queries.datasets import ALL_FEEDS, files_of, new_warehouse, table_sizes
-from eventgate.queries.sql_parts import DRIFT, IS_GOOD, TABLE_NAMES, ingested, stored
-from eventgate.retail import CONTRACT, order_field
+from eventgate.queries.datasets import ALL_FEEDS, DRIFTING_FEEDS, files_of, new_warehouse, table_sizes
+from eventgate.queries.sql_parts import DRIFT, GOOD_EVENTS, IS_GOOD, TABLE_NAMES, ingested, stored
+from eventgate.retail import CONTRACT, ENVELOPE_EXPECTATIONS, EVENT_TYPES, order_field
 from eventgate.streaming import expectation_log
 from eventgate.streaming.bronze import BRONZE_TABLE
 from eventgate.streaming.silver import BAD_TABLE, GOOD_TABLE
@@ -102,6 +104,96 @@ FROM (
 GROUP BY ALL"""
 
 
+def refresh_enforced_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh with a set of expectations per table, most of them enforced. Shows their counts and what was stored."""
+    total = "payload.order.totals.grand_total"
+    own = {
+        GOOD_TABLE: {"has_order_id": Enforced("payload.order.order_id IS NOT NULL")},
+        event_table("purchase"): {
+            "has_payments": Enforced("array_size(payload.order.payments) > 0"),
+            "positive_total": Enforced(f"{total} > 0 AND {total} < double('infinity')"),
+        },
+        event_table("shipment"): {"has_shipments": "array_size(payload.order.shipments) > 0"},
+    }
+    checked = [GOOD_TABLE, *map(event_table, EVENT_TYPES)]
+    expectations = {name: {**all_enforced(ENVELOPE_EXPECTATIONS), **own.get(name, {})} for name in checked}
+    deployment = Deployment(new_warehouse(spark), files_of(data_dir, "retail_events"), table_expectations=expectations)
+    deployment.refresh()
+    sizes = table_sizes(deployment).withColumnRenamed("n_rows", "n_stored")
+    return deployment.expectation_counts(checked).join(sizes, "table_name")
+
+
+REFRESH_ENFORCED_EXPECTATIONS_SQL = f"""
+WITH offered AS (
+    SELECT o.order_id IS NOT NULL AS has_order_id, coalesce(len(o.payments) > 0, false) AS has_payments,
+        coalesce(isfinite(o.totals.grand_total) AND o.totals.grand_total > 0, false) AS positive_total,
+        coalesce(len(o.shipments) > 0, false) AS has_shipments,
+        unnest(['silver_good_records', IF(o.order_id IS NULL, NULL, 'silver_event_' || event_type)]) AS table_name
+    FROM {GOOD_EVENTS}),
+expected AS (
+    SELECT table_name,
+        unnest(['valid_event_id', 'valid_event_type', 'valid_event_timestamp', 'valid_payload', 'no_schema_drift']
+            || CASE table_name WHEN 'silver_good_records' THEN ['has_order_id']
+                WHEN 'silver_event_purchase' THEN ['has_payments', 'positive_total']
+                WHEN 'silver_event_shipment' THEN ['has_shipments'] ELSE [] END) AS expectation
+    FROM {TABLE_NAMES} WHERE table_name NOT IN ('bronze_raw_events', 'silver_bad_records'))
+SELECT table_name, expectation, expectation <> 'has_shipments' AS enforced,
+    count(has_order_id) FILTER (met) AS n_passed, count(has_order_id) FILTER (NOT met) AS n_failed,
+    count(*) FILTER (has_order_id AND (table_name <> 'silver_event_purchase' OR has_payments AND positive_total))
+        AS n_stored
+FROM (
+    SELECT *, CASE expectation WHEN 'has_order_id' THEN has_order_id WHEN 'has_payments' THEN has_payments
+        WHEN 'positive_total' THEN positive_total WHEN 'has_shipments' THEN has_shipments ELSE true END AS met
+    FROM expected LEFT JOIN offered USING (table_name))
+GROUP BY ALL"""
+
+
+def refresh_custom_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the drifting feeds under other names, types, rules and rescue column, and count each table by reason."""
+    names = {
+        BRONZE_TABLE: "landed_events",
+        GOOD_TABLE: "accepted_events",
+        BAD_TABLE: "rejected_events",
+        TABLE_PREFIX: "topic_",
+    }
+    warehouse = new_warehouse(spark, names=names)
+    deployment = Deployment(
+        warehouse,
+        files_of(data_dir, *DRIFTING_FEEDS),
+        rules=Rules(("event_id", "event_type", "source"), ("payload.order.order_id",), rescue_column="_drift"),
+        event_types=("order", "purchase", "cancellation"),
+    )
+    deployment.refresh()
+    columns = ("_drift", "event_timestamp")
+    tables = warehouse.read_each(deployment.tables, *columns, F.lit(None).cast("string").alias(ERROR_COLUMN))
+    tables[BAD_TABLE] = warehouse.read(BAD_TABLE).select(*columns, ERROR_COLUMN)
+    return (
+        stack({warehouse.catalog_name(name): rows for name, rows in tables.items()}, "table_name")
+        .groupBy("table_name", ERROR_COLUMN)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count("_drift").alias("n_rescued"),
+            F.count_if(F.col("event_timestamp").isNull()).alias("n_no_time"),
+        )
+    )
+
+
+REFRESH_CUSTOM_SETTINGS_SQL = f"""
+SELECT table_name, IF(table_name = 'rejected_events', reason, NULL) AS _validation_error, count(*) AS n_rows,
+    count(*) FILTER (rescued) AS n_rescued, count(*) FILTER (event_timestamp IS NULL) AS n_no_time
+FROM (
+    SELECT *, unnest(['landed_events'] || CASE
+        WHEN reason IS NOT NULL THEN ['rejected_events']
+        WHEN event_type IN ('order', 'purchase', 'cancellation') THEN ['accepted_events', 'topic_' || event_type]
+        ELSE ['accepted_events'] END) AS table_name
+    FROM (
+        SELECT *, CASE WHEN rescued THEN {DRIFT} WHEN order_id IS NULL THEN 'payload.order.order_id is null'
+            WHEN source IS NULL THEN 'source is null' WHEN event_type IS NULL THEN 'event_type is null'
+            WHEN event_id IS NULL THEN 'event_id is null' END AS reason
+        FROM {ingested(*DRIFTING_FEEDS)}))
+GROUP BY ALL"""
+
+
 def replay_renamed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undo two renames in the quarantined events of the renamed feed, and release those that then pass."""
     renames = [

@@ -79,12 +79,16 @@ class Warehouse:
         """Return the table of that name in the current generation, whether or not it has been declared."""
         return Table(self, name)
 
-    def qualify(self, name: str) -> str:
-        """Return the full name under which the catalog shows a table or view."""
+    def catalog_name(self, name: str) -> str:
+        """Return the bare name under which the catalog shows a table or view."""
         for old, new in sorted(self._names.items(), reverse=True):
             if name == old or (old.endswith("_") and name.startswith(old)):
-                return self.namespace.qualify(new + name.removeprefix(old))
-        return self.namespace.qualify(name)
+                return new + name.removeprefix(old)
+        return name
+
+    def qualify(self, name: str) -> str:
+        """Return the full name under which the catalog shows a table or view."""
+        return self.namespace.qualify(self.catalog_name(name))
 
     def start_over(self) -> None:
         """Begin a new generation, in which every table is empty and every stream starts from the beginning."""

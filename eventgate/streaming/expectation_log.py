@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventgate.operators.expectations import Tally
+from eventgate.operators.expectations import Enforced, Expectations, Tally
 from eventgate.sources.warehouse import Table, Warehouse
 
 _FOLDER = "expectation-log"
@@ -19,12 +19,13 @@ def record(table: Table, label: str, tallies: Iterable[Tally]) -> None:
     """Log the counts of one batch. The file is named after the batch, so a repeated batch is logged once."""
     entry = table.warehouse.folder / f"{_FOLDER}/{table.name}.{label}.json"
     if not entry.exists():
-        lines = (json.dumps({"table_name": table.name, "batch": label, **tally._asdict()}) for tally in tallies)
+        name = table.warehouse.catalog_name(table.name)
+        lines = (json.dumps({"table_name": name, "batch": label, **tally._asdict()}) for tally in tallies)
         entry.write_text("\n".join(lines))
 
 
 def read(warehouse: Warehouse) -> DataFrame:
-    """Return a row for each table, batch and expectation."""
+    """Return a row for each table, batch and expectation. Tables go by the names that they had in the catalog."""
     folder = warehouse.folder / _FOLDER
     folder.make_folder()
     return warehouse.spark.read.schema(_SCHEMA).json(str(folder))
@@ -32,9 +33,10 @@ def read(warehouse: Warehouse) -> DataFrame:
 
 def totals(warehouse: Warehouse, table_names: Sequence[str], expectation_names: Sequence[str]) -> DataFrame:
     """Sum the log for each of the given tables and expectations, with zeros for a table that has no rows yet."""
+    table_names = list(map(warehouse.catalog_name, table_names))
     zeros = (
         warehouse.spark.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(table_names))).alias("table_name"))
+        .select(F.explode(F.lit(table_names)).alias("table_name"))
         .select("table_name", F.explode(F.lit(list(expectation_names))).alias("expectation"))
         .withColumns({"n_passed": F.lit(0), "n_failed": F.lit(0)})
     )
@@ -44,3 +46,16 @@ def totals(warehouse: Warehouse, table_names: Sequence[str], expectation_names:
         .groupBy("table_name", "expectation")
         .agg(F.sum("n_passed").alias("n_passed"), F.sum("n_failed").alias("n_failed"))
     )
+
+
+def summary(warehouse: Warehouse, expectations_by_table: Mapping[str, Expectations]) -> DataFrame:
+    """Sum the log for each table's own expectations, and tell which of them are enforced."""
+    entries = (
+        F.struct(F.lit(warehouse.catalog_name(table)), F.lit(name), F.lit(isinstance(sql, Enforced)))
+        for table, expectations in expectations_by_table.items()
+        for name, sql in expectations.items()
+    )
+    listed = F.array(*entries).cast("array<struct<table_name: string, expectation: string, enforced: boolean>>")
+    key = ["table_name", "expectation"]
+    sums = read(warehouse).groupBy(*key).agg(*(F.sum(count).alias(count) for count in ("n_passed", "n_failed")))
+    return warehouse.spark.range(1, numPartitions=1).select(F.inline(listed)).join(sums, key, "left").fillna(0)

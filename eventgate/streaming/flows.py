@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from eventgate.operators.expectations import Enforced, Expectations, Meter, enforce
+from eventgate.operators.expectations import Expectations, Meter, enforce, only_enforced
 from eventgate.session import session_settings
 from eventgate.sources.landing import LANDED_AT
 from eventgate.sources.warehouse import Table
@@ -66,7 +66,8 @@ def append_batch(
         return
     meter, days = Meter(expectations or {}), Observation()
     rows = meter.attach(rows) if expectations else rows
-    rows = enforce(rows, expectations) if isinstance(expectations, Enforced) else rows
+    if enforced := only_enforced(expectations or {}):
+        rows = enforce(rows, enforced)
     if dated := dated and LANDED_AT in rows.columns:
         rows = rows.observe(days, *(F.expr(f"date({end}({LANDED_AT})) AS {end}") for end in ("min", "max")))
     with table.appending(label) as folder:

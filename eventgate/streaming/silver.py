@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventgate.functions.sql import identifier
 from eventgate.operators import routing, validation
-from eventgate.operators.expectations import Enforced, Expectations
+from eventgate.operators.expectations import Expectations, all_enforced
 from eventgate.operators.validation import DEFAULT_RULES, Rules
 from eventgate.retail import ENVELOPE_EXPECTATIONS, EVENT_TYPES
 from eventgate.session import side_by_side
@@ -95,4 +95,4 @@ def route_discovery_flow(warehouse: Warehouse) -> Flow:
 
 def enforcing_flow(rows: DataFrame, table: Table, expectations: Expectations) -> Flow:
     """Append only the rows that meet every expectation. The log counts all rows, so it shows what was dropped."""
-    return append_flow(rows, table, "Rows that meet every expectation.", Enforced(expectations))
+    return append_flow(rows, table, "Rows that meet every expectation.", all_enforced(expectations))

@@ -7,13 +7,15 @@ from datetime import date, datetime
 import pytest
 
 from eventgate.cli import main
+from eventgate.operators.expectations import Enforced
 from eventgate.operators.repair import rename
 from eventgate.operators.validation import Rules
 from eventgate.plans.jobs import DERIVED_TABLES, REPORTS, Events
 from eventgate.plans.replay import replay
+from eventgate.queries.datasets import new_warehouse
 from eventgate.streaming.bronze import BRONZE_TABLE
 from eventgate.streaming.silver import BAD_TABLE, GOOD_TABLE
-from tests.building import column, event
+from tests.building import Crash, column, crash_after, event
 
 
 def test_own_rules_and_another_rescue_column_hold_everywhere(deployment, inbox):
@@ -61,6 +63,26 @@ def test_tables_that_keep_everything_cannot_enforce(deployment, table):
         replace(deployment, enforced=[table])
 
 
+def test_bronze_refuses_a_single_enforced_expectation(deployment):
+    with pytest.raises(ValueError, match="keeps every row"):
+        replace(deployment, expectations={"online": Enforced("source = 'web'")})
+
+
+def test_a_table_enforces_some_expectations_and_counts_all_once_under_its_own_name(spark, deployment, inbox):
+    mixed = {GOOD_TABLE: {"online": Enforced("source = 'web'"), "versioned": "version IS NOT NULL"}}
+    warehouse = new_warehouse(spark, names={GOOD_TABLE: "accepted"})
+    picky = replace(deployment, warehouse=warehouse, expectations={}, table_expectations=mixed, event_types=[])
+    inbox.land(event("a"), event("b", source="pos", version="1"), event("c", source=None, version="1"))
+    with pytest.raises(Crash):
+        picky.refresh(on_stored=crash_after(GOOD_TABLE))
+    picky.refresh()
+    assert [column(warehouse.read(name)) for name in picky.tables] == [["a", "b", "c"], ["a"], []]
+    assert sorted(REPORTS["expectation-totals"](Events(picky)).collect()) == [
+        ("accepted", "online", True, 1, 2),
+        ("accepted", "versioned", False, 2, 1),
+    ]
+
+
 def test_a_report_on_some_days_opens_only_their_batches(deployment, inbox):
     for day in (1, 2, 3):
         inbox.land(event(str(day), landed_at=datetime(2025, 3, day, 23)))
