@@ -37,10 +37,10 @@ _BAD_CONTENT = "CANNOT_READ_FILE_FOOTER|PARQUET_TYPE_(ILLEGAL|NOT_RECOGNIZED|NOT
 
 
 class Scans(NamedTuple):
-    """One DataFrame for each schema found, and the paths of the files that Spark cannot read in the format."""
+    """One DataFrame for each schema found, and by path the error of each file that Spark cannot open."""
 
     by_schema: list[DataFrame]
-    unreadable: list[str]
+    unreadable: dict[str, str]
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -62,17 +62,17 @@ def scan_files(files: DataFrame, file_format: str = "parquet") -> Scans:
     return _scans(files.sparkSession, digests, file_format)
 
 
-def file_that_failed(error: Exception, files: DataFrame, file_format: str) -> str | None:
-    """Return the path of the one of ``files`` that an error blames, if reading it alone fails as well."""
+def file_that_failed(error: Exception, files: DataFrame, file_format: str) -> dict[str, str]:
+    """Return the path and fault of the one of ``files`` that an error blames, if reading it alone fails as well."""
     if not (blamed := re.search(r"FAILED_READ_FILE\.(?!FILE_NOT_EXIST).*? file (\S+)\. ", str(error))):
-        return None
+        return {}
     wanted = re.sub(":///", ":/", unquote(blamed[1]))
     for (path,) in files.where(F.col("path") == wanted).select("path").collect():
         try:
             files.sparkSession.read.load(_without_glob(path), file_format).write.format("noop").save(mode="append")
         except (Py4JJavaError, PySparkException) as again:
-            return path if "FAILED_READ_FILE" in str(again) else None
-    return None
+            return {path: _root_cause(again)} if "FAILED_READ_FILE" in str(again) else {}
+    return {}
 
 
 def scan_one_file_per_schema(files: DataFrame, file_format: str = "parquet") -> Scans:
@@ -154,9 +154,12 @@ def _scans(spark: SparkSession, digest_by_path: dict[str, str], file_format: str
         paths_by_digest[digest].append(path)
     groups = list(paths_by_digest.values())
     schemas = side_by_side(spark, lambda paths: _schema_of(spark, paths[0], file_format), groups)
+    unreadable = {}
     for schema, paths in zip(schemas, groups, strict=True):
-        paths_by_schema[schema].extend(paths)
-    unreadable = paths_by_schema.pop(None, [])
+        if isinstance(schema, StructType):
+            paths_by_schema[schema].extend(paths)
+        else:
+            unreadable |= dict.fromkeys(paths, schema)
 
     def scan(schema: StructType) -> DataFrame:
         return spark.read.load(list(map(_without_glob, paths_by_schema[schema])), file_format, schema)
@@ -164,14 +167,20 @@ def _scans(spark: SparkSession, digest_by_path: dict[str, str], file_format: str
     return Scans(side_by_side(spark, scan, paths_by_schema), unreadable)
 
 
-def _schema_of(spark: SparkSession, path: str, file_format: str) -> StructType | None:
-    """Return a file's schema, or None if Spark cannot read it in the format."""
+def _schema_of(spark: SparkSession, path: str, file_format: str) -> StructType | str:
+    """Return a file's schema, or else why Spark cannot read it in the format."""
     try:
         return spark.read.load(_without_glob(path), file_format).schema
     except (Py4JJavaError, AnalysisException) as error:
         if not re.search(_BAD_CONTENT, str(error)):
             raise
-        return None
+        return _root_cause(error)
+
+
+def _root_cause(error: Exception) -> str:
+    """Give the one line of an error and its stack traces that names the innermost cause."""
+    causes = re.findall(r"^Caused by: (.+)", str(error), re.MULTILINE)
+    return causes[-1] if causes else str(error).strip().partition("\n")[0]
 
 
 def _without_glob(path: str) -> str:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -28,25 +28,25 @@ _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content
 
 
 class Delivery(NamedTuple):
-    """A batch as one DataFrame per schema, and as one corrupt record, its path, for each file that cannot be read."""
+    """A batch as one DataFrame per schema, and by path the error of each file that cannot be read."""
 
     records: list[DataFrame]
-    damaged: DataFrame | None = None
+    damaged: Mapping[str, str]
 
 
 @dataclass(frozen=True)
 class Landing:
     """A source of records.
 
-    ``unpack`` opens a micro-batch of ``arrivals``, given the paths that are known to be damaged. Records have the
+    ``unpack`` opens a micro-batch of ``arrivals``, given the files that are known to be damaged. Records have the
     column ``RECORD`` and the ``metadata`` columns, which describe the delivery and are never drift. ``blame`` names
-    the damaged file of a batch that an error is due to, if any.
+    the damaged file of a batch that an error is due to, if any, with its fault.
     """
 
     arrivals: DataFrame
-    unpack: Callable[[DataFrame, Collection[str]], Delivery]
+    unpack: Callable[[DataFrame, Mapping[str, str]], Delivery]
     metadata: StructType
-    blame: Callable[[Exception, DataFrame], str | None] | None = None
+    blame: Callable[[Exception, DataFrame], Mapping[str, str]] | None = None
 
 
 def file_stream_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
@@ -62,7 +62,7 @@ def columnar_landing(
     files = _folder_reader(spark, max_files).format("binaryFile").schema(_FILE_LISTING).load(path)
     metadata = StructType([StructField(LANDED_AT, TimestampNTZType())])
     unpack, blame = (partial(step, file_format=file_format) for step in (_file_records, file_that_failed))
-    return Landing(files.select("path", "modificationTime"), unpack, metadata, blame)
+    return Landing(files.select("path"), unpack, metadata, blame)
 
 
 def json_landing(spark: SparkSession, path: str, max_files: int = MAX_FILES_PER_BATCH) -> Landing:
@@ -74,7 +74,7 @@ def json_landing(spark: SparkSession, path: str, max_files: int = MAX_FILES_PER_
 def json_messages(messages: DataFrame, text_column: str) -> Landing:
     """Take JSON records from a column of any stream, skipping blank ones. The other columns are metadata."""
     records = messages.withColumnRenamed(text_column, RECORD).where(F.col(RECORD).rlike(r"(?U)\S"))
-    return Landing(records, lambda batch, _: Delivery([batch]), without_columns(records.schema, RECORD))
+    return Landing(records, lambda batch, _: Delivery([batch], {}), without_columns(records.schema, RECORD))
 
 
 LANDING_FORMATS = {
@@ -88,18 +88,15 @@ def _folder_reader(spark: SparkSession, max_files: int) -> DataStreamReader:
     return file_stream_reader(spark, max_files).option("recursiveFileLookup", True)
 
 
-def _file_records(files: DataFrame, damaged: Collection[str], file_format: str) -> Delivery:
+def _file_records(files: DataFrame, damaged: Mapping[str, str], file_format: str) -> Delivery:
     def stamped(rows: DataFrame) -> DataFrame:
         return as_records(rows.withColumn(LANDED_AT, _landed_at(rows)), [LANDED_AT])
 
     scans = scan_files(files.where(~F.col("path").isin(*damaged)) if damaged else files, file_format)
     records = side_by_side(files.sparkSession, stamped, scans.by_schema)
-    if not (paths := [*damaged, *scans.unreadable]):
-        return Delivery(records)
-    logger.warning("%d landed files are unreadable, among them %s.", len(paths), paths[0])
-    landed_at = utc_clock(F.col("modificationTime")).alias(LANDED_AT)
-    unreadable = files.where(F.col("path").isin(paths))
-    return Delivery(records, unreadable.select(F.col("path").cast("variant").alias(RECORD), landed_at))
+    if errors := {**damaged, **scans.unreadable}:
+        logger.warning("%d landed files are unreadable, among them %s.", len(errors), min(errors))
+    return Delivery(records, errors)
 
 
 def _landed_at(rows: DataFrame) -> Column:

@@ -5,29 +5,27 @@ from __future__ import annotations
 import enum
 import hashlib
 import json
-import uuid
 from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from eventgate.functions.paths import parse_path, path_text
 from eventgate.functions.schemas import Change, can_add, differences, with_fields, without_columns
-from eventgate.operators.conform import RECORD, RESCUE_COLUMN, conform_records, new_fields
+from eventgate.operators.conform import RESCUE_COLUMN, conform_records, new_fields
 from eventgate.operators.expectations import Expectations
 from eventgate.operators.stacking import union
 from eventgate.session import session_settings, side_by_side
 from eventgate.sources.columnar_files import describe_files
 from eventgate.sources.landing import Delivery, Landing
 from eventgate.sources.storage import Location
-from eventgate.sources.warehouse import Table, Warehouse, load
+from eventgate.sources.warehouse import Table, Warehouse
+from eventgate.streaming import damaged_files
 from eventgate.streaming.flows import Flow, append_batch
 
 BRONZE_TABLE = "bronze_raw_events"
-DAMAGED_FILES_TABLE = "damaged_files"
 
 _RETRY = "retry-"
 # A drifting file may hold names that differ only in case, timestamps in nanoseconds, or columns without a type.
@@ -69,8 +67,8 @@ def bronze_flow(
 ) -> Flow:
     """Append the landed records to the bronze table. No row is filtered out or shuffled.
 
-    A file whose footer or pages cannot be read never stops the others. It is listed in ``damaged_files``, and gives
-    one row that names it under every evolution mode.
+    A file whose footer or pages cannot be read never stops the others. It adds no row, and is listed with its error
+    in ``damaged_files`` until a retry takes it in.
     """
     table = warehouse.table(BRONZE_TABLE)
     if rescue_column != RESCUE_COLUMN:
@@ -86,49 +84,48 @@ def bronze_flow(
             _learn_and_stop(_new_fields(delivery.records, contract), contract, table)
         elif evolution is Evolution.FAIL_ON_NEW_COLUMNS and (fields := _new_fields(delivery.records, contract)):
             raise NewFieldsError(fields, "Add them to the contract to resume.")
-        parts = side_by_side(warehouse.spark, conformed, delivery.records)
-        if delivery.damaged is not None and not label.startswith(_RETRY):
-            _list_damaged(delivery.damaged, warehouse)
-            parts.append(conformed(delivery.damaged, rescue=True))
-        if parts:
+        is_retry = label.startswith(_RETRY)
+        if not is_retry:
+            damaged_files.record(warehouse, delivery.damaged, label)
+        if parts := side_by_side(warehouse.spark, conformed, delivery.records):
             append_batch(union(parts), table, label, expectations, dated=True)
+        elif not is_retry:
+            with table.appending(label) as folder:
+                folder.make_folder()
 
     def write(arrivals: DataFrame, label: str) -> None:
-        damaged = set()
+        damaged = {}
         while not table.holds(label):
             try:
                 return store(landing.unpack(arrivals, damaged), label)
             except (Py4JJavaError, PySparkException) as error:
-                path = landing.blame and landing.blame(error, arrivals)
-                if not path or path in damaged:
+                blamed = landing.blame(error, arrivals) if landing.blame else {}
+                if blamed.keys() <= damaged.keys():
                     raise
-                damaged.add(path)
+                damaged |= blamed
         return None
 
     return Flow(table, landing.arrivals, write, settings=_READ_ANY_FILE)
 
 
 def retry_damaged_files(ingestion: Flow) -> list[str]:
-    """Ingest, once each, the listed files that have since been completed or mended. Return the paths of the others."""
-    warehouse, still_damaged = ingestion.table.warehouse, []
-    listing = warehouse.table(DAMAGED_FILES_TABLE)
-    paths = load(listing).select("path").distinct().sort("path").toLocalIterator() if listing.was_written() else []
+    """Ingest, once each, the listed files that have since been completed or mended. Return the paths of the others.
+
+    A file whose batch was interrupted is left to the next refresh, which repeats that batch.
+    """
+    bronze, warehouse = ingestion.table, ingestion.table.warehouse
+    recovered, still_damaged = [], []
+    listed = damaged_files.table(warehouse).snapshot().select("path", "batch").sort("path")
     with session_settings(warehouse.spark, ingestion.settings):
-        for (path,) in paths:
+        for path, batch in listed.toLocalIterator():
             label = _RETRY + hashlib.sha256(path.encode()).hexdigest()
-            if Location(warehouse.spark, path).exists():
+            if bronze.holds(batch) and Location(warehouse.spark, path).exists():
                 ingestion.write(describe_files(warehouse.spark, [path]), label)
-            if not ingestion.table.holds(label):
-                still_damaged.append(path)
+            (recovered if bronze.holds(label) else still_damaged).append(path)
+    damaged_files.strike(warehouse, recovered)
     return still_damaged
 
 
-def _list_damaged(damaged: DataFrame, warehouse: Warehouse) -> None:
-    files = damaged.withColumn(RECORD, F.col(RECORD).cast("string")).withColumnRenamed(RECORD, "path")
-    listing = warehouse.table(DAMAGED_FILES_TABLE).declare(files.schema, "Landed files that could not be read.")
-    listing.append(files.join(listing.snapshot(), "path", "left_anti"), uuid.uuid4().hex)
-
-
 def _new_fields(parts: list[DataFrame], contract: StructType) -> dict[str, DataType]:
     """Gather the new fields of a batch. If files disagree on a type the last wins, and the others are rescued."""
     return {path: data_type for part in parts for path, data_type in new_fields(part, contract).items()}

@@ -14,9 +14,11 @@ from eventgate.functions.schemas import with_fields
 from eventgate.reports.drift import schema_differences
 from eventgate.retail import CONTRACT
 from eventgate.sources.columnar_files import FEW_FILES, list_files, scan_files
-from eventgate.streaming.bronze import BRONZE_TABLE, DAMAGED_FILES_TABLE, Evolution, NewFieldsError
+from eventgate.streaming import bronze
+from eventgate.streaming.bronze import BRONZE_TABLE, Evolution, NewFieldsError
+from eventgate.streaming.damaged_files import DAMAGED_FILES_TABLE
 from eventgate.streaming.silver import BAD_TABLE
-from tests.building import column, event
+from tests.building import Crash, column, event
 
 
 def ingest(deployment):
@@ -62,9 +64,9 @@ def test_odd_files_do_not_stop_the_run(deployment, inbox):
     for name, kind in {"nanoseconds": pa.timestamp("ns"), "clock": pa.time32("ms")}.items():
         pq.write_table(pa.table({"event_id": [name], "at": pa.array([5], kind)}), inbox.folder / f"{name}.parquet")
     events = ingest(deployment)
-    assert rescued_by_id(events.where("event_id IS NOT NULL")) == {"fits": None, "nanoseconds": {"at": "5"}}
-    corrupt = map(json.loads, column(events.where("event_id IS NULL"), "_rescued_data"))
-    assert [row["_corrupt_record"].rpartition("/")[2] for row in corrupt] == ["broken.parquet", "clock.parquet"]
+    assert rescued_by_id(events) == {"fits": None, "nanoseconds": {"at": "5"}}
+    damaged = column(deployment.warehouse.read(DAMAGED_FILES_TABLE), "path")
+    assert [path.rpartition("/")[2] for path in damaged] == ["broken.parquet", "clock.parquet"]
 
 
 def test_both_encodings_of_nanosecond_times_land_in_one_batch(deployment, inbox):
@@ -85,14 +87,46 @@ def test_damaged_files_are_listed_while_others_land_and_can_be_retried(deploymen
     # Made-up damage: one file lacks its end, and the other has a good footer but bad pages.
     files[0].write_bytes(originals[0][:100])
     files[1].write_bytes(originals[1][:4] + b"\xff" * 60 + originals[1][64:])
-    markers = column(ingest(dropping).where("event_id IS NULL"), "_rescued_data")
+    assert column(ingest(dropping)) == ["healthy"]
     paths = [f"file:{file}" for file in files]
-    assert [json.loads(text)["_corrupt_record"] for text in markers] == paths
-    assert column(dropping.warehouse.read(DAMAGED_FILES_TABLE), "path") == paths
+    errors = dict(dropping.warehouse.read(DAMAGED_FILES_TABLE).select("path", "error").collect())
+    assert sorted(errors) == paths
+    assert "not a Parquet file" in errors[paths[0]] and "Exception" in errors[paths[1]]
     for n_mended, (file, content) in enumerate(zip(files, originals, strict=True), 1):
         file.write_bytes(content)
         assert dropping.retry_damaged_files() == paths[n_mended:]
-    assert column(ingest(dropping)) == ["cut", "garbled", "healthy", None, None]
+        assert column(dropping.warehouse.read(DAMAGED_FILES_TABLE), "path") == paths[n_mended:]
+    assert column(ingest(dropping)) == ["cut", "garbled", "healthy"]
+
+
+def test_a_file_that_is_mended_while_its_batch_is_interrupted_lands_once(deployment, inbox, monkeypatch):
+    def crash(*arguments, **options):
+        raise Crash
+
+    inbox.land(event("healthy"))
+    file = inbox.land(event("cut"))
+    whole = file.read_bytes()
+    # Made-up damage.
+    file.write_bytes(whole[:100])
+    with monkeypatch.context() as patched, pytest.raises(Crash):
+        patched.setattr(bronze, "append_batch", crash)
+        ingest(deployment)
+    file.write_bytes(whole)
+    assert deployment.retry_damaged_files() == [f"file:{file}"]
+    ingest(deployment)
+    assert deployment.retry_damaged_files() == []
+    assert column(ingest(deployment)) == ["cut", "healthy"]
+
+
+def test_a_damaged_file_that_came_alone_can_be_retried(deployment, inbox):
+    file = inbox.land(event("cut"))
+    whole = file.read_bytes()
+    # Made-up damage.
+    file.write_bytes(whole[:100])
+    assert column(ingest(deployment)) == []
+    file.write_bytes(whole)
+    assert deployment.retry_damaged_files() == []
+    assert column(ingest(deployment)) == ["cut"]
 
 
 def test_footers_that_only_spark_can_open_take_few_jobs(spark, inbox, caplog):
