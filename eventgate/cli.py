@@ -14,6 +14,7 @@ from eventgate.operators import repair
 from eventgate.operators.expectations import Enforced
 from eventgate.operators.routing import TABLE_PREFIX
 from eventgate.operators.validation import DEFAULT_RULES, ERROR_COLUMN, Rules
+from eventgate.plans import upkeep
 from eventgate.plans.daily import run_daily
 from eventgate.plans.deployment import Deployment
 from eventgate.plans.jobs import DERIVED_TABLES, MODELS, REPORTS, Events
@@ -110,6 +111,13 @@ def _parser() -> argparse.ArgumentParser:
     repairs.add_argument("--rename", nargs=2, action="append", default=[], metavar=("RESCUED_PATH", "FIELD"))
     repairs.add_argument("--convert", nargs=2, action="append", default=[], metavar=("FIELD", "PATTERN"))
 
+    erase = command("erase", _erase, deployment)
+    erase.add_argument("requests", help="Parquet dataset whose one column lists the values to erase")
+    erase.add_argument("--field", default=upkeep.CUSTOMER_ID, help="where events hold them (default: %(default)s)")
+
+    compact = command("compact", _compact, deployment)
+    compact.add_argument("--file-bytes", type=int, default=upkeep.FILE_BYTES, help="to aim at (default: %(default)s)")
+
     command("retry", _retry, deployment)
     command("derive", _derive, deployment).add_argument("names", nargs="+", choices=DERIVED_TABLES)
     command("report", _report, deployment, days, output).add_argument("name", choices=REPORTS)
@@ -197,6 +205,22 @@ def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
         print(path)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge small files by landing day, and print the folders that no table needs any more."""
+    deployment = _deployment(spark, args)
+    upkeep.compact(deployment, args.file_bytes)
+    for folder in upkeep.leftovers(deployment):
+        print(folder)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the events of the listed customers from the tables, and print the folders that must still be purged."""
+    deployment = _deployment(spark, args)
+    upkeep.erase(deployment, spark.read.parquet(args.requests), args.field).show(len(deployment.tables), truncate=False)
+    for folder in upkeep.leftovers(deployment):
+        print(folder)
+
+
 def _derive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring tables that are derived from the refreshed ones up to date."""
     deployment = _deployment(spark, args)

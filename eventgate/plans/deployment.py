@@ -89,6 +89,11 @@ class Deployment:
         """The names of all tables of events, upstream first."""
         return [BRONZE_TABLE, GOOD_TABLE, BAD_TABLE, *self.event_tables]
 
+    @property
+    def flow_names(self) -> set[str]:
+        """The names of all tables that a refresh feeds."""
+        return {*self.tables, ROUTES_TABLE} if self.route_new_types else set(self.tables)
+
     def expectations_of(self, table_name: str) -> Expectations:
         """Return all that one table counts or enforces."""
         common = envelope_expectations(self.rules.rescued_in) if self.expectations is None else self.expectations
@@ -102,16 +107,16 @@ class Deployment:
 
     def declare(self) -> None:
         """Enter all tables in the catalog without processing anything, as a session without a metastore needs."""
-        list(self._layers(self._flow_names()))
+        list(self._layers(self.flow_names))
 
     def refresh(self, tables: Collection[str] | None = None, on_stored: OnStored | None = None) -> None:
         """Bring the named tables, or all, up to date with their direct inputs, and return when that is done.
 
         After a failure, call it again: it resumes without losing or doubling a row.
         """
-        selected = self._flow_names() if tables is None else set(tables)
-        if unknown := selected - self._flow_names():
-            raise ValueError(f"Unknown tables {sorted(unknown)}; choose from {sorted(self._flow_names())}.")
+        selected = self.flow_names if tables is None else set(tables)
+        if unknown := selected - self.flow_names:
+            raise ValueError(f"Unknown tables {sorted(unknown)}; choose from {sorted(self.flow_names)}.")
         layers = self._layers(selected)
         layer = next(layers)
         while layer is not None:
@@ -144,10 +149,7 @@ class Deployment:
 
     def start(self, interval: str = "30 seconds", on_stored: OnStored | None = None) -> RunningFlows:
         """Run all layers at once, each looking for new input at the given interval, until stopped."""
-        return RunningFlows(list(self._layers(self._flow_names())), interval, on_stored)
-
-    def _flow_names(self) -> set[str]:
-        return {*self.tables, ROUTES_TABLE} if self.route_new_types else set(self.tables)
+        return RunningFlows(list(self._layers(self.flow_names)), interval, on_stored)
 
     def _layers(self, selected: set[str]) -> Iterator[list[Flow]]:
         """Yield the selected flows in layers that each read the one before, declaring their tables and inputs.
@@ -162,9 +164,11 @@ class Deployment:
         if selected <= {BRONZE_TABLE}:
             return
 
-        bronze = ingestion.table.stream(self.max_files_per_batch)
-        validation = good_flow(bronze, warehouse, self.rules, self.expectations_of(GOOD_TABLE), self.routed_types)
-        yield [flow for flow in (validation, bad_flow(bronze, warehouse, self.rules)) if flow.table.name in selected]
+        to_good, to_bad = (
+            ingestion.table.stream(self.max_files_per_batch, reader=name) for name in (GOOD_TABLE, BAD_TABLE)
+        )
+        validation = good_flow(to_good, warehouse, self.rules, self.expectations_of(GOOD_TABLE), self.routed_types)
+        yield [flow for flow in (validation, bad_flow(to_bad, warehouse, self.rules)) if flow.table.name in selected]
 
         routes = [
             route_flow(warehouse, event_type, self.expectations_of(event_table(event_type)), self.max_files_per_batch)

@@ -38,10 +38,15 @@ class Location:
         found = self._file_system.globStatus((self / pattern)._path()) or []
         return [self._at(status.getPath().toString()) for status in found]
 
+    def usage(self) -> tuple[int, int]:
+        """Count the files and bytes below this folder."""
+        summary = self._file_system.getContentSummary(self._path())
+        return summary.getFileCount(), summary.getLength()
+
     def extent(self) -> str:
         """Describe how many files and bytes lie below this folder."""
-        summary = self._file_system.getContentSummary(self._path())
-        return f"{summary.getFileCount()} files, {summary.getLength()} bytes"
+        n_files, n_bytes = self.usage()
+        return f"{n_files} files, {n_bytes} bytes"
 
     def has_match(self, pattern: str) -> bool:
         """Tell whether anything below this folder matches a glob."""
@@ -91,3 +96,25 @@ class Location:
 
     def _path(self) -> JavaObject:
         return self._path_class(self._text)
+
+
+class OwnFolders:
+    """The folders that this run has written. They are known only in memory, and are all that the library may remove."""
+
+    def __init__(self) -> None:
+        self._paths: set[str] = set()
+
+    def __contains__(self, location: Location) -> bool:
+        steps = str(location).split("/")
+        return any("/".join(steps[:depth]) in self._paths for depth in range(len(steps), 0, -1))
+
+    def add(self, folder: Location) -> None:
+        """Remember a folder, all of whose content this run has written."""
+        self._paths.add(str(folder))
+
+    def remove(self, location: Location) -> None:
+        """Delete one of the folders, or a file in one."""
+        if location not in self:
+            raise PermissionError(f"{location} was not written by this run.")
+        if not location._file_system.delete(location._path(), True):
+            raise OSError(f"Could not remove {location}.")

@@ -8,13 +8,15 @@
         pending/, published/                   the size of each labelled write, before and after its rename
         days/                                  the first and last landing day of a write
         checkpoint/                            progress of the stream that feeds the table
+        readers/, rewrites/, replaced/         see :mod:`eventgate.sources.rewrites`
 
 Rows are written to ``staging`` and published by one rename under a label, such as the number of a micro-batch.
 Readers thus never see half a write, and a writer that is run again can tell that its rows are already there. This
 needs a file system that renames folders atomically, and one writer per table at a time. A folder that is smaller than
 its recorded size is never taken for a finished write.
 
-Nothing is ever deleted: earlier versions and generations stay until the storage's own retention rules expire them.
+Nothing that an earlier run wrote is ever deleted. Earlier versions, generations and replaced files stay until the
+storage's own retention rules expire them.
 """
 
 from __future__ import annotations
@@ -34,7 +36,8 @@ from eventgate.functions.sql import identifier, literal, type_ddl
 from eventgate.session import side_by_side
 from eventgate.sources.catalog import Namespace
 from eventgate.sources.landing import file_stream_reader
-from eventgate.sources.storage import Location
+from eventgate.sources.rewrites import Rewrites, rewritten_day
+from eventgate.sources.storage import Location, OwnFolders
 
 # Object stores that, unless set up with a hierarchical namespace, have no atomic rename.
 _COPYING_STORES = ("s3:", "s3a:", "s3n:", "gs:", "wasb:", "wasbs:")
@@ -67,6 +70,7 @@ class Warehouse:
             raise ValueError(f"{root} may rename folders by copying, so that a crash would leave half a batch.")
         self.spark = spark
         self.namespace = namespace
+        self.own_folders = OwnFolders()
         self._names = dict(names or {})
         self._schemas: dict[str, StructType] = {}
         self._home = Location(spark, root) / _folder_name(namespace.catalog) / _folder_name(namespace.schema)
@@ -154,7 +158,7 @@ class Warehouse:
 
 
 class Table:
-    """One table, which is either appended to or replaced as a whole."""
+    """One table, which is appended to, replaced as a whole or rewritten in part."""
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         self.warehouse = warehouse
@@ -162,6 +166,7 @@ class Table:
         self.qualified_name = warehouse.qualify(name)
         self.folder = warehouse.folder / _folder_name(name)
         self.checkpoint = self.folder / "checkpoint"
+        self.rewrites = Rewrites(self.folder, warehouse.own_folders)
 
     @property
     def location(self) -> Location:
@@ -169,10 +174,14 @@ class Table:
         return self._version(self._last_version())
 
     def declare(self, schema: StructType, comment: str) -> Table:
-        """Enter the table in the catalog. Earlier rows read null in any fields that the schema has gained."""
+        """Enter the table in the catalog. Earlier rows read null in any fields that the schema has gained.
+
+        A rewrite that was interrupted after its commit is finished, so that no job starts on half of one.
+        """
         location = self.location
         location.make_folder()
         self.warehouse.declare_table(self.name, schema, location, comment)
+        self._finish_rewrite()
         return self
 
     def read(self) -> DataFrame:
@@ -184,7 +193,13 @@ class Table:
 
         The folders are named one by one, because within a query Spark takes two scans of one folder to be equal.
         """
-        return self._read_labels([label] if label else self.labels())
+        return self.read_parts([label] if label else self.labels())
+
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """Read some labels, or single files by their paths within the table."""
+        location, schema = self.location, self.warehouse.schema_of(self.name)
+        reader = self.warehouse.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{location}/{part}" for part in parts))
 
     def note_days(self, label: str, first: date, last: date) -> None:
         """Record the span of landing days in a write, so that readers of other days can pass it by."""
@@ -194,22 +209,27 @@ class Table:
         """Read the writes that may hold rows of these landing days. The files of the others are not even listed."""
         if not (since or before):
             return self.read()
-        spans = (name.split("_", 2) for name in (self.folder / "days").names())
+        labels = self.labels()
+        spans = [name.split("_", 2) for name in (self.folder / "days").names()]
+        spans += [(day, day, label) for label in labels if (day := rewritten_day(label))]
         start, end = str(since or date.min), str(before or date.max)
         outside = {label for first, last, label in spans if last < start or first >= end}
-        return self._read_labels([label for label in self.labels() if label not in outside])
+        return self.read_parts([label for label in labels if label not in outside])
 
-    def stream(self, max_files: int | None = None, folders: str | None = None) -> DataFrame:
+    def stream(self, max_files: int | None = None, folders: str | None = None, reader: str | None = None) -> DataFrame:
         """Read the rows as a stream, including those appended later.
 
         ``max_files`` cuts a backlog into batches that are each saved. Without it, no append is split between batches.
         ``folders`` is a glob that picks some of the folders of every append; the others are not even listed.
+        A stream that names its ``reader`` gets no row twice; one that does not gets rewritten rows again.
         """
-        reader = file_stream_reader(self.warehouse.spark, max_files)
+        source = file_stream_reader(self.warehouse.spark, max_files)
         if folders is None:
-            return reader.table(self.qualified_name)
-        schema = self.warehouse.schema_of(self.name)
-        return reader.schema(schema).parquet(f"{self.location}/*/{folders}", recursiveFileLookup=True)
+            rows = source.table(self.qualified_name)
+        else:
+            schema = self.warehouse.schema_of(self.name)
+            rows = source.schema(schema).parquet(f"{self.location}/*/{folders}", recursiveFileLookup=True)
+        return self.rewrites.new_to(_folder_name(reader), rows) if reader else rows
 
     def was_written(self) -> bool:
         """Tell whether anything has been published, if only an empty batch."""
@@ -226,6 +246,8 @@ class Table:
         if published.exists():
             if not (self.location / label).exists() or published.read_text() == folders[-1].extent():
                 return True
+            if self.rewrites.took_from(label):
+                return True
         elif not folders:
             return False
         else:
@@ -259,12 +281,24 @@ class Table:
         """Yield a folder to write to, and add it to the table if the block succeeds."""
         folder = self._staging_folder()
         yield folder
-        record = self._record(label, folder)
-        folder.move_to(self.location / label)
+        record, target = self._record(label, folder), self.location / label
+        folder.move_to(target)
+        self.warehouse.own_folders.add(target)
         record.move_to(self.folder / f"published/{label}")
-        # This also makes the session forget its list of the table's files. REFRESH TABLE would list them all again.
-        last_append = f"'{_LAST_APPEND_PROPERTY}' = {literal(label)}"
-        self.warehouse.spark.sql(f"ALTER TABLE {self.qualified_name} SET TBLPROPERTIES ({last_append})")
+        self._announce(label)
+
+    @contextmanager
+    def rewriting(self, parts: Sequence[str]) -> Iterator[Location]:
+        """Yield a folder to write to by landing day, and let it replace these labels or files if the block succeeds.
+
+        Every named reader of the table must have taken in all of them, and nothing else may use the table meanwhile.
+        """
+        for record in (self.folder / "pending").names():
+            self.holds(record.partition("@")[0])
+        draft = self._staging_folder()
+        yield draft
+        self.rewrites.commit(draft, parts)
+        self._finish_rewrite()
 
     @contextmanager
     def replacing(self) -> Iterator[Location]:
@@ -279,10 +313,15 @@ class Table:
         record.write_text(written.extent())
         return record
 
-    def _read_labels(self, labels: Sequence[str]) -> DataFrame:
-        location, schema = self.location, self.warehouse.schema_of(self.name)
-        reader = self.warehouse.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{location}/{label}" for label in labels))
+    def _finish_rewrite(self) -> None:
+        if self.rewrites.is_unfinished():
+            self.rewrites.finish(self.location)
+            self._announce("rewrite")
+
+    def _announce(self, label: str) -> None:
+        """Make the session forget its list of the table's files. REFRESH TABLE would list them all again."""
+        last_append = f"'{_LAST_APPEND_PROPERTY}' = {literal(label)}"
+        self.warehouse.spark.sql(f"ALTER TABLE {self.qualified_name} SET TBLPROPERTIES ({last_append})")
 
     def _last_version(self) -> int:
         return max(map(int, (self.folder / "versions").names()), default=0)

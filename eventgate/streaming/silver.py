@@ -60,7 +60,7 @@ def route_flow(
 ) -> Flow:
     """Follow the good table as a stream, and append one type to its table. A new route starts with all past events."""
     name = routing.event_table(event_type)
-    good = warehouse.table(GOOD_TABLE).stream(max_files, routing.route_folders(name))
+    good = warehouse.table(GOOD_TABLE).stream(max_files, routing.route_folders(name), reader=name)
     events = good.where(F.col(routing.TYPE_COLUMN) == event_type)
     return append_flow(events, warehouse.table(name), f"Good events of the type {event_type}.", expectations)
 
@@ -72,7 +72,7 @@ def route_discovery_flow(warehouse: Warehouse) -> Flow:
     ``event_routes`` lists every type with the name of its table or view.
     """
     good = warehouse.table(GOOD_TABLE)
-    types = good.stream().select(routing.TYPE_COLUMN).where(F.col(routing.TYPE_COLUMN).isNotNull())
+    types = good.stream(reader=ROUTES_TABLE).select(routing.TYPE_COLUMN).where(F.col(routing.TYPE_COLUMN).isNotNull())
     with_name = partial(DataFrame.withColumn, colName="table_name", col=routing.route_name())
     routes = warehouse.table(ROUTES_TABLE).declare(with_name(types).schema, "Where each event type can be read.")
 
