@@ -32,6 +32,7 @@ FEW_FILES = 64
 # Spark can hand Python a footer only by reading the whole file, which is worth it up to this size.
 _MAX_FETCHED_BYTES = 128 << 20
 _FILES_PER_JOB = 10_000
+_ROWS_AT_ONCE = 4096
 # The errors with which Spark rejects a file for its content. Any other must fail the run, so that it is tried again.
 _BAD_CONTENT = "CANNOT_READ_FILE_FOOTER|PARQUET_TYPE_(ILLEGAL|NOT_RECOGNIZED|NOT_SUPPORTED)|COLUMN_ALREADY_EXISTS"
 
@@ -62,17 +63,24 @@ def scan_files(files: DataFrame, file_format: str = "parquet") -> Scans:
     return _scans(files.sparkSession, digests, file_format)
 
 
-def file_that_failed(error: Exception, files: DataFrame, file_format: str) -> dict[str, str]:
-    """Return the path and fault of the one of ``files`` that an error blames, if reading it alone fails as well."""
+def files_that_fail(error: Exception, files: DataFrame, file_format: str) -> dict[str, str]:
+    """Return by path the faults of ``files`` that fail when read alone, provided that an error blames such a file.
+
+    Damage seldom hits just one. So a job tries the pages of all the others, which spares a failed write for each.
+    """
     if not (blamed := re.search(r"FAILED_READ_FILE\.(?!FILE_NOT_EXIST).*? file (\S+)\. ", str(error))):
         return {}
-    wanted = re.sub(":///", ":/", unquote(blamed[1]))
-    for (path,) in files.where(F.col("path") == wanted).select("path").collect():
-        try:
-            files.sparkSession.read.load(_without_glob(path), file_format).write.format("noop").save(mode="append")
-        except (Py4JJavaError, PySparkException) as again:
-            return {path: _root_cause(again)} if "FAILED_READ_FILE" in str(again) else {}
-    return {}
+    spark, first = files.sparkSession, re.sub(":///", ":/", unquote(blamed[1]))
+    if files.where(F.col("path") == first).isEmpty() or not (fault := _fault(spark, first, file_format)):
+        return {}
+
+    def are_suspect(paths: pa.Array) -> pa.Array:
+        return pa.array([_has_bad_pages(path, file_format) for path in paths.to_pylist()], pa.bool_())
+
+    others = files.select("path").where(F.col("path") != first)
+    suspects = [] if others.isEmpty() else others.where(F.arrow_udf(are_suspect, "boolean")("path")).collect()
+    faults = side_by_side(spark, lambda file: (file.path, _fault(spark, file.path, file_format)), suspects)
+    return {first: fault} | {path: found for path, found in faults if found}
 
 
 def scan_one_file_per_schema(files: DataFrame, file_format: str = "parquet") -> Scans:
@@ -101,9 +109,8 @@ def _with_digest(files: DataFrame, file_format: str) -> DataFrame:
 
 def _schema_digest(path: str, file_format: str) -> str:
     """Digest a file's schema. A file that Arrow cannot open forms a group of its own, which leaves it to Spark."""
-    uri = quote(re.sub("^s3[an]:", "s3:", path), safe=":/@")
     try:
-        (file,) = arrow_dataset.dataset(uri, pa.schema([]), file_format).get_fragments()
+        (file,) = arrow_dataset.dataset(_arrow_uri(path), pa.schema([]), file_format).get_fragments()
         if file_format == "parquet":
             return _parquet_digest(file.metadata)
         return hashlib.sha256(file.physical_schema.remove_metadata().serialize()).hexdigest()
@@ -111,6 +118,29 @@ def _schema_digest(path: str, file_format: str) -> str:
         return path
 
 
+def _has_bad_pages(path: str, file_format: str) -> bool:
+    """Tell whether Arrow can open a file but not read it to its end."""
+    file = None
+    try:
+        file = arrow_dataset.dataset(_arrow_uri(path), format=file_format)
+        return sum(map(len, file.to_batches(batch_size=_ROWS_AT_ONCE, use_threads=False))) != file.count_rows()
+    except (OSError, pa.ArrowException):
+        return file is not None
+
+
+def _arrow_uri(path: str) -> str:
+    return quote(re.sub("^s3[an]:", "s3:", path), safe=":/@")
+
+
+def _fault(spark: SparkSession, path: str, file_format: str) -> str | None:
+    """Read one file to its end, and tell why that fails if its content is the cause."""
+    try:
+        spark.read.load(_without_glob(path), file_format).write.format("noop").save(mode="append")
+    except (Py4JJavaError, PySparkException) as error:
+        return _root_cause(error) if "FAILED_READ_FILE" in str(error) else None
+    return None
+
+
 def _parquet_digest(footer: arrow_parquet.FileMetaData) -> str:
     """Digest all that Spark infers a schema from. Arrow's own types would confuse INT96 with nanosecond times."""
     physical_schema = repr(footer.schema).partition("\n")[2].encode()

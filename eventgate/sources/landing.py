@@ -17,7 +17,7 @@ from eventgate.functions.schemas import without_columns
 from eventgate.functions.times import utc_clock
 from eventgate.operators.conform import RECORD, as_records
 from eventgate.session import side_by_side
-from eventgate.sources.columnar_files import file_that_failed, scan_files
+from eventgate.sources.columnar_files import files_that_fail, scan_files
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ class Landing:
 
     ``unpack`` opens a micro-batch of ``arrivals``, given the files that are known to be damaged. Records have the
     column ``RECORD`` and the ``metadata`` columns, which describe the delivery and are never drift. ``blame`` names
-    the damaged file of a batch that an error is due to, if any, with its fault.
+    the damaged files of a batch and their faults, if an error is due to any.
     """
 
     arrivals: DataFrame
@@ -61,7 +61,7 @@ def columnar_landing(
     """Watch a folder or glob for Parquet or ORC files of any schema. The stream itself carries only their paths."""
     files = _folder_reader(spark, max_files).format("binaryFile").schema(_FILE_LISTING).load(path)
     metadata = StructType([StructField(LANDED_AT, TimestampNTZType())])
-    unpack, blame = (partial(step, file_format=file_format) for step in (_file_records, file_that_failed))
+    unpack, blame = (partial(step, file_format=file_format) for step in (_file_records, files_that_fail))
     return Landing(files.select("path"), unpack, metadata, blame)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 from eventgate.functions.schemas import with_fields
 from eventgate.reports.drift import schema_differences
 from eventgate.retail import CONTRACT
-from eventgate.sources.columnar_files import FEW_FILES, list_files, scan_files
+from eventgate.sources.columnar_files import FEW_FILES, files_that_fail, list_files, scan_files
 from eventgate.streaming import bronze
 from eventgate.streaming.bronze import BRONZE_TABLE, Evolution, NewFieldsError
 from eventgate.streaming.damaged_files import DAMAGED_FILES_TABLE
@@ -118,6 +118,18 @@ def test_a_file_that_is_mended_while_its_batch_is_interrupted_lands_once(deploym
     assert column(ingest(deployment)) == ["cut", "healthy"]
 
 
+def test_one_failure_reveals_all_files_with_bad_pages(spark, inbox):
+    inbox.land(event("healthy"))
+    garbled = [inbox.land(event()) for _ in range(3)]
+    for file in garbled:
+        # Made-up damage behind a good footer.
+        file.write_bytes(b"PAR1" + b"\xff" * 60 + file.read_bytes()[64:])
+    with pytest.raises(Exception, match="FAILED_READ_FILE") as failure:
+        spark.read.parquet(inbox.path).collect()
+    faults = files_that_fail(failure.value, list_files(spark, inbox.path), "parquet")
+    assert sorted(faults) == [f"file:{file}" for file in garbled]
+
+
 def test_a_damaged_file_that_came_alone_can_be_retried(deployment, inbox):
     file = inbox.land(event("cut"))
     whole = file.read_bytes()
