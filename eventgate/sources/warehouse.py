@@ -189,17 +189,17 @@ class Table:
         return self.warehouse.read(self.name)
 
     def snapshot(self, label: str | None = None) -> DataFrame:
-        """Read the present rows, or only those appended under ``label``. Later writes never change the result.
+        """Read the present rows, or only those appended under ``label``. Later appends never change the result.
 
         The folders are named one by one, because within a query Spark takes two scans of one folder to be equal.
         """
         return self.read_parts([label] if label else self.labels())
 
     def read_parts(self, parts: Sequence[str]) -> DataFrame:
-        """Read some labels, or single files by their paths within the table."""
+        """Read some labels, or single files by their paths within the table. No session setting skips any."""
         location, schema = self.location, self.warehouse.schema_of(self.name)
-        reader = self.warehouse.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{location}/{part}" for part in parts))
+        reader = self.warehouse.spark.read.schema(schema).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        return reader.parquet(*(f"{location}/{part}" for part in parts), recursiveFileLookup=True)
 
     def note_days(self, label: str, first: date, last: date) -> None:
         """Record the span of landing days in a write, so that readers of other days can pass it by."""

@@ -9,6 +9,7 @@ import pytest
 from eventgate.cli import main
 from eventgate.operators.expectations import Enforced
 from eventgate.operators.repair import rename
+from eventgate.operators.routing import TABLE_PREFIX
 from eventgate.operators.validation import Rules
 from eventgate.plans.jobs import DERIVED_TABLES, REPORTS, Events
 from eventgate.plans.replay import replay
@@ -38,6 +39,25 @@ def test_own_rules_and_another_rescue_column_hold_everywhere(deployment, inbox):
     assert sorted(read("unique_events").select("event_id", "version").collect()) == [("typed", "2"), ("untyped", None)]
 
 
+def test_every_derived_table_and_report_runs_under_other_names_and_types(spark, deployment, inbox):
+    names = {BRONZE_TABLE: "landed", GOOD_TABLE: "accepted", BAD_TABLE: "rejected", TABLE_PREFIX: "topic_"}
+    warehouse, rules = new_warehouse(spark, names=names), Rules(["event_id", "source"], [], "_drift")
+    custom = replace(deployment, warehouse=warehouse, rules=rules, event_types=["purchase"])
+    shipment = event("b", "shipment", event_timestamp="2025-03-01T09:31:00Z")
+    inbox.land(event("a", "purchase"), shipment, event("c", source=None))
+    custom.refresh()
+    for derive in DERIVED_TABLES.values():
+        derive(custom)
+    events = Events(custom)
+    reports = {name: report(events).collect() for name, report in REPORTS.items()}
+    assert column(warehouse.read("purchase_shipments"), "lead_seconds") == [60]
+    assert {row.table_name for row in reports["expectations"]} == {"landed", "accepted", "topic_purchase"}
+    assert [row.reason for row in reports["reasons"]] == ["source is null"]
+    assert [row.event_type for row in reports["unrouted"]] == ["shipment"]
+    shown = column(spark.sql(f"SHOW TABLES IN {warehouse.namespace.schema}"), "tableName")
+    assert not [name for name in shown if name.startswith(("bronze_", "silver_"))]
+
+
 def test_rejects_without_a_reason_are_reported(deployment, inbox):
     strict = replace(deployment, rules=Rules(["region"]), event_types=[])
     inbox.land(event())

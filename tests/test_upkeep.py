@@ -87,6 +87,18 @@ def test_only_days_with_new_rows_are_rewritten(deployment, inbox):
     assert contents(deployment) == ["abc", "abc", "", "abc", ""]
 
 
+def test_a_refresh_does_not_open_compacted_files(deployment, inbox):
+    inbox.land(on_day(1, "a"))
+    deployment.refresh()
+    compact(deployment)
+    for file in files(deployment):
+        # Made-up damage, at which any read would fail.
+        local(file).write_bytes(b"not parquet at all")
+    inbox.land(on_day(2, "b"))
+    deployment.refresh()
+    assert column(Events(deployment, since=date(2025, 3, 2)).good) == ["b"]
+
+
 def test_a_large_day_of_equal_rows_is_split(deployment, inbox):
     inbox.land(*[on_day(1, "a")] * 500)
     deployment.refresh([BRONZE_TABLE])
