@@ -2,6 +2,7 @@
 
 Each word defines a Levenshtein automaton, kept as one bit vector for each number of edits (Wu and Manber, 1992). The
 automata of many words walk down the lexicon's trie together, and each leaves a branch as soon as it has no state left.
+Swapping two neighbouring letters, a common slip, counts as one edit (Hyyrö, 2003).
 """
 
 from __future__ import annotations
@@ -72,10 +73,15 @@ class Lexicon:
         return terms, distances
 
     def _walk(self, words: pa.Array) -> Iterator[np.ndarray]:
-        """Yield rows of term, distance and word. Bit i of ``states[k]`` says that i letters took k edits at most."""
+        """Yield rows of term, distance and word.
+
+        Bit i of ``states[k]`` says that i letters took k edits at most. Bit i of ``swaps[k]`` says that letter i came
+        one place early after as many edits, which is a swap if letter i - 1 comes next.
+        """
         masks, final_bits = self._letter_masks(words)
         walkers, nodes = np.arange(len(words)), np.zeros(len(words), np.int64)
         states = [np.full(len(words), (2 << edits) - 1, np.uint32) for edits in range(MAX_EDITS + 1)]
+        swaps = [np.zeros(len(words), np.uint32)] * MAX_EDITS
         while walkers.size:
             origins = np.repeat(np.arange(len(walkers)), self._n_children[nodes])
             nodes = ranges(self._first_children[nodes], self._n_children[nodes])
@@ -86,9 +92,11 @@ class Lexicon:
             old = [state[origins] for state in states]
             states = [old[0] << 1 & matching]
             for edits in range(1, MAX_EDITS + 1):
-                states.append(old[edits] << 1 & matching | old[edits - 1] | (old[edits - 1] | states[-1]) << 1)
+                edited = old[edits - 1] | (old[edits - 1] | states[-1]) << 1 | swaps[edits - 1][origins] & matching << 1
+                states.append(old[edits] << 1 & matching | edited)
             alive = np.flatnonzero(sum((state == 0).view(np.uint8) for state in states) <= self._edits[nodes])
             walkers, nodes, states = walkers[alive], nodes[alive], [state[alive] for state in states]
+            swaps = [state[alive] << 2 & matching[alive] for state in old[:-1]]
 
             ends = np.flatnonzero(self._terms[nodes] >= 0)
             distances = sum(state[ends] & final_bits[walkers[ends]] == 0 for state in states)

@@ -1,9 +1,9 @@
 """Scoring documents for toxicity with a lexicon that tolerates misspellings.
 
-A *hit* is a word within a few edits of a term. Its weight says how reliably that term, at that distance, marks toxic
-documents. Its context scales the weight down in quotations and reported speech, and up where a reader is addressed. A
-logistic function of the total and of its density gives the score. Labelled documents extend the lexicon to their own
-languages and set the weights and the coefficients.
+A *hit* is a word within a few edits of a term, as it is written or once its disguise is undone. Its weight says how
+reliably that term, at that distance, marks toxic documents. Its context scales the weight down in quotations and
+reported speech, and up where a reader is addressed. A logistic function of the total and of its density gives the
+score. Labelled documents extend the lexicon to their own languages and set the weights and the coefficients.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventgate.llm.arrays import lists, offsets_of, owners_of, packed
+from eventgate.llm.disguises import Disguises, find_disguises
 from eventgate.llm.frames import bounded_sample, map_batches, stored, with_computed
 from eventgate.llm.lexicon import MAX_EDITS, MAX_TERM_LENGTH, STEM, Lexicon
 from eventgate.llm.words import Words, split_words
@@ -199,9 +200,11 @@ def _word_uses(batch: pa.RecordBatch) -> dict:
 def _find_hits(lexicon: Lexicon, terms: pa.Array, weights: np.ndarray, texts: pa.Array) -> dict:
     texts = _normalized(texts)
     words = split_words(texts)
-    vocabulary, numbers = _distinct(words)
+    (written, numbers), disguises = _distinct(words), find_disguises(texts, words)
+    vocabulary = pa.concat_arrays([written, disguises.spellings])
     term_of_word, distance_of_word = lexicon.match(vocabulary)
     is_hit = (term_of_word >= 0) & ~pc.utf8_is_digit(vocabulary).to_numpy(zero_copy_only=False)
+    numbers = _unmasked(numbers, disguises, is_hit)
     places = np.flatnonzero(is_hit[numbers])
     owners, hit_words = owners_of(words.offsets, places), numbers[places]
 
@@ -223,6 +226,15 @@ def _find_hits(lexicon: Lexicon, terms: pa.Array, weights: np.ndarray, texts: pa
     return {"n_words": np.diff(words.offsets), "hits": by_text}
 
 
+def _unmasked(numbers: np.ndarray, disguises: Disguises, is_hit: np.ndarray) -> np.ndarray:
+    """Replace the first word of each disguise by its plain spelling, if that is a hit and none of its parts is."""
+    n_written, n_hits = len(is_hit) - len(disguises.spellings), offsets_of(is_hit[numbers])
+    found = np.flatnonzero(is_hit[n_written:] & (n_hits[disguises.lasts + 1] == n_hits[disguises.firsts]))
+    unmasked = numbers.copy()
+    unmasked[disguises.firsts[found]] = n_written + found
+    return unmasked
+
+
 def _is_quoted(texts: pa.Array, positions: np.ndarray) -> np.ndarray:
     """Tell which positions of packed texts lie between an opening and a closing quotation mark of their line."""
     data, offsets = packed(texts)

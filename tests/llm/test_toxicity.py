@@ -1,14 +1,17 @@
 """Misspelled terms are caught, quotations are spared, and labels teach new terms. All insults here are made up."""
 
 import random
+from functools import cache
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from eventgate.llm.disguises import find_disguises
 from eventgate.llm.lexicon import Lexicon, edit_budget
 from eventgate.llm.toxicity import INSULTS, ToxicityModel, fit_toxicity, score_toxicity
+from eventgate.llm.words import split_words
 from tests.llm.corpora import ODD_ROWS, collect_passed_through, documents, prose
 
 LABELS = "doc_id bigint, toxic int"
@@ -18,13 +21,15 @@ TERMS = st.builds(str.__add__, st.text("aé", min_size=1, max_size=11), st.sampl
 def distance(word, term):
     if term.endswith("*"):
         return 0 if word.startswith(term[:-1]) else 9
-    row = list(range(len(term) + 1))
-    for letter in word:
-        through = [min(row[at + 1] + 1, row[at] + (letter != other)) for at, other in enumerate(term)]
-        row = [row[0] + 1]
-        for cost in through:
-            row.append(min(cost, row[-1] + 1))
-    return row[-1]
+
+    @cache
+    def edits(one, other):
+        if not (one and other):
+            return len(one + other)
+        ways = [edits(one[1:], other) + 1, edits(one, other[1:]) + 1, edits(one[1:], other[1:]) + (one[0] != other[0])]
+        return min(ways + [edits(one[2:], other[2:]) + 1] * (one[:2] == other[1::-1]))
+
+    return edits(word, term)
 
 
 def scored(spark, texts, model):
@@ -50,6 +55,32 @@ def test_abuse_is_told_from_quotation_without_labels(spark):
     assert [hit[:3] for hit in rows[1].hits] == [("stupd", "stupid", 1), ("idiott", "idiot", 1)]
 
 
+def test_swapped_stretched_and_spelled_out_letters_hide_nothing(spark):
+    expected = {
+        "you idoit": [("idoit", "idiot", 1)],
+        "you ID!OT": [("idiot", "idiot", 0)],
+        "you cl*wn": [("cl*wn", "clown", 1)],
+        "you tr@sh a$shole": [("trash", "trash", 0), ("asshole", "asshole", 0)],
+        "you m.o.r.o.n.": [("moron", "moron", 0)],
+        "you s c u m": [("scum", "scum", 0)],
+        f"you l{'o' * 100_000}serrr": [("loser", "loser", 0)],
+        "you idiot!moron": [("idiot", "idiot", 0), ("moron", "moron", 0)],
+        "you worthlesss": [("worthlesss", "worthless", 1)],
+        "write to sc@um.test, e.g. at 1 0 5 3 7 in the U.S.A.": [],
+        "the cl own of id!": [],
+        "ot s c": [],
+        " u m": [],
+    }
+    rows = scored(spark, list(expected), ToxicityModel())
+    assert {row.text: [hit[:3] for hit in row.hits] for row in rows} == expected
+    assert [row.predicted for row in rows] == [int(bool(hits)) for hits in expected.values()]
+
+
+def test_a_disguise_never_runs_into_the_next_text():
+    texts = pa.array(["id!", "ot a", "", " b", "é!é"])
+    assert find_disguises(texts, split_words(texts)).spellings.to_pylist() == ["éié"]
+
+
 def test_labels_teach_new_terms_and_clear_harmless_neighbours(spark):
     chance = random.Random(8)
     copied = prose(chance, 30)
