@@ -1,4 +1,4 @@
-"""The wording by which common licenses are announced: standard notices, and the grants of the short licenses."""
+"""The wording by which common licenses are announced: standard notices, SPDX tags and the grants of short ones."""
 
 from __future__ import annotations
 
@@ -28,9 +28,14 @@ and to permit persons to whom the Software is furnished to do so, subject to the
 copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."""
 _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
+_ZLIB_GRANT = """Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions"""
 _APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at"""
 _MOZILLA_NOTICE = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+_ECLIPSE_NOTICE = "made available under the terms of the Eclipse Public License 2.0"
+_GNU_DOCUMENT_NOTICE = """Permission is granted to copy, distribute and/or modify this document under the terms of the
+GNU Free Documentation License, Version 1.3"""
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 _GNU_NOTICE = """is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public
 License as published by the Free Software Foundation, either version {} of the License"""
@@ -52,7 +57,7 @@ _CREATIVE_COMMONS = [
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
 ]
 
-TEMPLATES = (
+_NOTICES = (
     Template("MIT", "permissive", "Released under the MIT License.", "under MIT"),
     Template("MIT", "permissive", _MIT_GRANT),
     Template("MIT", "permissive", "Licensed under the MIT License.", "under MIT"),
@@ -61,7 +66,11 @@ TEMPLATES = (
     Template("BSD-3-Clause", "permissive", f"{_BSD_GRANT} {_BSD_ENDORSEMENT}", "endorse"),
     Template("Apache-2.0", "permissive", "Licensed under the Apache License, Version 2.0.", "Apache 2"),
     Template("Apache-2.0", "permissive", _APACHE_NOTICE, "Apache 2"),
+    Template("Zlib", "permissive", _ZLIB_GRANT),
+    Template("BSL-1.0", "permissive", "Distributed under the Boost Software License, Version 1.0.", "Boost 1"),
     Template("MPL-2.0", "copyleft", _MOZILLA_NOTICE, "Mozilla 2"),
+    Template("EPL-2.0", "copyleft", _ECLIPSE_NOTICE, "Eclipse 2"),
+    Template("GFDL-1.3", "copyleft", _GNU_DOCUMENT_NOTICE, "Documentation 3"),
     *(
         Template(name, "copyleft", wording.format(variant, version), f"GNU {variant} {version}")
         for name, variant, version in _GNU
@@ -74,5 +83,10 @@ TEMPLATES = (
     ),
     Template("CC0-1.0", "public-domain", "CC0 1.0 Universal", "CC0"),
     Template("Unlicense", "public-domain", _UNLICENSE, "unencumbered"),
-    Template("All-Rights-Reserved", "proprietary", "All rights reserved."),
 )
+_TAGS = (
+    Template(name, category, f"SPDX-License-Identifier: {name}", f"SPDX {name}")
+    for name, category in dict(notice[:2] for notice in _NOTICES).items()
+)
+
+TEMPLATES = (*_NOTICES, *_TAGS, Template("All-Rights-Reserved", "proprietary", "All rights reserved."))

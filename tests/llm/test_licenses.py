@@ -62,6 +62,8 @@ def test_edited_repeated_scattered_and_misleading_notices(spark):
         " ".join(chance.sample(grant, len(grant))): [],
         " ".join(f"{word} {prose(chance, 5)}" for word in grant): [],
         "Released under the Zlib License. All of the rights were reserved.": [],
+        "// SPDX-License-Identifier: LGPL-2.1-or-later\nint main() {}": ["LGPL-2.1"],
+        "# SPDX-License-Identifier: Beerware": [],
         "All rights": [],
         "reserved": [],
     }
