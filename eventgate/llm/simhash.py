@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventgate.llm.arrays import opens_run
-from eventgate.llm.frames import identity, map_groups, private_name, stored, utf8, with_computed, with_match
+from eventgate.llm.frames import identity, map_groups, stored, utf8, with_computed, with_match
 from eventgate.llm.gray_index import GrayIndex
 from eventgate.operators.components import connected_components, join_centres
 from eventgate.operators.groups import with_group_aggregate
+from eventgate.operators.joins import split_by_match
 
 MAX_SHARD = 4096
 _SEED = 42
@@ -55,18 +56,8 @@ def near_duplicate_groups(
     Return for each row just its id, ``fingerprint``, ``component_id`` (the group's smallest id, or null if all are
     null) and ``leader``, the identity of the group's first document. Null and blank texts link like any others.
     """
-    texts = documents.select(
-        F.col(id_column).alias("id"), identity(id_column, text).alias("document"), F.col(text).alias("text")
-    )
-    members = stored(with_simhash(texts, "text", shingle_words).drop("text"))
-    member = F.struct("document", "id")
-    distinct = stored(members.groupBy("fingerprint").agg(F.min(member).alias("first"), F.count("*").alias("n_rows")))
-    linked = distinct.join(link_fingerprints(distinct, max_distance), "fingerprint", "left")
-    shared = linked.where(F.col("component").isNotNull() | (F.col("n_rows") > 1))
-    shared = shared.withColumn("component", F.coalesce("component", "fingerprint"))
-    leaders = with_group_aggregate(shared, "component", F.min("first").alias("leader"), "fingerprint")
-    leader = F.coalesce("leader", member)
-    return with_match(members, F.col("fingerprint"), stored(leaders.select("fingerprint", "leader"))).select(
+    leader = F.coalesce("leader", F.struct("document", "id"))
+    return _members(documents, shingle_words, max_distance, id_column, text).select(
         F.col("id").alias(id_column),
         "fingerprint",
         leader["id"].alias("component_id"),
@@ -81,13 +72,18 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Keep exactly one row of each group, unchanged: one with the smallest id, where null ids come last."""
-    groups = near_duplicate_groups(documents, shingle_words, max_distance, id_column, text)
+    """Keep exactly one row of each group, unchanged: one with the smallest id, where null ids come last.
+
+    Most documents are alone in their group. A Bloom filter of all the others spares them the shuffle.
+    """
+    grouped = _members(documents, shingle_words, max_distance, id_column, text).where(F.col("leader").isNotNull())
+    grouped = stored(grouped.select("document.*", (F.col("document") != F.col("leader.document")).alias("follows")))
     # With flat keys, unlike a struct, the join reuses the shuffle that drops repeated rows.
-    document, fields = identity(id_column, text), {private_name(): field for field in ("key", "rank")}
-    leaders = stored(groups.select(*(F.col("leader")[field].alias(name) for name, field in fields.items())).distinct())
-    keyed = documents.withColumns({name: document[field] for name, field in fields.items()})
-    return keyed.dropDuplicates([*fields]).join(leaders, [*fields], "left_semi").drop(*fields)
+    document, fields = identity(id_column, text), ["rank", "key"]
+    keyed = documents.select(F.struct("*").alias("row"), *(document[field].alias(field) for field in fields))
+    suspects, alone = split_by_match(keyed, grouped, "key")
+    followers = grouped.where("follows").select(fields).distinct()
+    return alone.unionByName(suspects.dropDuplicates(fields).join(followers, fields, "left_anti")).select("row.*")
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int = 3, max_shard: int = MAX_SHARD) -> DataFrame:
@@ -115,6 +111,21 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = 3, max_shard: int
     return connected_components(links).withColumnRenamed("node", "fingerprint")
 
 
+def _members(documents: DataFrame, shingle_words: int, max_distance: int, id_column: str, text: str) -> DataFrame:
+    """List each row's id, identity and fingerprint, with the ``leader`` of its group unless it is alone in it."""
+    texts = documents.select(
+        F.col(id_column).alias("id"), identity(id_column, text).alias("document"), F.col(text).alias("text")
+    )
+    members = stored(with_simhash(texts, "text", shingle_words).drop("text"))
+    first = F.min(F.struct("document", "id")).alias("first")
+    distinct = stored(members.groupBy("fingerprint").agg(first, F.count("*").alias("n_rows")))
+    linked = distinct.join(link_fingerprints(distinct, max_distance), "fingerprint", "left")
+    shared = linked.where(F.col("component").isNotNull() | (F.col("n_rows") > 1))
+    shared = shared.withColumn("component", F.coalesce("component", "fingerprint"))
+    leaders = with_group_aggregate(shared, "component", F.min("first").alias("leader"), "fingerprint")
+    return with_match(members, F.col("fingerprint"), stored(leaders.select("fingerprint", "leader")))
+
+
 def _split_shards(rows: DataFrame, masks: list[int], n_parts: int) -> DataFrame:
     """Copy each fingerprint to ``n_parts`` finer shards. There are ``n_parts`` times as many masks at each depth."""
     finer = F.create_map(*itertools.chain.from_iterable((_long(mask), _finer_masks(mask, n_parts)) for mask in masks))

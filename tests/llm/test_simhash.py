@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventgate.llm.gray_index import GrayIndex, gray_rank
 from eventgate.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups, with_simhash
@@ -77,5 +78,15 @@ def test_groups_take_their_smallest_id_and_keep_one_row(spark, rows):
     assert {some: row.doc_id for row in kept for some in groups if by_hand.simhash(row.text) in some} == ids
 
 
+def test_a_lone_document_stays_when_the_filter_takes_it_for_a_copy(spark, monkeypatch):
+    monkeypatch.setattr("eventgate.operators.joins._FILTER_WORDS", 1)
+    chance = random.Random(3)
+    rows = [*enumerate([prose(chance, 30) for _ in range(50)] + ["one of many copies"] * 200)]
+    docs = documents(spark, rows).withColumns({"_word": F.lit(1), "_bits": F.lit(2), "row": F.lit(3)})
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert sorted(row.doc_id for row in collect_passed_through(kept, 51)) == list(range(51))
+
+
 def test_no_documents(spark):
     collect_passed_through(drop_near_duplicates(documents(spark, [])), 0)
