@@ -53,7 +53,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def with_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add or replace ``token_ids``, ``n_tokens`` and ``decoded_sha256``, the digest of what the tokens decode to."""
-    tokens = bpe.decode(bpe.encode(_set_aside(docs), rank_file()), rank_file())
+    tokens = bpe.round_trip(_set_aside(docs), rank_file())
     added = {
         "token_ids": F.col("token_ids"),
         "n_tokens": F.size("token_ids").cast("bigint"),
