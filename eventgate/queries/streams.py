@@ -104,7 +104,7 @@ def stream_purchase_shipment_match(spark: SparkSession, data_dir: str) -> DataFr
     """Match the purchase table's stream with the shipment table's, to see which paid orders ship within three days."""
     warehouse = fill_event_tables(spark, data_dir, "purchase", "shipment")
     flows.run(shipment_match.shipment_match_flow(warehouse))
-    return warehouse.read(shipment_match.MATCHES_TABLE).drop("revision")
+    return warehouse.read(shipment_match.MATCHES_TABLE)
 
 
 STREAM_PURCHASE_SHIPMENT_MATCH_SQL = f"""

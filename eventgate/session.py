@@ -18,6 +18,11 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With a class loader of its own, every stream would compile the same wide projections again.
     "spark.sql.artifact.isolation.enabled": "false",
+    # The state of a stream may have a key for every order, which the default store would hold on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # For one machine. Without Hadoop's native library, each checksum file and each checked rename starts a process.
 LOCAL_SETTINGS = {
