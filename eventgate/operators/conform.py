@@ -34,6 +34,7 @@ from eventgate.functions.paths import (
 from eventgate.functions.schemas import Change, differences, narrowed, widens, with_fields
 from eventgate.functions.sql import identifier, literal, type_ddl
 from eventgate.operators import conform_json
+from eventgate.operators.discovery import collect_fields
 
 RESCUE_COLUMN = "_rescued_data"
 RECORD = "_record"
@@ -139,7 +140,7 @@ def new_fields(records: DataFrame, contract: StructType) -> dict[str, DataType]:
     )
     return {
         path: variants.column_type(kind)
-        for path, kind in sorted(kinds.collect())
+        for path, kind in sorted(collect_fields(kinds, "The evolution mode rescue keeps any number of them."))
         if type_at(contract, parse_path(path)) is None
     }
 

@@ -20,6 +20,7 @@ from eventgate.functions.paths import Path, parse_path
 from eventgate.functions.sql import identifier
 from eventgate.operators import conform_json
 from eventgate.operators.conform import RECORD
+from eventgate.operators.discovery import collect_fields
 from eventgate.session import materialize
 
 UNSUPPORTED_SUFFIX = "unsupported suffix"
@@ -101,7 +102,8 @@ def csv_records(files: DataFrame, columns: Sequence[str] | None = None) -> DataF
     header = _csv_fields(F.regexp_substr("file_text", F.lit(_CSV_RECORD)))
     if columns is None:
         names = csv_files.select(F.posexplode(header).alias("position", "name")).groupBy("name").min("position")
-        columns = [name for name, _ in sorted(names.collect(), key=lambda row: (row[1], row[0]))]
+        found = collect_fields(names, "Name the columns to read, and check that every file has a header.")
+        columns = [name for name, _ in sorted(found, key=lambda row: (row[1], row[0]))]
 
     # One-based, and zero for an absent name. Of repeated names the last counts.
     last_positions = F.transform(
