@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from eventgate.llm.arrays import SPANS, cut_spans, lists, merged_spans, offsets_of, owners_of, packed, ranges
 from eventgate.llm.fm_index import FmIndex
-from eventgate.llm.frames import stored, utf8, with_computed
+from eventgate.llm.frames import private_name, stored, utf8, with_computed
 from eventgate.llm.words import Words, split_words
 
 BLOCK_BYTES = 8 << 20
@@ -45,13 +45,16 @@ def decontaminate(
     """
     if window_words < 1:
         raise ValueError("window_words must be positive.")
-    earlier = F.array().cast("array<string>"), F.array().cast(SPANS)
+    earlier, whole_text = (F.array().cast("array<string>"), F.array().cast(SPANS)), private_name()
     for number, items in enumerate(_blocks(benchmark, block_bytes)):
         if number:
-            documents, earlier = stored(documents.drop("kept_text")), (F.col("item_ids"), F.col("removed_spans"))
+            # Every block searches the uncut text, even if its column has the name of an output.
+            uncut = documents.withColumn("kept_text", F.lit("")).withColumn(text, F.col(whole_text)).drop(whole_text)
+            documents, earlier = stored(uncut), (F.col("item_ids"), F.col("removed_spans"))
         phrases = documents.sparkSession.sparkContext.broadcast(_phrases(items, window_words))
-        documents = with_computed(documents, partial(_search_shard, phrases), _FIELDS, utf8(text), *earlier)
-    return documents.withColumns(
+        documents = documents.withColumn(whole_text, F.col(text))
+        documents = with_computed(documents, partial(_search_shard, phrases), _FIELDS, utf8(whole_text), *earlier)
+    return documents.drop(whole_text).withColumns(
         {
             "item_ids": F.sort_array(F.array_distinct("item_ids")),
             "kept_text": F.col("kept_text").cast("string"),

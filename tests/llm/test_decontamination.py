@@ -65,3 +65,10 @@ def test_filtering_needs_one_search_and_no_shuffle(spark):
 
 def test_no_documents(spark):
     collect_passed_through(decontaminate(documents(spark, []), benchmark(spark, [(1, "a b")])), 0)
+
+
+def test_the_kept_text_of_another_operator_can_be_searched_in_several_blocks(spark):
+    items = spark.createDataFrame([(1, "red green"), (2, "green blue")], "item_id int, text string")
+    docs = documents(spark, [(1, "a red green blue z")]).withColumnRenamed("text", "kept_text")
+    (row,) = collect_passed_through(decontaminate(docs, items, text="kept_text", block_bytes=1), 1)
+    assert (row.kept_text, row.item_ids, row.n_hit) == ("a  z", ["1", "2"], 3)
