@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 
 from eventgate.operators.joins import lookup
 from eventgate.session import materialize, session_settings
+from eventgate.sources.storage import Location
 
 BATCH_BYTES = 4 << 20
 MAX_BROADCAST_BYTES = 16 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _LAST_RANK = 2**63 - 1
 _DRAWS = 1 << 48
 
@@ -42,10 +45,24 @@ def private_name() -> str:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and let Spark free the shuffle files that led to it."""
-    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return materialize(rows)
 
 
+def written_once(folder: Location, source: str, compute: Callable[[], DataFrame]) -> str:
+    """Return the path below ``folder`` of a step's Parquet result for the input at ``source``, computing it if need be.
+
+    Each attempt has a folder of its own and counts once Spark has marked it as complete, so nothing is overwritten.
+    """
+    attempts = folder / hashlib.sha256(source.encode()).hexdigest()[:16]
+    if finished := attempts.matches("*/_SUCCESS"):
+        return str(finished[0].parent)
+    rows, path = compute(), str(attempts / uuid.uuid4().hex)
+    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    return path
+
+
 def bounded_sample(rows: DataFrame, key: Column, max_rows: int) -> DataFrame:
     """Store at most ``max_rows`` rows with distinct keys, chosen by hash. Tasks pass on only about their share."""
     draw = private_name()
