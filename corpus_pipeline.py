@@ -1,8 +1,10 @@
 """From raw documents to the tokens of a clean training corpus.
 
 ``sf_dir`` is a folder with the Parquet datasets ``documents``, ``labels`` and ``benchmark``. Each stage takes all that
-the one before it kept. Its result is written below ``spark.checkpoint.dir`` and read again, so a lost executor costs
-only its running tasks.
+the one before it kept. Its result is written to a shared folder and read again, so a lost executor costs only its running
+tasks, and a job that was stopped goes on after its last finished stage::
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR WORK_DIR
 
 In every stage a null text counts as an empty one, a null or repeated id is no reason to drop a row, other columns pass
 through whatever their names, and no documents give no documents.
@@ -10,17 +12,22 @@ through whatever their names, and no documents give no documents.
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventgate.llm import bpe
 from eventgate.llm.decontamination import decontaminate
-from eventgate.llm.frames import stored
+from eventgate.llm.frames import written_once
 from eventgate.llm.lines import drop_repeated_lines
 from eventgate.llm.queries import rank_file, toxicity_model
 from eventgate.llm.simhash import drop_near_duplicates
 from eventgate.llm.toxicity import score_toxicity
 from eventgate.queries.datasets import read
+from eventgate.session import build_session, scratch_folder
+from eventgate.sources.storage import Location
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,12 +81,38 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents, and return the kept ones with their tokens."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *_, tokens = write_stages(spark, sf_dir, scratch_folder(spark)).values()
+    return spark.read.parquet(tokens)
+
+
+def write_stages(spark: SparkSession, sf_dir: str, work_dir: str) -> dict[str, str]:
+    """Write each stage's result below ``work_dir``, and return the paths by stage.
+
+    A stage that has finished there for the same input path is not run again. Changed data needs a new ``work_dir``.
+    """
+    docs, source, paths = read(spark, sf_dir, "documents"), sf_dir, {}
+    for name, stage in STAGES:
+        source = written_once(Location(spark, work_dir) / name, source, partial(stage, spark, docs, sf_dir))
+        docs, paths[name] = spark.read.parquet(source), source
+    return paths
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept and where they are."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with the documents, labels and benchmark")
+    parser.add_argument("work_dir", help="a folder that all executors share, for the result of each stage")
+    parser.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
+    options = parser.parse_args()
+    spark = build_session(options.master)
+    for name, path in write_stages(spark, options.data_dir, options.work_dir).items():
+        print(f"{name}: {spark.read.parquet(path).count()} documents in {path}")
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Put each row into one struct beside its text, out of the way of the columns that an operator adds."""
     return docs.select(F.struct("*").alias("document"), "text")
+
+
+if __name__ == "__main__":
+    main()
