@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +47,25 @@ def test_stage_by_stage(spark, folder):
         assert row.decoded_sha256 == hashlib.sha256((row.text or "").encode()).hexdigest()
 
 
+def test_a_stopped_run_resumes_and_a_lost_result_renews_all_later_ones(spark, folder, monkeypatch):
+    calls = []
+
+    def tagged(tag, spark, docs, sf_dir):
+        calls.append(tag)
+        mark = F.raise_error("Stopped for the test.") if calls == ["a", "b"] else F.lit(tag)
+        return docs.withColumn("text", F.concat("text", mark))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(tag, partial(tagged, tag)) for tag in "abc"])
+    documents(spark, [(1, "")]).write.parquet(f"{folder}/documents.parquet")
+    run = partial(corpus_pipeline.write_stages, spark, folder, f"{folder}/work")
+    with pytest.raises(Exception, match="Stopped for the test"):
+        run()
+    paths = run()
+    assert run() == paths and calls == [*"abbc"]
+    Path(paths["b"].removeprefix("file:"), "_SUCCESS").unlink()
+    assert spark.read.parquet(run()["c"]).first().text == "abc" and calls == [*"abbcbc"]
+
+
 def test_no_documents(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
