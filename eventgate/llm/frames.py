@@ -43,6 +43,16 @@ def private_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def set_aside(rows: DataFrame, working: dict[str, Column]) -> tuple[DataFrame, list[Column]]:
+    """Add working columns and give all others private names. Also return the expressions that name those back.
+
+    Unlike one struct of them all, this lets Spark leave the unused ones out of scans and shuffles.
+    """
+    names = [private_name() for _ in rows.columns]
+    restored = [F.col(name).alias(original) for name, original in zip(names, rows.columns, strict=True)]
+    return rows.select("*", *working.values()).toDF(*names, *working), restored
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and let Spark free the shuffle files that led to it."""
     with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
@@ -118,10 +128,9 @@ def with_match(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     The table is measured and then either broadcast or joined with frequent keys salted.
     """
     key_name, *values = table.columns
-    row = private_name()
-    joined = lookup(rows.select(F.struct("*").alias(row), key.alias(key_name)), table, key_name, MAX_BROADCAST_BYTES)
-    found = private_name()
-    return with_fields(joined.select(f"{row}.*", F.struct(*values).alias(found)), F.col(found)).drop(found)
+    keyed, restored = set_aside(rows, {key_name: key})
+    joined, found = lookup(keyed, table, key_name, MAX_BROADCAST_BYTES), private_name()
+    return with_fields(joined.select(*restored, F.struct(*values).alias(found)), F.col(found)).drop(found)
 
 
 def _limit_batches(spark: SparkSession) -> None:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventgate.llm.arrays import opens_run
-from eventgate.llm.frames import identity, map_groups, stored, utf8, with_computed, with_match
+from eventgate.llm.frames import identity, map_groups, set_aside, stored, utf8, with_computed, with_match
 from eventgate.llm.gray_index import GrayIndex
 from eventgate.operators.components import connected_components, join_centres
 from eventgate.operators.groups import with_group_aggregate
@@ -80,10 +80,10 @@ def drop_near_duplicates(
     grouped = stored(grouped.select("document.*", (F.col("document") != F.col("leader.document")).alias("follows")))
     # With flat keys, unlike a struct, the join reuses the shuffle that drops repeated rows.
     document, fields = identity(id_column, text), ["rank", "key"]
-    keyed = documents.select(F.struct("*").alias("row"), *(document[field].alias(field) for field in fields))
+    keyed, restored = set_aside(documents, {field: document[field] for field in fields})
     suspects, alone = split_by_match(keyed, grouped, "key")
     followers = grouped.where("follows").select(fields).distinct()
-    return alone.unionByName(suspects.dropDuplicates(fields).join(followers, fields, "left_anti")).select("row.*")
+    return alone.unionByName(suspects.dropDuplicates(fields).join(followers, fields, "left_anti")).select(restored)
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int = 3, max_shard: int = MAX_SHARD) -> DataFrame:

@@ -1,5 +1,6 @@
 """URL rules and lists give exact verdicts, however full the Bloom filter is."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventgate.llm.queries import URL_RULES
@@ -56,6 +57,16 @@ def test_the_filter_passes_all_listed_keys_and_few_others_without_python(spark):
     assert "Python" not in plan_of(passed)
 
 
+@pytest.mark.parametrize("max_bytes", [0, 1 << 20], ids=["shuffled", "broadcast"])
+def test_page_bodies_are_not_read_unless_they_are_wanted(spark, tmp_path, monkeypatch, max_bytes):
+    monkeypatch.setattr("eventgate.llm.frames.MAX_BROADCAST_BYTES", max_bytes)
+    folder = str(tmp_path / "pages")
+    spark.createDataFrame([(1, "http://a.net/fr/", "<p>")], "id int, url string, html string").write.parquet(folder)
+    verdicts = judge_urls(spark.read.parquet(folder), spark.createDataFrame(URL_RULES, RULES)).select("id", "verdict")
+    assert "ReadSchema: struct<id:int,url:string>" in plan_of(verdicts) and "html" not in plan_of(verdicts)
+    assert verdicts.collect() == [(1, "block")]
+
+
 def test_canonical_form(spark):
     url = F.lit("HTTPS://me@WWW.Shop.test.:443/A/b/?z=1&utm_medium=m&&a=2&gclid=9#part")
     assert spark.range(1).select(canonical_url(url)).first()[0] == "shop.test/A/b?a=2&z=1"
