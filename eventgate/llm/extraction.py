@@ -28,7 +28,7 @@ MAX_MARKED_UP_PAGES = 300
 
 
 def fit_extractor(
-    labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, n_trees: int = 20, max_depth: int = 6
+    labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, n_trees: int = 20, max_depth: int = 8
 ) -> GBTClassificationModel:
     """Learn from a sample of at most ``max_pages`` rows of ``html`` and ``main_text``, its blocks between blank lines.
 
