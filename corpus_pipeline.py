@@ -1,8 +1,8 @@
 """From raw documents to the tokens of a clean training corpus.
 
 ``sf_dir`` is a folder with the Parquet datasets ``documents``, ``labels`` and ``benchmark``. Each stage takes all that
-the one before it kept. Its result is written to a shared folder and read again, so a lost executor costs only its running
-tasks, and a job that was stopped goes on after its last finished stage::
+the one before it kept. Its result is written to a shared folder and read again, so a lost executor costs only its
+running tasks, and a job that was stopped goes on after its last finished stage::
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR WORK_DIR
 
