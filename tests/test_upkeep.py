@@ -40,6 +40,10 @@ def files_with(event_id, deployment):
     return [file for file in everything if event_id in pq.ParquetFile(file).read().to_pydict().get("event_id", [])]
 
 
+def writing_tasks(deployment, name):
+    return [Path(file).name.split("-")[1] for file in deployment.warehouse.read(name).inputFiles()]
+
+
 def requests(spark, *customers):
     return spark.createDataFrame([(customer,) for customer in customers], "customer string")
 
@@ -107,6 +111,16 @@ def test_a_large_day_of_equal_rows_is_split(deployment, inbox):
     assert bronze.count() == 500 and len(bronze.inputFiles()) > 2
 
 
+def test_compaction_gives_each_file_a_task_of_its_own(deployment, inbox):
+    deployment = replace(deployment, event_types=[])
+    inbox.land(*(on_day(day, "a") for day in range(1, 13)))
+    deployment.refresh([BRONZE_TABLE])
+    compact(deployment)
+    for name in (BRONZE_TABLE, GOOD_TABLE):
+        tasks = writing_tasks(deployment, name)
+        assert len(tasks) == len(set(tasks)) == 12
+
+
 @pytest.mark.parametrize("fatal_target", ["/rewrites/000001", "-2025-03-02"])
 @pytest.mark.parametrize("erases", [False, True])
 def test_an_interrupted_job_can_be_run_again(spark, deployment, inbox, monkeypatch, fatal_target, erases):
