@@ -121,6 +121,17 @@ def test_compaction_gives_each_file_a_task_of_its_own(deployment, inbox):
         assert len(tasks) == len(set(tasks)) == 12
 
 
+def test_erasure_gives_each_file_a_task_of_its_own(spark, deployment, inbox):
+    deployment = replace(deployment, event_types=[])
+    inbox.land(*(on_day(day, name, customer=name) for day in range(1, 13) for name in "ax"))
+    deployment.refresh([BRONZE_TABLE])
+    erase(deployment, requests(spark, "x"))
+    assert contents(deployment) == ["a" * 12, "a" * 12, ""]
+    for name in (BRONZE_TABLE, GOOD_TABLE):
+        tasks = writing_tasks(deployment, name)
+        assert len(tasks) == len(set(tasks)) == 12
+
+
 @pytest.mark.parametrize("fatal_target", ["/rewrites/000001", "-2025-03-02"])
 @pytest.mark.parametrize("erases", [False, True])
 def test_an_interrupted_job_can_be_run_again(spark, deployment, inbox, monkeypatch, fatal_target, erases):
