@@ -47,6 +47,8 @@ PARQUET_OPTIONS = {
     # This dictionary lets a route pass over the row groups that lack its type.
     "parquet.enable.dictionary#event_type": "true",
     "parquet.size.statistics.enabled": "false",
+    # Tasks share a file by row groups. With the default of 128 MB, the next layer would get one busy task per file.
+    "parquet.block.size": str(16 << 20),
 }
 
 # Object stores that, unless set up with a hierarchical namespace, have no atomic rename.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -32,6 +33,12 @@ def event(event_id: str | None = "e1", event_type: str | None = "order", order:
     }
 
 
+def bulky_events(n_events: int) -> list[dict]:
+    """Return good events that each take about 10 kB even when compressed."""
+    noise = random.Random(0)
+    return [event(str(number), order={"status": noise.randbytes(10_000).hex()}) for number in range(n_events)]
+
+
 def frame(spark: SparkSession, *events: dict) -> DataFrame:
     """Return events as a DataFrame in the contract's shape."""
     return spark.createDataFrame(pa.Table.from_pylist(list(events), to_arrow_schema(EVENT_SCHEMA)), EVENT_SCHEMA)

@@ -6,9 +6,11 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
+from eventgate.plans.reconciliation import reconcile
 from eventgate.streaming import bronze
 from eventgate.streaming.bronze import BRONZE_TABLE, Evolution, NewFieldsError
-from tests.building import column, event
+from eventgate.streaming.silver import GOOD_TABLE
+from tests.building import bulky_events, column, event
 
 
 def footers(deployment, name):
@@ -54,3 +56,11 @@ def test_mended_files_add_their_new_fields_one_after_the_other(deployment, inbox
     assert deployment.retry_damaged_files() == []
     stored = deployment.warehouse.read(BRONZE_TABLE).sort("event_id").select("a", "b")
     assert stored.collect() == [("new", None), (None, "new")]
+
+
+def test_several_tasks_validate_one_large_bronze_file(deployment, inbox):
+    inbox.land(*bulky_events(2500))
+    deployment.refresh([BRONZE_TABLE, GOOD_TABLE])
+    assert max(footer.num_rows for footer in footers(deployment, BRONZE_TABLE)) == 2500
+    assert max(footer.num_rows for footer in footers(deployment, GOOD_TABLE)) < 2000
+    assert reconcile(deployment).collect() == [("web", 2500, 2500, 0, 0, 0, 0, 2500)]
