@@ -106,7 +106,7 @@ def bronze_flow(
                 damaged |= blamed
         return None
 
-    return Flow(table, landing.arrivals, write, settings=_READ_ANY_FILE)
+    return Flow(table, landing.arrivals, write, settings=_READ_ANY_FILE, short_tasks=True)
 
 
 def retry_damaged_files(ingestion: Flow, at_once: bool = False) -> list[str]:

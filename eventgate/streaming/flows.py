@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventgate.operators.expectations import Expectations, Meter, enforce, only_enforced
-from eventgate.session import session_settings
+from eventgate.session import session_settings, short_scan_tasks
 from eventgate.sources.landing import LANDED_AT
 from eventgate.sources.warehouse import PARQUET_OPTIONS, Table
 from eventgate.streaming import expectation_log
@@ -33,6 +33,7 @@ class Flow:
     ``write`` gets the batch and a label for it. After a failure it gets the same two again, and must then leave the
     table as if it had been called once. ``settings`` apply only to the stream's private copy of the session.
     ``state_partitions`` is for a stream whose state is far smaller than the session's shuffle partitions assume.
+    ``short_tasks`` is for one that does most of its layer's work; the session cuts its scans finer while that runs.
     """
 
     table: Table
@@ -41,6 +42,7 @@ class Flow:
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
     state_partitions: int | None = None
+    short_tasks: bool = False
 
 
 def append_flow(rows: DataFrame, table: Table, comment: str, expectations: Expectations | None = None) -> Flow:
@@ -95,6 +97,9 @@ class RunningFlows:
         self, layers: Sequence[Sequence[Flow]], interval: str | None = None, on_stored: OnStored | None = None
     ) -> None:
         with ExitStack() as started:
+            # A file stream plans its scans under the session that made it, not under its private copy.
+            for spark in {flow.table.warehouse.spark for layer in layers for flow in layer if flow.short_tasks}:
+                started.enter_context(session_settings(spark, short_scan_tasks(spark)))
             self._layers = [
                 [started.enter_context(closing(_Query(flow, interval, on_stored))) for flow in layer]
                 for layer in layers

@@ -35,7 +35,8 @@ def good_flow(
     """
     good = validation.good_rows(events, rules)
     table = warehouse.table(GOOD_TABLE).declare(good.schema, "Events that pass every validation check.")
-    return Flow(table, good, partial(append_good, table, expectations=expectations, routed_types=routed_types))
+    write = partial(append_good, table, expectations=expectations, routed_types=routed_types)
+    return Flow(table, good, write, short_tasks=True)
 
 
 def append_good(

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventgate.plans.reconciliation import reconcile
+from eventgate.session import session_settings
 from eventgate.streaming import bronze
 from eventgate.streaming.bronze import BRONZE_TABLE, Evolution, NewFieldsError
 from eventgate.streaming.silver import GOOD_TABLE
@@ -64,3 +65,16 @@ def test_several_tasks_validate_one_large_bronze_file(deployment, inbox):
     assert max(footer.num_rows for footer in footers(deployment, BRONZE_TABLE)) == 2500
     assert max(footer.num_rows for footer in footers(deployment, GOOD_TABLE)) < 2000
     assert reconcile(deployment).collect() == [("web", 2500, 2500, 0, 0, 0, 0, 2500)]
+
+
+def test_ingestion_and_validation_have_more_tasks_than_cores_unless_told_otherwise(spark, deployment, inbox):
+    key, n_files = "spark.sql.files.minPartitionNum", 2 * spark.sparkContext.defaultParallelism
+    for _ in range(n_files):
+        inbox.land(event())
+    deployment, names = replace(deployment, event_types=[]), [BRONZE_TABLE, GOOD_TABLE]
+    deployment.refresh(names)
+    assert [len(footers(deployment, name)) for name in names] == [n_files, n_files]
+    assert spark.conf.get(key) is None
+    with session_settings(spark, {key: "1", "spark.sql.files.maxPartitionBytes": "1t"}):
+        deployment.rebuild()
+    assert [len(footers(deployment, name)) for name in names] == [1, 1]
