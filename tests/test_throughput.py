@@ -78,3 +78,12 @@ def test_ingestion_and_validation_have_more_tasks_than_cores_unless_told_otherwi
     with session_settings(spark, {key: "1", "spark.sql.files.maxPartitionBytes": "1t"}):
         deployment.rebuild()
     assert [len(footers(deployment, name)) for name in names] == [1, 1]
+
+
+def test_a_running_job_shares_one_large_file_among_tasks(deployment, inbox):
+    with deployment.start(interval="200 milliseconds") as running:
+        inbox.land(*bulky_events(2500))
+        running.catch_up()
+    for name in (GOOD_TABLE, "silver_event_order"):
+        sizes = [footer.num_rows for footer in footers(deployment, name)]
+        assert sum(sizes) == 2500 and max(sizes) < 2000
