@@ -87,3 +87,12 @@ def test_a_running_job_shares_one_large_file_among_tasks(deployment, inbox):
     for name in (GOOD_TABLE, "silver_event_order"):
         sizes = [footer.num_rows for footer in footers(deployment, name)]
         assert sum(sizes) == 2500 and max(sizes) < 2000
+
+
+def test_a_rebuild_builds_no_dictionaries_but_for_the_event_type(deployment, inbox):
+    inbox.land(*[event("a"), event("b", "refund"), event("c", None)] * 20)
+    deployment.refresh([BRONZE_TABLE])
+    deployment.rebuild()
+    assert [deployment.warehouse.read(name).count() for name in deployment.tables] == [60, 40, 20, 20, 20]
+    for name in deployment.tables:
+        assert encodings(deployment, name) == {("ZSTD", False)}
