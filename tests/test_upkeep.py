@@ -132,6 +132,19 @@ def test_erasure_gives_each_file_a_task_of_its_own(spark, deployment, inbox):
         assert len(tasks) == len(set(tasks)) == 12
 
 
+def test_erasure_shares_a_day_of_many_rows_among_tasks_however_well_it_compresses(spark, deployment, inbox):
+    deployment = replace(deployment, event_types=[])
+    file = inbox.land(on_day(1, "a", customer="a"), on_day(1, "x", customer="x"))
+    pq.write_table(pq.read_table(file).take([0] * 150_000 + [1]), file)
+    deployment.refresh([BRONZE_TABLE])
+    erase(deployment, requests(spark, "x"))
+    for name in (BRONZE_TABLE, GOOD_TABLE):
+        rows = deployment.warehouse.read(name)
+        assert rows.groupBy("event_id").count().collect() == [("a", 150_000)]
+        assert len(set(writing_tasks(deployment, name))) == 2
+        assert max(pq.read_metadata(local(file)).num_rows for file in rows.inputFiles()) < 100_000
+
+
 @pytest.mark.parametrize("fatal_target", ["/rewrites/000001", "-2025-03-02"])
 @pytest.mark.parametrize("erases", [False, True])
 def test_an_interrupted_job_can_be_run_again(spark, deployment, inbox, monkeypatch, fatal_target, erases):
