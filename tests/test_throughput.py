@@ -96,3 +96,16 @@ def test_a_rebuild_builds_no_dictionaries_but_for_the_event_type(deployment, inb
     assert [deployment.warehouse.read(name).count() for name in deployment.tables] == [60, 40, 20, 20, 20]
     for name in deployment.tables:
         assert encodings(deployment, name) == {("ZSTD", False)}
+
+
+def test_a_running_job_gathers_statistics_for_top_level_columns_only(deployment, inbox):
+    with deployment.start(interval="200 milliseconds") as running:
+        inbox.land(event("a"), event("b", "refund", {"order_id": "o2"}), event("c", None))
+        running.catch_up()
+    for name in deployment.tables:
+        (group,) = (footer.row_group(0) for footer in footers(deployment, name) if footer.num_rows)
+        measured = {chunk.path_in_schema for chunk in map(group.column, range(group.num_columns)) if chunk.is_stats_set}
+        assert measured == set(deployment.warehouse.read(name).columns) - {"payload"}
+    events = deployment.warehouse.read(BRONZE_TABLE)
+    assert column(events.where("payload.order.order_id = 'o2'")) == ["b"]
+    assert column(events.where("payload.order.status IS NULL AND event_id > 'a'")) == ["b", "c"]
