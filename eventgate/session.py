@@ -36,6 +36,7 @@ LOCAL_SETTINGS = {
 }
 _PLANNING_THREADS = 8
 _TASKS_PER_CORE = 3
+_MAX_SCAN_BYTES = 32 << 20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -48,7 +49,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the duration of a ``with`` block."""
-    previous = {key: spark.conf.get(key) for key in settings}
+    previous = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
@@ -62,12 +63,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def short_scan_tasks(spark: SparkSession) -> dict[str, str]:
-    """Return the setting that cuts a scan into a few tasks per core, unless the session has chosen a number itself.
+    """Return the settings that cut a scan into short tasks, but for those that the session has chosen itself.
 
     Spark aims at one task per core, but files seldom pack that well, and most cores then wait for the tasks left over.
+    It also lets a task grow to 128 MB of files, whose events take gigabytes when they are sorted into folders.
     """
-    key = "spark.sql.files.minPartitionNum"
-    return {} if spark.conf.get(key) else {key: str(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)}
+    settings = {
+        "spark.sql.files.minPartitionNum": _TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
+        "spark.sql.files.maxPartitionBytes": _MAX_SCAN_BYTES,
+    }
+    return {key: str(value) for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 def scratch_folder(spark: SparkSession) -> str:

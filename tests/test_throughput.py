@@ -103,9 +103,18 @@ def test_a_running_job_gathers_statistics_for_top_level_columns_only(deployment,
         inbox.land(event("a"), event("b", "refund", {"order_id": "o2"}), event("c", None))
         running.catch_up()
     for name in deployment.tables:
-        (group,) = (footer.row_group(0) for footer in footers(deployment, name) if footer.num_rows)
-        measured = {chunk.path_in_schema for chunk in map(group.column, range(group.num_columns)) if chunk.is_stats_set}
-        assert measured == set(deployment.warehouse.read(name).columns) - {"payload"}
+        groups = (footer.row_group(0).to_dict() for footer in footers(deployment, name) if footer.num_rows)
+        measured = {frozenset(c["path_in_schema"] for c in group["columns"] if c["is_stats_set"]) for group in groups}
+        assert measured == {frozenset(deployment.warehouse.read(name).columns) - {"payload"}}
     events = deployment.warehouse.read(BRONZE_TABLE)
     assert column(events.where("payload.order.order_id = 'o2'")) == ["b"]
     assert column(events.where("payload.order.status IS NULL AND event_id > 'a'")) == ["b", "c"]
+
+
+def test_a_rebuild_gives_a_large_backlog_more_tasks_instead_of_larger_ones(spark, deployment, inbox):
+    inbox.land(*bulky_events(5000))
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        replace(deployment, event_types=[]).rebuild()
+    sizes = [footer.num_rows for footer in footers(deployment, GOOD_TABLE)]
+    assert sum(sizes) == 5000 and max(sizes) < 4000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
